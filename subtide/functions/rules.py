@@ -20,6 +20,8 @@ RETRY_DELAY_DAYS = 3
 # A partner with a higher share of failed payments needs attention.
 FAILURE_ALERT_PCT = 5
 
+# The values that the exports are meant to use for acquisition channel, status and churn reason.
+CHANNELS = ("organic_search", "email_campaign", "paid_social", "referral", "direct")
 STATUSES = ("lead", "active", "churned")
 CHURN_REASONS = ("price", "content", "competitor", "inactive", "payment_failed")
 

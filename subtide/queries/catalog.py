@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from subtide.queries import audits, emails, payments, revenue, subscribers, summary, warehouse
+from subtide.queries import audits, emails, payments, predictions, revenue, subscribers, summary, warehouse
 
-TOPICS = (warehouse, summary, revenue, payments, subscribers, emails, audits)
+TOPICS = (warehouse, summary, revenue, payments, subscribers, emails, audits, predictions)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -12,14 +12,14 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
-def has_definition(name: str) -> bool:
-    """Whether a query's result is stated in SQL."""
-    return (SQL_FOLDER / f"{name}.sql").exists()
+def sql_files(*more_folders: Path) -> dict[str, Path]:
+    """The SQL files by the name of what they compute."""
+    return {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
 
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement over the raw tables: the named file, preceded by those it builds on."""
-    files = {path.stem: path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")}
+    files = sql_files(*more_folders)
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
