@@ -1,47 +1,103 @@
-"""Behaviour types of email recipients, by k-means over opens, clicks and email volume."""
+"""Behaviour types of email recipients, by k-means over opens, clicks and email volume.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+Many recipients have exactly the same figures, so the iterations run over the distinct points, weighted by
+their recipients. That makes it cheap to try several starts and keep the best.
+"""
+
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtide.models.training import ModelFolder
 from subtide.operators.engagement import email_stats
-from subtide.session import checkpointed
+from subtide.session import checkpointed, run_together
+from subtide.sources import files
 
-_POINT = ("emails_received", "open_rate", "click_rate")
+_FIGURES = ("emails_received", "open_rate", "click_rate")
 
 # Seeding can miss rare points and leave a cluster empty. It is then repeated with more sampling steps.
-_SEEDING_STEPS = (2, 5, 10, 20)
+_SEEDING_STEPS = (2, 8, 32)
+
+
+def _coordinates() -> list[Column]:
+    return [F.col("open_rate"), F.col("click_rate"), F.log("emails_received")]
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The mean and standard deviation of each coordinate, and the centres in standardised coordinates."""
+
+    means: list[float]
+    deviations: list[float]
+    centres: list[list[float]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON."""
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Clustering":
+        """Read a saved model."""
+        return cls(**files.read_json(spark, path))
+
+    def standardised(self) -> list[Column]:
+        """A row's coordinates with mean 0 and variance 1. One that was constant is 0."""
+        return [
+            (value - mean) / deviation if deviation else F.lit(0.0)
+            for value, mean, deviation in zip(_coordinates(), self.means, self.deviations)
+        ]
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the ``cluster`` with the nearest centre to rows of :func:`recipient_points`."""
+        point = self.standardised()
+        distances = F.array(
+            *[sum((own - at) * (own - at) for own, at in zip(point, centre)) for centre in self.centres]
+        )
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return points.withColumn("cluster", nearest.cast("int"))
 
 
 def recipient_points(emails: DataFrame) -> DataFrame:
     """The recipients whose rates are known, with the figures that they are clustered by."""
-    return email_stats(emails).select("subscriber_id", *_POINT).dropna()
+    return email_stats(emails).select("subscriber_id", *_FIGURES).dropna()
 
 
-def assign_clusters(points: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``cluster`` to the result of :func:`recipient_points`, with a saved model."""
-    return model.transform(points).select(*points.columns, "cluster")
+def fit_clustering(points: DataFrame, clusters: int = 5, starts: int = 3) -> Clustering:
+    """Fit scaling and centres. Clusters are numbered from the lowest to the highest open rate."""
+    moments = points.agg(
+        F.array(*map(F.avg, _coordinates())), F.array(*map(F.stddev_pop, _coordinates()))
+    ).first()
+    weighted = checkpointed(
+        points.groupBy(*_FIGURES)
+        .count()
+        .select(array_to_vector(F.array(*Clustering(*moments, []).standardised())).alias("features"), "count")
+    )
+    few = weighted.take(clusters + 1)
+    if len(few) <= clusters:
+        return Clustering(*moments, sorted(row.features.tolist() for row in few) or [[0.0] * len(_FIGURES)])
 
+    def attempt(_: str, means: KMeans) -> tuple[int, float, KMeansModel]:
+        model = means.fit(weighted)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, model
 
-def cluster_recipients(emails: DataFrame, folder: ModelFolder, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Every recipient with their ``cluster``. The saved model holds the scaling and the centres."""
-    points = checkpointed(recipient_points(emails))
-    possible = points.select(*_POINT).distinct().limit(clusters).count()
-    if not possible:
-        return points.withColumn("cluster", F.lit(0))
-    scaling = Pipeline(
-        stages=[
-            SQLTransformer(statement="SELECT *, ln(emails_received) AS log_emails FROM __THIS__"),
-            VectorAssembler(inputCols=["open_rate", "click_rate", "log_emails"], outputCol="point"),
-            StandardScaler(withMean=True, inputCol="point", outputCol="features"),
-        ]
-    ).fit(points)
     for steps in _SEEDING_STEPS:
-        means = KMeans(k=clusters, seed=seed, initSteps=steps, tol=0.01, predictionCol="cluster")
-        centres = means.fit(scaling.transform(points))
-        if sum(size > 0 for size in centres.summary.clusterSizes) == possible:
+        candidates = {
+            f"start {seed}": KMeans(k=clusters, seed=seed, initSteps=steps, tol=0.01, weightCol="count")
+            for seed in range(starts)
+        }
+        results = run_together(points.sparkSession, attempt, candidates).values()
+        unused, _, best = min(results, key=lambda result: result[:2])
+        if not unused:
             break
-    return assign_clusters(points, folder.save(PipelineModel([*scaling.stages, centres])))
+    return Clustering(*moments, sorted(centre.tolist() for centre in best.clusterCenters()))
+
+
+def cluster_recipients(emails: DataFrame, model_path: str) -> DataFrame:
+    """Every recipient with their ``cluster``. The model is saved, so that new recipients can be assigned."""
+    points = checkpointed(recipient_points(emails))
+    clustering = fit_clustering(points)
+    clustering.save(emails.sparkSession, model_path)
+    return clustering.assign(points)

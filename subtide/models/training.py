@@ -35,31 +35,49 @@ def indicators(column: str, values: Iterable[str]) -> dict[str, Column]:
     return {f"{column}_{value}": F.col(column) == value for value in values}
 
 
-def fit(
-    examples: DataFrame,
-    label: Column,
-    prediction: str,
-    family: str = "binomial",
-    weight: Column | None = None,
-    ridge: float = 1e-3,
-) -> PipelineModel:
+def fit(examples: DataFrame, label: Column, prediction: str, family: str = "binomial") -> PipelineModel:
     """Fit ``label`` on all columns made by :func:`as_features`. The model adds the column ``prediction``.
 
     Two featureless examples of little weight, labelled 0 and 1, act as a prior. They keep the fit defined
     for a young platform that has no examples yet or has seen only one outcome.
     """
-    features = [name for name in examples.columns if name.startswith(FEATURE_PREFIX)]
-    rows = examples.select(
-        label.cast("double").alias("label"), F.lit(1.0 if weight is None else weight).alias("weight"), *features
-    )
     prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), F.lit(0.01), *[F.lit(0.0)] * len(features)
+        F.col("id").cast("double"), F.lit(0.01), *[F.lit(0.0) for _ in _feature_names(examples)]
     )
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", predictionCol=prediction, regParam=ridge, tol=1e-3
+    regression = GeneralizedLinearRegression(family=family, predictionCol=prediction, regParam=1e-3, tol=1e-3)
+    return _fit_with_prior(regression, examples, label, F.lit(1.0), prior)
+
+
+def fit_shrunk_linear(
+    examples: DataFrame, label: Column, weight: Column, prediction: str, prior_weight: float
+) -> PipelineModel:
+    """Weighted least squares in which each feature starts from ``prior_weight`` of evidence for no effect.
+
+    The evidence is two imagined examples per feature, far out on either side, so it hardly touches the
+    intercept. Unlike a fixed penalty it fades as real examples accumulate.
+    """
+    count, reach = len(_feature_names(examples)), 100.0
+    number = F.col("id")
+    prior = examples.sparkSession.range(2 * count, numPartitions=1).select(
+        F.lit(0.0),
+        F.lit(prior_weight / (2 * reach**2)),
+        *[F.when(number == n, reach).when(number == n + count, -reach).otherwise(0.0) for n in range(count)],
     )
+    return _fit_with_prior(GeneralizedLinearRegression(predictionCol=prediction), examples, label, weight, prior)
+
+
+def _feature_names(examples: DataFrame) -> list[str]:
+    return [name for name in examples.columns if name.startswith(FEATURE_PREFIX)]
+
+
+def _fit_with_prior(
+    regression: GeneralizedLinearRegression, examples: DataFrame, label: Column, weight: Column, prior: DataFrame
+) -> PipelineModel:
+    """``prior`` has rows of label, weight and the features, in that order."""
+    features = _feature_names(examples)
+    rows = examples.select(label.cast("double").alias("label"), weight.alias("weight"), *features)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(rows.union(prior))
+    return Pipeline(stages=[assembler, regression.setWeightCol("weight")]).fit(rows.union(prior))
 
 
 @dataclass(frozen=True)

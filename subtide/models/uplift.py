@@ -16,14 +16,15 @@ from subtide.functions.arithmetic import safe_ratio
 from subtide.functions.columns import is_true, or_zero
 from subtide.functions.text import ascii_lower
 from subtide.models.snapshots import PERIOD_DAYS, period_of, subscriber_snapshots
-from subtide.models.training import ModelFolder, fit
+from subtide.models.training import ModelFolder, fit, fit_shrunk_linear
 from subtide.session import checkpointed
 
 # One period in which the email may be sent, then three in which churn is counted.
 _HORIZON = 4
 
-# Differences between people's effects are small and noisy, so they are shrunk hard towards the mean effect.
-_EFFECT_RIDGE = 0.1
+# Before any data, a feature is thought to change the effect by about three points of churn, against a
+# variance of the outcome of about 0.15.
+_PRIOR_WEIGHT = 0.15 / 0.03**2
 
 
 def estimate_uplift(
@@ -64,15 +65,9 @@ def estimate_uplift(
         return churn.transform(mailing.transform(rows).drop("features")).drop("features")
 
     extra_mail, extra_retention = _residuals()
-    effect = fit(
-        with_expectations(training).where(extra_mail != 0),
-        extra_retention / extra_mail,
-        "uplift",
-        family="gaussian",
-        weight=extra_mail * extra_mail,
-        ridge=_EFFECT_RIDGE,
-    )
-    effect = folder.save(effect, "effect")
+    informative = with_expectations(training).where(extra_mail != 0)
+    label, weight = extra_retention / extra_mail, extra_mail * extra_mail
+    effect = folder.save(fit_shrunk_linear(informative, label, weight, "uplift", _PRIOR_WEIGHT), "effect")
     folder.report(_observed_effects(effect.transform(with_expectations(held_out))))
 
     uplift = F.col("uplift")

@@ -80,7 +80,8 @@ def reengagement_uplift(
 
 def engagement_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each recipient's behaviour type, one of five, by opens, clicks and email volume."""
-    return clusters.cluster_recipients(Inputs(spark, data_dir).emails, _folder(spark, root, "clusters"))
+    model_path = f"{_folder(spark, root, 'clusters').path}/model.json"
+    return clusters.cluster_recipients(Inputs(spark, data_dir).emails, model_path)
 
 
 def mrr_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from subtide.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,18 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

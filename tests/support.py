@@ -1,14 +1,27 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from subtide.operators.silver import clean_email_events, clean_subscribers, clean_transactions
 from subtide.sources.schemas import RAW_SCHEMAS
 
+# Keep every shuffle partition and every join's shuffle, so that a few rows take the path of a large table.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -20,6 +33,80 @@ _SPARK_TYPES = {
 }
 
 
+def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows in the layout of a raw table. Columns that a row leaves out are null."""
+    fields = [field.split() for field in RAW_SCHEMAS[name].split(", ")]
+    return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]))
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write all raw tables into a folder; those not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in RAW_SCHEMAS:
+        pq.write_table(raw_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def raw_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(raw_table(name, rows))
+
+
+def subscribers_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return clean_subscribers(raw_frame(spark, "subscribers_raw", rows))
+
+
+def emails_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return clean_email_events(raw_frame(spark, "email_events_raw", rows))
+
+
+def payments_of(spark: SparkSession, rows: Iterable[dict], name: str = "transactions_raw") -> DataFrame:
+    return clean_transactions(raw_frame(spark, name, rows))
+
+
+def person(subscriber_id: str, converted: object = "2024-01-05", **columns) -> dict:
+    """A raw subscriber row: an active monthly subscriber unless told otherwise."""
+    usual = {
+        "partner_id": "P001",
+        "partner_name": "Alpha",
+        "acquisition_channel": "direct",
+        "acquisition_date": "2024-01-01",
+        "plan_type": "monthly",
+        "monthly_amount": "9.90",
+        "status": "active",
+        "country": "FR",
+    }
+    return {"subscriber_id": subscriber_id, "conversion_date": _text(converted), **usual, **columns}
+
+
+def email(event_id: str, subscriber_id: str | None, day: object, score: int = 0, **columns) -> dict:
+    """A raw email row that was ignored, opened (score 1) or clicked (score 2)."""
+    flags = {"opened": str(score > 0), "clicked": str(score > 1), "unsubscribed": "False"}
+    keys = {"event_id": event_id, "subscriber_id": subscriber_id, "partner_id": "P001"}
+    return {**keys, "sent_date": _text(day), "email_type": "newsletter_weekly", **flags, **columns}
+
+
+def payment(transaction_id: str, subscriber_id: str | None, day: object, amount="9.90", **columns) -> dict:
+    """A raw payment row: a successful first attempt unless told otherwise."""
+    usual = {"status": "success", "payment_method": "card", "plan_type": "monthly", "is_retry": "False"}
+    keys = {"transaction_id": transaction_id, "subscriber_id": subscriber_id, "partner_id": "P001"}
+    return {**keys, "transaction_date": _text(day), "amount": _text(amount), **usual, **columns}
+
+
+def update(update_id: int, night: int, row: dict) -> dict:
+    """A row as it came with the export of a night in March 2025."""
+    return {"update_id": update_id, "exported_at": datetime(2025, 3, night, 23, 30), **row}
+
+
+def _text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Sequence, kind=pa.string()) -> list:
+    """Apply a column function to each of the values."""
+    frame = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
+    return [row[0] for row in frame.select(function("value")).collect()]
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
@@ -58,11 +145,23 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, types)), result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
-    """The same columns, types and rows as a SQL statement over the raw tables."""
-    columns, expected = run_sql(statement, data_dir)
-    assert df.dtypes == columns, f"{df.dtypes} != {columns}"
-    assert_same_rows(rows_of(df), expected)
+def run_queries(spark: SparkSession, queries: Mapping[str, Callable], data_dir: str) -> dict[str, Future]:
+    """Run many queries side by side. Each future holds the columns and rows, or the query's error."""
+
+    def run(query: Callable) -> tuple[list[tuple[str, str]], list[tuple]]:
+        result = query(spark, data_dir)
+        return result.dtypes, rows_of(result)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
+def assert_matches_sql(result: Future, statement: str, data_dir: str) -> None:
+    """A result of :func:`run_queries` has the columns, types and rows of a statement over the raw tables."""
+    columns, rows = result.result()
+    expected_columns, expected_rows = run_sql(statement, data_dir)
+    assert columns == expected_columns, f"{columns} != {expected_columns}"
+    assert_same_rows(rows, expected_rows)
 
 
 @contextmanager
