@@ -13,6 +13,7 @@ from subtide.functions.parsing import is_missing, safe_date, safe_double, spells
 from subtide.functions.text import canonical_subscriber_id
 from subtide.operators.joins import salted_join, stack
 from subtide.operators.silver import paid_only
+from subtide.session import checkpointed
 from subtide.sources.schemas import STAMP
 
 
@@ -92,24 +93,40 @@ def _listed(table: DataFrame, flag: str, *keys: str) -> DataFrame:
 
 def key_integrity(raw: DataFrame, export: str, raw_subscribers: DataFrame, partners: DataFrame) -> DataFrame:
     """One row that counts an export's repeats, conflicting keys, orphans and partner mismatches."""
-    repeats = (
-        raw.groupBy(raw.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(raw.columns[0])
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
-        .select(
-            "row_count",
-            (F.col("row_count") - F.col("versions")).alias("repeated_rows"),
-            (F.col("versions") > 1).cast("long").alias("conflicting_keys"),
-        )
-    )
-    figures = stack([repeats, _broken_links(raw, raw_subscribers, partners)])
+    figures = stack([_repeats(raw), _broken_links(raw, raw_subscribers, partners)])
     return figures.agg(
         F.lit(f"{export}_raw").alias("table_name"),
         *[count_total(name).alias(name) for name in figures.columns],
     )
 
 
+def _repeats(raw: DataFrame) -> DataFrame:
+    """Partial counts of rows, repeated rows, and values of the first column whose rows differ.
+
+    Only each key's count and its range of 64-bit row fingerprints are shuffled. Whole rows are compared
+    just for the keys whose fingerprints differ, and in a sound export there are none.
+    """
+    key = raw.columns[0]
+    fingerprint = F.xxhash64(*raw.columns, *map(F.isnull, raw.columns))
+    keys = raw.groupBy(F.struct(key).alias("_key")).agg(
+        F.count("*").alias("rows"), (F.min(fingerprint) != F.max(fingerprint)).alias("differs")
+    )
+    # One row for each conflicting key, and one for all the others together.
+    findings = checkpointed(
+        keys.groupBy("differs", F.when(F.col("differs"), F.col("_key")).alias("_key")).agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.col("rows") - 1).alias("repeated_rows"),
+            F.count_if("differs").alias("conflicting_keys"),
+        )
+    )
+    counts, conflicts = findings.drop("differs", "_key"), findings.where("differs").select("_key")
+    if conflicts.isEmpty():
+        return counts
+    versions = salted_join(raw.withColumn("_key", F.struct(key)), conflicts, "_key", "left_semi").distinct()
+    not_repeats = versions.agg((F.count_distinct("_key") - F.count("*")).alias("repeated_rows"))
+    return stack([counts, not_repeats])
+
+
 def _broken_links(raw: DataFrame, raw_subscribers: DataFrame, partners: DataFrame) -> DataFrame:
     """Per partner, the rows whose subscriber or partner does not check out. Only counts are joined."""
     link = ["subscriber_id", "partner_id"]

@@ -114,8 +114,10 @@ def build_dimension(raw_subscribers: DataFrame) -> DataFrame:
         safe_date("conversion_date").alias("_converted"),
         *SUBSCRIBER_COLUMNS[1:],
     )
-    winners = raw_subscribers.groupBy("subscriber_id").agg(
-        F.max(progress).alias("winner"), F.count("*").alias("source_rows")
+    winners = (
+        raw_subscribers.where(F.col("subscriber_id").isNotNull())
+        .groupBy("subscriber_id")
+        .agg(F.max(progress).alias("winner"), F.count("*").alias("source_rows"))
     )
     return clean_subscribers(winners.select("subscriber_id", "winner.*", "source_rows"))
 

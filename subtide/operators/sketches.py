@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from subtide.functions import rules
 from subtide.functions.arithmetic import count_total, whole_steps
-from subtide.functions.columns import or_zero
 from subtide.functions.dates import steps
 from subtide.operators.engagement import subscribers_with_engagement
 from subtide.operators.ltv import subscribers_with_ltv
@@ -72,9 +71,9 @@ def open_rate_thresholds(subscribers: DataFrame, emails: DataFrame, tiers: int =
 def rolling_reach(emails: DataFrame, days: int = 30, log2_entries: int = 12) -> DataFrame:
     """For each partner and sending day, the people emailed and engaged in the trailing ``days``.
 
-    Emails are read once into a theta sketch per partner and day, and only the sketches are repeated across
-    windows. Counts up to ``2 ** log2_entries`` are exact; beyond, the standard error is 1.6% by default. A
-    merged sketch keeps the smallest hashes, so neither row order nor repeats can change an estimate.
+    Emails are read once into a theta sketch per partner and day, so the window runs over days, not emails.
+    Counts up to ``2 ** log2_entries`` are exact; beyond, the standard error is 1.6% by default. A merged
+    sketch keeps the smallest hashes, so neither row order nor repeats can change an estimate.
     """
     person = F.xxhash64("subscriber_id")
     daily = (
@@ -86,22 +85,13 @@ def rolling_reach(emails: DataFrame, days: int = 30, log2_entries: int = 12) ->
             F.theta_sketch_agg(F.when(F.col("engagement_score") > 0, person), log2_entries).alias("engaged"),
         )
     )
+    trailing = Window.partitionBy("partner_id").orderBy(F.unix_date("sent_date")).rangeBetween(1 - days, 0)
 
     def people(sketch: str) -> Column:
-        return or_zero(F.theta_sketch_estimate(F.theta_union_agg(sketch, log2_entries))).alias(sketch)
+        return F.theta_sketch_estimate(F.theta_union_agg(sketch, log2_entries).over(trailing)).alias(sketch)
 
-    return (
-        daily.withColumn("age", F.explode(steps(0, days - 1)))
-        .groupBy("partner_id", F.date_add("sent_date", "age").alias("sent_date"))
-        .agg(
-            F.min("age").alias("days_since_sending"),
-            F.sum("emails").alias("emails"),
-            people("reached"),
-            people("engaged"),
-        )
-        .where(F.col("days_since_sending") == 0)
-        .drop("days_since_sending")
-    )
+    sent = F.sum("emails").over(trailing).alias("emails")
+    return daily.select("partner_id", "sent_date", sent, people("reached"), people("engaged"))
 
 
 def heavy_recipients(emails: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -5,12 +5,19 @@ are range-partitioned by recipient and time, which cuts long timelines into slic
 is reduced to a short summary, and a recipient's summaries, at most one per partition, are stitched together.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import or_zero
 from subtide.operators.silver import addressed_emails
 
+# A streak is packed into one number, so that summaries need only fixed-width aggregates: its length, then 23
+# bits that count down from the last possible day. The greatest number is the longest, then earliest streak.
+_DAY_BITS = 23
+_LAST_DAY = date.max
+
 
 def ignored_streaks(emails: DataFrame) -> DataFrame:
     """Per recipient: the number of runs of ignored emails, the longest with its start, and the current one."""
@@ -25,9 +32,9 @@ def ignored_streaks(emails: DataFrame) -> DataFrame:
         "subscriber_id",
         "whole.emails",
         "whole.streaks",
-        F.col("whole.longest.length").alias("longest_streak"),
-        F.date_from_unix_date(-F.col("whole.longest.earliness")).alias("longest_streak_start"),
-        F.col("whole.closing.length").alias("current_streak"),
+        _length(F.col("whole.longest")).alias("longest_streak"),
+        _start(F.col("whole.longest")).alias("longest_streak_start"),
+        _length(F.col("whole.closing")).alias("current_streak"),
     )
 
 
@@ -42,9 +49,17 @@ def _slice_timelines(emails: DataFrame) -> DataFrame:
     )
 
 
-def _streak(length: Column, earliness: Column) -> Column:
-    """A streak that compares greater when it is longer, then when it started earlier."""
-    return F.struct(length.alias("length"), earliness.alias("earliness"))
+def _streak(length: Column, start: Column) -> Column:
+    """A packed streak. An empty one has no start and is zero."""
+    return F.shiftleft(length, _DAY_BITS) + or_zero(F.datediff(F.lit(_LAST_DAY), start))
+
+
+def _length(streak: Column) -> Column:
+    return F.shiftright(streak, _DAY_BITS)
+
+
+def _start(streak: Column) -> Column:
+    return F.when(streak > 0, F.date_sub(F.lit(_LAST_DAY), (streak % 2**_DAY_BITS).cast("int")))
 
 
 def _summary(emails: Column, streaks: Column, opening: Column, longest: Column, closing: Column) -> Column:
@@ -71,16 +86,14 @@ def _summarise_slices(sliced: DataFrame) -> DataFrame:
         .groupBy("subscriber_id", "slice", "run")
         .agg(
             F.count("*").alias("emails"),
-            F.count_if(ignored).alias("length"),
-            F.max(F.when(ignored, -F.unix_date("sent_date"))).alias("earliness"),
+            _streak(F.count_if(ignored), F.min(F.when(ignored, F.col("sent_date")))).alias("streak"),
         )
     )
-    streak = _streak(F.col("length"), F.col("earliness"))
-    opening = F.max(F.when(F.col("run") == 0, streak))
+    streak = F.col("streak")
     summary = _summary(
         emails=F.sum("emails"),
-        streaks=F.count_if(F.col("length") > 0),
-        opening=_streak(or_zero(opening["length"]), opening["earliness"]),
+        streaks=F.count_if(streak > 0),
+        opening=F.max(F.when(F.col("run") == 0, streak).otherwise(0)),
         longest=F.max(streak),
         closing=F.max_by(streak, "run"),
     )
@@ -90,12 +103,12 @@ def _summarise_slices(sliced: DataFrame) -> DataFrame:
 def _stitch(earlier: Column, later: Column) -> Column:
     """The summary of two adjacent stretches, whose streaks at the seam become one."""
     before, after = earlier["closing"], later["opening"]
-    seam = _streak(before["length"] + after["length"], F.greatest(before["earliness"], after["earliness"]))
-    counted_twice = (before["length"] > 0) & (after["length"] > 0)
+    seam = _streak(_length(before) + _length(after), F.least(_start(before), _start(after)))
+    counted_twice = (before > 0) & (after > 0)
     return _summary(
         emails=earlier["emails"] + later["emails"],
         streaks=earlier["streaks"] + later["streaks"] - counted_twice.cast("int"),
-        opening=F.when(before["length"] == earlier["emails"], seam).otherwise(earlier["opening"]),
+        opening=F.when(_length(before) == earlier["emails"], seam).otherwise(earlier["opening"]),
         longest=F.greatest(earlier["longest"], seam, later["longest"]),
-        closing=F.when(after["length"] == later["emails"], seam).otherwise(later["closing"]),
+        closing=F.when(_length(after) == later["emails"], seam).otherwise(later["closing"]),
     )

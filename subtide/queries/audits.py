@@ -8,26 +8,25 @@ from subtide.operators import quality
 from subtide.operators.joins import stack
 from subtide.plans.intake import audit_cast_losses
 from subtide.queries.inputs import EXPORT_DATE, Inputs
-from subtide.session import new_run_folder
+from subtide.session import new_run_folder, run_together
 from subtide.sources.schemas import EXPORT_COLUMNS
 from subtide.sources.uploads import schema_drift
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the dates, amounts and flags that cleaning cannot read, and store their rows for review."""
-    inputs = Inputs(spark, data_dir)
-    exports = {name: inputs.raw(f"{name}_raw") for name in EXPORT_COLUMNS}
-    return audit_cast_losses(exports, root or new_run_folder(spark))
+    return audit_cast_losses(Inputs(spark, data_dir).exports, root or new_run_folder(spark))
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, conflicting keys, orphans and wrong partners in each export."""
     inputs = Inputs(spark, data_dir)
     subscribers, partners = inputs.raw("subscribers_raw"), inputs.raw("partners")
-    return stack(
-        quality.key_integrity(inputs.raw(f"{name}_raw"), name, subscribers, partners)
-        for name in EXPORT_COLUMNS
-    )
+
+    def audit(name: str, raw: DataFrame) -> DataFrame:
+        return quality.key_integrity(raw, name, subscribers, partners)
+
+    return stack(run_together(spark, audit, inputs.exports).values())
 
 
 def subscriber_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,10 @@ class Inputs:
         """One of the gold tables, computed from the exports."""
         return build_gold(name, {export: self.silver(export) for export in GOLD_TABLES[name].inputs})
 
+    @cached_property
+    def exports(self) -> dict[str, DataFrame]:
+        return {export: self.raw(f"{export}_raw") for export in CLEANERS}
+
     @cached_property
     def subscribers(self) -> DataFrame:
         return self.silver("subscribers")

@@ -18,11 +18,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so generated code can be compiled once and shared.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Exports compress so well that a few megabytes are worth splitting across cores.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams accept rows of any age, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -47,7 +47,7 @@ class EngagementTracker:
 
     def apply(self, emails: DataFrame) -> None:
         """Fold emails into the stored windows, and publish the recipients for whom anything changed."""
-        states = self._latest(addressed_emails(emails))
+        states = self._latest(emails)
         if self.table.exists():
             states = self._merged_with_stored(states)
         count, opted_out = F.size("recent"), F.col("has_unsubscribed")
@@ -72,15 +72,16 @@ class EngagementTracker:
         """The window within one batch. Spark cuts each recipient to it in every task, before the shuffle."""
         email = ["sent_date", "event_id", "engagement_score"]
         newest_first = Window.partitionBy("subscriber_id").orderBy(F.desc("sent_date"), F.desc("event_id"))
-        opt_outs = emails.where("unsubscribed").select("subscriber_id", "unsubscribed").distinct()
+        opt_outs = addressed_emails(emails.where("unsubscribed")).select("subscriber_id", "unsubscribed")
         return (
-            emails.select("subscriber_id", *email)
+            addressed_emails(emails)
+            .select("subscriber_id", *email)
             .distinct()
             .withColumn("recency", F.row_number().over(newest_first))
             .where(F.col("recency") <= self.window)
             .groupBy("subscriber_id")
             .agg(F.sort_array(F.collect_list(F.struct(*email)), asc=False).alias("recent"))
-            .join(opt_outs, "subscriber_id", "left")
+            .join(opt_outs.distinct(), "subscriber_id", "left")
             .select("subscriber_id", "recent", is_true("unsubscribed").alias("has_unsubscribed"))
         )
 
