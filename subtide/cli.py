@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     for export in EXPORT_COLUMNS:
-        refresh.add_argument(_flag(export), required=True, metavar="CSV", help="a CSV file or a folder of them")
+        refresh.add_argument(_flag(export), required=True, metavar="CSV", help="a CSV file or folder")
     refresh.add_argument("--root", required=True, help="where the layers are written")
     refresh.add_argument("--ingested-at", type=_utc_stamp, help="the run stamp; the current time by default")
     refresh.add_argument("--through", choices=LAYERS, default="gold", help="the last layer to build")
@@ -73,9 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("landing", help="the folder in which new files arrive")
     stream.add_argument("--root", required=True, help="where the job keeps its tables and checkpoints")
-    stream.add_argument("--format", choices=("csv", "parquet"), default="csv", help="that of the landed files")
+    stream.add_argument("--format", choices=("csv", "parquet"), default="csv", help="the files' format")
     stream.add_argument("--data-dir", help="the raw tables, for jobs that need partners or a starting table")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, e.g. '5 minutes'")
     return parser
 
 

@@ -1,5 +1,6 @@
 """The platform's business definitions, each stated once."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,9 @@ from subtide.functions.parsing import is_missing, spells
 PLAN_PRICES = {"monthly": 9.90, "quarterly": 24.90, "annual": 79.90}
 PLAN_DAYS = {"monthly": 30, "quarterly": 90, "annual": 365}
 
+# The shortest span that holds a whole number of every billing period. Counting in it keeps sums exact.
+COMMON_CYCLE_DAYS = math.lcm(*PLAN_DAYS.values())
+
 # Days between a failed charge and its scheduled retry.
 RETRY_DELAY_DAYS = 3
 
@@ -129,6 +133,11 @@ def billing_period_days(plan_type: ColumnOrName = "plan_type") -> Column:
     return map_values(plan_type, PLAN_DAYS, PLAN_DAYS["annual"])
 
 
+def charges_per_cycle(plan_type: ColumnOrName = "plan_type") -> Column:
+    """How often a plan is charged in ``COMMON_CYCLE_DAYS``."""
+    return (COMMON_CYCLE_DAYS / billing_period_days(plan_type)).cast("int")
+
+
 def subscription_end(as_of: date) -> Column:
     """The last day known to be covered: the churn date, but no later than ``as_of``."""
     return F.least("churn_date", F.lit(as_of))

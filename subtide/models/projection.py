@@ -79,6 +79,8 @@ def _next_month(counts: Column, moves: Column) -> Column:
     def arrivals(count: Column, state: Column) -> Column:
         stuck = F.when(F.array_contains(moves["state"], state), 0.0).otherwise(count)
         incoming = F.filter(moves, lambda move: move["next_state"] == state)
-        return F.aggregate(incoming, stuck, lambda total, move: total + counts[move["state"]] * move["chance"])
+        return F.aggregate(
+            incoming, stuck, lambda total, move: total + counts[move["state"]] * move["chance"]
+        )
 
     return F.transform(counts, arrivals)

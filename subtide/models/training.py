@@ -63,7 +63,8 @@ def fit_shrunk_linear(
         F.lit(prior_weight / (2 * reach**2)),
         *[F.when(number == n, reach).when(number == n + count, -reach).otherwise(0.0) for n in range(count)],
     )
-    return _fit_with_prior(GeneralizedLinearRegression(predictionCol=prediction), examples, label, weight, prior)
+    regression = GeneralizedLinearRegression(predictionCol=prediction)
+    return _fit_with_prior(regression, examples, label, weight, prior)
 
 
 def _feature_names(examples: DataFrame) -> list[str]:
@@ -71,7 +72,11 @@ def _feature_names(examples: DataFrame) -> list[str]:
 
 
 def _fit_with_prior(
-    regression: GeneralizedLinearRegression, examples: DataFrame, label: Column, weight: Column, prior: DataFrame
+    regression: GeneralizedLinearRegression,
+    examples: DataFrame,
+    label: Column,
+    weight: Column,
+    prior: DataFrame,
 ) -> PipelineModel:
     """``prior`` has rows of label, weight and the features, in that order."""
     features = _feature_names(examples)
@@ -113,7 +118,8 @@ def classifier_quality(scores: DataFrame, probability: str, outcome: str) -> Dat
     Probabilities are grouped to four decimals, so the running count needs at most 10,001 rows.
     """
     happened = F.col(outcome)
-    bins = scores.groupBy(F.round(probability, 4).alias("bin")).agg(
+    binned = scores.withColumn("bin", F.round(probability, 4))
+    bins = binned.groupBy("bin").agg(
         F.count_if(happened).alias("positives"),
         F.count_if(~happened).alias("negatives"),
         F.sum(probability).alias("expected"),

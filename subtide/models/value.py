@@ -18,7 +18,7 @@ from subtide.session import checkpointed
 
 _HORIZON = 6
 
-# Payments more than this factor away from the recorded price show that the price does not describe the account.
+# An account that pays this many times more or less than its recorded price is not described by that price.
 _PRICE_TOLERANCE = 2.0
 
 

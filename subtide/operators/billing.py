@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import money_total
+from subtide.functions.arithmetic import exact, exact_sum, money_total
 from subtide.functions.columns import case_when, or_zero
-from subtide.functions.dates import steps
+from subtide.functions.dates import month_start, steps
 from subtide.operators.joins import salted_join
-from subtide.operators.silver import distinct_payments
+from subtide.operators.series import fill_months, last_month_before, running_total
+from subtide.operators.silver import distinct_payments, paid_only, started_before
 
 
 def charge_number(day: Column) -> Column:
@@ -98,3 +99,59 @@ def revenue_at_risk(
             (scheduled - expected).alias("at_risk_revenue"),
         )
     )
+
+
+def committed_mrr(dimension: DataFrame, as_of: date) -> DataFrame:
+    """Per partner and month end: running subscriptions, and what their prices come to per 30 days.
+
+    Unlike collected revenue, this moves only when somebody subscribes or leaves.
+    """
+    partner = ["partner_id"]
+    sign = 1 - 2 * F.col("end")
+    changes = (
+        started_before(dimension, as_of)
+        .select("*", F.posexplode(F.array("conversion_date", "churn_date")).alias("end", "day"))
+        .dropna(subset="day")
+        .groupBy(*partner, month_start("day").alias("month"))
+        .agg(
+            F.sum(sign).alias("subscriptions"),
+            or_zero(exact_sum(exact("monthly_amount") * (sign * rules.charges_per_cycle()))).alias("billing"),
+        )
+    )
+    per_30_days = running_total("billing", partner).cast("double") / (rules.COMMON_CYCLE_DAYS // 30)
+    return fill_months(changes, partner, F.lit(last_month_before(as_of))).select(
+        *partner,
+        "month",
+        running_total("subscriptions", partner).alias("subscriptions"),
+        per_30_days.alias("committed_mrr"),
+    )
+
+
+def double_charges(payments: DataFrame) -> DataFrame:
+    """Days on which a subscriber paid the same amount under several ids, and the excess paid.
+
+    Redelivered copies of one payment, and retries, are not double charges.
+    """
+    charge = ["partner_id", "subscriber_id", "transaction_date", "amount"]
+    collected = paid_only(payments.where(rules.is_first_attempt())).dropna(subset=charge[1:3])
+    return (
+        collected.groupBy(charge)
+        .agg(F.count_distinct("transaction_id").alias("charges"))
+        .where(F.col("charges") > 1)
+        .withColumn("excess_amount", (exact("amount") * (F.col("charges") - 1)).cast("double"))
+    )
+
+
+def charges_after_churn(dimension: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments collected after the subscriber's last day. Retries are left out: they settle earlier debts."""
+    collected = paid_only(payments.where(rules.is_first_attempt()))
+    days_late = F.datediff("transaction_date", "churn_date")
+    late = salted_join(collected, dimension.select("subscriber_id", "churn_date"), "subscriber_id")
+    return distinct_payments(
+        late.where(days_late > 0),
+        "subscriber_id",
+        "partner_id",
+        "transaction_date",
+        "revenue",
+        days_late.alias("days_after_churn"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import safe_ratio, true_share
-from subtide.functions.columns import case_when
+from subtide.functions.columns import case_when, or_zero
 from subtide.operators.joins import salted_join, stack
 from subtide.operators.silver import addressed_emails, distinct_payments, paid_only
 
@@ -83,3 +83,29 @@ def attribute_revenue(payments: DataFrame, emails: DataFrame, lookback_days: int
     return paid.join(credits, ["subscriber_id", "day"], "left").select(
         "transaction_id", "partner_id", "revenue", "click.event_id", "click.email_type", "days_before"
     )
+
+
+def email_fatigue(emails: DataFrame, days: int = 7, highest_level: int = 10) -> DataFrame:
+    """Engagement and opt-outs by the number of emails that the recipient had got in the ``days`` before.
+
+    The top row stands for ``highest_level`` or more. Emails are counted per recipient and day first, which
+    bounds the window over a recipient by the calendar.
+    """
+    timeline = Window.partitionBy("subscriber_id").orderBy(F.unix_date("sent_date"))
+    pressure = or_zero(F.sum("emails").over(timeline.rangeBetween(-days, -1)))
+    return (
+        addressed_emails(emails)
+        .groupBy("subscriber_id", "sent_date")
+        .agg(
+            F.count("*").alias("emails"),
+            F.sum("engagement_score").alias("points"),
+            F.count_if("unsubscribed").alias("opt_outs"),
+        )
+        .withColumn("recent_emails", F.least(pressure, F.lit(highest_level)).cast("int"))
+        .groupBy("recent_emails")
+        .agg(
+            F.sum("emails").alias("emails_sent"),
+            safe_ratio(F.sum("points"), F.sum("emails")).alias("avg_engagement_score"),
+            safe_ratio(F.sum("opt_outs"), F.sum("emails")).alias("unsubscribe_rate"),
+        )
+    )

@@ -93,7 +93,7 @@ def partner_quartiles(subscribers: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def churn_coefficients(subscribers: DataFrame, emails: DataFrame) -> DataFrame:
-    """Per segment, each engagement measure's mean among leavers and stayers and its correlation with churn."""
+    """Per segment, each measure's mean among leavers and stayers, and its correlation with churn."""
     value = F.col("value")
     outcome = F.when(value.isNotNull(), F.col("outcome"))
     # ``corr`` divides by zero on a constant column, which is an error in ANSI mode.

@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is spread over one salt for each this many rows.
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 # Bounds the broadcast list of hot keys. Any key beyond it holds under a thousandth of the rows, and is
 # joined unsalted with the same result.
 MAX_HOT_KEYS = 1_000
 
+# The most rows of a few short key columns that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow, checkpointed table for broadcast if a count shows it to be small; else it is shuffled.
+
+    Spark cannot know a checkpoint's size when it plans, and by the time it adapts it has already shuffled
+    the large side of the join.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact_sum, true_share
-from subtide.functions.columns import map_values
+from subtide.functions.arithmetic import exact, exact_sum, true_share
+from subtide.functions.columns import map_values, or_zero
 from subtide.operators.joins import latest_per_key, stack
 
 VERSIONED_COLUMNS = ("status", "plan_type", "monthly_amount")
@@ -100,3 +100,30 @@ def subscriber_versions(
             valid_to.isNull().alias("is_current"),
         )
     )
+
+
+def plan_changes(versions: DataFrame) -> DataFrame:
+    """How often subscribers moved between statuses and plans, from :func:`subscriber_versions`.
+
+    ``mrr_change`` is the effect on billing per 30 days, in which only active subscribers count. A move that
+    keeps status and plan is a change of price.
+    """
+    timeline = Window.partitionBy("subscriber_id").orderBy("version")
+    per_cycle = F.when(rules.has_status("active"), exact("monthly_amount") * rules.charges_per_cycle())
+    billing = exact(or_zero(per_cycle))
+    return (
+        versions.select(
+            "version",
+            F.lag("status").over(timeline).alias("from_status"),
+            F.lag("plan_type").over(timeline).alias("from_plan"),
+            F.col("status").alias("to_status"),
+            F.col("plan_type").alias("to_plan"),
+            (billing - F.lag(billing).over(timeline)).alias("change"),
+        )
+        .where(F.col("version") > 1)
+        .groupBy("from_status", "from_plan", "to_status", "to_plan")
+        .agg(
+            F.count("*").alias("moves"),
+            (F.sum("change").cast("double") / (rules.COMMON_CYCLE_DAYS // 30)).alias("mrr_change"),
+        )
+    )

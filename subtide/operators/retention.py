@@ -150,7 +150,7 @@ def renewal_rates(subscribers: DataFrame, as_of: date, soon_days: int = 14) -> D
 
 
 def conversion_funnel(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each channel's monthly sign-ups, followed through conversion, a first payment and one on another day."""
+    """Each channel's monthly sign-ups, followed through conversion, payment and payment on another day."""
     intake = ["acquisition_channel", "acquisition_month"]
     pays_again = is_true(F.min("transaction_date") < F.max("transaction_date"))
     payers = paid_only(payments).groupBy("subscriber_id").agg(pays_again.alias("pays_again"))

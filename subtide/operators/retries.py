@@ -48,6 +48,52 @@ def monthly_failure_alerts(payments: DataFrame, alert_pct: float = rules.FAILURE
     )
 
 
+def payment_outages(
+    payments: DataFrame, days: int = 7, deviations: int = 4, min_failures: int = 5
+) -> DataFrame:
+    """Stretches of days in which a partner's first attempts failed far more often than they usually do.
+
+    A run of ``days`` is unusual if its failures lie more than ``deviations`` Poisson standard deviations
+    above what the partner's overall rate predicts. Unlike a fixed percentage, that does not alarm small
+    partners by chance. Overlapping unusual runs form one outage, from its first to its last failure.
+    """
+    partner, day = Window.partitionBy("partner_id"), F.unix_date("transaction_date")
+    timeline = partner.orderBy(day)
+    trailing = timeline.rangeBetween(1 - days, 0)
+    failures = F.sum("failures").over(trailing)
+    expected = F.sum("attempts").over(trailing) * F.col("usual_rate")
+    is_unusual = (failures >= min_failures) & (failures > expected + deviations * F.sqrt(expected))
+    # The end of the first unusual run that covers the day.
+    run_end = F.min(F.when(F.col("is_unusual"), day)).over(timeline.rangeBetween(0, days - 1))
+    continues = is_true(F.lag(day).over(timeline) > F.col("run_end") - days)
+    failed_on = F.when(F.col("failures") > 0, F.col("transaction_date"))
+    return (
+        payments.where(rules.is_first_attempt())
+        .dropna(subset="transaction_date")
+        .groupBy("partner_id", "transaction_date")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("is_failed").alias("failures"),
+            exact_sum(F.when(F.col("is_failed"), F.col("amount"))).alias("failed_amount"),
+        )
+        .withColumn("usual_rate", F.sum("failures").over(partner) / F.sum("attempts").over(partner))
+        .withColumn("is_unusual", is_unusual)
+        .withColumn("run_end", run_end)
+        .dropna(subset="run_end")
+        .withColumn("continues", continues)
+        .withColumn("outage", F.count_if(~F.col("continues")).over(timeline))
+        .groupBy("partner_id", "outage")
+        .agg(
+            F.min(failed_on).alias("first_day"),
+            F.max(failed_on).alias("last_day"),
+            F.sum("failures").alias("failures"),
+            F.sum(F.col("attempts") * F.col("usual_rate")).alias("expected_failures"),
+            money_total("failed_amount").alias("failed_amount"),
+        )
+        .drop("outage")
+    )
+
+
 def retry_schedule(payments: DataFrame, delay_days: int = rules.RETRY_DELAY_DAYS) -> DataFrame:
     """First attempts, and one planned retry under the same id after each that failed."""
     attempts = F.when(F.col("is_failed"), F.lit([False, True])).otherwise(F.lit([False]))
@@ -132,7 +178,8 @@ def retry_chains(payments: DataFrame, delay_days: int = rules.RETRY_DELAY_DAYS)
         .withColumn("stop", F.when(F.col("continues"), next_stop))
     )
     days = or_zero(F.col("stop.day") - day)
-    outcome = case_when([(days == 0, "never_retried"), (F.col("stop.has_paid_retry"), "recovered")], "abandoned")
+    ends_paid = F.col("stop.has_paid_retry")
+    outcome = case_when([(days == 0, "never_retried"), (ends_paid, "recovered")], "abandoned")
     return _failures_with(payments, findings).select(
         "transaction_id",
         "subscriber_id",

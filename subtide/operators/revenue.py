@@ -4,7 +4,7 @@ MRR here is the cash collected in a month: an annual payment lands whole in one
 active in the months in which they paid. :func:`earned_revenue` gives the smoothed view.
 """
 
-import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,15 +194,14 @@ def earned_revenue(payments: DataFrame) -> DataFrame:
     Payments are summed per partner, day and period before they are spread. Their shares are counted in a
     unit that divides every period, so the sums stay exact up to one final division.
     """
-    common_period = math.lcm(*rules.PLAN_DAYS.values())
     period, offset = F.col("period"), F.col("offset")
 
     def days_left_from(day: Column) -> Column:
         return F.greatest(period - F.greatest(F.datediff(day, "paid_on"), F.lit(0)), F.lit(0))
 
     def worth(days: Column) -> Column:
-        units = (days * common_period / period).cast("int")
-        return F.sum(F.col("revenue") * units).cast("double") / common_period
+        units = (days * rules.COMMON_CYCLE_DAYS / period).cast("int")
+        return F.sum(F.col("revenue") * units).cast("double") / rules.COMMON_CYCLE_DAYS
 
     left_at_start, left_at_end = days_left_from(F.col("month")), days_left_from(F.add_months("month", 1))
     return (
@@ -222,3 +221,33 @@ def earned_revenue(payments: DataFrame) -> DataFrame:
             worth(left_at_end).alias("deferred"),
         )
     )
+
+
+def revenue_retention(payments: DataFrame, as_of: date, days: int = 365) -> DataFrame:
+    """Per partner: what the payers of the year before last paid in the last year, as a share of before.
+
+    Gross retention counts at most what each of them paid before; net retention also credits increases.
+    Whole years are compared so that annual and monthly plans weigh alike.
+    """
+    age, revenue = F.datediff(F.lit(as_of), "transaction_date"), F.col("revenue")
+    earlier, later = F.col("earlier"), F.col("later")
+    base, kept = money_total(earlier), money_total(F.least(earlier, later))
+    return (
+        paid_only(payments)
+        .where(F.col("subscriber_id").isNotNull())
+        .withColumn("age", age)
+        .groupBy("partner_id", "subscriber_id")
+        .agg(
+            money_total(F.when(F.col("age").between(days + 1, 2 * days), revenue)).alias("earlier"),
+            money_total(F.when(F.col("age").between(1, days), revenue)).alias("later"),
+        )
+        .where(earlier > 0)
+        .groupBy("partner_id")
+        .agg(
+            F.count("*").alias("base_payers"),
+            F.count_if(later > 0).alias("retained_payers"),
+            base.alias("base_revenue"),
+            percentage(kept, base).alias("gross_retention_pct"),
+            percentage(money_total(later), base).alias("net_retention_pct"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a sort or a huge shuffle."""
+"""Estimates from small mergeable summaries, where exact answers need a sort or a huge shuffle."""
 
 from collections.abc import Sequence
 
@@ -106,6 +106,7 @@ def heavy_recipients(emails: DataFrame, min_share: float = 0.01) -> DataFrame:
         emails.where(F.col("subscriber_id").isNotNull())
         .groupBy("partner_id")
         .agg(frequent.alias("frequent"), F.count("*").alias("partner_emails"))
-        .select("partner_id", F.inline("frequent").alias("subscriber_id", "estimated_emails"), "partner_emails")
+        .select("partner_id", F.inline("frequent"), "partner_emails")
+        .withColumnsRenamed({"item": "subscriber_id", "count": "estimated_emails"})
         .where(F.col("estimated_emails") >= 0.9 * min_share * F.col("partner_emails"))
     )

@@ -20,7 +20,7 @@ _LAST_DAY = date.max
 
 
 def ignored_streaks(emails: DataFrame) -> DataFrame:
-    """Per recipient: the number of runs of ignored emails, the longest with its start, and the current one."""
+    """Per recipient: how many runs of ignored emails, the longest with its start, and the current one."""
     timelines = (
         _summarise_slices(_slice_timelines(emails))
         .groupBy("subscriber_id")

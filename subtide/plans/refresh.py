@@ -56,7 +56,9 @@ class Refresh:
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their SQL names, ``<layer>_<name>``."""
         return {
-            f"{layer}_{name}": table for layer, tables in self.layers.items() for name, table in tables.items()
+            f"{layer}_{name}": table for layer, tables in self.layers.items(
+                
+            ) for name, table in tables.items()
         }
 
     def control_totals(self) -> DataFrame:

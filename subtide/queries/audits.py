@@ -9,7 +9,6 @@ from subtide.operators.joins import stack
 from subtide.plans.intake import audit_cast_losses
 from subtide.queries.inputs import EXPORT_DATE, Inputs
 from subtide.session import new_run_folder, run_together
-from subtide.sources.schemas import EXPORT_COLUMNS
 from subtide.sources.uploads import schema_drift
 
 

@@ -72,6 +72,11 @@ def email_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.email_type_performance(Inputs(spark, data_dir).emails)
 
 
+def email_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How engagement and opt-outs change with the number of emails received in the week before."""
+    return campaigns.email_fatigue(Inputs(spark, data_dir).emails)
+
+
 def email_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collected payment with the last email that its payer clicked in the week before."""
     inputs = Inputs(spark, data_dir)

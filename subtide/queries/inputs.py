@@ -53,3 +53,11 @@ class Inputs:
     @cached_property
     def dimension(self) -> DataFrame:
         return build_dimension(self.raw("subscribers_raw"))
+
+    @cached_property
+    def subscriber_updates(self) -> DataFrame:
+        return CLEANERS["subscribers"](self.raw("subscriber_updates"))
+
+    @cached_property
+    def payment_updates(self) -> DataFrame:
+        return CLEANERS["transactions"](self.raw("transaction_updates"))

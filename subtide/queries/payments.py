@@ -42,3 +42,19 @@ def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each failed payment was retried, and how that ended."""
     return retries.retry_chains(Inputs(spark, data_dir).payments)
+
+
+def payment_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days in which a partner's payments failed far more often than usual."""
+    return retries.payment_outages(Inputs(spark, data_dir).payments)
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers who paid the same amount more than once on a day."""
+    return billing.double_charges(Inputs(spark, data_dir).payments)
+
+
+def charges_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments collected from people who had already left."""
+    inputs = Inputs(spark, data_dir)
+    return billing.charges_after_churn(inputs.dimension, inputs.payments)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.operators import ltv, partners, revenue, sketches
+from subtide.operators import billing, ltv, partners, revenue, sketches
 from subtide.queries.inputs import EXPORT_DATE, Inputs
 from subtide.session import new_run_folder
 from subtide.sources.layers import store_per_partner
@@ -25,6 +25,16 @@ def earned_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.earned_revenue(Inputs(spark, data_dir).payments)
 
 
+def committed_mrr_monthly(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """What each partner's running subscriptions are worth per 30 days, at every month end."""
+    return billing.committed_mrr(Inputs(spark, data_dir).dimension, as_of)
+
+
+def net_revenue_retention(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """How much of the revenue from its earlier payers each partner kept in the last year."""
+    return revenue.revenue_retention(Inputs(spark, data_dir).payments, as_of)
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each partner's successful payments, reported revenue and lifetime value do not add up alike."""
     inputs = Inputs(spark, data_dir)

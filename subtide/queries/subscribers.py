@@ -19,6 +19,12 @@ def lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.lifecycle_status(Inputs(spark, data_dir).subscribers)
 
 
+def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions, plan changes, churn and returns since the full export, with their effect on billing."""
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.plan_changes(lifecycle.subscriber_versions(inputs.dimension, inputs.subscriber_updates))
+
+
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each channel's monthly sign-ups converted, paid and paid again."""
     inputs = Inputs(spark, data_dir)

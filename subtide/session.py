@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# These affect speed and memory only; results are the same in any session.
+# These affect speed, memory and disk use only; results are the same in any session.
 SESSION_SETTINGS = {
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Exports compress so well that a few megabytes are worth splitting across cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Checkpoints are scratch data, so Spark may drop each once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept rows of any age, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from subtide.functions.columns import map_values
 from subtide.session import run_together
+from subtide.sources.large_csv import has_inner_line_breaks, read_in_blocks
 from subtide.sources.schemas import EXPORT_COLUMNS
 
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    # Free text holds line breaks. Spark then reads each file in one task, so large exports should either
-    # come in many files or, if they hold no line breaks, be read with ``multiLine=False``.
     "multiLine": True,
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -28,17 +27,40 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Splitting files costs extra passes. That pays when a file is large and many times a core's fair share.
+_LARGE_FILE_BYTES = 256 * 2**20
+_FAIR_SHARES = 8
 
-def read_raw_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+
+def read_raw_csv(spark: SparkSession, path: str, split_files: bool | None = None, **options) -> DataFrame:
     """Read a CSV file or folder with every column as text, named by the header.
 
     Empty fields become null and everything else is kept as it is. A missing path, an export without a
-    header and a malformed record are errors. ``options`` override those given to Spark's CSV reader.
+    header and a malformed record are errors. Fields may hold line breaks, so normally each file is one task;
+    ``split_files`` has many tasks share a file, by default when one file would hold up the job.
+
+    ``options`` override those given to Spark's CSV reader. ``multiLine=False`` promises that no field holds a
+    line break, which lets Spark split files without looking at them first.
     """
-    export = spark.read.options(**{**READ_OPTIONS, **options}).csv(path)
+    settings = {**READ_OPTIONS, **options}
+    export = spark.read.options(**settings).csv(path)
     if not export.columns:
         raise ValueError(f"The export at {path} has no header.")
-    return export
+    if split_files is None:
+        departures = {name for name, value in options.items() if READ_OPTIONS.get(name) != value}
+        split_files = departures <= {"sep"} and _has_outsized_file(spark, path)
+    if not split_files:
+        return export
+    if has_inner_line_breaks(spark, path):
+        return read_in_blocks(spark, path, export.schema, settings)
+    return spark.read.options(**settings).csv(path, export.schema, multiLine=False)
+
+
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    """Answered from the file listing alone."""
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    cores = spark.sparkContext.defaultParallelism
+    return largest > _LARGE_FILE_BYTES and largest * cores >= _FAIR_SHARES * total
 
 
 def write_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -11,7 +11,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_landing(spark: SparkSession, folder: str, name: str, file_format: str = "csv", **options) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, name: str, file_format: str = "csv", **options
+) -> DataFrame:
     """Stream the files that land in ``folder``, in the layout of the raw table ``name``.
 
     ``options`` go to Spark's reader, for instance ``maxFilesPerTrigger`` to bound the size of a batch.

@@ -1,8 +1,8 @@
 """CSV files that partners upload, held as text in a table with one row per file.
 
 Every file has a header of its own, so Spark's CSV reader, which wants one layout for all, does not fit.
-The files are cut into records and fields by regular expressions instead. No step shuffles, and a file
-with broken quoting only spoils its own rows.
+The files are cut into records and fields by regular expressions instead. A file with broken quoting only
+spoils its own rows.
 """
 
 from collections.abc import Sequence
@@ -59,6 +59,8 @@ def parse_uploads(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
         # The outer form keeps the optimizer from deriving a filter that would split every file twice.
         .select("file_id", "width", "positions", F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("record").isNotNull())
+        # The rest of the work is spread by record, so that one huge file does not hold up the job.
+        .repartition("file_id", "index")
         .withColumn("fields", _fields(F.col("record")))
     )
     is_ragged = F.size("fields") != F.col("width")

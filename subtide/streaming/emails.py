@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from subtide.functions.columns import is_true
 from subtide.functions.dates import utc_stamp
 from subtide.operators.silver import addressed_emails, clean_email_events
+from subtide.session import checkpointed
 from subtide.sources.schemas import EMAIL_COLUMNS, STAMP, text_schema
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.sinks import each_batch
@@ -49,7 +50,7 @@ class EngagementTracker:
         """Fold emails into the stored windows, and publish the recipients for whom anything changed."""
         states = self._latest(emails)
         if self.table.exists():
-            states = self._merged_with_stored(states)
+            states = self._merged_with_stored(checkpointed(states))
         count, opted_out = F.size("recent"), F.col("has_unsubscribed")
         score = F.aggregate("recent.engagement_score", F.lit(0), lambda total, points: total + points) / count
         self.table.upsert(
@@ -87,14 +88,14 @@ class EngagementTracker:
 
     def _merged_with_stored(self, states: DataFrame) -> DataFrame:
         state = F.struct("recent", "has_unsubscribed")
-        stored = self.table.read().select("subscriber_id", state.alias("stored"))
+        stored = self.table.rows_matching(states.select("subscriber_id"))
         known = F.array_union("recent", F.coalesce("stored.recent", "recent"))
         merged = {
             "recent": F.slice(F.sort_array(known, asc=False), 1, self.window),
             "has_unsubscribed": F.greatest("has_unsubscribed", "stored.has_unsubscribed"),
         }
         return (
-            states.join(stored, "subscriber_id", "left")
+            states.join(stored.select("subscriber_id", state.alias("stored")), "subscriber_id", "left")
             .withColumns(merged)
             .where(~state.eqNullSafe(F.col("stored")))
         )

@@ -16,7 +16,7 @@ from subtide.streaming.payments import FailureMonitor, RetryMatcher, RevenueTrac
 
 @dataclass(frozen=True)
 class StreamSetup:
-    """Where a job reads and writes. ``data_dir`` holds the raw tables that some jobs need beside the stream."""
+    """Where a job reads and writes. ``data_dir`` holds the raw tables that some jobs also need."""
 
     spark: SparkSession
     landing: str

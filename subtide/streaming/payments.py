@@ -8,10 +8,11 @@ from subtide.functions import rules
 from subtide.functions.arithmetic import exact_sum, rounded_ratio
 from subtide.functions.columns import case_when, is_true
 from subtide.functions.dates import steps
-from subtide.operators.retries import CHARGE_DAY, failure_alert_columns, is_failure
+from subtide.operators.retries import CHARGE_DAY, failure_alert_columns
 from subtide.operators.revenue import payment_month
-from subtide.operators.silver import paid_only
+from subtide.operators.silver import distinct_payments, paid_only
 from subtide.plans.merge import merge_updates
+from subtide.session import checkpointed
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.sinks import each_batch, upsert_into
 
@@ -121,7 +122,7 @@ class RetryMatcher:
 
     A stream-stream join could show an unretried failure only after a watermark had given up on its retry,
     and would pair all attempts of a busy account with each other. Here the best retry of each charge day is
-    stored, and a batch revisits only its own failures and those that its retries concern.
+    stored, and a batch revisits only the charge days that it mentions.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_days: int = rules.RETRY_DELAY_DAYS):
@@ -132,38 +133,38 @@ class RetryMatcher:
 
     def follow(self, payments: DataFrame) -> DataStreamWriter:
         """Apply each batch of a stream of silver payments."""
-        return each_batch(payments.where(F.col("is_failed") | F.col("is_retry")), self.root, self.apply)
+        return each_batch(payments, self.root, self.apply)
 
     def apply(self, payments: DataFrame) -> None:
-        """Record the retries among ``payments``, then bring the affected failures up to date."""
-        arrived = (
-            payments.where("is_retry")
-            .withColumn("transaction_date", F.date_sub("transaction_date", self.delay_days))
-            .dropna(subset=CHARGE_DAY)
-            .select(
-                *CHARGE_DAY,
-                F.struct((~is_true(rules.is_paid())).alias("is_unpaid"), "transaction_id").alias("retry"),
+        """Record the retries among ``payments``, then bring the failures of the days concerned up to date."""
+        preference = F.struct((~is_true(rules.is_paid())).alias("is_unpaid"), "transaction_id")
+        delay = F.when(F.col("is_retry"), self.delay_days).otherwise(0)
+        # A retry is filed under the day of the failure that it would answer.
+        attempts = checkpointed(
+            distinct_payments(
+                payments.where(F.col("is_failed") | F.col("is_retry")),
+                "subscriber_id",
+                F.date_sub("transaction_date", delay).alias("transaction_date"),
+                "amount",
+                F.when(F.col("is_retry"), preference).alias("retry"),
             )
         )
-        retried_days = arrived.select(CHARGE_DAY).distinct()
 
         def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
             if not table.exists():
                 return rows
-            concerned = table.read().join(retried_days, CHARGE_DAY, "left_semi")
-            return rows.unionByName(concerned.select(rows.columns))
+            return rows.union(table.rows_matching(attempts.select(CHARGE_DAY)).select(rows.columns))
 
-        best = with_stored(arrived, self.retries).groupBy(CHARGE_DAY).agg(F.min("retry").alias("retry"))
+        retries = with_stored(attempts.select(*CHARGE_DAY, "retry").dropna(), self.retries)
+        best = checkpointed(retries.groupBy(CHARGE_DAY).agg(F.min("retry").alias("retry")))
         self.retries.upsert(best)
 
-        failure = ["transaction_id", "subscriber_id", "transaction_date", "amount"]
-        failures = with_stored(payments.where(is_failure()).select(failure), self.outcomes).distinct()
+        failures = with_stored(attempts.where(F.isnull("retry")).drop("retry"), self.outcomes).distinct()
         is_unpaid = F.col("retry.is_unpaid")
+        outcome = case_when([(is_unpaid, "not_recovered"), (~is_unpaid, "recovered")], "no_retry")
         self.outcomes.upsert(
-            failures.join(self.retries.read(), CHARGE_DAY, "left").select(
-                *failure,
-                F.col("retry.transaction_id").alias("retry_id"),
-                case_when([(is_unpaid, "not_recovered"), (~is_unpaid, "recovered")], "no_retry").alias("outcome"),
+            failures.join(best, CHARGE_DAY, "left").select(
+                *failures.columns, F.col("retry.transaction_id").alias("retry_id"), outcome.alias("outcome")
             )
         )
 
@@ -173,5 +174,5 @@ class RetryMatcher:
 
 
 def merge_update_stream(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep a table made by :func:`subtide.plans.merge.start_table` current from a stream of cleaned updates."""
+    """Merge a stream of cleaned updates into a table made by :func:`subtide.plans.merge.start_table`."""
     return each_batch(updates, table.path, lambda batch: merge_updates(table, batch))

@@ -12,7 +12,9 @@ _PARTNERS = ["P001", "P001", "P001", "P002", "P002", "P003", "p001", "P/4 ?", "0
 _NAMES = ["Alpha", "Alpha", "Béta", "Be\u0301ta", "\uff3a", "\U0001f600", "", None]
 _CHANNELS = ["direct", "direct", "referral", "paid_social", "email_campaign", "Referral", "", None]
 _PLANS = ["monthly", "monthly", "monthly", "quarterly", "annual", "Monthly", "biennial", None]
-_PRICES = ["9.90", "9.9", "9.90", "15", "30", "14.995", "1.005", " 2.49e1 ", "0", "-4.90", "9,90", "NaN", None]
+_PRICES = [
+    "9.90", "9.9", "9.90", "15", "30", "14.995", "1.005", " 2.49e1 ", "0", "-4.90", "9,90", "NaN", None
+]
 _STATUSES = ["active", "active", "active", "churned", "churned", "lead", "Churned", "active ", "", None]
 _REASONS = ["price", " PRICE ", "content", "payment_failed", 'too "dear",\nreally \\', " ", "", None]
 _OUTCOMES = ["success"] * 5 + ["failed", "failed", "FAILED", "failed ", "refunded", None]
@@ -33,7 +35,9 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
         return unusual if rng.random() < 0.15 else str(moment)
 
     def flag(chance: float) -> str | None:
-        return rng.choice([None, "1", "True ", "TRUE", ""]) if rng.random() < chance / 4 else str(rng.random() < chance)
+        if rng.random() < chance / 4:
+            return rng.choice([None, "1", "True ", "TRUE", ""])
+        return str(rng.random() < chance)
 
     def someone() -> str | None:
         return rng.choices([ids[0], rng.choice(ids[:-15]), rng.choice(strays)], [35, 60, 5])[0]
@@ -51,7 +55,9 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
             "plan_type": rng.choice(_PLANS),
             "monthly_amount": rng.choice(_PRICES),
             "status": rng.choice(_STATUSES),
-            "churn_date": rng.choice([None, None, day(start + tenure, 1), day(start + tenure, 1), "9999-12-31"]),
+            "churn_date": rng.choice(
+                [None, None, day(start + tenure, 1), day(start + tenure, 1), "9999-12-31"]
+            ),
             "churn_reason": rng.choice(_REASONS),
             "country": rng.choice(["FR", "FR", "BE", "fr", None]),
         }
@@ -82,7 +88,9 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
         while not rows or rng.random() < (0.75 if rows[-1]["status"] != "success" else 0.1):
             is_retry = flag(0.97) if rows else rng.choice(["False", "False", "0", None])
             status = rng.choice(_OUTCOMES + ["failed"] * 6 * bool(rows))
-            rows.append({**charge, "transaction_date": day(moment, 1), "status": status, "is_retry": is_retry})
+            rows.append(
+                {**charge, "transaction_date": day(moment, 1), "status": status, "is_retry": is_retry}
+            )
             moment += timedelta(days=rng.choice([3] * 10 + [0, 1, 14, 15]))
         return rows
 
@@ -91,7 +99,9 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
         return rng.sample(rows, len(rows))
 
     def nightly(rows: list[dict]) -> list[dict]:
-        return with_copies([update(number, rng.choice([2, 3, 15, 16, 31]), row) for number, row in enumerate(rows)])
+        return with_copies(
+            [update(number, rng.choice([2, 3, 15, 16, 31]), row) for number, row in enumerate(rows)]
+        )
 
     subscribers = [subscriber(subscriber_id) for subscriber_id in ids + rng.choices(ids, k=people // 4)]
     subscribers += [{**row, "partner_name": rng.choice(_NAMES)} for row in rng.sample(subscribers, 20)]

@@ -101,7 +101,9 @@ def _text(value: object) -> str | None:
     return None if value is None else str(value)
 
 
-def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Sequence, kind=pa.string()) -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], values: Sequence, kind=pa.string()
+) -> list:
     """Apply a column function to each of the values."""
     frame = spark.createDataFrame(pa.table({"value": pa.array(values, kind)}))
     return [row[0] for row in frame.select(function("value")).collect()]

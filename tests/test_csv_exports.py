@@ -1,54 +1,86 @@
 """Reading and writing CSV exports. The awkward and broken texts are made up for the tests."""
 
+import csv
+import io
+import random
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from subtide.operators.silver import CLEANERS
 from subtide.queries.inputs import Inputs
 from subtide.sources.csv_exports import read_raw_csv, write_exports, write_raw_csv
 from subtide.sources.schemas import EXPORT_COLUMNS
-from tests.support import assert_same_rows, payment, payments_of, rows_of
+from tests.support import assert_same_rows, payment, payments_of, rows_of, settings
+
+AWKWARD = [
+    '"', '""', ' "a" ', "a\\", '\\"', "\r", "a\r\nb", "\n", " ", "\t", "#x", '",', "null", "é🙁", "x" * 50_000
+]
 
-AWKWARD = ['"', '""', ' "a" ', "a\\", '\\"', "\r", "a\r\nb", "\n", " ", "\t", "#x", '",', "null", "é🙁", "x" * 50_000]
 
+@pytest.fixture(params=["whole files", "in blocks"])
+def read(request, spark):
+    """Both ways of reading: a task per file, and as if the files were huge, in blocks of a few lines."""
+    in_blocks = request.param == "in blocks"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1024} if in_blocks else {}):
+        yield partial(read_raw_csv, spark, split_files=in_blocks or None)
 
-def read(spark, tmp_path, content: str, **options):
-    path = tmp_path / "export.csv"
-    path.write_bytes(content.encode())
-    return read_raw_csv(spark, str(path), **options)
 
+def file_with(folder, content: str) -> str:
+    (folder / "export.csv").write_bytes(content.encode())
+    return str(folder / "export.csv")
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
-    rows = [(text, text) for text in AWKWARD] + [(None, None)]
+
+def test_any_text_survives_a_round_trip(spark, read, tmp_path):
+    rows = [(text, text) for text in AWKWARD] + [(None, None), ("a", "b")]
     write_raw_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "out"))
-    assert_same_rows(rows_of(read_raw_csv(spark, str(tmp_path / "out"))), rows)
+    assert_same_rows(rows_of(read(str(tmp_path / "out"))), rows)
+
+
+def test_records_that_span_lines_and_blocks(read, tmp_path):
+    rng = random.Random(10)
+    pieces = ["text", ",", '"', "\n", "\n\n", "a,b\n"]
+    rows = [tuple("".join(rng.choices(pieces, k=rng.choice([1, 3, 9]))) for _ in "ab") for _ in range(500)]
+    rows.insert(250, ("longer than a block", "x,y\n" * 1000))
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\n").writerows([("a", "b"), *rows])
+    assert_same_rows(rows_of(read(file_with(tmp_path, out.getvalue()))), rows)
+
+
+def test_a_large_file_without_line_breaks_is_split_but_not_shuffled(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1024}):
+        export = read_raw_csv(spark, file_with(tmp_path, "a,b\n" + '1,"x,y"\n' * 2000), split_files=True)
+        assert export.groupBy(F.spark_partition_id()).count().count() == 16
+        assert export.count() == 2000
 
 
-def test_byte_order_mark_crlf_and_empty_fields(spark, tmp_path):
-    export = read(spark, tmp_path, '\ufeffa,b\r\n007, z \r\n"",\r\n"two\nlines","say ""hi"""\r\n')
-    assert export.dtypes == [("a", "string"), ("b", "string")]
-    assert rows_of(export) == [("007", " z "), (None, None), ("two\nlines", 'say "hi"')]
+def test_byte_order_mark_crlf_and_empty_fields(read, tmp_path):
+    export = read(file_with(tmp_path, '\ufeffa,b c\r\n007, z \r\n\r\n"",\r\n"two\nlines","say ""hi"""\r\n'))
+    assert export.dtypes == [("a", "string"), ("b c", "string")]
+    assert_same_rows(rows_of(export), [("007", " z "), (None, None), ("two\nlines", 'say "hi"')])
 
 
-def test_other_dialects_through_options(spark, tmp_path):
-    assert rows_of(read(spark, tmp_path, "a;b\n9,90;x\n", sep=";", multiLine=False)) == [("9,90", "x")]
+def test_another_delimiter(read, tmp_path):
+    assert rows_of(read(file_with(tmp_path, "a;b\n9,90;x\n"), sep=";")) == [("9,90", "x")]
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '"1"x,2'])
-def test_a_malformed_record_is_an_error(spark, tmp_path, record):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read(spark, tmp_path, f"a,b\n0,0\n{record}\n").collect()
+@pytest.mark.parametrize("record", ["1", "1,2,3", '"1"x,2', '"a\nb",2,3', '"never closed,2'])
+def test_a_malformed_record_is_an_error(read, tmp_path, record):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|Unescaped quote"):
+        read(file_with(tmp_path, f"a,b\n0,0\n{record}\n")).collect()
 
 
-def test_files_whose_headers_disagree_are_an_error(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+def test_files_whose_headers_disagree_are_an_error(read, tmp_path):
+    (tmp_path / "one.csv").write_text('a,b\n"1\n",2\n')
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|does not conform"):
-        read_raw_csv(spark, str(tmp_path)).collect()
+        read(str(tmp_path)).collect()
 
 
-def test_an_export_needs_a_header(spark, tmp_path):
+def test_an_export_needs_a_header(read, tmp_path):
     with pytest.raises(ValueError, match="no header"):
-        read(spark, tmp_path, "")
+        read(file_with(tmp_path, ""))
 
 
 def test_typed_values_are_written_in_the_raw_layout(spark, tmp_path):

@@ -13,8 +13,19 @@ from subtide.models.hazard import fit_hazard_factors
 from subtide.models.retry_policy import recommend_delays
 from subtide.models.smoothing import fit_beta_prior
 from subtide.queries import predictions
+from subtide.queries.definitions import sql_definition
 from subtide.queries.inputs import Inputs
-from tests.support import assert_same_rows, email, emails_of, payment, payments_of, person, rows_of, subscribers_of
+from tests.support import (
+    assert_same_rows,
+    email,
+    emails_of,
+    payment,
+    payments_of,
+    person,
+    rows_of,
+    run_sql,
+    subscribers_of,
+)
 
 AS_OF = date(2025, 3, 1)
 
@@ -43,7 +54,9 @@ def test_clusters_are_tight_and_can_be_assigned_again(spark, data_dir, tmp_path)
 @pytest.mark.parametrize("kinds", [1, 3, 5, 6])
 def test_rare_points_get_a_cluster_of_their_own(spark, tmp_path, kinds):
     volumes = [1] * 300 + [2, 100, 101, 102, 103][: kinds - 1]
-    rows = [email(f"e{who}-{n}", f"u{who}", AS_OF) for who, volume in enumerate(volumes) for n in range(volume)]
+    rows = [
+        email(f"e{who}-{n}", f"u{who}", AS_OF) for who, volume in enumerate(volumes) for n in range(volume)
+    ]
     clustered = cluster_recipients(emails_of(spark, rows), f"{tmp_path}/model.json")
     assignments = set(rows_of(clustered, "emails_received", "cluster"))
     assert len(assignments) == kinds
@@ -52,6 +65,8 @@ def test_rare_points_get_a_cluster_of_their_own(spark, tmp_path, kinds):
 
 def test_fitted_hazards_reproduce_recorded_churn_for_every_value(spark, data_dir):
     cells = predictions.hazard_factor_fit(spark, data_dir).toPandas()
+    _, recorded = run_sql(sql_definition("hazard_exposure"), data_dir)
+    assert_same_rows(cells.iloc[:, :5].itertuples(index=False), recorded)
     cells["expected"] = cells.fitted_rate * cells.exposure_months
     for column, factor in [("plan_type", "plan"), ("channel_group", "channel"), ("is_abroad", "country")]:
         groups = cells.groupby(column)
@@ -83,7 +98,9 @@ def assert_most_likely(counts: Counter, alpha: float, beta: float) -> None:
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
     def likelihood(a, b):
-        return math.fsum(n * (log_beta(a + k, b + sent - k) - log_beta(a, b)) for (sent, k), n in counts.items())
+        return math.fsum(
+            n * (log_beta(a + k, b + sent - k) - log_beta(a, b)) for (sent, k), n in counts.items()
+        )
 
     near = [(alpha * a, beta * b) for a in (0.999, 1, 1.001) for b in (0.999, 1, 1.001)]
     far = [(a, b) for a in np.geomspace(0.01, 1000, 11) for b in np.geomspace(0.01, 1000, 11)]
@@ -127,7 +144,9 @@ def test_the_retry_policy_learns_a_back_off_but_is_not_fooled_by_luck(spark):
         rows.append(payment(f"x{len(rows)}", who, day, 10, status="failed", payment_method=method))
         for delay, chance in retries:
             day, status = day + timedelta(delay), "success" if rng.random() < chance else "failed"
-            rows.append(payment(f"x{len(rows)}", who, day, 10, status=status, payment_method=method, is_retry="True"))
+            rows.append(
+                payment(f"x{len(rows)}", who, day, 10, status=status, payment_method=method, is_retry="True")
+            )
             if status == "success":
                 break
 

@@ -75,7 +75,9 @@ def test_the_newest_update_wins_however_updates_are_grouped(spark, tmp_path, mer
 @pytest.fixture
 def ledger(spark, tmp_path):
     ledger = RevenueLedger(spark, str(tmp_path))
-    booked = [payment("x1", "u1", JANUARY, 10), payment("x2", "u1", FEBRUARY, 20), payment("x3", "u2", None, 5)]
+    booked = [
+        payment("x1", "u1", JANUARY, 10), payment("x2", "u1", FEBRUARY, 20), payment("x3", "u2", None, 5)
+    ]
     ledger.start(payments_of(spark, booked + booked[:1]))
     return ledger
 

@@ -33,47 +33,13 @@ from tests.support import (
     subscribers_of,
 )
 
-# For each prediction: its learned column, and who must be scored together with their real outcome.
+# For each prediction: its learned column, and the SQL that says who is scored and what really happened.
 POPULATIONS = {
-    "churn_prediction": (
-        "churn_probability",
-        f"""SELECT subscriber_id, coalesce(churn_date <= DATE '2025-03-01', false)
-        FROM ({sql_definition("subscriber_dimension")})
-        WHERE conversion_date <= DATE '2024-12-01' AND coalesce(churn_date > DATE '2024-12-01', true)""",
-    ),
-    "lead_conversion_scores": (
-        "conversion_probability",
-        f"""SELECT subscriber_id, coalesce(conversion_date - acquisition_date <= 60, false)
-        FROM ({sql_definition("subscriber_dimension")})
-        WHERE (NOT is_converted OR conversion_date - acquisition_date > 7)
-            AND acquisition_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'""",
-    ),
-    "payment_failure_prediction": (
-        "failure_probability",
-        f"""SELECT transaction_id, is_failed IS TRUE FROM ({sql_definition("unique_payments")})
-        WHERE is_retry IS NOT TRUE AND transaction_date >= DATE '2024-12-01'""",
-    ),
-    "ltv_prediction": (
-        "predicted_revenue",
-        f"""SELECT subscriber_id,
-            coalesce(sum(revenue) FILTER (transaction_date - DATE '2024-09-02' BETWEEN -179 AND 0), 0)::DOUBLE,
-            coalesce(sum(revenue) FILTER (transaction_date - DATE '2024-09-02' BETWEEN 1 AND 180), 0)::DOUBLE
-        FROM ({sql_definition("subscriber_dimension")})
-        LEFT JOIN ({sql_definition("exact_payments")}) USING (subscriber_id)
-        WHERE conversion_date <= DATE '2024-09-02' AND coalesce(churn_date > DATE '2024-09-02', true)
-        GROUP BY 1""",
-    ),
-    "mrr_forecast": (
-        "forecast_mrr",
-        f"""SELECT partner_id, target, sum(if(month = DATE '2024-11-01', revenue, 0))::DOUBLE,
-            sum(if(month = target, revenue, 0))::DOUBLE
-        FROM (
-            SELECT *, unnest([DATE '2024-12-01', DATE '2025-01-01', DATE '2025-02-01']) AS target
-            FROM ({sql_definition("exact_payments")})
-        )
-        WHERE revenue > 0 AND partner_id IS NOT NULL
-        GROUP BY 1, 2 HAVING min(month) < DATE '2024-12-01'""",
-    ),
+    "churn_prediction": ("churn_probability", "churn_outcomes"),
+    "lead_conversion_scores": ("conversion_probability", "lead_outcomes"),
+    "payment_failure_prediction": ("failure_probability", "charge_outcomes"),
+    "ltv_prediction": ("predicted_revenue", "revenue_outcomes"),
+    "mrr_forecast": ("forecast_mrr", "forecast_outcomes"),
 }
 
 
@@ -94,10 +60,11 @@ def roc_auc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 @pytest.mark.parametrize("name", POPULATIONS)
 def test_everyone_is_scored_even_among_odd_rows(name, on_odd_rows, odd_dir):
-    learned, statement = POPULATIONS[name]
+    learned, outcomes = POPULATIONS[name]
     columns, rows = on_odd_rows[name].result()
     place = [column for column, _ in columns].index(learned)
-    assert_same_rows([row[:place] + row[place + 1 :] for row in rows], run_sql(statement, odd_dir)[1])
+    _, expected = run_sql(sql_definition(outcomes), odd_dir)
+    assert_same_rows([row[:place] + row[place + 1 :] for row in rows], expected)
     assert all(0 <= row[place] <= (1 if learned.endswith("probability") else 1e6) for row in rows)
 
 
@@ -141,7 +108,9 @@ def test_the_forecast_sees_annual_renewals_and_nothing_after_its_start(spark):
         for year in (2022, 2023, 2024)
         for n in range(10)
     ] + [payment(f"y{year}", "v", date(year, 9, 1), 100, plan_type="annual") for year in (2023, 2024)]
-    future = [payment("z", "w", date(2024, 12, 1), 5000), payment("zz", "w", date(2025, 1, 1), partner_id="P9")]
+    future = [
+        payment("z", "w", date(2024, 12, 1), 5000), payment("zz", "w", date(2025, 1, 1), partner_id="P9")
+    ]
     forecast = forecast_revenue(payments_of(spark, history + future), date(2024, 12, 1)).orderBy("month")
     assert rows_of(forecast, "forecast_mrr", "actual_mrr") == [(0.0, 5000.0), (1000.0, 0.0), (0.0, 0.0)]
 
@@ -174,22 +143,30 @@ def test_a_saved_model_scores_a_later_day(spark, sample_dir, tmp_path):
 def test_lead_scores_use_neither_later_emails_nor_unsettled_outcomes(spark, sample_dir, tmp_path):
     inputs, period = Inputs(spark, sample_dir), (date(2024, 7, 1), date(2024, 12, 31))
     full = score_leads(inputs.dimension, inputs.emails, *period, ModelFolder(f"{tmp_path}/full"))
-    is_open = (F.col("acquisition_date") >= date(2024, 5, 2)) & (F.datediff("conversion_date", "acquisition_date") > 7)
+    wait = F.datediff("conversion_date", "acquisition_date")
+    is_open = (F.col("acquisition_date") >= date(2024, 5, 2)) & (wait > 7)
     unconverted = {
         "conversion_date": F.when(is_open, None).otherwise(F.col("conversion_date")),
         "is_converted": F.when(is_open, False).otherwise(F.col("is_converted")),
     }
-    first_week = inputs.emails.join(inputs.dimension.select("subscriber_id", "acquisition_date"), "subscriber_id")
+    first_week = inputs.emails.join(
+        inputs.dimension.select("subscriber_id", "acquisition_date"), "subscriber_id"
+    )
     first_week = first_week.where(F.datediff("sent_date", "acquisition_date") <= 7).drop("acquisition_date")
-    blind = score_leads(inputs.dimension.withColumns(unconverted), first_week, *period, ModelFolder(f"{tmp_path}/blind"))
+    blind = score_leads(
+        inputs.dimension.withColumns(unconverted), first_week, *period, ModelFolder(f"{tmp_path}/blind")
+    )
     assert_same_rows(rows_of(blind.drop("converted")), rows_of(full.drop("converted")))
 
 
 def test_a_charge_is_described_only_by_earlier_days(spark):
     def features(*statuses):
         days = ["2024-01-01", "2024-01-02", "2024-01-02", "2024-01-03"]
-        rows = [payment(f"x{n}", "u1", day, status=status) for n, (day, status) in enumerate(zip(days, statuses))]
-        return rows_of(charge_features(payments_of(spark, rows)).where("transaction_id = 'x1'").drop("failed"))
+        rows = [
+            payment(f"x{n}", "u1", day, status=status) for n, (day, status) in enumerate(zip(days, statuses))
+        ]
+        charges = charge_features(payments_of(spark, rows))
+        return rows_of(charges.where("transaction_id = 'x1'").drop("failed"))
 
     calm = features("success", "success", "success", "success")
     assert features("success", "failed", "failed", "failed") == calm
@@ -206,11 +183,15 @@ def test_uplift_finds_a_planted_effect_despite_targeted_mailing(spark, tmp_path)
             day = as_of - timedelta(days=30 * back)
             mailed = rng.random() < (0.7 if country == "BE" else 0.2)
             if mailed:
-                emails.append(email(f"e{number}-{back}", f"u{number}", day + timedelta(5), email_type="reengagement"))
+                emails.append(
+                    email(f"e{number}-{back}", f"u{number}", day + timedelta(5), email_type="reengagement")
+                )
             if rng.random() < (0.5 if country == "BE" else 0.2) - 0.15 * (mailed and plan == "monthly"):
                 churn_date = str(day + timedelta(60))
                 break
-        people.append(person(f"u{number}", "2023-01-01", plan_type=plan, country=country, churn_date=churn_date))
+        people.append(
+            person(f"u{number}", "2023-01-01", plan_type=plan, country=country, churn_date=churn_date)
+        )
 
     dimension, folder = subscribers_of(spark, people), ModelFolder(str(tmp_path))
     scores = estimate_uplift(dimension, emails_of(spark, emails), payments_of(spark, []), as_of, folder, 2)
@@ -222,7 +203,6 @@ def test_uplift_finds_a_planted_effect_despite_targeted_mailing(spark, tmp_path)
 
 def test_uplift_scores_every_current_subscriber_among_odd_rows(spark, odd_dir):
     scores = predictions.reengagement_uplift(spark, odd_dir).toPandas()
-    current = f"""SELECT subscriber_id FROM ({sql_definition("subscriber_dimension")})
-        WHERE conversion_date <= DATE '2025-03-01' AND coalesce(churn_date > DATE '2025-03-01', true)"""
-    assert_same_rows(zip(scores.subscriber_id), run_sql(current, odd_dir)[1])
+    _, current = run_sql(sql_definition("current_subscribers"), odd_dir)
+    assert_same_rows(zip(scores.subscriber_id), current)
     assert np.isfinite(scores.expected_revenue_saved).all() and scores.uplift.between(-1, 1).all()

@@ -55,7 +55,9 @@ def test_medians_from_ranks_and_from_histograms(scores):
     expected = [(group, float(statistics.median(found))) for group, found in values.items()]
 
     ranked = ranking.with_rank(scores.dropna(subset="value"), ["value"], ["group"])
-    from_ranks = ranked.groupBy("group").agg(ranking.median_of("value", ranking.is_middle_rank()).cast("double"))
+    from_ranks = ranked.groupBy("group").agg(
+        ranking.median_of("value", ranking.is_middle_rank()).cast("double")
+    )
     assert_same_rows(rows_of(from_ranks), expected)
 
     histogram = scores.groupBy("group", "value").count()

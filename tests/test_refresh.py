@@ -127,14 +127,16 @@ def test_quartiles_split_ties_and_put_unknown_rates_last(refresh):
 def test_load_figures_and_summary(refresh):
     assert rows_of(refresh.load_metrics()) == [(6, 9, 9, 1, 1, 4, 0.889, 22.22)]
     assert rows_of(kpis.successful_amount(refresh.tables["silver_transactions"])) == [(34.7,)]
-    revenue, churn, channel, gap = (64.7, FEBRUARY, 44.9), (5, 2, 40.0), ("direct", 30.0, 1), (100.0, 0.0, 100.0)
+    revenue, churn = (64.7, FEBRUARY, 44.9), (5, 2, 40.0)
+    channel, gap = ("direct", 30.0, 1), (100.0, 0.0, 100.0)
     partners = ("Beta", 30.0, "Alpha", 29.7, None, 5.0)
     assert rows_of(refresh.summary()) == [(*revenue, *churn, *channel, *gap, *partners, STAMP)]
 
 
 def test_a_later_session_can_query_the_tables_in_sql(refresh, root, spark, capsys):
     spark.catalog.dropTempView("gold_mrr_monthly")
-    cli.main(["sql", str(root), "SELECT max(mrr) AS best FROM gold_mrr_monthly JOIN silver_subscribers USING (partner_id)"])
+    statement = "SELECT max(mrr) FROM gold_mrr_monthly JOIN silver_subscribers USING (partner_id)"
+    cli.main(["sql", str(root), statement])
     assert "30.0" in capsys.readouterr().out
 
 
@@ -144,7 +146,9 @@ def test_the_command_reports_and_a_second_run_changes_nothing(refresh, root, spa
     for _ in range(2):
         cli.main(["refresh", *exports, f"--root={root}/again", "--ingested-at=2024-03-05T08:00:00+02:00"])
     report = " ".join(capsys.readouterr().out.split())
-    for line in ("silver_email_events 9", "failure_rate_pct 22.22", "total_revenue 64.70 €", "gap_pts +100.0"):
+    for line in (
+        "silver_email_events 9", "failure_rate_pct 22.22", "total_revenue 64.70 €", "gap_pts +100.0"
+    ):
         assert line in report
     again = open_refresh(spark, f"{root}/again")
     assert again.ingested_at == STAMP

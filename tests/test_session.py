@@ -41,7 +41,9 @@ def test_concurrent_jobs_keep_the_job_description_and_raise_errors(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly")
     try:
-        seen = run_together(spark, lambda *_: context.getLocalProperty("spark.job.description"), {"a": 1, "b": 2})
+        seen = run_together(
+            spark, lambda *_: context.getLocalProperty("spark.job.description"), {"a": 1, "b": 2}
+        )
     finally:
         context.setJobDescription(None)
     assert seen == {"a": "nightly", "b": "nightly"}

@@ -22,7 +22,9 @@ def data_dir(request):
 def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     values = defaultdict(list)
     accounts = revenue.subscribers_with_ltv(spark, data_dir).dropna(subset="lifetime_revenue")
-    for channel, value in rows_of(accounts.orderBy("lifetime_revenue"), "acquisition_channel", "lifetime_revenue"):
+    for channel, value in rows_of(
+        accounts.orderBy("lifetime_revenue"), "acquisition_channel", "lifetime_revenue"
+    ):
         values[channel].append(value)
     estimates = rows_of(revenue.approx_ltv_percentiles(spark, data_dir))
     assert len(estimates) == 5 * len(values)
@@ -34,7 +36,9 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_no_heavy_recipient_is_missed(spark, data_dir):
-    sent = Inputs(spark, data_dir).emails.dropna(subset="subscriber_id").groupBy("partner_id", "subscriber_id")
+    sent = Inputs(spark, data_dir).emails.dropna(subset="subscriber_id").groupBy(
+        "partner_id", "subscriber_id"
+    )
     counts, totals = {}, Counter()
     for partner, recipient, count in rows_of(sent.count()):
         counts[partner, recipient] = count

@@ -36,7 +36,9 @@ class Stream:
         self.run()
 
     def run(self) -> None:
-        cli.main(["stream", self.job, str(self.landing), f"--root={self.folder}", f"--data-dir={self.data_dir}"])
+        cli.main(
+            ["stream", self.job, str(self.landing), f"--root={self.folder}", f"--data-dir={self.data_dir}"]
+        )
 
     def deliver_with_crash(self, monkeypatch, *rows: dict) -> None:
         """Fail right after the batch's first write, so that the restart replays the batch."""
@@ -62,7 +64,9 @@ def test_every_landed_email_is_loaded_exactly_once(spark, tmp_path):
     stream.deliver(repeated, repeated)
     stream.deliver(repeated, email("e2", "", "soon"))
     stream.run()
-    bronze, silver = (spark.read.parquet(stream.path(f"{layer}_email_events")) for layer in ("bronze", "silver"))
+    bronze, silver = (
+        spark.read.parquet(stream.path(f"{layer}_email_events")) for layer in ("bronze", "silver")
+    )
     assert sorted(rows_of(bronze, "sent_date")) == [("2024-03-10",)] * 3 + [("soon",)]
     assert_same_rows(
         rows_of(silver, "subscriber_id", "sent_date", "email_type", "engagement_score"),
@@ -116,9 +120,12 @@ def test_triggers_follow_the_latest_emails_not_the_latest_arrivals(spark, tmp_pa
         email(f"{who}{n}", who, DAY + timedelta(n), score=int(n == 5)) for who in "abcd" for n in range(10)
     ]
     stream.deliver(*history[:-1])
-    assert dict(rows_of(tracker.read(), "subscriber_id", "is_triggered")) == dict(a=True, b=True, c=True, d=False)
+    assert dict(rows_of(tracker.read(), "subscriber_id", "is_triggered")) == dict(
+        a=True, b=True, c=True, d=False
+    )
 
-    old_click, old_opt_out = email("a-old", "a", "2023-01-01", 2), email("b-old", "b", "2023-01-01", unsubscribed="true")
+    old_click = email("a-old", "a", "2023-01-01", 2)
+    old_opt_out = email("b-old", "b", "2023-01-01", unsubscribed="true")
     stream.deliver(old_click, history[9], old_opt_out, email("c-undated", "c", None, 2))
     assert rows_of(last_changes(spark, stream, "reengagement_triggers"), "subscriber_id") == [("b",)]
 
@@ -151,11 +158,22 @@ def test_retries_find_their_failures_in_either_order(spark, tmp_path, monkeypatc
     stream.deliver(failure("f1", "u1"), retry("r1", "u1", "failed"), retry("r2", "u2"), failure("f3", "u3"))
     assert_same_rows(outcomes(), [("f1", "r1", "not_recovered"), ("f3", None, "no_retry")])
 
-    later = [retry("r9", "u1"), failure("f2", "u2"), retry("r3", "u3", days=4), failure("f4", None), retry("r4", None)]
+    later = [
+        retry("r9", "u1"),
+        failure("f2", "u2"),
+        retry("r3", "u3", days=4),
+        failure("f4", None),
+        retry("r4", None),
+    ]
     stream.deliver_with_crash(monkeypatch, *later, failure("f3", "u3"))
     assert_same_rows(
         outcomes(),
-        [("f1", "r9", "recovered"), ("f2", "r2", "recovered"), ("f3", None, "no_retry"), ("f4", None, "no_retry")],
+        [
+            ("f1", "r9", "recovered"),
+            ("f2", "r2", "recovered"),
+            ("f3", None, "no_retry"),
+            ("f4", None, "no_retry"),
+        ],
     )
 
 

@@ -1,4 +1,4 @@
-"""Uploaded files, held against Python's own CSV reader. The odd and broken files are made up for the tests."""
+"""Uploaded files, held against Python's CSV reader. The odd and broken files are made up for the tests."""
 
 import csv
 import io
@@ -61,7 +61,10 @@ def parsed_files(data_dir):
 
 def test_fields_bind_by_header_name(spark, data_dir):
     expected = [
-        (file_id, *[record[header.index(name)] or None if name in header else None for name in SUBSCRIBER_COLUMNS])
+        (
+            file_id,
+            *[record[header.index(name)] or None if name in header else None for name in SUBSCRIBER_COLUMNS],
+        )
         for file_id, header, records in parsed_files(data_dir)
         for record in records
         if len(record) == len(header)
@@ -81,7 +84,9 @@ def test_drift_report(spark, data_dir):
 
 
 def test_ragged_records_are_quarantined_and_broken_files_stop_nothing(spark, tmp_path):
-    contents = ['subscriber_id,country\n"never closed,FR\nu0,"x"y\n', "subscriber_id,country\nu1,FR\nu2\nu3,BE,x"]
+    contents = [
+        'subscriber_id,country\n"never closed,FR\nu0,"x"y\n', "subscriber_id,country\nu1,FR\nu2\nu3,BE,x"
+    ]
     ingest_uploads(raw_frame(spark, "subscriber_files", as_files(contents)), str(tmp_path), "stamp")
     accepted = spark.read.parquet(f"{tmp_path}/bronze/subscriber_files_raw.parquet").where("file_id = 1")
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine/subscriber_files.parquet").where("file_id = 1")
