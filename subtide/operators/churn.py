@@ -24,7 +24,7 @@ from subtide.functions.text import ascii_lower
 from subtide.operators.joins import salted_join
 from subtide.operators.lifecycle import churn_risk
 from subtide.operators.ltv import subscribers_with_ltv
-from subtide.operators.ranking import is_middle_value, median_of
+from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.silver import converted_only, distinct_payments
 
 CUBE_DIMENSIONS = ("partner_id", "acquisition_channel", "country", "segment")
@@ -93,13 +93,13 @@ def churn_reasons(subscribers: DataFrame) -> DataFrame:
             "segment", reason.otherwise("other").alias("reason"), F.when(tenure >= 0, tenure).alias("days")
         )
         .agg(F.count("*").alias("rows"), exact_sum("monthly_amount").alias("amount"))
-        .withColumn("is_middle", is_middle_value("days", "rows", within=["segment", "reason"]))
+        .transform(with_middle_values, "days", "rows", within=["segment", "reason"], is_bounded=True)
         .groupBy("segment", "reason")
         .agg(
             leavers.alias("churned_count"),
             percentage(leavers, F.sum(leavers).over(Window.partitionBy("segment"))).alias("share_pct"),
             money_total("amount").alias("lost_amount"),
-            median_of("days", F.col("is_middle")).cast("double").alias("median_tenure_days"),
+            median_of("days").cast("double").alias("median_tenure_days"),
         )
     )
 

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtide.session import checkpointed
+
 # A key is spread over one salt for each this many rows.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -27,31 +29,47 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with few rows per key, spreading the hot keys of ``rows`` over tasks.
+    """Join ``rows`` to a narrow ``lookup`` with few rows per key, without sending a hot key to one task.
+
+    The result is that of ``rows.join(lookup, key, how)`` for inner, left, semi and anti joins. The key column
+    is scanned right away for hot keys, null included. If there are any, a small lookup is broadcast; of a
+    large one, only the rows of hot keys are copied, once per salt. The salt comes from a row's input
+    partition, not its content, so even a flood of identical rows is spread, and a repeated task routes its
+    rows the same way.
+    """
+    hot_keys = F.broadcast(_hot_keys(rows, key, rows_per_salt))
+    if hot_keys.isEmpty():
+        return rows.join(lookup, key, how)
+    lookup = checkpointed(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), key, how)
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_groups(side, hot_keys, [key], "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = with_salt(rows, F.spark_partition_id() % salts)
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """The keys that need more than one salt, with their number of ``_salts``.
 
-    The result is that of ``rows.join(lookup, key, how)`` for inner, left, semi and anti joins. Only the
-    lookup rows of hot keys are copied, once per salt. The salt comes from the row's input partition, not
-    its content, so even a flood of identical rows is spread, and a repeated task routes its rows the same
-    way. Null keys match nothing and are spread as well.
+    Sizes are estimated from a hundred keys per salt. The estimate only steers which task joins a row, never
+    whether it is joined; it is checkpointed so that both sides of the join go by the same one.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.when(F.col(key).isNull(), MAX_SALTS), F.lit(1))
-    spread = rows.join(hot_keys, key, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = (
-        lookup.where(F.col(key).isNotNull())
-        .join(hot_keys, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    fraction = min(100 / rows_per_salt, 1.0)
+    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(salts.alias("_salts"))
+    return checkpointed(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

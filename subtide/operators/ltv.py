@@ -6,14 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.functions.arithmetic import count_total, exact_sum, percentage, rounded, rounded_mean, safe_ratio
+from subtide.functions.arithmetic import (
+    count_total,
+    exact,
+    exact_sum,
+    percentage,
+    rounded,
+    rounded_ratio,
+    safe_ratio,
+)
 from subtide.functions.columns import or_zero
 from subtide.functions.dates import month_start, months_apart
 from subtide.operators.joins import join_groups, salted_join, stack
-from subtide.operators.ranking import is_middle_rank, median_of, with_rank
+from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.revenue import payment_month
 from subtide.operators.series import fill_months, last_month_before, running_total
 from subtide.operators.silver import converted_only
+from subtide.session import checkpointed
 
 
 def subscriber_ltv(payments: DataFrame) -> DataFrame:
@@ -33,18 +42,23 @@ def ltv_by_channel(
     """Mean, exact median and range of lifetime value per channel.
 
     A subscriber who is listed twice weighs twice in the mean and the median but is counted once.
+    Subscribers are counted per value first, so the median has to order only the distinct values.
     """
-    value = F.col("lifetime_revenue")
-    accounts = subscribers_with_ltv(subscribers, payments).select(
-        *by, "subscriber_id", value, value.isNotNull().alias("has_value")
-    )
+    value = "lifetime_revenue"
+    valued_rows = F.sum(F.when(F.col(value).isNotNull(), F.col("rows")))
     return (
-        with_rank(accounts, [value, "subscriber_id"], within=[*by, "has_value"])
+        converted_only(subscribers)
+        .groupBy("subscriber_id", *by)
+        .agg(F.count("*").alias("rows"))
+        .join(subscriber_ltv(payments), "subscriber_id")
+        .groupBy(*by, value)
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("people"))
+        .transform(with_middle_values, value, "rows", within=by)
         .groupBy(*by)
         .agg(
-            F.count_distinct("subscriber_id").alias("subscribers"),
-            rounded_mean(value, 2).alias("avg_ltv"),
-            F.round(median_of("lifetime_revenue", is_middle_rank()), 2).cast("double").alias("median_ltv"),
+            F.sum("people").alias("subscribers"),
+            rounded_ratio(F.sum(exact(value) * F.col("rows")), valued_rows, 2).alias("avg_ltv"),
+            F.round(median_of(value), 2).cast("double").alias("median_ltv"),
             rounded(F.max(value), 2).alias("max_ltv"),
             rounded(F.min(value), 2).alias("min_ltv"),
         )
@@ -52,26 +66,33 @@ def ltv_by_channel(
 
 
 def top_accounts(dimension: DataFrame, payments: DataFrame, count: int = 10) -> DataFrame:
-    """Each channel's largest accounts, with their share of its revenue and its median for comparison."""
+    """Each channel's largest accounts, with their share of its revenue and its median for comparison.
+
+    Spark keeps only ``count`` accounts per channel in every task before it ranks them.
+    """
     channel, value = "acquisition_channel", "lifetime_revenue"
-    accounts = (
+    accounts = checkpointed(
         converted_only(dimension)
         .join(subscriber_ltv(payments).dropna(subset=value), "subscriber_id")
         .select(channel, "subscriber_id", value)
     )
-    ranked = with_rank(accounts, [F.desc(value), "subscriber_id"], within=[channel])
-    channels = ranked.groupBy(channel).agg(
-        exact_sum(value).alias("total"), median_of(value, is_middle_rank()).alias("median")
+    channels = (
+        accounts.groupBy(channel, value)
+        .agg(F.count("*").alias("rows"), exact_sum(value).alias("total"))
+        .transform(with_middle_values, value, "rows", within=[channel])
+        .groupBy(channel)
+        .agg(F.sum("total").alias("total"), median_of(value).cast("double").alias("channel_median"))
     )
-    so_far = exact_sum(value).over(Window.partitionBy(channel).orderBy("rank"))
-    return join_groups(ranked.where(F.col("rank") <= count), channels, [channel]).select(
+    largest_first = Window.partitionBy(channel).orderBy(F.desc(value), "subscriber_id")
+    ranked = accounts.withColumn("position", F.row_number().over(largest_first))
+    return join_groups(ranked.where(F.col("position") <= count), channels, [channel]).select(
         channel,
-        F.col("rank").cast("int").alias("position"),
+        "position",
         "subscriber_id",
         value,
         percentage(value, "total").alias("share_pct"),
-        percentage(so_far, "total").alias("cumulative_share_pct"),
-        F.col("median").cast("double").alias("channel_median"),
+        percentage(exact_sum(value).over(largest_first), "total").alias("cumulative_share_pct"),
+        "channel_median",
     )
 
 

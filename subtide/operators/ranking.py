@@ -11,16 +11,30 @@ from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import exact, whole_steps
 from subtide.functions.columns import ColumnOrName
+from subtide.operators.joins import broadcast_if_few
 from subtide.session import checkpointed
 
 
 def with_rank(df: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, the row's number from 1 in ``order``, and ``group_size``, for each group of ``within``.
 
-    The rows are range-partitioned and sorted, which cuts large groups into slices of even size. A row's
-    rank is its place in its slice plus the size of the group's earlier slices, and only those sizes, one
-    row per slice, pass through a window. Range boundaries are sampled, so the sorted rows are checkpointed:
-    the counting and the numbering must see the same slices, also after an executor is lost.
+    A row's rank is its place in its slice plus the size of the group's earlier slices.
+    """
+    sliced, slices = _cut_into_slices(df, order, within, F.lit(1))
+    # Without groups there is exactly one slice per shuffle partition. With groups they have to be counted.
+    slices = broadcast_if_few(checkpointed(slices)) if within else F.broadcast(slices)
+    rank = F.col("_before") + F.col("_row") - F.col("_first_row") + 1
+    return sliced.join(slices, "_slice").select(*df.columns, rank.alias("rank"), "group_size")
+
+
+def _cut_into_slices(
+    df: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str], size: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The sorted rows with their ``_slice``, and per slice the ``size`` of its group and of those before.
+
+    Range partitioning cuts large groups into even slices, and only their sizes, one row each, pass through a
+    window. The boundaries are sampled, so the sorted rows are checkpointed: all later steps must see the
+    same slices, also after an executor is lost.
     """
     sliced = checkpointed(
         # The input partition is the last range key, so that even identical rows can be cut apart.
@@ -34,21 +48,13 @@ def with_rank(df: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str
         )
     )
     group = Window.partitionBy(*[f"_slice.{name}" for name in within])
-    rows_before = F.sum("_rows").over(group.orderBy("_slice._number")) - F.col("_rows")
-    offsets = (
+    slices = (
         sliced.groupBy("_slice")
-        .agg(F.min("_row").alias("_first_row"), F.count("*").alias("_rows"))
-        .select(
-            "_slice",
-            (rows_before - F.col("_first_row") + 1).alias("_offset"),
-            F.sum("_rows").over(group).alias("group_size"),
-        )
+        .agg(F.min("_row").alias("_first_row"), F.sum(size).alias("_size"))
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_slice._number")) - F.col("_size"))
+        .withColumn("group_size", F.sum("_size").over(group))
     )
-    if not within:
-        # Without groups there is exactly one offset per shuffle partition.
-        offsets = F.broadcast(offsets)
-    rank = F.col("_row") + F.col("_offset")
-    return sliced.join(offsets, "_slice").select(*df.columns, rank.alias("rank"), "group_size")
+    return sliced, slices
 
 
 def assign_quantile(
@@ -69,27 +75,27 @@ def assign_quantile(
     return ranked.select(*df.columns, (bucket + 1).alias(out))
 
 
-def holds_middle(first_rank: Column, last_rank: Column, size: Column) -> Column:
-    """Whether the ranks ``first_rank..last_rank`` include one of the middle ranks of ``size`` values."""
-    return (2 * first_rank <= size + 2) & (2 * last_rank >= size)
-
-
-def is_middle_rank() -> Column:
-    """Whether a row from :func:`with_rank` is one of its group's one or two middle rows."""
-    return holds_middle(F.col("rank"), F.col("rank"), F.col("group_size"))
-
-
-def is_middle_value(value: str, count: str, within: Sequence[str]) -> Column:
-    """Window expression over a histogram: whether a row's non-null ``value`` is a middle one of its group.
+def with_middle_values(
+    histogram: DataFrame, value: str, count: str, within: Sequence[str], is_bounded: bool = False
+) -> DataFrame:
+    """Add ``is_middle`` to counted values: whether the value is a middle one of its group. Nulls are skipped.
 
-    Meant for values from a bounded domain, such as a number of days, whose histogram is always small.
+    Values that come from a bounded domain, such as a number of days, need just a window per group. All
+    others are spread over slices first.
     """
-    group = Window.partitionBy(*within)
     rows = F.when(F.col(value).isNotNull(), F.col(count))
-    last_rank = F.sum(rows).over(group.orderBy(value))
-    return holds_middle(last_rank - rows + 1, last_rank, F.sum(rows).over(group))
-
-
-def median_of(value: str, is_middle: Column) -> Column:
-    """Aggregate: the exact median as a decimal, given which rows hold the middle values."""
-    return F.avg(exact(F.when(is_middle, F.col(value))))
+    if is_bounded:
+        group = Window.partitionBy(*within)
+        placed = histogram.withColumn("group_size", F.sum(rows).over(group))
+        last_rank = F.sum(rows).over(group.orderBy(value))
+    else:
+        sliced, slices = _cut_into_slices(histogram, [value], within, rows)
+        placed = sliced.join(slices, "_slice")
+        last_rank = F.col("_before") + F.sum(rows).over(Window.partitionBy("_slice").orderBy(value))
+    is_middle = F.col("group_size").between(2 * (last_rank - rows), 2 * last_rank)
+    return placed.select(*histogram.columns, is_middle.alias("is_middle"))
+
+
+def median_of(value: str) -> Column:
+    """Aggregate over the result of :func:`with_middle_values`: the exact median, as a decimal."""
+    return F.avg(exact(F.when(F.col("is_middle"), F.col(value))))

@@ -14,7 +14,7 @@ from subtide.functions.arithmetic import count_total, percentage, whole_steps
 from subtide.functions.columns import is_true
 from subtide.functions.dates import month_start, months_apart, steps
 from subtide.operators.joins import salted_join, stack
-from subtide.operators.ranking import is_middle_value, median_of
+from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.series import fill_months, last_month_before, running_total
 from subtide.operators.silver import paid_only, started_before
 
@@ -166,11 +166,11 @@ def conversion_funnel(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("acquisition_month", month_start("acquisition_date"))
         .groupBy(*intake, F.when(wait >= 0, wait).alias("days"))
         .agg(*[F.count_if(reached).alias(stage) for stage, reached in stages.items()])
-        .withColumn("is_middle", is_middle_value("days", "acquired", within=intake))
+        .transform(with_middle_values, "days", "acquired", within=intake, is_bounded=True)
         .groupBy(*intake)
         .agg(
             *[F.sum(stage).alias(stage) for stage in stages],
             percentage(F.sum("converted"), F.sum("acquired")).alias("conversion_rate_pct"),
-            median_of("days", F.col("is_middle")).cast("double").alias("median_days_to_convert"),
+            median_of("days").cast("double").alias("median_days_to_convert"),
         )
     )

@@ -8,6 +8,7 @@ from subtide.functions.columns import is_true
 from subtide.functions.dates import utc_stamp
 from subtide.operators.silver import addressed_emails, clean_email_events
 from subtide.session import checkpointed
+from subtide.sources.layers import PARQUET_OPTIONS
 from subtide.sources.schemas import EMAIL_COLUMNS, STAMP, text_schema
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.sinks import each_batch
@@ -15,7 +16,8 @@ from subtide.streaming.sinks import each_batch
 
 def _append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Spark's file sink lists the files of each finished batch, which makes appends exactly-once."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_checkpoint")
+    writer = stream.writeStream.format("parquet").options(**PARQUET_OPTIONS)
+    return writer.options(path=path, checkpointLocation=f"{path}/_checkpoint")
 
 
 def load_bronze(landed: DataFrame, bronze_path: str) -> DataStreamWriter:

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from subtide.operators.joins import join_groups, latest_per_key, overlay, salted_join
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
 
+SALTED = {"rows_per_salt": 100, "max_broadcast_rows": 0}
+
 
 @pytest.fixture(autouse=True)
 def shuffled_joins(spark):
@@ -26,9 +28,12 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_the_result(skewed, lookup, how):
-    salted = salted_join(skewed, lookup, "key", how, rows_per_salt=100)
-    assert_same_rows(rows_of(salted), rows_of(skewed.join(lookup, "key", how)))
+@pytest.mark.parametrize(
+    "limits", [{}, {"rows_per_salt": 100}, SALTED], ids=["no hot key", "broadcast", "salted"]
+)
+def test_every_strategy_gives_the_plain_result(skewed, lookup, how, limits):
+    joined = salted_join(skewed, lookup, "key", how, **limits)
+    assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
 
 
 def test_salting_spreads_hot_and_null_keys(skewed, lookup):
@@ -37,7 +42,7 @@ def test_salting_spreads_hot_and_null_keys(skewed, lookup):
         return max(sizes) / sum(sizes)
 
     assert largest_share(skewed.join(lookup, "key", "left")) > 0.6
-    assert largest_share(salted_join(skewed, lookup, "key", "left", rows_per_salt=100)) < 0.25
+    assert largest_share(salted_join(skewed, lookup, "key", "left", **SALTED)) < 0.25
 
 
 def test_null_is_a_group_like_any_other(spark):

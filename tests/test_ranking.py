@@ -48,19 +48,16 @@ def test_identical_rows_are_cut_into_several_slices(spark):
     assert sorted(rank for (rank,) in rows_of(ranked, "rank")) == list(range(1, 8001))
 
 
-def test_medians_from_ranks_and_from_histograms(scores):
+@pytest.mark.parametrize("is_bounded", [False, True])
+def test_medians_are_exact_and_skip_nulls(scores, is_bounded):
     values = {}
-    for group, value in rows_of(scores.dropna(subset="value")):
-        values.setdefault(group, []).append(value)
-    expected = [(group, float(statistics.median(found))) for group, found in values.items()]
-
-    ranked = ranking.with_rank(scores.dropna(subset="value"), ["value"], ["group"])
-    from_ranks = ranked.groupBy("group").agg(
-        ranking.median_of("value", ranking.is_middle_rank()).cast("double")
-    )
-    assert_same_rows(rows_of(from_ranks), expected)
+    for group, value in rows_of(scores):
+        values.setdefault(group, []).extend([] if value is None else [value])
+    expected = [
+        (group, float(statistics.median(found)) if found else None) for group, found in values.items()
+    ]
 
     histogram = scores.groupBy("group", "value").count()
-    marked = histogram.withColumn("is_middle", ranking.is_middle_value("value", "count", ["group"]))
-    from_counts = marked.groupBy("group").agg(ranking.median_of("value", F.col("is_middle")).cast("double"))
-    assert_same_rows([row for row in rows_of(from_counts) if row[1] is not None], expected)
+    marked = ranking.with_middle_values(histogram, "value", "count", ["group"], is_bounded)
+    medians = marked.groupBy("group").agg(ranking.median_of("value").cast("double"))
+    assert_same_rows(rows_of(medians), expected)
