@@ -44,7 +44,7 @@ def salted_join(
     partition, not its content, so even a flood of identical rows is spread, and a repeated task routes its
     rows the same way.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, key, rows_per_salt))
+    hot_keys = find_hot_keys(rows, key, rows_per_salt)
     if hot_keys.isEmpty():
         return rows.join(lookup, key, how)
     lookup = checkpointed(lookup)
@@ -60,16 +60,17 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
-    """The keys that need more than one salt, with their number of ``_salts``.
+def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """The keys that need more than one salt, with their number of ``_salts``, marked for broadcast.
 
-    Sizes are estimated from a hundred keys per salt. The estimate only steers which task joins a row, never
-    whether it is joined; it is checkpointed so that both sides of the join go by the same one.
+    Sizes are estimated from about a hundred rows per salt. The estimate only steers which task handles a row,
+    never whether it is handled. It is checkpointed, so that every use goes by the same one.
     """
     fraction = min(100 / rows_per_salt, 1.0)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(salts.alias("_salts"))
-    return checkpointed(sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
+    return F.broadcast(checkpointed(hottest))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

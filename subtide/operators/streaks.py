@@ -1,8 +1,8 @@
 """Runs of consecutive ignored emails.
 
-A window over each recipient would put all emails of a company account into one task. Instead the emails
-are range-partitioned by recipient and time, which cuts long timelines into slices of even size. Each slice
-is reduced to a short summary, and a recipient's summaries, at most one per partition, are stitched together.
+A window over each recipient would put all emails of a company account into one task. The timelines of such
+accounts are therefore range-partitioned into slices of even size. Each slice is reduced to a short summary,
+and a recipient's summaries, at most one per partition, are stitched together.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import or_zero
+from subtide.operators.joins import ROWS_PER_SALT, find_hot_keys
 from subtide.operators.silver import addressed_emails
 
 # A streak is packed into one number, so that summaries need only fixed-width aggregates: its length, then 23
@@ -19,10 +20,13 @@ _DAY_BITS = 23
 _LAST_DAY = date.max
 
 
-def ignored_streaks(emails: DataFrame) -> DataFrame:
-    """Per recipient: how many runs of ignored emails, the longest with its start, and the current one."""
+def ignored_streaks(emails: DataFrame, long_timeline: int = ROWS_PER_SALT) -> DataFrame:
+    """Per recipient: how many runs of ignored emails, the longest with its start, and the current one.
+
+    Timelines of more than about ``long_timeline`` emails are sliced, which does not affect the result.
+    """
     timelines = (
-        _summarise_slices(_slice_timelines(emails))
+        _summarise_slices(_slice_timelines(emails, long_timeline))
         .groupBy("subscriber_id")
         .agg(F.sort_array(F.collect_list(F.struct("slice", "summary"))).alias("slices"))
     )
@@ -38,15 +42,19 @@ def ignored_streaks(emails: DataFrame) -> DataFrame:
     )
 
 
-def _slice_timelines(emails: DataFrame) -> DataFrame:
-    """Each email once, with the number of the ``slice`` of the overall order that it falls into."""
-    return (
-        addressed_emails(emails)
-        .select("subscriber_id", "sent_date", "event_id", (F.col("engagement_score") == 0).alias("ignored"))
+def _slice_timelines(emails: DataFrame, long_timeline: int) -> DataFrame:
+    """Each email once, with the number of its ``slice``. An ordinary timeline is one slice, shuffled once."""
+    order = ["subscriber_id", "sent_date", "event_id"]
+    busy = find_hot_keys(emails, "subscriber_id", long_timeline)
+    rows = addressed_emails(emails).select(*order, (F.col("engagement_score") == 0).alias("ignored"))
+    whole = rows.join(busy, "subscriber_id", "left_anti").withColumn("slice", F.lit(0))
+    cut = (
+        rows.join(busy, "subscriber_id", "left_semi")
         .distinct()
-        .repartitionByRange("subscriber_id", "sent_date", "event_id")
+        .repartitionByRange(*order)
         .withColumn("slice", F.spark_partition_id())
     )
+    return whole.union(cut).repartition("subscriber_id", "slice").distinct()
 
 
 def _streak(length: Column, start: Column) -> Column:

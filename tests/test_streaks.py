@@ -2,6 +2,8 @@ import itertools
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from subtide.operators.streaks import ignored_streaks
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, email, emails_of, rows_of, settings
 
@@ -15,7 +17,8 @@ def brute_force(timeline: list[tuple[date, int]]) -> tuple:
     return len(timeline), len(runs), len(longest), longest[0][0] if longest else None, current
 
 
-def test_streaks_that_span_many_partitions(spark):
+@pytest.mark.parametrize("long_timeline", [3, 10_000])
+def test_streaks_in_sliced_and_in_whole_timelines(spark, long_timeline):
     rng = random.Random(6)
 
     def timeline(length, chance_to_open, per_day):
@@ -38,5 +41,5 @@ def test_streaks_that_span_many_partitions(spark):
     rows += rng.sample(rows, 500) + [email("undated", "never opens", None, 1), email("nobody", None, START)]
     rng.shuffle(rows)
     with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": 48}):
-        result = rows_of(ignored_streaks(emails_of(spark, rows)))
+        result = rows_of(ignored_streaks(emails_of(spark, rows), long_timeline))
     assert_same_rows(result, [(who, *brute_force(sent)) for who, sent in timelines.items()])
