@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from subtide.errors import UnfinishedRefresh, UnusableInput
 from subtide.plans.refresh import open_refresh, run_refresh
 from subtide.plans.report import refresh_report
 from subtide.queries.catalog import QUERIES
@@ -25,7 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("subtide").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except (AnalysisException, UnfinishedRefresh, UnusableInput) as error:
+        raise SystemExit(f"subtide: {error}") from None
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -39,3 +39,11 @@ def or_zero(value: ColumnOrName) -> Column:
 def is_true(flag: ColumnOrName) -> Column:
     """Two-valued form of a flag: null becomes false."""
     return F.coalesce(flag, F.lit(False))
+
+
+def bounded_window(order: str) -> WindowSpec:
+    """One window, and so one task, over a table of fixed maximum size whose ``order`` column is never null.
+
+    Naming the single partition keeps Spark from warning about it on every run.
+    """
+    return Window.partitionBy(F.isnull(order)).orderBy(order)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.models.snapshots import subscriber_snapshots
+from subtide.models.snapshots import once_known, subscriber_snapshots
 from subtide.models.training import ModelFolder, train_and_score
 from subtide.session import checkpointed
 
@@ -18,18 +18,19 @@ def predict_churn(
     emails: DataFrame,
     payments: DataFrame,
     cutoff: date,
+    as_of: date,
     folder: ModelFolder,
     training_snapshots: int = 3,
 ) -> DataFrame:
     """``churn_probability`` for everyone subscribed on ``cutoff``, beside whether they then ``churned``.
 
     The model learns from snapshots 90 days apart, the latest 90 days before the cutoff, so every outcome
-    that it sees was known by then.
+    that it sees was known by then. ``churned`` is null if the data, which ends on ``as_of``, cannot tell yet.
     """
     backs = [_HORIZON * step for step in range(training_snapshots + 1)]
     snapshots = checkpointed(
         subscriber_snapshots(dimension, emails, payments, cutoff, backs, _HORIZON).withColumn(
-            "churned", ~rules.stays_beyond(F.col("horizon_end"))
+            "churned", once_known(~rules.stays_beyond(F.col("horizon_end")), as_of)
         )
     )
     training, scoring = snapshots.where(F.col("back") > 0), snapshots.where(F.col("back") == 0)

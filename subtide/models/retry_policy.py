@@ -56,16 +56,17 @@ def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + square / 2 - spread) / (trials + square)
 
 
-def recommend_delays(payments: DataFrame) -> DataFrame:
+def recommend_delays(payments: DataFrame, min_trials: int = 30) -> DataFrame:
     """For each payment method and retry, the usual delay and the one to use; in order they form a back-off.
 
-    Another delay replaces the usual one only if the lower confidence bound of its recovery rate beats the
-    usual delay's rate, so a delay that was tried a few times with luck does not win. ``expected_gain`` is
-    the revenue that the change would at least have recovered on the retries so far.
+    Another delay replaces the usual one only if it was tried ``min_trials`` times and the lower confidence
+    bound of its recovery rate beats the usual delay's rate, so luck does not win. ``expected_gain`` is the
+    revenue that the change would at least have recovered on the retries so far.
     """
     step = Window.partitionBy("payment_method", "attempt").orderBy(F.desc("retries"), "delay_days")
     retries, recoveries, is_usual = F.col("retries"), F.col("recoveries"), F.col("is_usual")
-    credible_rate = F.when(is_usual, F.col("rate")).otherwise(_wilson_lower_bound(recoveries, retries))
+    proven_rate = F.when(retries >= min_trials, _wilson_lower_bound(recoveries, retries))
+    credible_rate = F.when(is_usual, F.col("rate")).otherwise(proven_rate)
     merit = F.struct("credible_rate", is_usual, -F.col("delay_days"))
     usual_rate = F.max(F.when(is_usual, F.col("rate")))
     return (

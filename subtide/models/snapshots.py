@@ -44,6 +44,11 @@ def payment_periods(payments: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def once_known(outcome: Column, as_of: date) -> Column:
+    """A snapshot's outcome, or null while its horizon reaches beyond the data."""
+    return F.when(F.col("horizon_end") <= as_of, outcome)
+
+
 def _within(value: str, periods: int) -> Column:
     return F.when(F.col("age") < periods, F.col(value))
 

@@ -12,11 +12,11 @@ from typing import Any
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import safe_ratio
-from subtide.functions.columns import or_zero
+from subtide.functions.columns import bounded_window, or_zero
 from subtide.sources import files
 from subtide.sources.layers import store
 
@@ -82,7 +82,7 @@ def _fit_with_prior(
     features = _feature_names(examples)
     rows = examples.select(label.cast("double").alias("label"), weight.alias("weight"), *features)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    return Pipeline(stages=[assembler, regression.setWeightCol("weight")]).fit(rows.union(prior))
+    return Pipeline(stages=[assembler, regression.setWeightCol("weight")]).fit(rows.dropna().union(prior))
 
 
 @dataclass(frozen=True)
@@ -115,17 +115,18 @@ class ModelFolder:
 def classifier_quality(scores: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row with the area under the ROC curve, the Brier score and the predicted and observed rate.
 
-    Probabilities are grouped to four decimals, so the running count needs at most 10,001 rows.
+    Rows whose outcome is not known yet are left out. Probabilities are grouped to four decimals, so the
+    running count needs at most 10,001 rows.
     """
     happened = F.col(outcome)
-    binned = scores.withColumn("bin", F.round(probability, 4))
+    binned = scores.dropna(subset=outcome).withColumn("bin", F.round(probability, 4))
     bins = binned.groupBy("bin").agg(
         F.count_if(happened).alias("positives"),
         F.count_if(~happened).alias("negatives"),
         F.sum(probability).alias("expected"),
         F.sum(F.pow(F.col(probability) - happened.cast("int"), 2)).alias("squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    outranked = F.sum("negatives").over(bounded_window("bin")) - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return bins.withColumn("ordered_pairs", F.col("positives") * outranked).agg(
         or_zero(positives + negatives).alias("rows"),

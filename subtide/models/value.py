@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import money_total, safe_ratio
-from subtide.functions.columns import is_true
-from subtide.models.snapshots import PERIOD_DAYS, payment_periods, per_snapshot, subscriber_snapshots
+from subtide.functions.columns import is_true, or_zero
+from subtide.models.snapshots import (
+    PERIOD_DAYS,
+    once_known,
+    payment_periods,
+    per_snapshot,
+    subscriber_snapshots,
+)
 from subtide.models.training import ModelFolder, fit
 from subtide.operators.billing import charge_number
 from subtide.session import checkpointed
@@ -27,10 +33,14 @@ def predict_revenue(
     emails: DataFrame,
     payments: DataFrame,
     cutoff: date,
+    as_of: date,
     folder: ModelFolder,
     training_snapshots: int = 2,
 ) -> DataFrame:
-    """``predicted_revenue`` for everyone subscribed on ``cutoff``, beside their past and actual revenue."""
+    """``predicted_revenue`` for everyone subscribed on ``cutoff``, beside their past and actual revenue.
+
+    The actual revenue is null if the data, which ends on ``as_of``, does not cover the 180 days yet.
+    """
     backs = [_HORIZON * step for step in range(training_snapshots + 1)]
     outcomes = (
         per_snapshot(payment_periods(payments, cutoff), backs)
@@ -41,7 +51,7 @@ def predict_revenue(
     snapshots = checkpointed(
         subscriber_snapshots(dimension, emails, payments, cutoff, backs, _HORIZON)
         .join(outcomes, ["subscriber_id", "back"], "left")
-        .fillna({"actual_revenue": 0.0})
+        .withColumn("actual_revenue", once_known(or_zero("actual_revenue"), as_of))
         .withColumn("scheduled", _scheduled_revenue())
     )
     scheduled, actual = F.col("scheduled"), F.col("actual_revenue")
@@ -58,7 +68,7 @@ def predict_revenue(
     )
     folder.report(
         scores.agg(
-            F.count("*").alias("rows"),
+            F.count(actual).alias("rows"),
             F.avg(F.abs(F.col("predicted_revenue") - actual)).alias("mean_absolute_error"),
             F.avg(F.abs(F.col("past_revenue") - actual)).alias("past_revenue_error"),
             F.sum("predicted_revenue").alias("predicted_total"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subtide.session import checkpointed
 
-# A key is spread over one salt for each this many rows.
+# A key gets one salt per this many rows, up to a number that exceeds any cluster's need.
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 # Bounds the broadcast list of hot keys. Any key beyond it holds under a thousandth of the rows, and is
@@ -53,7 +53,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return join_groups(side, hot_keys, [key], "left").withColumn("_salt", salt).drop("_salts")
+        marked = join_groups(side, F.broadcast(hot_keys), [key], "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
 
     spread = with_salt(rows, F.spark_partition_id() % salts)
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -61,7 +62,7 @@ def salted_join(
 
 
 def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys that need more than one salt, with their number of ``_salts``, marked for broadcast.
+    """The keys that need more than one salt, at most ``MAX_HOT_KEYS``, with their number of ``_salts``.
 
     Sizes are estimated from about a hundred rows per salt. The estimate only steers which task handles a row,
     never whether it is handled. It is checkpointed, so that every use goes by the same one.
@@ -70,7 +71,7 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(salts.alias("_salts"))
     hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-    return F.broadcast(checkpointed(hottest))
+    return checkpointed(hottest)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import text
@@ -92,10 +92,12 @@ def latest_month_mrr(mrr: DataFrame) -> DataFrame:
 
 def top_partners(mrr: DataFrame, count: int = TOP_PARTNERS) -> DataFrame:
     """The partner names with the most revenue. Partners that share a name count as one."""
-    order = [F.desc("total_mrr"), F.asc_nulls_last("partner_name")]
     totals = mrr.groupBy("partner_name").agg(rounded(exact_sum("mrr"), 2).alias("total_mrr"))
-    position = F.row_number().over(Window.orderBy(*order))
-    return totals.orderBy(*order).limit(count).select(position.alias("position"), *totals.columns)
+    entry = F.struct(-F.col("total_mrr"), F.isnull("partner_name"), "partner_name", "total_mrr")
+    leaders = totals.orderBy(entry).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+    return leaders.select(F.posexplode("leaders")).select(
+        (F.col("pos") + 1).alias("position"), "col.partner_name", "col.total_mrr"
+    )
 
 
 def global_churn(churn: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def _cut_into_slices(
     window. The boundaries are sampled, so the sorted rows are checkpointed: all later steps must see the
     same slices, also after an executor is lost.
     """
+    group_key = F.struct(*within) if within else F.lit("all")
     sliced = checkpointed(
         # The input partition is the last range key, so that even identical rows can be cut apart.
         df.withColumn("_origin", F.spark_partition_id())
@@ -43,18 +44,14 @@ def _cut_into_slices(
         .sortWithinPartitions(*within, *order)
         .select(
             *df.columns,
-            F.struct(F.spark_partition_id().alias("_number"), *within).alias("_slice"),
+            F.struct(group_key.alias("group"), F.spark_partition_id().alias("number")).alias("_slice"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
-    group = Window.partitionBy(*[f"_slice.{name}" for name in within])
-    slices = (
-        sliced.groupBy("_slice")
-        .agg(F.min("_row").alias("_first_row"), F.sum(size).alias("_size"))
-        .withColumn("_before", F.sum("_size").over(group.orderBy("_slice._number")) - F.col("_size"))
-        .withColumn("group_size", F.sum("_size").over(group))
-    )
-    return sliced, slices
+    group = Window.partitionBy("_slice.group")
+    before = F.sum("_size").over(group.orderBy("_slice.number")) - F.col("_size")
+    slices = sliced.groupBy("_slice").agg(F.min("_row").alias("_first_row"), F.sum(size).alias("_size"))
+    return sliced, slices.withColumns({"_before": before, "group_size": F.sum("_size").over(group)})
 
 
 def assign_quantile(

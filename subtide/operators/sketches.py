@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions import rules
 from subtide.functions.arithmetic import count_total, whole_steps
+from subtide.functions.columns import bounded_window
 from subtide.functions.dates import steps
 from subtide.operators.engagement import subscribers_with_engagement
 from subtide.operators.ltv import subscribers_with_ltv
@@ -45,7 +46,7 @@ def open_rate_thresholds(subscribers: DataFrame, emails: DataFrame, tiers: int =
     Equal rates share a tier, so the thresholds can be applied to anyone later. Rates have four decimals,
     which makes their histogram an exact summary of at most 10,001 rows; nobody is ranked.
     """
-    by_rate = Window.orderBy("open_rate")
+    by_rate = bounded_window("open_rate")
     everything = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows, total = F.col("rows"), F.col("total")
     histogram = (

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtide.errors import UnfinishedRefresh, UnusableInput
 from subtide.functions.arithmetic import count_total, money_total
 from subtide.operators import kpis
 from subtide.operators.joins import stack
@@ -41,10 +42,6 @@ _CONTROL_TOTALS = {
 }
 
 
-class UnfinishedRefresh(RuntimeError):
-    """The layers under a root do not all come from one finished run."""
-
-
 @dataclass(frozen=True)
 class Refresh:
     """The stored tables of one run, by layer and name."""
@@ -56,9 +53,9 @@ class Refresh:
     def tables(self) -> dict[str, DataFrame]:
         """The tables under their SQL names, ``<layer>_<name>``."""
         return {
-            f"{layer}_{name}": table for layer, tables in self.layers.items(
-                
-            ) for name, table in tables.items()
+            f"{layer}_{name}": table
+            for layer, tables in self.layers.items()
+            for name, table in tables.items()
         }
 
     def control_totals(self) -> DataFrame:
@@ -103,10 +100,12 @@ def _open_exports(
 
 
 def _require_columns(exports: Mapping[str, DataFrame]) -> None:
+    if set(exports) != set(EXPORT_COLUMNS):
+        raise UnusableInput(f"Expected the exports {sorted(EXPORT_COLUMNS)}, got {sorted(exports)}.")
     for name, export in exports.items():
         missing = [column for column in EXPORT_COLUMNS[name] if column not in export.columns]
         if missing:
-            raise ValueError(f"The {name} export lacks the columns {missing}.")
+            raise UnusableInput(f"The {name} export lacks the columns {missing}.")
 
 
 def _store_bronze(exports: Mapping[str, DataFrame], root: str, stamp: str) -> dict[str, DataFrame]:
@@ -139,29 +138,29 @@ def run_refresh(
     ``ingested_at`` defaults to the current UTC time, and ``through`` names the last layer to build.
     With ``resume``, a stopped run over the same exports goes on after the last layer that it finished.
     """
-    if set(sources) != set(EXPORT_COLUMNS):
-        raise ValueError(f"Expected the exports {sorted(EXPORT_COLUMNS)}, got {sorted(sources)}.")
-    wanted = LAYERS[: LAYERS.index(through) + 1]
     stopped = _stopped_run(spark, root, sources, ingested_at) if resume else None
     record = stopped or {"ingested_at": ingested_at or current_stamp(), "sources": dict(sources), "done": []}
     stamp, layers = record["ingested_at"], {}
-    if not record["done"]:
-        exports = _open_exports(spark, sources, csv_options or {})
-        _require_columns(exports)
-        files.write_json(spark, f"{root}/{_RECORD}", record)
-    builders = {
-        "bronze": lambda: _store_bronze(exports, root, stamp),
-        "silver": lambda: refresh_silver(layers["bronze"], root),
-        "gold": lambda: run_together(
+
+    def build(layer: str) -> dict[str, DataFrame]:
+        if layer == "bronze":
+            exports = _open_exports(spark, sources, csv_options or {})
+            _require_columns(exports)
+            # From here on, the tables of the earlier run no longer belong together.
+            files.write_json(spark, f"{root}/{_RECORD}", record)
+            return _store_bronze(exports, root, stamp)
+        if layer == "silver":
+            return refresh_silver(layers["bronze"], root)
+        return run_together(
             spark, lambda name, _: refresh_gold_table(name, layers["silver"], root), GOLD_TABLES
-        ),
-    }
-    for layer in wanted:
+        )
+
+    for layer in LAYERS[: LAYERS.index(through) + 1]:
         if layer in record["done"]:
             log.info("Keeping the %s layer of run %s", layer, stamp)
             layers[layer] = read_layer(spark, root, layer, _TABLE_NAMES[layer])
         else:
-            layers[layer] = builders[layer]()
+            layers[layer] = build(layer)
             record["done"].append(layer)
             files.write_json(spark, f"{root}/{_RECORD}", record)
             log.info("Wrote the %s layer of run %s", layer, stamp)

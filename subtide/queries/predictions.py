@@ -34,19 +34,27 @@ def _folder(spark: SparkSession, root: str | None, name: str) -> ModelFolder:
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoff: date = LAST_QUARTER,
+    as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """Each subscriber's learned chance to churn in the 90 days after the cutoff."""
     inputs, folder = Inputs(spark, data_dir), _folder(spark, root, "churn")
-    return churn.predict_churn(inputs.dimension, inputs.emails, inputs.payments, cutoff, folder)
+    return churn.predict_churn(inputs.dimension, inputs.emails, inputs.payments, cutoff, as_of, folder)
 
 
 def ltv_prediction(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LAST_HALF_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoff: date = LAST_HALF_YEAR,
+    as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """Each subscriber's predicted revenue in the 180 days after the cutoff."""
     inputs, folder = Inputs(spark, data_dir), _folder(spark, root, "revenue")
-    return value.predict_revenue(inputs.dimension, inputs.emails, inputs.payments, cutoff, folder)
+    return value.predict_revenue(inputs.dimension, inputs.emails, inputs.payments, cutoff, as_of, folder)
 
 
 def lead_conversion_scores(

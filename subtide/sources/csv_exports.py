@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtide.errors import UnusableInput
 from subtide.functions.columns import map_values
 from subtide.session import run_together
 from subtide.sources.large_csv import has_inner_line_breaks, read_in_blocks
@@ -45,7 +46,7 @@ def read_raw_csv(spark: SparkSession, path: str, split_files: bool | None = None
     settings = {**READ_OPTIONS, **options}
     export = spark.read.options(**settings).csv(path)
     if not export.columns:
-        raise ValueError(f"The export at {path} has no header.")
+        raise UnusableInput(f"The export at {path} has no header.")
     if split_files is None:
         departures = {name for name, value in options.items() if READ_OPTIONS.get(name) != value}
         split_files = departures <= {"sep"} and _has_outsized_file(spark, path)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from subtide.errors import UnusableInput
 from subtide.operators.silver import clean_email_events, clean_transactions
 from subtide.plans.merge import start_table
 from subtide.sources.raw import read_landing, read_raw
@@ -31,7 +32,7 @@ class StreamSetup:
     def raw(self, name: str) -> DataFrame:
         """A raw table from ``data_dir``."""
         if not self.data_dir:
-            raise ValueError(f"This job needs the folder that holds {name}.parquet.")
+            raise UnusableInput(f"This job needs the folder that holds {name}.parquet.")
         return read_raw(self.spark, self.data_dir, name)
 
     def path(self, name: str) -> str:

@@ -155,17 +155,20 @@ def test_the_retry_policy_learns_a_back_off_but_is_not_fooled_by_luck(spark):
         chain("card", (3, 0.4), (3, 0.2))
         chain("card", (1, 0.2), (7, 0.7))
         chain("sepa", (3, 0.8))
+        chain("wallet", (3, 0.1))
     for _ in range(3):
         chain("sepa", (10, 1.0))
         chain("sepa", (40, 1.0))
+        chain("wallet", (14, 1.0))
 
     policy = recommend_delays(payments_of(spark, rows + rows[:50])).orderBy("payment_method", "attempt")
     assert rows_of(policy, "payment_method", "attempt", "usual_delay_days", "recommended_delay_days") == [
         ("card", 1, 3, 3),
         ("card", 2, 3, 7),
         ("sepa", 1, 3, 3),
+        ("wallet", 1, 3, 3),
     ]
-    (_, no_gain), (retries, gain), (sepa_retries, _) = rows_of(policy, "retries", "expected_gain")
+    (_, no_gain), (retries, gain), (sepa_retries, _), _ = rows_of(policy, "retries", "expected_gain")
     assert no_gain == 0 and 0.3 < gain / (10 * retries) < 0.5 and sepa_retries == 203
 
 

@@ -120,7 +120,8 @@ def test_the_forecast_sees_annual_renewals_and_nothing_after_its_start(spark):
 )
 def test_nothing_after_the_cutoff_affects_a_prediction(spark, sample_dir, tmp_path, predict, learned):
     inputs, cutoff = Inputs(spark, sample_dir), date(2024, 9, 2)
-    full = predict(inputs.dimension, inputs.emails, inputs.payments, cutoff, ModelFolder(f"{tmp_path}/full"))
+    tables = inputs.dimension, inputs.emails, inputs.payments
+    full = predict(*tables, cutoff, date(2025, 3, 1), ModelFolder(f"{tmp_path}/full"))
     unknown = F.lit("unknown")
     known_churn = F.when(F.col("churn_date") <= cutoff, F.col("churn_date"))
     blind = predict(
@@ -128,14 +129,19 @@ def test_nothing_after_the_cutoff_affects_a_prediction(spark, sample_dir, tmp_pa
         inputs.emails.where(F.col("sent_date") <= cutoff),
         inputs.payments.where(F.col("transaction_date") <= cutoff),
         cutoff,
+        cutoff,
         ModelFolder(f"{tmp_path}/blind"),
     )
     assert_same_rows(rows_of(blind, "subscriber_id", learned), rows_of(full, "subscriber_id", learned))
+    assert set(rows_of(blind, blind.columns[-1])) == {(None,)}
+    assert json.loads((tmp_path / "blind/quality.json").read_text())["rows"] == 0
 
 
 def test_a_saved_model_scores_a_later_day(spark, sample_dir, tmp_path):
     inputs, folder = Inputs(spark, sample_dir), ModelFolder(str(tmp_path))
-    predict_churn(inputs.dimension, inputs.emails, inputs.payments, date(2024, 12, 1), folder)
+    predict_churn(
+        inputs.dimension, inputs.emails, inputs.payments, date(2024, 12, 1), date(2024, 12, 1), folder
+    )
     today = subscriber_snapshots(inputs.dimension, inputs.emails, inputs.payments, date(2025, 3, 1))
     assert 0.05 < folder.load().transform(today).agg(F.avg("churn_probability")).first()[0] < 0.3
 

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from subtide import cli
+from subtide.errors import UnfinishedRefresh
 from subtide.operators import kpis
 from subtide.plans import refresh as refresh_module
-from subtide.plans.refresh import UnfinishedRefresh, ingest_bronze, open_refresh, run_refresh
+from subtide.plans.refresh import ingest_bronze, open_refresh, run_refresh
 from tests.support import assert_same_rows, rows_of
 
 STAMP = "2024-03-05T06:00:00+00:00"

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from subtide.errors import UnusableInput
 from subtide.session import new_run_folder, run_together, shared_folder
 
 
@@ -28,7 +29,7 @@ def test_the_folder_named_by_the_cluster_is_used():
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(UnusableInput, match="spark.checkpoint.dir"):
         shared_folder(session("spark://somewhere:7077"))
 
 
