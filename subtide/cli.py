@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("data_dir", help="the folder with the raw tables as Parquet")
+    query.add_argument("data_dir", help="a folder of raw Parquet tables, or the root of a refresh")
     query.add_argument("--root", help="where the query keeps the tables or models that it stores")
     query.add_argument("--as-of", type=date.fromisoformat, help="the day on which the exports were cut")
     query.add_argument("--cutoff", type=date.fromisoformat, help="the day from which a model predicts")

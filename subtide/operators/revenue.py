@@ -55,11 +55,15 @@ def mrr_monthly(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
         .groupBy("subscriber_id")
         .agg(F.max("partner_name").alias("partner_name"), F.count("*").cast("int").alias("names"))
     )
-    mrr = F.sum(F.col("revenue") * F.coalesce("names", F.lit(1)))
-    payers = F.count("subscriber_id")
+    revenue = F.col("revenue")
+    counted = F.when(F.col("names") > 1, revenue * F.col("names")).otherwise(revenue)
+    mrr, payers = F.sum("mrr"), F.sum("payers")
     return (
         payer_months(payments)
         .join(names, "subscriber_id", "left")
+        # The greatest text needs a sorting aggregate, so it is taken only once the rows are few.
+        .groupBy("month", "partner_id", "partner_name")
+        .agg(F.sum(counted).alias("mrr"), F.count("subscriber_id").alias("payers"))
         .groupBy("month", "partner_id")
         .agg(
             F.max("partner_name").alias("partner_name"),

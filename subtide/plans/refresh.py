@@ -22,7 +22,7 @@ from subtide.plans.gold import GOLD_TABLES, build_gold, report_order
 from subtide.session import run_together
 from subtide.sources import files
 from subtide.sources.csv_exports import read_raw_csv
-from subtide.sources.layers import LAYERS, read_layer, register_tables, store, table_path, write_layer
+from subtide.sources.layers import LAYERS, read_table, register_tables, store, table_path, write_layer
 from subtide.sources.schemas import EXPORT_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -158,7 +158,7 @@ def run_refresh(
     for layer in LAYERS[: LAYERS.index(through) + 1]:
         if layer in record["done"]:
             log.info("Keeping the %s layer of run %s", layer, stamp)
-            layers[layer] = read_layer(spark, root, layer, _TABLE_NAMES[layer])
+            layers[layer] = _read_layer(spark, root, layer)
         else:
             layers[layer] = build(layer)
             record["done"].append(layer)
@@ -168,15 +168,30 @@ def run_refresh(
     return Refresh(stamp, layers)
 
 
-def open_refresh(spark: SparkSession, root: str) -> Refresh:
-    """Open the ten tables of the last refresh and register them for SQL. Refuses layers out of step."""
+def is_refresh_root(spark: SparkSession, folder: str) -> bool:
+    """Whether a refresh has ever been started into the folder."""
+    return files.exists(spark, f"{folder}/{_RECORD}")
+
+
+def finished_stamp(spark: SparkSession, root: str) -> str:
+    """The stamp of the refresh under ``root``. Refuses layers that are out of step."""
     record = files.read_json(spark, f"{root}/{_RECORD}")
     if not record or tuple(record["done"]) != LAYERS:
         raise UnfinishedRefresh(f"No finished refresh under {root}; run it again.")
-    layers = {layer: read_layer(spark, root, layer, _TABLE_NAMES[layer]) for layer in LAYERS}
+    return record["ingested_at"]
+
+
+def open_refresh(spark: SparkSession, root: str) -> Refresh:
+    """Open the ten tables of a finished refresh and register them for SQL."""
+    stamp = finished_stamp(spark, root)
+    layers = {layer: _read_layer(spark, root, layer) for layer in LAYERS}
     for layer, tables in layers.items():
         register_tables(tables, layer)
-    return Refresh(record["ingested_at"], layers)
+    return Refresh(stamp, layers)
+
+
+def _read_layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, layer, name) for name in _TABLE_NAMES[layer]}
 
 
 def _stopped_run(

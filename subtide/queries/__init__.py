@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of raw Parquet exports.
+"""Ready-made queries over a folder of raw Parquet tables, or over the root of a finished refresh.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store a table also
 take ``root``; without it they write to a new folder inside ``spark.checkpoint.dir``.

@@ -7,8 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators.silver import CLEANERS, build_dimension
+from subtide.plans.dimension import read_dimension
 from subtide.plans.gold import GOLD_TABLES, build_gold
+from subtide.plans.refresh import finished_stamp, is_refresh_root
+from subtide.sources.layers import read_table
 from subtide.sources.raw import read_raw
+from subtide.sources.schemas import STAMP
 
 # The day on which the full exports were cut, and the stamp of their load. Queries take others as arguments.
 EXPORT_DATE = date(2025, 3, 1)
@@ -17,47 +21,75 @@ EXPORT_STAMP = "2025-03-01T00:00:00+00:00"
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views of the exports in ``data_dir``. A query only reads and cleans the columns that it uses."""
+    """Lazy views of the tables in ``data_dir``.
+
+    That is either a folder of raw tables, of which a query cleans just the columns it uses, or the root of a
+    finished refresh, whose stored tables are then read instead.
+    """
 
     spark: SparkSession
     data_dir: str
 
+    @cached_property
+    def refreshed_at(self) -> str | None:
+        """The stamp of the refresh under ``data_dir``; ``None`` for a folder of raw tables."""
+        is_root = is_refresh_root(self.spark, self.data_dir)
+        return finished_stamp(self.spark, self.data_dir) if is_root else None
+
+    @property
+    def stamp(self) -> str:
+        """The stamp of the load that the tables come from."""
+        return self.refreshed_at or EXPORT_STAMP
+
     def raw(self, name: str) -> DataFrame:
         """A table as it was exported."""
-        return read_raw(self.spark, self.data_dir, name)
+        in_bronze = name.endswith("_raw") and self.refreshed_at
+        return read_raw(self.spark, f"{self.data_dir}/bronze" if in_bronze else self.data_dir, name)
 
     def silver(self, export: str) -> DataFrame:
         """One of the three full exports, cleaned."""
+        if self.refreshed_at:
+            return read_table(self.spark, self.data_dir, "silver", export).drop(STAMP)
         return CLEANERS[export](self.raw(f"{export}_raw"))
 
     def gold(self, name: str) -> DataFrame:
-        """One of the gold tables, computed from the exports."""
+        """One of the gold tables."""
+        if self.refreshed_at:
+            return read_table(self.spark, self.data_dir, "gold", name)
         return build_gold(name, {export: self.silver(export) for export in GOLD_TABLES[name].inputs})
 
     @cached_property
     def exports(self) -> dict[str, DataFrame]:
+        """The three full exports as they came."""
         return {export: self.raw(f"{export}_raw") for export in CLEANERS}
 
     @cached_property
     def subscribers(self) -> DataFrame:
+        """Silver subscribers."""
         return self.silver("subscribers")
 
     @cached_property
     def emails(self) -> DataFrame:
+        """Silver emails."""
         return self.silver("email_events")
 
     @cached_property
     def payments(self) -> DataFrame:
+        """Silver payments."""
         return self.silver("transactions")
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return build_dimension(self.raw("subscribers_raw"))
+        """One row per person: the stored dimension if it is up to date, or else a newly built one."""
+        stored = read_dimension(self.spark, self.data_dir, self.stamp) if self.refreshed_at else None
+        return build_dimension(self.raw("subscribers_raw")) if stored is None else stored
 
     @cached_property
     def subscriber_updates(self) -> DataFrame:
+        """The nightly subscriber rows, cleaned."""
         return CLEANERS["subscribers"](self.raw("subscriber_updates"))
 
     @cached_property
     def payment_updates(self) -> DataFrame:
+        """The nightly payment rows, cleaned."""
         return CLEANERS["transactions"](self.raw("transaction_updates"))

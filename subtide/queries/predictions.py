@@ -1,7 +1,7 @@
 """Fitted models, predictions and forecasts.
 
 Models, scores and quality reports are kept in ``<root>/models/<name>``. The default cutoffs lie far enough
-before the export date for every prediction to be checked against what then happened.
+before ``as_of`` for every prediction to be checked against what then happened.
 """
 
 from datetime import date, timedelta
@@ -25,9 +25,6 @@ from subtide.models.training import ModelFolder
 from subtide.queries.inputs import EXPORT_DATE, Inputs
 from subtide.session import new_run_folder
 
-LAST_QUARTER = EXPORT_DATE - timedelta(days=90)
-LAST_HALF_YEAR = EXPORT_DATE - timedelta(days=180)
-
 
 def _folder(spark: SparkSession, root: str | None, name: str) -> ModelFolder:
     return ModelFolder(f"{root or new_run_folder(spark)}/models/{name}")
@@ -37,11 +34,12 @@ def churn_prediction(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    cutoff: date = LAST_QUARTER,
+    cutoff: date | None = None,
     as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """Each subscriber's learned chance to churn in the 90 days after the cutoff."""
     inputs, folder = Inputs(spark, data_dir), _folder(spark, root, "churn")
+    cutoff = cutoff or as_of - timedelta(days=90)
     return churn.predict_churn(inputs.dimension, inputs.emails, inputs.payments, cutoff, as_of, folder)
 
 
@@ -49,11 +47,12 @@ def ltv_prediction(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    cutoff: date = LAST_HALF_YEAR,
+    cutoff: date | None = None,
     as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """Each subscriber's predicted revenue in the 180 days after the cutoff."""
     inputs, folder = Inputs(spark, data_dir), _folder(spark, root, "revenue")
+    cutoff = cutoff or as_of - timedelta(days=180)
     return value.predict_revenue(inputs.dimension, inputs.emails, inputs.payments, cutoff, as_of, folder)
 
 
@@ -61,20 +60,26 @@ def lead_conversion_scores(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    cutoff: date = date(2024, 7, 1),
+    cutoff: date | None = None,
     as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """The chance to convert of each week-old lead, from the cutoff until 60 days before ``as_of``."""
     inputs, folder = Inputs(spark, data_dir), _folder(spark, root, "conversion")
     last_day = as_of - timedelta(days=conversion.OUTCOME_DAYS)
+    cutoff = cutoff or last_day - timedelta(days=183)
     return conversion.score_leads(inputs.dimension, inputs.emails, cutoff, last_day, folder)
 
 
 def payment_failure_prediction(
-    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    cutoff: date | None = None,
+    as_of: date = EXPORT_DATE,
 ) -> DataFrame:
     """The chance to fail of each charge from the cutoff on, as it could be known the day before."""
     folder = _folder(spark, root, "payment_failure")
+    cutoff = cutoff or as_of - timedelta(days=90)
     return failures.predict_failures(Inputs(spark, data_dir).payments, cutoff, folder)
 
 
@@ -92,9 +97,13 @@ def engagement_clusters(spark: SparkSession, data_dir: str, root: str | None = N
     return clusters.cluster_recipients(Inputs(spark, data_dir).emails, model_path)
 
 
-def mrr_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER) -> DataFrame:
+def mrr_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, as_of: date = EXPORT_DATE
+) -> DataFrame:
     """Each partner's revenue for three months from the cutoff's, beside a flat baseline and the outcome."""
-    return forecast.forecast_revenue(Inputs(spark, data_dir).payments, cutoff.replace(day=1))
+    three_months_back = as_of.replace(day=15) - timedelta(days=90)
+    first_month = (cutoff or three_months_back).replace(day=1)
+    return forecast.forecast_revenue(Inputs(spark, data_dir).payments, first_month)
 
 
 def retry_timing_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators import kpis
 from subtide.plans.gold import GOLD_TABLES
-from subtide.queries.inputs import EXPORT_STAMP, Inputs
+from subtide.queries.inputs import Inputs
 from subtide.session import checkpointed, run_together
 
 
-def executive_summary(spark: SparkSession, data_dir: str, ingested_at: str = EXPORT_STAMP) -> DataFrame:
+def executive_summary(spark: SparkSession, data_dir: str, ingested_at: str | None = None) -> DataFrame:
     """The business in one row: revenue, churn, best channel, engagement gap and leading partners."""
     inputs = Inputs(spark, data_dir)
     gold = run_together(spark, lambda name, _: checkpointed(inputs.gold(name)), GOLD_TABLES)
-    return kpis.executive_summary(gold, ingested_at)
+    return kpis.executive_summary(gold, ingested_at or inputs.stamp)
 
 
-def summary_labels(spark: SparkSession, data_dir: str, ingested_at: str = EXPORT_STAMP) -> DataFrame:
+def summary_labels(spark: SparkSession, data_dir: str, ingested_at: str | None = None) -> DataFrame:
     """The executive summary's figures, formatted for the monthly report."""
     return kpis.report_labels(executive_summary(spark, data_dir, ingested_at))
 

@@ -1,6 +1,6 @@
 """Where the bronze, silver and gold tables live under a root, and how they are written and found again."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str) -> dict[
     return run_together(spark, lambda name, table: store(table, table_path(root, layer, name)), tables)
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Open tables that an earlier run stored."""
-    return {name: spark.read.parquet(table_path(root, layer, name)) for name in names}
+def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """Open a table that an earlier run stored."""
+    return spark.read.parquet(table_path(root, layer, name))
 
 
 def register_tables(tables: Mapping[str, DataFrame], layer: str) -> None:

@@ -1,5 +1,6 @@
 """The refresh from CSV to KPIs, on made-up exports whose results were worked out by hand."""
 
+import shutil
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -9,7 +10,11 @@ from subtide import cli
 from subtide.errors import UnfinishedRefresh
 from subtide.operators import kpis
 from subtide.plans import refresh as refresh_module
+from subtide.plans.dimension import store_dimension
 from subtide.plans.refresh import ingest_bronze, open_refresh, run_refresh
+from subtide.queries.subscribers import subscriber_profile
+from subtide.queries.summary import executive_summary
+from subtide.queries.warehouse import subscriber_dimension
 from tests.support import assert_same_rows, rows_of
 
 STAMP = "2024-03-05T06:00:00+00:00"
@@ -141,6 +146,25 @@ def test_a_later_session_can_query_the_tables_in_sql(refresh, root, spark, capsy
     assert "30.0" in capsys.readouterr().out
 
 
+def test_queries_over_a_refresh_read_its_stored_tables(refresh, root, spark, tmp_path):
+    root = shutil.copytree(root, tmp_path / "copy")
+
+    def folders_read(table):
+        return {path.split("/")[-2] for path in table.inputFiles()}
+
+    assert rows_of(executive_summary(spark, str(root))) == rows_of(refresh.summary())
+    built = subscriber_profile(spark, str(root))
+    assert folders_read(built) == {"subscribers_raw.parquet", "email_events.parquet", "transactions.parquet"}
+
+    store_dimension(refresh.tables["bronze_subscribers"].limit(1), str(root), "another load")
+    assert "subscriber_dimension.parquet" not in folders_read(subscriber_profile(spark, str(root)))
+
+    subscriber_dimension(spark, str(root), str(root))
+    from_stored = subscriber_profile(spark, str(root))
+    assert "subscriber_dimension.parquet" in folders_read(from_stored)
+    assert_same_rows(rows_of(from_stored), rows_of(built))
+
+
 def test_the_command_reports_and_a_second_run_changes_nothing(refresh, root, spark, capsys):
     before = rows_of(refresh.control_totals())
     exports = [f"--{name.replace('_', '-')}={path}" for name, path in write_exports(root / "again").items()]
@@ -171,6 +195,8 @@ def test_a_run_that_crashed_before_gold_is_noticed_and_repaired(spark, tmp_path,
         run_refresh(spark, sources, root, LATER)
     with pytest.raises(UnfinishedRefresh):
         open_refresh(spark, root)
+    with pytest.raises(UnfinishedRefresh):
+        subscriber_profile(spark, root)
 
     silver_files = set(tmp_path.glob("silver/*/*.parquet"))
     run_refresh(spark, sources, root, LATER, resume=resume)
