@@ -1,9 +1,9 @@
 """Bronze as an audit trail: every nightly batch is stored once, unchanged, and traces to its load."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.operators.joins import salted_join
+from subtide.operators.joins import salted_join, stack
 from subtide.operators.silver import stamp_ingestion
 from subtide.sources.schemas import STAMP
 from subtide.sources.tables import AppendOnlyTable
@@ -22,10 +22,11 @@ def archive_batches(archive: AppendOnlyTable, offered: DataFrame, ingested_at: s
 
 def batch_history(archived: DataFrame, key: str) -> DataFrame:
     """Per stored batch: the load that stored it, its rows, and the values of ``key`` first seen in it."""
-    per_key = archived.groupBy(key, "exported_at", STAMP).agg(F.count("*").alias("rows"))
-    first_batch = F.min("exported_at").over(Window.partitionBy(key))
+    batch = F.struct("exported_at", STAMP)
+    sizes = archived.groupBy(batch.alias("batch")).agg(F.count("*").alias("rows"))
+    debuts = archived.groupBy(key).agg(F.min(batch).alias("batch"))
     return (
-        per_key.withColumn("is_first", F.col("exported_at") == first_batch)
-        .groupBy("exported_at", STAMP)
-        .agg(F.sum("rows").alias("row_count"), F.count_if("is_first").alias("first_seen_keys"))
+        stack([sizes, debuts])
+        .groupBy("batch.exported_at", f"batch.{STAMP}")
+        .agg(F.sum("rows").alias("row_count"), F.count(key).alias("first_seen_keys"))
     )
