@@ -1,31 +1,45 @@
 """Sums, ratios and rounding whose results do not depend on row order or partitioning.
 
-Tables hold money as doubles, but adding doubles gives a different total for every order of the rows.
-Sums therefore run over decimals, and are turned back into doubles only once they are complete.
+Tables hold money as doubles, and adding those naively gives a different total for every order of the rows.
+Here a double stands for the decimal that it was written as, to nine places: 9.9, not 9.9000000000000004.
+Results are the doubles nearest to the exact ones. Beyond 90 trillion, where a double cannot hold cents any
+more, the functions go over to ordinary floating-point arithmetic, so an absurd amount never stops a job.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName, as_column, or_zero
 
-# Eighteen digits before the point and nine after. The product with an int still fits Spark's 38 digits.
-EXACT = "decimal(27,9)"
 
+def _decimal(value: Column) -> Column:
+    """Null if the value is too large."""
+    return value.try_cast("decimal(24,9)")
 
-def exact(value: ColumnOrName) -> Column:
-    """The decimal that a double was written as: 9.9, not 9.9000000000000004."""
-    return as_column(value).cast(EXACT)
 
+def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """``left - right`` by their decimal values."""
+    left, right = as_column(left), as_column(right)
+    return F.coalesce((_decimal(left) - _decimal(right)).cast("double"), left - right)
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum, null without values."""
-    return F.sum(exact(value))
+
+def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if ``over`` is given: the exact sum, null without values.
+
+    Whole cents and the billionths that remain are added up separately. Doubles add whole numbers exactly,
+    and much faster than Spark adds decimals.
+    """
+    value = as_column(value)
+    cents = F.rint(value * 100)
+    billionths = F.rint((value - cents / 100) * 1e9)
+    cents, billionths = (F.sum(part).over(over) if over else F.sum(part) for part in (cents, billionths))
+    euros = cents / 100
+    return F.when(billionths != 0, exact_difference(euros, billionths / -1e9)).otherwise(euros)
 
 
 def money_total(value: ColumnOrName) -> Column:
-    """Aggregate: the exact sum as a double, zero without values."""
-    return or_zero(exact_sum(value).cast("double"))
+    """Aggregate: the exact sum, zero without values."""
+    return or_zero(exact_sum(value))
 
 
 def count_total(value: ColumnOrName) -> Column:
@@ -45,21 +59,22 @@ def true_share(flag: ColumnOrName) -> Column:
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1.0) -> Column:
     """``scale * numerator / denominator`` as a double, null when the denominator is zero."""
-    return F.try_divide(as_column(numerator).cast("double") * scale, as_column(denominator).cast("double"))
+    return F.try_divide(as_column(numerator) * float(scale), denominator)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as an unrounded percentage of ``whole``, null when that is zero."""
-    return safe_ratio(part, whole, 100.0)
+    return safe_ratio(part, whole, 100)
 
 
 def rounded(value: ColumnOrName, digits: int) -> Column:
     """Round by decimal value, halves away from zero: 1.005 becomes 1.01."""
-    return F.round(exact(value), digits).cast("double")
+    value = as_column(value)
+    return F.coalesce(F.round(_decimal(value), digits).cast("double"), value)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int, scale: int = 1) -> Column:
-    """The exact quotient of counts or decimals, rounded halves away from zero; null for a zero divisor.
+    """The exact quotient of two counts, rounded halves away from zero; null for a zero divisor.
 
     Integer division keeps one digit more than asked for. That digit alone decides the rounding, so no
     earlier floating-point step can push a value across a half.
@@ -70,9 +85,15 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: in
     return F.round(F.call_function("div", scaled, F.when(denominator != 0, denominator)), -1) / unit
 
 
+def rounded_per_head(total: ColumnOrName, count: ColumnOrName, digits: int, scale: int = 1) -> Column:
+    """As :func:`rounded_ratio`, for an amount that is divided by a count."""
+    total = as_column(total)
+    return F.coalesce(rounded_ratio(_decimal(total), count, digits, scale), safe_ratio(total, count, scale))
+
+
 def rounded_mean(value: ColumnOrName, digits: int, scale: int = 1) -> Column:
     """Aggregate: the exact mean of the non-null values times ``scale``, rounded."""
-    return rounded_ratio(exact_sum(value), F.count(value), digits, scale)
+    return rounded_per_head(exact_sum(value), F.count(value), digits, scale)
 
 
 def whole_steps(length: ColumnOrName, step: Column | int) -> Column:

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subtide.functions.arithmetic import exact
+from subtide.functions.arithmetic import rounded
 from subtide.functions.columns import ColumnOrName, as_column
 
 SUBSCRIBER_PREFIX = "SUB"
@@ -31,7 +31,7 @@ def canonical_subscriber_id(text: ColumnOrName) -> Column:
 
 def euro_label(amount: ColumnOrName) -> Column:
     """``1,234.50 €``"""
-    return F.concat(F.format_number(F.round(exact(amount), 2), 2), F.lit(" €"))
+    return F.concat(F.format_number(rounded(amount, 2), 2), F.lit(" €"))
 
 
 def count_label(count: ColumnOrName) -> Column:
@@ -46,8 +46,8 @@ def month_label(month: ColumnOrName) -> Column:
 
 def signed_label(value: ColumnOrName) -> Column:
     """``+41.25``, ``-3.5`` or ``+0.0``: always a sign, and two decimals unless the second is zero."""
-    value = F.round(exact(value), 2)
-    digits = F.regexp_replace(F.abs(value).cast("string"), r"0\z", "")
+    value = rounded(value, 2)
+    digits = F.regexp_replace(F.format_number(F.abs(value), 2), r"0\z", "")
     return F.concat(F.when(value < 0, "-").otherwise("+"), digits)
 
 

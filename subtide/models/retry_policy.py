@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact, exact_sum, money_total
+from subtide.functions.arithmetic import exact_sum, money_total
 from subtide.operators.retries import CHARGE_DAY, is_failure
 from subtide.operators.silver import distinct_payments
 
@@ -44,7 +44,7 @@ def retry_outcomes(payments: DataFrame, max_delay: int = 14, last_attempt: int =
         .agg(
             F.sum("retries").alias("retries"),
             F.sum("recoveries").alias("recoveries"),
-            exact_sum(exact("amount") * F.col("retries")).alias("amount"),
+            exact_sum(F.col("amount") * F.col("retries")).alias("amount"),
         )
     )
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact, exact_sum, money_total
+from subtide.functions.arithmetic import exact_sum, money_total, rounded
 from subtide.functions.columns import case_when, or_zero
 from subtide.functions.dates import month_start, steps
 from subtide.operators.joins import salted_join
-from subtide.operators.series import fill_months, last_month_before, running_total
+from subtide.operators.series import fill_months, last_month_before, months_so_far
 from subtide.operators.silver import distinct_payments, paid_only, started_before
 
 
@@ -115,14 +115,14 @@ def committed_mrr(dimension: DataFrame, as_of: date) -> DataFrame:
         .groupBy(*partner, month_start("day").alias("month"))
         .agg(
             F.sum(sign).alias("subscriptions"),
-            or_zero(exact_sum(exact("monthly_amount") * (sign * rules.charges_per_cycle()))).alias("billing"),
+            money_total(F.col("monthly_amount") * sign * rules.charges_per_cycle()).alias("billing"),
         )
     )
-    per_30_days = running_total("billing", partner).cast("double") / (rules.COMMON_CYCLE_DAYS // 30)
+    per_30_days = exact_sum("billing", over=months_so_far(partner)) / (rules.COMMON_CYCLE_DAYS // 30)
     return fill_months(changes, partner, F.lit(last_month_before(as_of))).select(
         *partner,
         "month",
-        running_total("subscriptions", partner).alias("subscriptions"),
+        F.sum("subscriptions").over(months_so_far(partner)).alias("subscriptions"),
         per_30_days.alias("committed_mrr"),
     )
 
@@ -138,7 +138,7 @@ def double_charges(payments: DataFrame) -> DataFrame:
         collected.groupBy(charge)
         .agg(F.count_distinct("transaction_id").alias("charges"))
         .where(F.col("charges") > 1)
-        .withColumn("excess_amount", (exact("amount") * (F.col("charges") - 1)).cast("double"))
+        .withColumn("excess_amount", rounded(F.col("amount") * (F.col("charges") - 1), 9))
     )
 
 

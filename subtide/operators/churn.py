@@ -65,7 +65,7 @@ def churn_cube(subscribers: DataFrame, payments: DataFrame, by: Sequence[str] =
         "total_subscribers": F.sum("rows"),
         "churned_count": F.sum("churned"),
         "churn_rate_pct": percentage(F.sum("churned"), F.sum("rows")),
-        "avg_ltv": safe_ratio(F.sum("revenue"), F.sum("payers")),
+        "avg_ltv": safe_ratio(exact_sum("revenue"), F.sum("payers")),
     }
     return (
         cells.cube(*by)
@@ -99,7 +99,7 @@ def churn_reasons(subscribers: DataFrame) -> DataFrame:
             leavers.alias("churned_count"),
             percentage(leavers, F.sum(leavers).over(Window.partitionBy("segment"))).alias("share_pct"),
             money_total("amount").alias("lost_amount"),
-            median_of("days").cast("double").alias("median_tenure_days"),
+            median_of("days").alias("median_tenure_days"),
         )
     )
 

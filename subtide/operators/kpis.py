@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import text
-from subtide.functions.arithmetic import exact, exact_sum, flag_to_int, money_total, rounded, rounded_ratio
+from subtide.functions.arithmetic import (
+    exact_difference,
+    exact_sum,
+    flag_to_int,
+    money_total,
+    rounded,
+    rounded_ratio,
+)
 from subtide.operators.joins import stack
 from subtide.operators.ranking import with_rank
 
@@ -127,7 +134,7 @@ def engagement_churn_gap(correlation: DataFrame) -> DataFrame:
     return correlation.agg(
         lowest.alias("q1_churn"),
         highest.alias("q4_churn"),
-        rounded(exact(lowest) - exact(highest), 2).alias("gap_pts"),
+        exact_difference(lowest, highest).alias("gap_pts"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact, exact_sum, true_share
+from subtide.functions.arithmetic import exact_sum, true_share
 from subtide.functions.columns import map_values, or_zero
 from subtide.operators.joins import latest_per_key, stack
 
@@ -61,7 +61,7 @@ def subscriber_profile(dimension: DataFrame, emails: DataFrame, payments: DataFr
     payment_history = payments.groupBy("subscriber_id").agg(
         F.count("*").alias("payment_rows"),
         F.count_if("is_failed").alias("failed_payments"),
-        exact_sum("revenue").cast("double").alias("lifetime_revenue"),
+        exact_sum("revenue").alias("lifetime_revenue"),
         F.max(F.when(rules.is_paid(), F.col("transaction_date"))).alias("last_paid_date"),
     )
     return (
@@ -109,8 +109,8 @@ def plan_changes(versions: DataFrame) -> DataFrame:
     keeps status and plan is a change of price.
     """
     timeline = Window.partitionBy("subscriber_id").orderBy("version")
-    per_cycle = F.when(rules.has_status("active"), exact("monthly_amount") * rules.charges_per_cycle())
-    billing = exact(or_zero(per_cycle))
+    per_cycle = F.when(rules.has_status("active"), F.col("monthly_amount") * rules.charges_per_cycle())
+    billing = or_zero(per_cycle)
     return (
         versions.select(
             "version",
@@ -124,6 +124,6 @@ def plan_changes(versions: DataFrame) -> DataFrame:
         .groupBy("from_status", "from_plan", "to_status", "to_plan")
         .agg(
             F.count("*").alias("moves"),
-            (F.sum("change").cast("double") / (rules.COMMON_CYCLE_DAYS // 30)).alias("mrr_change"),
+            (exact_sum("change") / (rules.COMMON_CYCLE_DAYS // 30)).alias("mrr_change"),
         )
     )

@@ -8,27 +8,25 @@ from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import (
     count_total,
-    exact,
     exact_sum,
+    money_total,
     percentage,
     rounded,
-    rounded_ratio,
+    rounded_per_head,
     safe_ratio,
 )
-from subtide.functions.columns import or_zero
 from subtide.functions.dates import month_start, months_apart
 from subtide.operators.joins import join_groups, salted_join, stack
 from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.revenue import payment_month
-from subtide.operators.series import fill_months, last_month_before, running_total
+from subtide.operators.series import fill_months, last_month_before, months_so_far
 from subtide.operators.silver import converted_only
 from subtide.session import checkpointed
 
 
 def subscriber_ltv(payments: DataFrame) -> DataFrame:
     """``lifetime_revenue`` per payer: zero if every payment failed, null if no amount was readable."""
-    totals = exact_sum("revenue").cast("double")
-    return payments.groupBy("subscriber_id").agg(totals.alias("lifetime_revenue"))
+    return payments.groupBy("subscriber_id").agg(exact_sum("revenue").alias("lifetime_revenue"))
 
 
 def subscribers_with_ltv(subscribers: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
@@ -57,8 +55,8 @@ def ltv_by_channel(
         .groupBy(*by)
         .agg(
             F.sum("people").alias("subscribers"),
-            rounded_ratio(F.sum(exact(value) * F.col("rows")), valued_rows, 2).alias("avg_ltv"),
-            F.round(median_of(value), 2).cast("double").alias("median_ltv"),
+            rounded_per_head(exact_sum(F.col(value) * F.col("rows")), valued_rows, 2).alias("avg_ltv"),
+            rounded(median_of(value), 2).alias("median_ltv"),
             rounded(F.max(value), 2).alias("max_ltv"),
             rounded(F.min(value), 2).alias("min_ltv"),
         )
@@ -81,7 +79,7 @@ def top_accounts(dimension: DataFrame, payments: DataFrame, count: int = 10) ->
         .agg(F.count("*").alias("rows"), exact_sum(value).alias("total"))
         .transform(with_middle_values, value, "rows", within=[channel])
         .groupBy(channel)
-        .agg(F.sum("total").alias("total"), median_of(value).cast("double").alias("channel_median"))
+        .agg(exact_sum("total").alias("total"), median_of(value).alias("channel_median"))
     )
     largest_first = Window.partitionBy(channel).orderBy(F.desc(value), "subscriber_id")
     ranked = accounts.withColumn("position", F.row_number().over(largest_first))
@@ -91,7 +89,7 @@ def top_accounts(dimension: DataFrame, payments: DataFrame, count: int = 10) ->
         "subscriber_id",
         value,
         percentage(value, "total").alias("share_pct"),
-        percentage(exact_sum(value).over(largest_first), "total").alias("cumulative_share_pct"),
+        percentage(exact_sum(value, over=largest_first), "total").alias("cumulative_share_pct"),
         "channel_median",
     )
 
@@ -114,13 +112,14 @@ def cohort_ltv_curve(dimension: DataFrame, payments: DataFrame, as_of: date) ->
     ledger = (
         stack([members.withColumn("joined", F.lit(1)), members.join(monthly, "subscriber_id")])
         .groupBy(*cohort, F.greatest("month", "cohort_month").alias("month"))
-        .agg(count_total("joined").alias("joined"), or_zero(F.sum("revenue")).alias("revenue"))
+        .agg(count_total("joined").alias("joined"), money_total("revenue").alias("revenue"))
     )
-    size, revenue = running_total("joined", cohort), running_total("revenue", cohort)
+    so_far = months_so_far(cohort)
+    size, revenue = F.sum("joined").over(so_far), exact_sum("revenue", over=so_far)
     return fill_months(ledger, cohort, F.lit(last_month_before(as_of))).select(
         *cohort,
         months_apart("cohort_month", "month").alias("age_months"),
         size.alias("cohort_size"),
-        revenue.cast("double").alias("cumulative_revenue"),
+        revenue.alias("cumulative_revenue"),
         safe_ratio(revenue, size).alias("cumulative_ltv"),
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.functions.arithmetic import exact, whole_steps
+from subtide.functions.arithmetic import exact_sum, safe_ratio, whole_steps
 from subtide.functions.columns import ColumnOrName
 from subtide.operators.joins import broadcast_if_few
 from subtide.session import checkpointed
@@ -94,5 +94,6 @@ def with_middle_values(
 
 
 def median_of(value: str) -> Column:
-    """Aggregate over the result of :func:`with_middle_values`: the exact median, as a decimal."""
-    return F.avg(exact(F.when(F.col("is_middle"), F.col(value))))
+    """Aggregate over the result of :func:`with_middle_values`: the exact median."""
+    middle = F.when(F.col("is_middle"), F.col(value))
+    return safe_ratio(exact_sum(middle), F.count(middle))

@@ -15,7 +15,7 @@ from subtide.functions.columns import is_true
 from subtide.functions.dates import month_start, months_apart, steps
 from subtide.operators.joins import salted_join, stack
 from subtide.operators.ranking import median_of, with_middle_values
-from subtide.operators.series import fill_months, last_month_before, running_total
+from subtide.operators.series import fill_months, last_month_before, months_so_far
 from subtide.operators.silver import paid_only, started_before
 
 
@@ -59,7 +59,7 @@ def monthly_churn(subscribers: DataFrame, as_of: date) -> DataFrame:
         )
     )
     net = F.col("joined") - F.col("churned")
-    closing = running_total(net, ["partner_id"])
+    closing = F.sum(net).over(months_so_far(["partner_id"]))
     return fill_months(flows, ["partner_id"], F.lit(last_month_before(as_of))).select(
         "partner_id",
         "month",
@@ -94,8 +94,8 @@ def cohort_retention(subscribers: DataFrame, emails: DataFrame, as_of: date) ->
             _rows_where(F.col("is_reading")).alias("engaged"),
         )
     )
-    size = running_total("joined", cohort)
-    retained = size - running_total("churned", cohort)
+    size = F.sum("joined").over(months_so_far(cohort))
+    retained = size - F.sum("churned").over(months_so_far(cohort))
     return fill_months(flows, cohort, F.lit(last_month_before(as_of))).select(
         *cohort,
         months_apart("cohort_month", month).alias("age_months"),
@@ -171,6 +171,6 @@ def conversion_funnel(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(
             *[F.sum(stage).alias(stage) for stage in stages],
             percentage(F.sum("converted"), F.sum("acquired")).alias("conversion_rate_pct"),
-            median_of("days").cast("double").alias("median_days_to_convert"),
+            median_of("days").alias("median_days_to_convert"),
         )
     )

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact, exact_sum, money_total, percentage, rounded_ratio
+from subtide.functions.arithmetic import (
+    exact_difference,
+    exact_sum,
+    money_total,
+    percentage,
+    rounded_per_head,
+)
 from subtide.functions.columns import is_true, or_zero
 from subtide.functions.dates import month_start, months_apart, steps
 from subtide.operators.joins import salted_join
@@ -40,7 +46,7 @@ def attach_partner_name(payments: DataFrame, subscribers: DataFrame) -> DataFram
 def payer_months(payments: DataFrame) -> DataFrame:
     """The exact ``revenue`` that each subscriber paid to each partner in each month."""
     payers = paid_only(payments).groupBy(payment_month(), "partner_id", "subscriber_id")
-    return payers.agg(exact(exact_sum("revenue")).alias("revenue"))
+    return payers.agg(exact_sum("revenue").alias("revenue"))
 
 
 def mrr_monthly(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -53,23 +59,22 @@ def mrr_monthly(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
     names = (
         partner_lookup(subscribers)
         .groupBy("subscriber_id")
-        .agg(F.max("partner_name").alias("partner_name"), F.count("*").cast("int").alias("names"))
+        .agg(F.max("partner_name").alias("partner_name"), F.count("*").alias("names"))
     )
-    revenue = F.col("revenue")
-    counted = F.when(F.col("names") > 1, revenue * F.col("names")).otherwise(revenue)
-    mrr, payers = F.sum("mrr"), F.sum("payers")
+    counted = F.col("revenue") * F.coalesce("names", F.lit(1))
+    mrr, payers = exact_sum("mrr"), F.sum("payers")
     return (
         payer_months(payments)
         .join(names, "subscriber_id", "left")
         # The greatest text needs a sorting aggregate, so it is taken only once the rows are few.
         .groupBy("month", "partner_id", "partner_name")
-        .agg(F.sum(counted).alias("mrr"), F.count("subscriber_id").alias("payers"))
+        .agg(exact_sum(counted).alias("mrr"), F.count("subscriber_id").alias("payers"))
         .groupBy("month", "partner_id")
         .agg(
             F.max("partner_name").alias("partner_name"),
             payers.alias("active_subscribers"),
-            mrr.cast("double").alias("mrr"),
-            rounded_ratio(mrr, payers, 2).alias("arpu"),
+            mrr.alias("mrr"),
+            rounded_per_head(mrr, payers, 2).alias("arpu"),
         )
     )
 
@@ -90,7 +95,7 @@ def reconcile_revenue(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
     people = subscribers.groupBy("subscriber_id").agg(
         # The struct makes a null name count as a name.
-        F.count_distinct(F.struct("partner_name")).cast("int").alias("names"),
+        F.count_distinct(F.struct("partner_name")).alias("names"),
         F.max("is_converted").alias("is_converted"),
     )
     names = F.coalesce("names", F.lit(1))
@@ -101,8 +106,8 @@ def reconcile_revenue(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
             money_total("successful").alias("successful_amount"),
             money_total("other").alias("other_status_revenue"),
             money_total("negative").alias("negative_revenue"),
-            money_total(exact("positive") * (names - 1)).alias("overcounted_revenue"),
-            money_total(exact("positive") * names).alias("reported_revenue"),
+            money_total(F.col("positive") * (names - 1)).alias("overcounted_revenue"),
+            money_total(F.col("positive") * names).alias("reported_revenue"),
             money_total(F.when(F.col("is_converted"), F.col("net"))).alias("converted_revenue"),
         )
     )
@@ -113,16 +118,14 @@ def mrr_growth(mrr: DataFrame) -> DataFrame:
 
     A partner ``is_stalling`` when its revenue did not rise while that of all other partners together did.
     """
-    monthly = checkpointed(
-        mrr.where(F.col("month").isNotNull()).select("partner_id", "month", exact("mrr").alias("mrr"))
-    )
-    totals = monthly.groupBy("month").agg(exact(F.sum("mrr")).alias("total"))
+    monthly = checkpointed(mrr.where(F.col("month").isNotNull()).select("partner_id", "month", "mrr"))
+    totals = monthly.groupBy("month").agg(exact_sum("mrr").alias("total"))
     history = Window.partitionBy("partner_id").orderBy("month")
-    own, others = F.col("mrr"), F.col("total") - F.col("mrr")
+    own, others = F.col("mrr"), exact_difference("total", "mrr")
 
     def growth(months: int) -> Column:
         earlier = F.lag(own, months).over(history)
-        return percentage(own - earlier, earlier)
+        return percentage(exact_difference(own, earlier), earlier)
 
     is_stalling = (own <= F.lag(own).over(history)) & (others > F.lag(others).over(history))
     return (
@@ -132,7 +135,7 @@ def mrr_growth(mrr: DataFrame) -> DataFrame:
         .select(
             "partner_id",
             "month",
-            own.cast("double").alias("mrr"),
+            own,
             growth(1).alias("mom_growth_pct"),
             growth(12).alias("yoy_growth_pct"),
             percentage(own, "total").alias("share_pct"),
@@ -204,8 +207,8 @@ def earned_revenue(payments: DataFrame) -> DataFrame:
         return F.greatest(period - F.greatest(F.datediff(day, "paid_on"), F.lit(0)), F.lit(0))
 
     def worth(days: Column) -> Column:
-        units = (days * rules.COMMON_CYCLE_DAYS / period).cast("int")
-        return F.sum(F.col("revenue") * units).cast("double") / rules.COMMON_CYCLE_DAYS
+        units = days * rules.COMMON_CYCLE_DAYS / period
+        return exact_sum(F.col("revenue") * units) / rules.COMMON_CYCLE_DAYS
 
     left_at_start, left_at_end = days_left_from(F.col("month")), days_left_from(F.add_months("month", 1))
     return (
@@ -215,7 +218,7 @@ def earned_revenue(payments: DataFrame) -> DataFrame:
             F.col("transaction_date").alias("paid_on"),
             rules.billing_period_days().alias("period"),
         )
-        .agg(exact(exact_sum("revenue")).alias("revenue"))
+        .agg(exact_sum("revenue").alias("revenue"))
         .withColumn("offset", F.explode(steps(0, months_apart("paid_on", F.date_add("paid_on", period - 1)))))
         .withColumn("month", F.add_months(month_start("paid_on"), offset))
         .groupBy("partner_id", "month")

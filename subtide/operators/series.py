@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import months_apart, steps
@@ -40,6 +40,6 @@ def fill_months(series: DataFrame, within: Sequence[str], last_month: Column) ->
     )
 
 
-def running_total(value: Column | str, within: Sequence[str]) -> Column:
-    """Window expression: the sum over the group's months up to and including the row's."""
-    return F.sum(value).over(Window.partitionBy(*within).orderBy("month"))
+def months_so_far(within: Sequence[str]) -> WindowSpec:
+    """The window over a group's months up to and including the row's."""
+    return Window.partitionBy(*within).orderBy("month")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact_sum, rounded_ratio
+from subtide.functions.arithmetic import exact_sum, rounded_per_head
 from subtide.functions.columns import case_when, is_true
 from subtide.functions.dates import steps
 from subtide.operators.retries import CHARGE_DAY, failure_alert_columns
@@ -74,8 +74,8 @@ class RevenueTracker:
                 "partner_id",
                 "partner_name",
                 "active_subscribers",
-                F.col("mrr").cast("double"),
-                rounded_ratio("mrr", "active_subscribers", 2).alias("arpu"),
+                "mrr",
+                rounded_per_head("mrr", "active_subscribers", 2).alias("arpu"),
             )
         )
 

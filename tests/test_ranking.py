@@ -59,5 +59,5 @@ def test_medians_are_exact_and_skip_nulls(scores, is_bounded):
 
     histogram = scores.groupBy("group", "value").count()
     marked = ranking.with_middle_values(histogram, "value", "count", ["group"], is_bounded)
-    medians = marked.groupBy("group").agg(ranking.median_of("value").cast("double"))
+    medians = marked.groupBy("group").agg(ranking.median_of("value"))
     assert_same_rows(rows_of(medians), expected)
