@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from subtide.functions import rules
 from subtide.functions.columns import is_true, or_zero
 from subtide.models.training import ModelFolder, as_features, train_and_score
+from subtide.operators.joins import salted_join
 from subtide.operators.silver import distinct_payments
 from subtide.session import checkpointed
 
@@ -19,9 +20,9 @@ from subtide.session import checkpointed
 _TYPICAL_RATE = 0.04
 _PRIOR_FAILURES = 0.5
 
-# For each way of grouping charges, its features and the days that they look back; None is all history.
-_TRACK_RECORDS = {
-    ("subscriber_id",): {"payer_ever": None, "payer_quarter": 100},
+# Features with the days that they look back, where None is all history: of the payer, and of wider groups.
+_PAYER_SPANS = {"payer_ever": None, "payer_quarter": 100}
+_GROUP_SPANS = {
     ("payment_method",): {"method_ever": None},
     ("partner_id",): {"partner_days": 3, "partner_fortnight": 14},
     ("partner_id", "payment_method"): {"partner_method_week": 7},
@@ -60,8 +61,11 @@ def charge_features(payments: DataFrame) -> DataFrame:
             is_true("is_failed").alias("failed"),
         )
     )
-    described, names = charges, ["is_refund"]
-    for keys, spans in _TRACK_RECORDS.items():
+    payers = _track_record(charges, ("subscriber_id",), _PAYER_SPANS)
+    described = salted_join(charges, payers, ["subscriber_id", "transaction_date"], "left")
+    names = ["is_refund", *_PAYER_SPANS]
+    # These have a row per group and day, few enough for Spark to broadcast once it has measured them.
+    for keys, spans in _GROUP_SPANS.items():
         described = described.join(_track_record(charges, keys, spans), [*keys, "transaction_date"], "left")
         names.extend(spans)
     features = as_features({name: F.col(name) for name in names})

@@ -60,17 +60,13 @@ def attribute_revenue(payments: DataFrame, emails: DataFrame, lookback_days: int
     the latest click forward over those days, and the payments pick up their day's result. However many
     rows a person has, the window sees at most one per calendar day, and no pairs are formed.
     """
-    paid = distinct_payments(
-        paid_only(payments), "partner_id", "revenue", "subscriber_id", F.col("transaction_date").alias("day")
-    )
+    paid = paid_only(payments).withColumnRenamed("transaction_date", "day")
     clicks = addressed_emails(emails.where("clicked")).select(
         "subscriber_id",
         F.col("sent_date").alias("day"),
         F.struct("sent_date", "event_id", "email_type").alias("click"),
     )
-    pay_days = paid_only(payments).select(
-        "subscriber_id", F.col("transaction_date").alias("day"), F.lit(True).alias("is_pay_day")
-    )
+    pay_days = paid.select("subscriber_id", "day", F.lit(True).alias("is_pay_day"))
     timeline = Window.partitionBy("subscriber_id").orderBy("day")
     credits = (
         stack([clicks, pay_days])
@@ -79,10 +75,10 @@ def attribute_revenue(payments: DataFrame, emails: DataFrame, lookback_days: int
         .withColumn("click", F.last("click", ignorenulls=True).over(timeline))
         .withColumn("days_before", F.datediff("day", "click.sent_date"))
         .where(F.col("is_pay_day") & (F.col("days_before") <= lookback_days))
+        .select("subscriber_id", "day", "click.event_id", "click.email_type", "days_before")
     )
-    return paid.join(credits, ["subscriber_id", "day"], "left").select(
-        "transaction_id", "partner_id", "revenue", "click.event_id", "click.email_type", "days_before"
-    )
+    credited = salted_join(paid, credits, ["subscriber_id", "day"], "left")
+    return distinct_payments(credited, "partner_id", "revenue", "event_id", "email_type", "days_before")
 
 
 def email_fatigue(emails: DataFrame, days: int = 7, highest_level: int = 10) -> DataFrame:

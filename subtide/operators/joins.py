@@ -31,19 +31,21 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
+    *,
     rows_per_salt: int = ROWS_PER_SALT,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup`` with few rows per key, without sending a hot key to one task.
 
-    The result is that of ``rows.join(lookup, key, how)`` for inner, left, semi and anti joins. The key column
-    is scanned right away for hot keys, null included. If there are any, a small lookup is broadcast; of a
+    The result is that of ``rows.join(lookup, on, how)`` for inner, left, semi and anti joins. The key columns
+    are scanned right away for hot keys, null included. If there are any, a small lookup is broadcast; of a
     large one, only the rows of hot keys are copied, once per salt. The salt comes from a row's input
     partition, not its content, so even a flood of identical rows is spread, and a repeated task routes its
     rows the same way.
     """
+    key = [on] if isinstance(on, str) else list(on)
     hot_keys = find_hot_keys(rows, key, rows_per_salt)
     if hot_keys.isEmpty():
         return rows.join(lookup, key, how)
@@ -53,15 +55,15 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = join_groups(side, F.broadcast(hot_keys), [key], "left")
+        marked = join_groups(side, F.broadcast(hot_keys), key, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
     spread = with_salt(rows, F.spark_partition_id() % salts)
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys that need more than one salt, at most ``MAX_HOT_KEYS``, with their number of ``_salts``.
 
     Sizes are estimated from about a hundred rows per salt. The estimate only steers which task handles a row,
@@ -69,7 +71,7 @@ def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT)
     """
     fraction = min(100 / rows_per_salt, 1.0)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
-    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(salts.alias("_salts"))
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(salts.alias("_salts"))
     hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
     return checkpointed(hottest)
 

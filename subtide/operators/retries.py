@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from subtide.functions import rules
 from subtide.functions.arithmetic import exact_sum, money_total, percentage, whole_steps
 from subtide.functions.columns import case_when, is_true, or_zero
+from subtide.operators.joins import salted_join
 from subtide.operators.revenue import payment_month
 from subtide.operators.silver import distinct_payments
 
@@ -130,9 +131,9 @@ def _attempt_days(payments: DataFrame) -> DataFrame:
 
 
 def _failures_with(payments: DataFrame, findings: DataFrame, *columns: str) -> DataFrame:
-    """Each failure once, with what was found for its day."""
-    failures = distinct_payments(payments.where(is_failure()), *CHARGE_DAY, *columns)
-    return failures.join(findings.where("has_failure"), CHARGE_DAY, "left")
+    """Each failure once, with the given columns of its own and of what was found for its day."""
+    found = salted_join(payments.where(is_failure()), findings.where("has_failure"), CHARGE_DAY, "left")
+    return distinct_payments(found, *CHARGE_DAY, *columns)
 
 
 def retry_recovery(payments: DataFrame, within_days: int = 14) -> DataFrame:
@@ -147,7 +148,7 @@ def retry_recovery(payments: DataFrame, within_days: int = 14) -> DataFrame:
     )
     recovered, amount = F.col("days_to_recover").isNotNull(), F.col("amount")
     return (
-        _failures_with(payments, findings, "partner_id", "payment_method")
+        _failures_with(payments, findings, "partner_id", "payment_method", "is_retried", "days_to_recover")
         .groupBy("partner_id", "payment_method")
         .agg(
             F.count("*").alias("failures"),
@@ -180,7 +181,7 @@ def retry_chains(payments: DataFrame, delay_days: int = rules.RETRY_DELAY_DAYS)
     days = or_zero(F.col("stop.day") - day)
     ends_paid = F.col("stop.has_paid_retry")
     outcome = case_when([(days == 0, "never_retried"), (ends_paid, "recovered")], "abandoned")
-    return _failures_with(payments, findings).select(
+    return _failures_with(payments, findings, "day", "stop").select(
         "transaction_id",
         "subscriber_id",
         "amount",

@@ -45,7 +45,7 @@ def ignored_streaks(emails: DataFrame, long_timeline: int = ROWS_PER_SALT) -> Da
 def _slice_timelines(emails: DataFrame, long_timeline: int) -> DataFrame:
     """Each email once, with the number of its ``slice``. An ordinary timeline is one slice, shuffled once."""
     order = ["subscriber_id", "sent_date", "event_id"]
-    busy = F.broadcast(find_hot_keys(emails, "subscriber_id", long_timeline))
+    busy = F.broadcast(find_hot_keys(emails, ["subscriber_id"], long_timeline))
     rows = addressed_emails(emails).select(*order, (F.col("engagement_score") == 0).alias("ignored"))
     whole = rows.join(busy, "subscriber_id", "left_anti").withColumn("slice", F.lit(0))
     cut = (

@@ -2,6 +2,7 @@
 
 import pytest
 
+from subtide.operators.joins import salted_join
 from subtide.queries.catalog import QUERIES
 from subtide.queries.definitions import sql_definition, sql_files
 from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, run_queries, settings
@@ -31,7 +32,11 @@ def on_sample(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def on_odd_rows(spark, odd_dir):
-    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Pacific/Auckland"}):
+    """In a far time zone, and with limits so low that a key of four rows is salted."""
+    far_away = {**AS_ON_A_CLUSTER, "spark.sql.session.timeZone": "Pacific/Auckland"}
+    with settings(spark, far_away), pytest.MonkeyPatch.context() as patch:
+        patch.setitem(salted_join.__kwdefaults__, "rows_per_salt", 3)
+        patch.setitem(salted_join.__kwdefaults__, "max_broadcast_rows", 0)
         return run_queries(spark, STATED, odd_dir)
 
 
