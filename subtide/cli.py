@@ -10,12 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from subtide.errors import UnfinishedRefresh, UnusableInput
+from subtide.plans.archive import UPDATE_KEYS, archive_history, archive_updates
 from subtide.plans.refresh import open_refresh, run_refresh
 from subtide.plans.report import refresh_report
 from subtide.queries.catalog import QUERIES
 from subtide.session import build_session
 from subtide.sources.layers import LAYERS
+from subtide.sources.raw import read_raw
 from subtide.sources.schemas import EXPORT_COLUMNS
+from subtide.sources.tables import KeyedTable
 from subtide.streaming.jobs import STREAM_JOBS, StreamSetup
 from subtide.streaming.sinks import drain
 
@@ -70,7 +73,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--cutoff", type=date.fromisoformat, help="the day from which a model predicts")
     query.add_argument("--ingested-at", type=_utc_stamp, help="the run stamp")
 
-    for subparser in (sql, query):
+    archive = command("archive", _archive)
+    archive.add_argument("data_dir", help="the folder with the nightly update tables as Parquet")
+    archive.add_argument("--root", required=True, help="where the archives are kept")
+    archive.add_argument("--ingested-at", type=_utc_stamp, help="the stamp; the current time by default")
+
+    table = command("table", _table)
+    table.add_argument("path", help="for instance <root>/live/mrr_monthly or <root>/current/subscribers")
+
+    for subparser in (sql, query, archive, table):
         subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
@@ -138,6 +149,19 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(function(build_session(), options.data_dir, **given), options)
 
 
+def _archive(options: argparse.Namespace) -> None:
+    """Add new nightly batches to the append-only audit trail, and list all that it holds."""
+    spark = build_session()
+    offered = {name: read_raw(spark, options.data_dir, name) for name in UPDATE_KEYS}
+    archive_updates(spark, offered, options.root, options.ingested_at)
+    _deliver(archive_history(spark, options.root).orderBy("exported_at", ascending=False), options)
+
+
+def _table(options: argparse.Namespace) -> None:
+    """Show or export the current rows of a table that a stream or a merge maintains."""
+    _deliver(KeyedTable.open(build_session(), options.path).read(), options)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Process the files in a landing folder that have not been seen yet."""
     spark = build_session()

@@ -8,6 +8,7 @@ estimate from observed data, it assumes that the features capture why people wer
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from subtide.functions.columns import is_true, or_zero
 from subtide.functions.text import ascii_lower
 from subtide.models.snapshots import PERIOD_DAYS, period_of, subscriber_snapshots
 from subtide.models.training import ModelFolder, fit, fit_shrunk_linear
-from subtide.session import checkpointed
+from subtide.session import checkpointed, run_together
 
 # One period in which the email may be sent, then three in which churn is counted.
 _HORIZON = 4
@@ -58,8 +59,11 @@ def estimate_uplift(
     observed = snapshots.where(rules.stays_beyond(F.date_add("day", PERIOD_DAYS)))
     training, held_out = observed.where(F.col("back") > _HORIZON), observed.where(F.col("back") == _HORIZON)
 
-    mailing = folder.save(fit(training, F.col("mailed"), "mailing_probability"), "mailing")
-    churn = folder.save(fit(training, F.col("churned"), "churn_probability"), "churn")
+    def expectation(name: str, label: str) -> PipelineModel:
+        return folder.save(fit(training, F.col(label), f"{name}_probability"), name)
+
+    labels = {"mailing": "mailed", "churn": "churned"}
+    mailing, churn = run_together(dimension.sparkSession, expectation, labels).values()
 
     def with_expectations(rows: DataFrame) -> DataFrame:
         return churn.transform(mailing.transform(rows).drop("features")).drop("features")

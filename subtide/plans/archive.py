@@ -1,13 +1,39 @@
 """Bronze as an audit trail: every nightly batch is stored once, unchanged, and traces to its load."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtide.operators.joins import salted_join, stack
-from subtide.operators.silver import stamp_ingestion
+from subtide.operators.silver import current_stamp, stamp_ingestion
+from subtide.session import run_together
 from subtide.sources.schemas import STAMP
 from subtide.sources.tables import AppendOnlyTable
 
+# The nightly exports, each with the column that says what a row is about.
+UPDATE_KEYS = {"subscriber_updates": "subscriber_id", "transaction_updates": "transaction_id"}
+
+
+def archive_updates(
+    spark: SparkSession, offered: Mapping[str, DataFrame], root: str, ingested_at: str | None = None
+) -> None:
+    """One load: add the new batches of each nightly export to ``bronze/<name>``, all with one stamp."""
+    stamp = ingested_at or current_stamp()
+    run_together(spark, lambda name, rows: archive_batches(_archive(spark, root, name), rows, stamp), offered)
+
+
+def archive_history(spark: SparkSession, root: str) -> DataFrame:
+    """The :func:`batch_history` of all nightly exports, read back from their archives."""
+    return stack(
+        batch_history(_archive(spark, root, name).read(), key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in UPDATE_KEYS.items()
+    )
+
+
+def _archive(spark: SparkSession, root: str, name: str) -> AppendOnlyTable:
+    return AppendOnlyTable(spark, f"{root}/bronze/{name}")
+
 
 def archive_batches(archive: AppendOnlyTable, offered: DataFrame, ingested_at: str | None = None) -> None:
     """Append the batches, told apart by ``exported_at``, that the archive does not hold yet.

@@ -4,7 +4,7 @@ import pytest
 
 from subtide import cli
 from subtide.queries.catalog import QUERIES
-from tests.support import person, rows_of, write_tables
+from tests.support import person, rows_of, update, write_tables
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -20,12 +20,24 @@ def test_a_query_takes_another_date_and_writes_its_result(spark, tmp_path):
     assert due == [date(2024, 1, 5), date(2024, 2, 4), date(2024, 3, 5)]
 
 
+def test_nightly_updates_are_archived_merged_and_exported(spark, tmp_path):
+    changes = [update(1, 2, person("u1", status="churned"))]
+    data_dir = write_tables(tmp_path / "in", subscribers_raw=[person("u1")], subscriber_updates=changes)
+    cli.main(["archive", data_dir, f"--root={tmp_path}", f"--output={tmp_path}/batches"])
+    cli.main(["query", "subscriber_upsert", data_dir, f"--root={tmp_path}"])
+    cli.main(["table", f"{tmp_path}/current/subscribers", f"--output={tmp_path}/people"])
+    batches, people = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("batches", "people"))
+    assert rows_of(batches, "table_name", "row_count") == [("subscriber_updates", 1)]
+    assert rows_of(people, "subscriber_id", "status") == [("u1", "churned")]
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [
         (["query", "churn_cube", "{folder}", "--as-of=2024-03-05"], "does not take --as-of"),
         (["query", "churn_cube", "{folder}"], "PATH_NOT_FOUND"),
         (["sql", "{folder}", "SELECT 1"], "No finished refresh"),
+        (["table", "{folder}"], "No table"),
         (["stream", "mrr_monthly", "{folder}", "--root={folder}"], "partners.parquet"),
     ],
 )

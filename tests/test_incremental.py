@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from subtide.errors import UnusableInput
 from subtide.operators.silver import build_dimension, clean_subscribers
 from subtide.plans.archive import archive_batches, batch_history
 from subtide.plans.merge import merge_updates, start_table
@@ -30,7 +31,7 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
     assert table.superseded_paths() == []
 
     table.upsert(pairs(spark, ("a", None)))
-    reopened = KeyedTable(spark, table.path, ["key"])
+    reopened = KeyedTable.open(spark, table.path)
     assert_same_rows(rows_of(reopened.read()), [("a", None), ("b", 3), (None, 9)])
     assert len(reopened.superseded_paths()) == 4
     assert_same_rows(rows_of(first), [("a", 1), (None, 1)])
@@ -49,7 +50,7 @@ def test_a_stopped_write_leaves_the_earlier_table_readable(spark, tmp_path):
 
 
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(UnusableInput):
         AppendOnlyTable(spark, str(tmp_path)).read()
 
 
