@@ -55,8 +55,8 @@ def payment_outages(
     """Stretches of days in which a partner's first attempts failed far more often than they usually do.
 
     A run of ``days`` is unusual if its failures lie more than ``deviations`` Poisson standard deviations
-    above what the partner's overall rate predicts. Unlike a fixed percentage, that does not alarm small
-    partners by chance. Overlapping unusual runs form one outage, from its first to its last failure.
+    above what the partner's overall rate predicts. Unlike a fixed percentage, that allows for chance at small
+    partners. Overlapping unusual runs form one outage, from its first to its last failure.
     """
     partner, day = Window.partitionBy("partner_id"), F.unix_date("transaction_date")
     timeline = partner.orderBy(day)
