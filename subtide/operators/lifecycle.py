@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
 from subtide.functions.arithmetic import exact_sum, true_share
 from subtide.functions.columns import map_values, or_zero
-from subtide.operators.joins import latest_per_key, stack
+from subtide.operators.joins import ROWS_PER_SALT, find_hot_keys, latest_per_key, stack
+from subtide.operators.ranking import with_neighbour
 
 VERSIONED_COLUMNS = ("status", "plan_type", "monthly_amount")
 
@@ -73,31 +74,37 @@ def subscriber_profile(dimension: DataFrame, emails: DataFrame, payments: DataFr
 
 
 def subscriber_versions(
-    dimension: DataFrame, updates: DataFrame, tracked: Sequence[str] = VERSIONED_COLUMNS
+    dimension: DataFrame,
+    updates: DataFrame,
+    tracked: Sequence[str] = VERSIONED_COLUMNS,
+    long_timeline: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A type-2 history: a dated version for each change of the ``tracked`` columns.
 
     ``updates`` are cleaned subscriber rows with ``exported_at`` and ``update_id``. They are reduced to one
-    state per person and nightly batch first, which bounds the window over a person by the number of nights.
+    state per person and batch first. A timeline of more than about ``long_timeline`` states is still spread
+    over many tasks, which does not affect the result.
     """
+    person, moment = "subscriber_id", "exported_at"
     nightly = latest_per_key(
-        updates.select("subscriber_id", "exported_at", "update_id", *tracked),
-        keys=["subscriber_id", "exported_at"],
-        version=["update_id"],
+        updates.select(person, moment, "update_id", *tracked), [person, moment], ["update_id"]
     )
-    timeline = Window.partitionBy("subscriber_id").orderBy(F.asc_nulls_first("exported_at"))
-    state, valid_to = F.struct(*tracked), F.lead("exported_at").over(timeline)
+    busy = find_hot_keys(nightly, [person], long_timeline)
+    state, neighbour = F.struct(*tracked), F.col("neighbour")
     return (
-        stack([dimension.select("subscriber_id", *tracked), nightly])
-        .withColumn("is_unchanged", state.eqNullSafe(F.lag(state).over(timeline)))
-        .where(~F.col("is_unchanged"))
+        # The dimension's state has no time, and so sorts first.
+        stack([dimension.select(person, *tracked), nightly])
+        .transform(with_neighbour, person, moment, state, -1, busy)
+        .where(~state.eqNullSafe(neighbour))
+        .select(person, moment, *tracked)
+        .transform(with_neighbour, person, moment, F.col(moment), 1, busy)
         .select(
-            "subscriber_id",
-            F.row_number().over(timeline).alias("version"),
+            person,
+            F.col("rank").cast("int").alias("version"),
             *tracked,
-            F.col("exported_at").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
+            F.col(moment).alias("valid_from"),
+            neighbour.alias("valid_to"),
+            neighbour.isNull().alias("is_current"),
         )
     )
 
@@ -108,22 +115,21 @@ def plan_changes(versions: DataFrame) -> DataFrame:
     ``mrr_change`` is the effect on billing per 30 days, in which only active subscribers count. A move that
     keeps status and plan is a change of price.
     """
-    timeline = Window.partitionBy("subscriber_id").orderBy("version")
     per_cycle = F.when(rules.has_status("active"), F.col("monthly_amount") * rules.charges_per_cycle())
-    billing = or_zero(per_cycle)
-    return (
-        versions.select(
-            "version",
-            F.lag("status").over(timeline).alias("from_status"),
-            F.lag("plan_type").over(timeline).alias("from_plan"),
-            F.col("status").alias("to_status"),
-            F.col("plan_type").alias("to_plan"),
-            (billing - F.lag(billing).over(timeline)).alias("change"),
+
+    def side(prefix: str, move: Column) -> DataFrame:
+        return versions.select(
+            "subscriber_id",
+            move.alias("move"),
+            F.col("status").alias(f"{prefix}_status"),
+            F.col("plan_type").alias(f"{prefix}_plan"),
+            or_zero(per_cycle).alias(f"{prefix}_billing"),
         )
-        .where(F.col("version") > 1)
+
+    change = exact_sum(F.col("to_billing") - F.col("from_billing")) / (rules.COMMON_CYCLE_DAYS // 30)
+    return (
+        side("from", F.col("version"))
+        .join(side("to", F.col("version") - 1), ["subscriber_id", "move"])
         .groupBy("from_status", "from_plan", "to_status", "to_plan")
-        .agg(
-            F.count("*").alias("moves"),
-            (exact_sum("change") / (rules.COMMON_CYCLE_DAYS // 30)).alias("mrr_change"),
-        )
+        .agg(F.count("*").alias("moves"), change.alias("mrr_change"))
     )

@@ -54,6 +54,25 @@ def _cut_into_slices(
     return sliced, slices.withColumns({"_before": before, "group_size": F.sum("_size").over(group)})
 
 
+def with_neighbour(
+    df: DataFrame, key: str, order: str, value: Column, step: int, busy: DataFrame
+) -> DataFrame:
+    """Add each row's ``rank`` within its ``key``, and as ``neighbour`` the ``value`` found ``step`` rows on.
+
+    That is ``row_number`` and ``lead``, except that the rows of ``busy`` keys, which come from
+    :func:`subtide.operators.joins.find_hot_keys`, are ranked in slices and meet their neighbour in a join.
+    """
+    timeline = Window.partitionBy(key).orderBy(order)
+    by_window = {"rank": F.row_number().over(timeline), "neighbour": F.lead(value, step).over(timeline)}
+    if busy.isEmpty():
+        return df.withColumns(by_window)
+    df, busy = checkpointed(df), F.broadcast(busy)
+    ranked = with_rank(df.join(busy, key, "left_semi"), [order], [key]).drop("group_size")
+    neighbours = ranked.select(key, (F.col("rank") - step).alias("rank"), value.alias("neighbour"))
+    ordinary = df.join(busy, key, "left_anti").withColumns(by_window)
+    return ordinary.unionByName(ranked.join(neighbours, [key, "rank"], "left"))
+
+
 def assign_quantile(
     df: DataFrame, order: Sequence[str], buckets: int, out: str, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators import churn, lifecycle, retention
 from subtide.queries.inputs import EXPORT_DATE, Inputs
+from subtide.session import checkpointed
 
 
 def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions, plan changes, churn and returns since the full export, with their effect on billing."""
     inputs = Inputs(spark, data_dir)
-    return lifecycle.plan_changes(lifecycle.subscriber_versions(inputs.dimension, inputs.subscriber_updates))
+    versions = lifecycle.subscriber_versions(inputs.dimension, inputs.subscriber_updates)
+    return lifecycle.plan_changes(checkpointed(versions))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from subtide.operators import ranking
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
+from subtide.operators.lifecycle import subscriber_versions
+from subtide.queries.definitions import sql_definition
+from subtide.queries.inputs import Inputs
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, run_sql, settings
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +64,9 @@ def test_medians_are_exact_and_skip_nulls(scores, is_bounded):
     marked = ranking.with_middle_values(histogram, "value", "count", ["group"], is_bounded)
     medians = marked.groupBy("group").agg(ranking.median_of("value"))
     assert_same_rows(rows_of(medians), expected)
+
+
+def test_histories_are_the_same_when_timelines_are_sliced(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    versions = subscriber_versions(inputs.dimension, inputs.subscriber_updates, long_timeline=2)
+    assert_same_rows(rows_of(versions), run_sql(sql_definition("subscriber_history"), odd_dir)[1])
