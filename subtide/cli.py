@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -166,11 +167,13 @@ def _stream(options: argparse.Namespace) -> None:
     """Process the files in a landing folder that have not been seen yet."""
     spark = build_session()
     setup = StreamSetup(spark, options.landing, options.root, options.format, options.data_dir)
+    running = []
     for writer in STREAM_JOBS[options.name](setup):
         # Catching up first also creates the table that a later stream of the same job reads.
         drain(writer)
         if options.every:
-            writer.trigger(processingTime=options.every).start()
-    if options.every:
-        spark.streams.resetTerminated()
-        spark.streams.awaitAnyTermination()
+            running.append(writer.trigger(processingTime=options.every).start())
+    # Watch the streams in turn, so that the failure of any of them ends the job.
+    for query in itertools.cycle(running):
+        if query.awaitTermination(timeout=5):
+            return

@@ -88,6 +88,7 @@ def _recent_pace(history: DataFrame, lookback_days: int) -> DataFrame:
     )
 
     def rate(renewed: Column, due: Column) -> Column:
+        """At most 1, and 1 as long as nothing has come due."""
         return F.least(safe_ratio(renewed, due), F.lit(1.0))
 
     # One row for each of the three billing periods.
@@ -111,9 +112,11 @@ def _expected_payments(history: DataFrame, pace: DataFrame, horizon_days: Column
     arriving = pace.withColumn("revenue", F.col("daily_new")).withColumn(
         "age", F.explode(steps(1 - horizon_days, 0))
     )
+    # A past payment counts from its first renewal, a coming one also on its own day.
+    first, last = F.when(age > 0, 1).otherwise(0), whole_steps(age + horizon_days - 1, period)
     return (
         stack([running, arriving])
-        .withColumn("renewals", F.explode(steps((age > 0), whole_steps(age + horizon_days - 1, period))))
+        .withColumn("renewals", F.explode(steps(first, last)))
         .select(
             "partner_id",
             (age - renewals * period).alias("age"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtide.operators.joins import stack
 from subtide.operators.quality import cast_losses, rows_with_lost_values
 from subtide.operators.silver import stamp_ingestion
-from subtide.session import checkpointed, run_together
+from subtide.session import checkpointed, run_together, session_of
 from subtide.sources.layers import store, table_path
 from subtide.sources.schemas import STAMP, SUBSCRIBER_COLUMNS
 from subtide.sources.uploads import parse_uploads
@@ -41,4 +41,4 @@ def audit_cast_losses(exports: Mapping[str, DataFrame], root: str) -> DataFrame:
         lost_rows = store(rows_with_lost_values(raw, name), f"{root}/review/{name}_raw.parquet")
         return cast_losses(raw, lost_rows, name)
 
-    return stack(run_together(next(iter(exports.values())).sparkSession, audit, exports).values())
+    return stack(run_together(session_of(exports), audit, exports).values())

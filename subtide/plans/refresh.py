@@ -19,7 +19,7 @@ from subtide.operators import kpis
 from subtide.operators.joins import stack
 from subtide.operators.silver import CLEANERS, current_stamp, stamp_ingestion
 from subtide.plans.gold import GOLD_TABLES, build_gold, report_order
-from subtide.session import run_together
+from subtide.session import run_together, session_of
 from subtide.sources import files
 from subtide.sources.csv_exports import read_raw_csv
 from subtide.sources.layers import LAYERS, read_table, register_tables, store, table_path, write_layer
@@ -87,8 +87,9 @@ def ingest_bronze(
     """Store each named CSV export unchanged, as text, with one shared stamp; register ``bronze_<name>``.
 
     All exports are opened before anything is written, so a missing one leaves the stored tables alone.
+    Silver and gold tables under the same root count as out of step afterwards.
     """
-    bronze = _store_bronze(_open_exports(spark, sources, csv_options), root, ingested_at or current_stamp())
+    bronze = _store_bronze(_open_exports(spark, sources, csv_options), root, _new_run(sources, ingested_at))
     register_tables(bronze, "bronze")
     return bronze
 
@@ -108,8 +109,16 @@ def _require_columns(exports: Mapping[str, DataFrame]) -> None:
             raise UnusableInput(f"The {name} export lacks the columns {missing}.")
 
 
-def _store_bronze(exports: Mapping[str, DataFrame], root: str, stamp: str) -> dict[str, DataFrame]:
-    return write_layer({name: stamp_ingestion(rows, stamp) for name, rows in exports.items()}, root, "bronze")
+def _new_run(sources: Mapping[str, str], ingested_at: str | None) -> dict[str, Any]:
+    """The record of a run that has not finished any layer."""
+    return {"ingested_at": ingested_at or current_stamp(), "sources": dict(sources), "done": []}
+
+
+def _store_bronze(exports: Mapping[str, DataFrame], root: str, run: dict[str, Any]) -> dict[str, DataFrame]:
+    """The record is replaced first, since from here on the earlier run's tables no longer belong together."""
+    stamped = {name: stamp_ingestion(rows, run["ingested_at"]) for name, rows in exports.items()}
+    files.write_json(session_of(stamped), f"{root}/{_RECORD}", run)
+    return write_layer(stamped, root, "bronze")
 
 
 def refresh_silver(bronze: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -139,16 +148,14 @@ def run_refresh(
     With ``resume``, a stopped run over the same exports goes on after the last layer that it finished.
     """
     stopped = _stopped_run(spark, root, sources, ingested_at) if resume else None
-    record = stopped or {"ingested_at": ingested_at or current_stamp(), "sources": dict(sources), "done": []}
+    record = stopped or _new_run(sources, ingested_at)
     stamp, layers = record["ingested_at"], {}
 
     def build(layer: str) -> dict[str, DataFrame]:
         if layer == "bronze":
             exports = _open_exports(spark, sources, csv_options or {})
             _require_columns(exports)
-            # From here on, the tables of the earlier run no longer belong together.
-            files.write_json(spark, f"{root}/{_RECORD}", record)
-            return _store_bronze(exports, root, stamp)
+            return _store_bronze(exports, root, record)
         if layer == "silver":
             return refresh_silver(layers["bronze"], root)
         return run_together(

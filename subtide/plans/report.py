@@ -7,18 +7,21 @@ from subtide.session import run_together
 
 def refresh_report(refresh: Refresh) -> str:
     """A plain-text report on the layers that a refresh has built. It fetches at most twelve rows."""
-    figures = {"counts": kpis.row_counts(refresh.tables)}
+    sections = {"Rows": lambda: dict(kpis.row_counts(refresh.tables).collect())}
     if "silver" in refresh.layers:
-        figures["Load figures"] = refresh.load_metrics()
+        sections["Load figures"] = lambda: refresh.load_metrics().first().asDict()
     if "gold" in refresh.layers:
-        figures["Summary"] = refresh.summary().withColumns(kpis.label_columns())
-    spark = figures["counts"].sparkSession
-    rows = run_together(spark, lambda _, frame: frame.collect(), figures)
-    sections = {"Rows": {name: f"{count:,}" for name, count in rows.pop("counts")}}
-    sections.update({title: row.asDict() for title, (row,) in rows.items()})
-    return "\n\n".join(_section(title, values) for title, values in sections.items())
+        sections["Summary"] = lambda: refresh.summary().withColumns(kpis.label_columns()).first().asDict()
+    spark = refresh.tables["bronze_subscribers"].sparkSession
+    figures = run_together(spark, lambda _, fetch: fetch(), sections)
+    return "\n\n".join(_section(title, values) for title, values in figures.items())
 
 
 def _section(title: str, values: dict[str, object]) -> str:
-    lines = [f"  {name:<30}{'-' if value is None else value!s:>34}" for name, value in values.items()]
-    return "\n".join([title, *lines])
+    return "\n".join([title, *[f"  {name:<30}{_shown(value):>34}" for name, value in values.items()]])
+
+
+def _shown(value: object) -> str:
+    if value is None:
+        return "-"
+    return f"{value:,}" if isinstance(value, int) else str(value)

@@ -42,6 +42,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    """The session that a set of tables belongs to."""
+    return next(iter(tables.values())).sparkSession
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach and that outlives any of them.
 

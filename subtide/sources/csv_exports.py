@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtide.errors import UnusableInput
 from subtide.functions.columns import map_values
-from subtide.session import run_together
+from subtide.session import run_together, session_of
 from subtide.sources.large_csv import has_inner_line_breaks, read_in_blocks
 from subtide.sources.schemas import EXPORT_COLUMNS
 
@@ -86,4 +86,4 @@ def write_exports(
         write_raw_csv(table.select(*layouts[name]), path)
         return path
 
-    return run_together(next(iter(tables.values())).sparkSession, write, tables)
+    return run_together(session_of(tables), write, tables)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtide.session import run_together
+from subtide.session import run_together, session_of
 
 _FILE_NAMES = {"bronze": "{}_raw.parquet", "silver": "{}.parquet", "gold": "{}.parquet"}
 LAYERS = tuple(_FILE_NAMES)
@@ -39,7 +39,7 @@ def store_per_partner(df: DataFrame, path: str) -> DataFrame:
 
 def write_layer(tables: Mapping[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
     """Overwrite the given tables of a layer, all at once, and return the stored tables."""
-    spark = next(iter(tables.values())).sparkSession
+    spark = session_of(tables)
     return run_together(spark, lambda name, table: store(table, table_path(root, layer, name)), tables)
 
 

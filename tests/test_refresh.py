@@ -224,6 +224,13 @@ def test_unusable_exports_leave_the_stored_tables_alone(refresh, root, spark, tm
     assert open_refresh(spark, str(root)).ingested_at == STAMP
 
 
+def test_reloading_only_bronze_puts_the_layers_out_of_step(refresh, root, spark, tmp_path):
+    copy = shutil.copytree(root, tmp_path / "copy")
+    ingest_bronze(spark, write_exports(tmp_path / "exports"), str(copy), LATER)
+    with pytest.raises(UnfinishedRefresh):
+        open_refresh(spark, str(copy))
+
+
 def test_bronze_is_stamped_with_the_current_utc_time_by_default(spark, tmp_path):
     ingest_bronze(spark, write_exports(tmp_path / "exports"), str(tmp_path))
     stamps = " UNION ".join(f"SELECT _ingested_at FROM bronze_{name}" for name in EXPORTS)
