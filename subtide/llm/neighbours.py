@@ -69,7 +69,8 @@ class VectorIndex:
         dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == dimension)
         rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimension, dimension)))[0]
-        sample = _rotated(_sample(vectors, max_training)["vector"], rotation)
+        # Copies count once, or a common vector would claim many centres and fill only one of their lists.
+        sample = np.unique(_rotated(_sample(vectors, max_training)["vector"], rotation), axis=0)
         centres = _spherical_means(sample, max(min(math.isqrt(total), len(sample) // 8), 1))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
