@@ -8,6 +8,7 @@ A null text counts as empty, and an empty one has a strength like any other. Equ
 and are kept or rejected together. Columns other than the text are never read, and no rows give no rows.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName
-from subtide.llm.labelled import MAX_TRAINING_ROWS, fit_logistic
+from subtide.llm.labelled import MAX_TRAINING_ROWS, fit_logistic, sigmoid
 from subtide.llm.text_measures import N_FEATURES, style_features
 from subtide.llm.words import lists_of, offsets_of
 from subtide.llm.workers import map_texts
@@ -35,7 +36,7 @@ MAX_STRENGTH = 100.0
 
 @dataclass(frozen=True)
 class Ranker:
-    """Fitted weights, and the sorted strengths of the training texts that won and that lost."""
+    """Fitted weights, and the strengths of the training texts that won and that lost."""
 
     centre: np.ndarray
     weights: np.ndarray
@@ -78,8 +79,7 @@ class Ranker:
             return cls._indifferent()
         weights = fit_logistic(differences, np.ones(len(differences)), PENALTY)
         centre = (winners.mean(axis=0) + losers.mean(axis=0)) / 2
-        strengths = [np.sort(_strengths(side, centre, weights)) for side in (winners, losers)]
-        return cls(centre, weights, *strengths)
+        return cls(centre, weights, *(_strengths(side, centre, weights) for side in (winners, losers)))
 
     @classmethod
     def _indifferent(cls) -> "Ranker":
@@ -97,8 +97,8 @@ class Ranker:
     def quantile_cut(self, strengths: DataFrame, reject_share: float | None = None) -> float:
         """The quantile of all values of ``strength`` that at most ``reject_share`` of them lie below.
 
-        Unless given, the share is the one whose quantile puts the fewest training texts on the wrong side.
-        The cut lies halfway between the values on its two sides.
+        Unless given, the share is that of the texts which are more like the training losers than the winners,
+        so a clean corpus loses next to nothing. The cut lies halfway between the values on its two sides.
         """
         if reject_share is not None and not 0 <= reject_share <= 1:
             raise ValueError("The share to reject must lie between 0 and 1.")
@@ -109,12 +109,18 @@ class Ranker:
         quantiles = np.concatenate([values[:1] - 1, (values[1:] + values[:-1]) / 2, values[-1:] + 1])
         shares = offsets_of(counts) / counts.sum()
         if reject_share is None:
-            mistakes = np.searchsorted(self.winners, quantiles) - np.searchsorted(self.losers, quantiles)
-            best = np.flatnonzero(mistakes == mistakes.min())
-            middle = (quantiles[best[0]] + quantiles[best[-1]]) / 2
-            reject_share = shares[best[np.abs(quantiles[best] - middle).argmin()]]
+            reject_share = shares[np.searchsorted(values, self._neutral_strength())]
         return float(quantiles[np.searchsorted(shares, reject_share, side="right") - 1])
 
+    def _neutral_strength(self) -> float:
+        """The likeliest strength of an opponent who lost to every winner and beat every loser."""
+
+        def upsets(strength: float) -> float:
+            return sigmoid(strength - self.winners).sum() - sigmoid(self.losers - strength).sum()
+
+        candidates = np.arange(-MAX_STRENGTH, MAX_STRENGTH, 0.01)
+        return candidates[bisect_left(candidates, 0, hi=len(candidates) - 1, key=upsets)]
+
 
 def classify(
     docs: DataFrame,
