@@ -1,7 +1,7 @@
 """Quality rules: two fixed ones, then a calibrated logistic regression on hashed n-grams.
 
-A text's features are its word and character n-grams, hashed into a fixed number of buckets, so the model has
-one size whatever the corpus. Scoring is a single pass in Arrow batches, without any shuffle.
+A text's features are its words, word pairs and character n-grams, hashed into a fixed number of buckets, so
+the model has one size whatever the corpus. Scoring is a single pass in Arrow batches, without any shuffle.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from subtide.llm.labelled import fit_logistic, sigmoid
 from subtide.llm.text_measures import base_counts
-from subtide.llm.words import Words, bytes_of, offsets_of, run_sums
+from subtide.llm.words import GOLDEN, Words, bytes_of, offsets_of, run_sums
 from subtide.llm.workers import map_texts, ship_package, slices
 from subtide.session import checkpointed
 
@@ -25,7 +25,6 @@ MAX_REPEAT_PERCENT = 20
 MIN_PROBABILITY = 0.5
 
 BUCKET_BITS = 18
-LONGEST_WORD_NGRAM = 2
 CHARACTER_NGRAM = 3
 
 ROWS_PER_LEARNER = 2_000
@@ -172,12 +171,14 @@ def _features(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np
     firsts = np.arange(len(texts) + 1, dtype=np.min_scalar_type(len(texts) << BUCKET_BITS)) << BUCKET_BITS
     character_buckets, per_text = _character_ngrams(texts)
     keys = [np.repeat(firsts[:-1], per_text) | character_buckets]
-    for hashes in words.ngram_hashes(LONGEST_WORD_NGRAM):
+    singles, pairs = words.ngram_hashes(2)
+    # All pairs of a word with itself share a bucket, so that stuttering is learned once and not per word.
+    for hashes in (singles, np.where(words.follows_itself, GOLDEN, pairs)):
         word_buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
         keys.append(np.repeat(firsts[:-1], words.lengths) | word_buckets)
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
     lengths = np.diff(np.searchsorted(keys, firsts))
-    totals = (per_text + LONGEST_WORD_NGRAM * words.lengths).astype(np.float32)
+    totals = (per_text + 2 * words.lengths).astype(np.float32)
     values = np.sqrt(counts.astype(np.float32) / np.repeat(totals, lengths))
     return (keys % (1 << BUCKET_BITS)).astype(np.int32), values, lengths
 

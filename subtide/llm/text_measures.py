@@ -55,13 +55,12 @@ def style_features(texts: pa.Array) -> np.ndarray:
 
     lengths = _word_lengths(words)
     has_letter = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
-    follows_itself = (words.indices == np.roll(words.indices, 1)) & (words.places > 0)
     by_word = [
         words.total(lengths <= 3),
         words.total(lengths >= 15),
         words.total(np.minimum(lengths, 20)) / 20,
         words.total(~has_letter[words.indices]),
-        words.total(follows_itself),
+        words.total(words.follows_itself),
         _repeated_words(words),
         _later_copies(words.indices, words.owners, len(texts)),
     ]

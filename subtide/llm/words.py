@@ -41,6 +41,11 @@ class Words:
         """For each word, how many words of its text come before it."""
         return places_within(self.lengths)
 
+    @property
+    def follows_itself(self) -> np.ndarray:
+        """For each word, whether the one before it in its text is the same."""
+        return (self.indices == np.roll(self.indices, 1)) & (self.places > 0)
+
     def ngram_hashes(self, longest: int) -> Iterator[np.ndarray]:
         """For n from 1 to ``longest``, a 64-bit hash of the n words that end at each word.
 
