@@ -1,9 +1,10 @@
 """Sums, ratios and rounding whose results do not depend on row order or partitioning.
 
 Tables hold money as doubles, and adding those naively gives a different total for every order of the rows.
-Here a double stands for the decimal that it was written as, to nine places: 9.9, not 9.9000000000000004.
-Results are the doubles nearest to the exact ones. Beyond 90 trillion, where a double cannot hold cents any
-more, the functions go over to ordinary floating-point arithmetic, so an absurd amount never stops a job.
+Here a double stands for the decimal of up to 15 digits that it was written as: 9.9, not 9.9000000000000004.
+For amounts of up to nine decimals, results are the doubles nearest to the exact ones. Further decimals, and
+amounts beyond 90 trillion, where a double cannot hold cents any more, are added in ordinary floating point.
+So no finite amount is cut, and an absurd one never stops a job.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -11,30 +12,44 @@ from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName, as_column, or_zero
 
+_LARGEST_IN_CENTS = 9e13
+# What a double cannot tell apart, as a share of its size.
+_NOISE = 1e-15
+
 
 def _decimal(value: Column) -> Column:
     """Null if the value is too large."""
     return value.try_cast("decimal(24,9)")
 
 
+def _beyond_noise(rest: Column, value: Column) -> Column:
+    """What nine decimals leave over of a value; null if that is only the noise of its binary form."""
+    return F.when(F.abs(rest) > F.abs(value) * _NOISE, rest)
+
+
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """``left - right`` by their decimal values."""
     left, right = as_column(left), as_column(right)
-    return F.coalesce((_decimal(left) - _decimal(right)).cast("double"), left - right)
+    difference = left.try_cast("decimal(37,22)") - right.try_cast("decimal(37,22)")
+    return F.coalesce(F.when(difference != 0, difference).cast("double"), left - right)
 
 
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function if ``over`` is given: the exact sum, null without values.
 
-    Whole cents and the billionths that remain are added up separately. Doubles add whole numbers exactly,
-    and much faster than Spark adds decimals.
+    Whole cents, the billionths that remain and any rest are added up separately. Doubles add whole numbers
+    exactly, and much faster than Spark adds decimals.
     """
     value = as_column(value)
-    cents = F.rint(value * 100)
-    billionths = F.rint((value - cents / 100) * 1e9)
-    cents, billionths = (F.sum(part).over(over) if over else F.sum(part) for part in (cents, billionths))
-    euros = cents / 100
-    return F.when(billionths != 0, exact_difference(euros, billionths / -1e9)).otherwise(euros)
+    countable = F.when(F.abs(value) < _LARGEST_IN_CENTS, value)
+    cents = F.rint(countable * 100)
+    billionths = F.rint((countable - cents / 100) * 1e9)
+    rest = _beyond_noise(value - or_zero((cents * 1e7 + billionths) / 1e9), or_zero(countable))
+    parts = (cents, billionths, rest)
+    cents, billionths, rest = (F.sum(part).over(over) if over else F.sum(part) for part in parts)
+    with_billionths = F.when(billionths != 0, _decimal(cents / 100) + _decimal(billionths / 1e9))
+    euros = F.coalesce(with_billionths.cast("double"), cents / 100)
+    return F.when(rest.isNull(), euros).otherwise(rest + or_zero(euros))
 
 
 def money_total(value: ColumnOrName) -> Column:
@@ -69,8 +84,7 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def rounded(value: ColumnOrName, digits: int) -> Column:
     """Round by decimal value, halves away from zero: 1.005 becomes 1.01."""
-    value = as_column(value)
-    return F.coalesce(F.round(_decimal(value), digits).cast("double"), value)
+    return F.round(as_column(value).cast("double"), digits)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: int, scale: int = 1) -> Column:
@@ -87,8 +101,8 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, digits: in
 
 def rounded_per_head(total: ColumnOrName, count: ColumnOrName, digits: int, scale: int = 1) -> Column:
     """As :func:`rounded_ratio`, for an amount that is divided by a count."""
-    total = as_column(total)
-    return F.coalesce(rounded_ratio(_decimal(total), count, digits, scale), safe_ratio(total, count, scale))
+    exact = as_column(total).try_cast("decimal(31,16)")
+    return F.coalesce(rounded_ratio(exact, count, digits, scale), safe_ratio(total, count, scale))
 
 
 def rounded_mean(value: ColumnOrName, digits: int, scale: int = 1) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import count_total, exact_sum, money_total, safe_ratio, whole_steps
+from subtide.functions.arithmetic import count_total, exact_difference, exact_sum, money_total, safe_ratio, whole_steps
 from subtide.functions.columns import or_zero
 from subtide.functions.dates import month_start, months_apart, steps
 from subtide.operators.joins import stack
@@ -80,7 +80,7 @@ def _recent_pace(history: DataFrame, lookback_days: int) -> DataFrame:
     age, period = F.col("age"), F.col("period")
     is_recent, came_due = age <= lookback_days, (age - period).between(1, lookback_days)
     own = history.groupBy("partner_id", period).agg(
-        money_total(F.when(is_recent, F.col("revenue") - F.col("new_revenue"))).alias("renewed"),
+        money_total(F.when(is_recent, exact_difference("revenue", "new_revenue"))).alias("renewed"),
         money_total(F.when(came_due, F.col("revenue"))).alias("due"),
         count_total(F.when(came_due, F.col("payments"))).alias("due_payments"),
         money_total(F.when(is_recent, F.col("new_revenue"))).alias("new_revenue"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions import rules
-from subtide.functions.arithmetic import exact_sum, true_share
+from subtide.functions.arithmetic import exact_difference, exact_sum, true_share
 from subtide.functions.columns import map_values, or_zero
 from subtide.operators.joins import ROWS_PER_SALT, find_hot_keys, latest_per_key, stack
 from subtide.operators.ranking import with_neighbour
@@ -126,7 +126,8 @@ def plan_changes(versions: DataFrame) -> DataFrame:
             or_zero(per_cycle).alias(f"{prefix}_billing"),
         )
 
-    change = exact_sum(F.col("to_billing") - F.col("from_billing")) / (rules.COMMON_CYCLE_DAYS // 30)
+    per_cycle_change = exact_difference(exact_sum("to_billing"), exact_sum("from_billing"))
+    change = per_cycle_change / (rules.COMMON_CYCLE_DAYS // 30)
     return (
         side("from", F.col("version"))
         .join(side("to", F.col("version") - 1), ["subscriber_id", "move"])
