@@ -62,12 +62,16 @@ def charge_features(payments: DataFrame) -> DataFrame:
         )
     )
     payers = _track_record(charges, ("subscriber_id",), _PAYER_SPANS)
-    described = salted_join(charges, payers, ["subscriber_id", "transaction_date"], "left")
-    names = ["is_refund", *_PAYER_SPANS]
-    # These have a row per group and day, few enough for Spark to broadcast once it has measured them.
+    # The groups' records meet in one small table, so that the charges need only one more join.
+    group_day = ["partner_id", "payment_method", "transaction_date"]
+    groups, names = charges.select(group_day).distinct(), ["is_refund", *_PAYER_SPANS]
     for keys, spans in _GROUP_SPANS.items():
-        described = described.join(_track_record(charges, keys, spans), [*keys, "transaction_date"], "left")
+        groups = groups.join(_track_record(charges, keys, spans), [*keys, "transaction_date"], "left")
         names.extend(spans)
+    # Within a struct null equals null, so a charge without a partner still gets its method's record.
+    key = {"group_day": F.struct(*group_day)}
+    described = salted_join(charges, payers, ["subscriber_id", "transaction_date"], "left").withColumns(key)
+    described = salted_join(checkpointed(described), groups.withColumns(key).drop(*group_day), [*key], "left")
     features = as_features({name: F.col(name) for name in names})
     return described.select("transaction_id", "transaction_date", "failed", *features)
 

@@ -57,7 +57,12 @@ def engagement_quartiles(subscribers: DataFrame, emails: DataFrame) -> DataFrame
 
 def email_churn_correlation(subscribers: DataFrame, emails: DataFrame) -> DataFrame:
     """Engagement and churn for each quartile of open rate. Means weigh all subscribers alike."""
-    rows = subscribers_with_engagement(subscribers, emails).select("subscriber_id", "status", *MEASURES)
+    return churn_by_quartile(subscribers, email_stats(emails))
+
+
+def churn_by_quartile(subscribers: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`email_churn_correlation` from :func:`email_stats` that were worked out before."""
+    rows = salted_join(converted_only(subscribers).select("subscriber_id", "status"), stats, "subscriber_id")
     total, churned = F.count("*"), F.count_if(rules.has_status("churned"))
     return (
         assign_quantile(rows, _QUARTILE_ORDER, 4, QUARTILE)

@@ -1,5 +1,6 @@
 """Joins and de-duplication that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,17 +16,28 @@ MAX_SALTS = 10_000
 # joined unsalted with the same result.
 MAX_HOT_KEYS = 1_000
 
-# The most rows of a few short key columns that are sent to every executor.
+# The most rows, and the most bytes of text in them, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def fits_broadcast(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> bool:
+    """Measure a stored table: its rows, and the bytes of its columns of varying width, as text."""
+    varying = [name for name, kind in table.dtypes if re.search("string|binary|array|map", kind)]
+    width = F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in varying]))
+    rows, size = table.agg(F.count("*"), F.sum(width)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow, checkpointed table for broadcast if a count shows it to be small; else it is shuffled.
+    """Mark a stored table for broadcast if it is measured to be small; else it is shuffled.
 
     Spark cannot know a checkpoint's size when it plans, and by the time it adapts it has already shuffled
     the large side of the join.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    return F.broadcast(keys) if fits_broadcast(keys, max_rows) else keys
 
 
 def salted_join(
@@ -50,7 +62,7 @@ def salted_join(
     if hot_keys.isEmpty():
         return rows.join(lookup, key, how)
     lookup = checkpointed(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    if fits_broadcast(lookup, max_broadcast_rows):
         return rows.join(F.broadcast(lookup), key, how)
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -67,13 +79,13 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS
     """The keys that need more than one salt, at most ``MAX_HOT_KEYS``, with their number of ``_salts``.
 
     Sizes are estimated from about a hundred rows per salt. The estimate only steers which task handles a row,
-    never whether it is handled. It is checkpointed, so that every use goes by the same one.
+    never whether it is handled. It is collected, so that every use goes by the same one at no further job.
     """
     fraction = min(100 / rows_per_salt, 1.0)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(salts.alias("_salts"))
     hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-    return checkpointed(hottest)
+    return rows.sparkSession.createDataFrame(hottest.toArrow(), hottest.schema)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,8 +96,8 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base`` with the rows of ``changes`` replacing or joining it by key."""
-    return join_groups(base, changes.select(*keys), keys, "left_anti").unionByName(changes)
+    """``base`` with the rows of ``changes`` replacing or joining it by key. Few changes do not shuffle it."""
+    return join_groups(base, broadcast_if_few(changes.select(*keys)), keys, "left_anti").unionByName(changes)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

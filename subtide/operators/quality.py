@@ -194,17 +194,19 @@ def rule_violations(subscribers: DataFrame, payments: DataFrame, as_of: date) ->
         "churned_without_date": rules.has_status("churned") & churned.isNull(),
         "active_after_churn": rules.has_status("active") & (churned < as_of),
         "converted_lead": rules.has_status("lead") & F.col("is_converted"),
-        "paying_unconverted": F.col("has_paid") & ~F.col("is_converted"),
+        "paying_unconverted": ~F.col("is_converted"),
         "unknown_status": ~is_true(F.col("status").isin(*rules.STATUSES)),
     }
-    payers = _listed(paid_only(payments), "has_paid", "subscriber_id")
     return (
-        salted_join(subscribers, payers, "subscriber_id", "left")
-        .select("subscriber_id", *[broken.alias(name) for name, broken in violations.items()])
+        subscribers.select("subscriber_id", *[broken.alias(name) for name, broken in violations.items()])
         .unpivot("subscriber_id", list(violations), "violation", "is_broken")
         .where("is_broken")
         .groupBy("subscriber_id", "violation")
         .agg(F.count("*").alias("source_rows"))
+        # Payments are looked up only now, when no id has more than a row per rule.
+        .join(_listed(paid_only(payments), "has_paid", "subscriber_id"), "subscriber_id", "left")
+        .where(F.col("has_paid") | (F.col("violation") != "paying_unconverted"))
+        .drop("has_paid")
     )
 
 

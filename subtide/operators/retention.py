@@ -13,7 +13,7 @@ from subtide.functions import rules
 from subtide.functions.arithmetic import count_total, percentage, whole_steps
 from subtide.functions.columns import is_true
 from subtide.functions.dates import month_start, months_apart, steps
-from subtide.operators.joins import salted_join, stack
+from subtide.operators.joins import stack
 from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.series import fill_months, last_month_before, months_so_far
 from subtide.operators.silver import paid_only, started_before
@@ -161,11 +161,14 @@ def conversion_funnel(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
         "paid": converted & F.col("pays_again").isNotNull(),
         "paid_again": converted & F.col("pays_again"),
     }
+    timing = {"acquisition_month": month_start("acquisition_date"), "days": F.when(wait >= 0, wait)}
     return (
-        salted_join(subscribers, payers, "subscriber_id", "left")
-        .withColumn("acquisition_month", month_start("acquisition_date"))
-        .groupBy(*intake, F.when(wait >= 0, wait).alias("days"))
-        .agg(*[F.count_if(reached).alias(stage) for stage, reached in stages.items()])
+        subscribers.withColumns(timing)
+        .groupBy("subscriber_id", *intake, "days", converted)
+        .agg(F.count("*").alias("rows"))
+        .join(payers, "subscriber_id", "left")
+        .groupBy(*intake, "days")
+        .agg(*[count_total(F.when(reached, F.col("rows"))).alias(stage) for stage, reached in stages.items()])
         .transform(with_middle_values, "days", "acquired", within=intake, is_bounded=True)
         .groupBy(*intake)
         .agg(

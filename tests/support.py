@@ -114,6 +114,11 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in a fixed order that rounding noise cannot upset. Nulls come last."""
 

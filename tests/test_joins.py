@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from subtide.operators.joins import join_groups, latest_per_key, overlay, salted_join
+from subtide.operators.joins import fits_broadcast, join_groups, latest_per_key, overlay, salted_join
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
 
 SALTED = {"rows_per_salt": 100, "max_broadcast_rows": 0}
@@ -45,6 +45,12 @@ def test_salting_spreads_hot_and_null_keys(skewed, lookup):
     assert largest_share(salted_join(skewed, lookup, "key", "left", **SALTED)) < 0.25
 
 
+def test_few_rows_of_long_text_are_not_broadcast(spark):
+    table = spark.range(10).select("id", F.struct(F.repeat(F.lit("é"), 100)).alias("note"))
+    assert fits_broadcast(table, max_rows=10, max_bytes=2_100)
+    assert not fits_broadcast(table, max_rows=10, max_bytes=1_900) and not fits_broadcast(table, max_rows=9)
+
+
 def test_null_is_a_group_like_any_other(spark):
     left = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "key string, value int")
     right = spark.createDataFrame([(None, 20), ("b", 40)], "key string, value int")
