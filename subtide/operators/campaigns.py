@@ -81,26 +81,29 @@ def attribute_revenue(payments: DataFrame, emails: DataFrame, lookback_days: int
     return distinct_payments(credited, "partner_id", "revenue", "event_id", "email_type", "days_before")
 
 
-def email_fatigue(emails: DataFrame, days: int = 7, highest_level: int = 10) -> DataFrame:
+def email_fatigue(emails: DataFrame, days: int = 7) -> DataFrame:
     """Engagement and opt-outs by the number of emails that the recipient had got in the ``days`` before.
 
-    The top row stands for ``highest_level`` or more. Emails are counted per recipient and day first, which
-    bounds the window over a recipient by the calendar.
+    Every such number has its own row, and ``recipients`` shows whether it speaks for many people or for one
+    busy account. Each email counts once. They are counted per recipient and day first, which bounds the
+    window over a recipient by the calendar.
     """
     timeline = Window.partitionBy("subscriber_id").orderBy(F.unix_date("sent_date"))
-    pressure = or_zero(F.sum("emails").over(timeline.rangeBetween(-days, -1)))
     return (
         addressed_emails(emails)
+        .select("event_id", "subscriber_id", "sent_date", "engagement_score", "unsubscribed")
+        .distinct()
         .groupBy("subscriber_id", "sent_date")
         .agg(
             F.count("*").alias("emails"),
             F.sum("engagement_score").alias("points"),
             F.count_if("unsubscribed").alias("opt_outs"),
         )
-        .withColumn("recent_emails", F.least(pressure, F.lit(highest_level)).cast("int"))
+        .withColumn("recent_emails", or_zero(F.sum("emails").over(timeline.rangeBetween(-days, -1))))
         .groupBy("recent_emails")
         .agg(
             F.sum("emails").alias("emails_sent"),
+            F.count_distinct("subscriber_id").alias("recipients"),
             safe_ratio(F.sum("points"), F.sum("emails")).alias("avg_engagement_score"),
             safe_ratio(F.sum("opt_outs"), F.sum("emails")).alias("unsubscribe_rate"),
         )

@@ -56,7 +56,8 @@ def payment_outages(
 
     A run of ``days`` is unusual if its failures lie more than ``deviations`` Poisson standard deviations
     above what the partner's overall rate predicts. Unlike a fixed percentage, that allows for chance at small
-    partners. Overlapping unusual runs form one outage, from its first to its last failure.
+    partners. Overlapping unusual runs form one outage, from its first to its last failure. A redelivered
+    payment counts once.
     """
     partner, day = Window.partitionBy("partner_id"), F.unix_date("transaction_date")
     timeline = partner.orderBy(day)
@@ -71,6 +72,7 @@ def payment_outages(
     return (
         payments.where(rules.is_first_attempt())
         .dropna(subset="transaction_date")
+        .transform(distinct_payments, "partner_id", "transaction_date", "is_failed", "amount")
         .groupBy("partner_id", "transaction_date")
         .agg(
             F.count("*").alias("attempts"),
