@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions import rules
 from subtide.functions.arithmetic import exact_sum, money_total
+from subtide.functions.parsing import safe_date, safe_double, spells
 from subtide.operators.retries import CHARGE_DAY, is_failure
 from subtide.operators.silver import distinct_payments
 
@@ -12,18 +13,15 @@ from subtide.operators.silver import distinct_payments
 _CONFIDENCE_Z = 1.96
 
 
-def retry_outcomes(payments: DataFrame, max_delay: int = 14, last_attempt: int = 3) -> DataFrame:
-    """Retries and recoveries per payment method, ``attempt`` number and days waited since the last failure.
+def retry_outcomes(payments: DataFrame) -> DataFrame:
+    """Retries and recoveries per payment method, ``attempt`` number and days waited since the failure.
 
-    Attempts from ``last_attempt`` on are pooled. A retry more than ``max_delay`` days after a failure is
-    not taken to answer it.
+    A retry answers the failure that is still open before it, however long ago: that of the latest earlier day
+    with a failure or retry of the same subscriber, amount and method. If that day had only retries that did
+    not fail, or there is none, no delay is known and the retry says nothing about timing.
     """
-    history = Window.partitionBy("subscriber_id", "amount", "payment_method").orderBy("transaction_date")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    last_failed_on = F.max(F.when(F.col("has_failed"), F.col("transaction_date"))).over(earlier)
-    chain_start = F.max(F.when(F.col("starts_chain"), F.col("step"))).over(earlier)
     attempts = payments.where(F.col("is_failed") | F.col("is_retry")).dropna(subset=CHARGE_DAY)
-    return (
+    days = (
         distinct_payments(attempts, *CHARGE_DAY, "payment_method", "is_failed", "is_retry", "revenue")
         .groupBy(*CHARGE_DAY, "payment_method")
         .agg(
@@ -32,15 +30,53 @@ def retry_outcomes(payments: DataFrame, max_delay: int = 14, last_attempt: int =
             F.count_if("is_retry").alias("retries"),
             F.count_if(F.col("is_retry") & rules.is_paid()).alias("recoveries"),
         )
-        .withColumn("step", F.row_number().over(history))
-        .withColumns(
-            {
-                "attempt": F.col("step") - chain_start,
-                "delay_days": F.datediff("transaction_date", last_failed_on),
-            }
+    )
+    return _outcomes_by_delay(days, ["subscriber_id", "amount", "payment_method"])
+
+
+def trial_outcomes(trial: DataFrame) -> DataFrame:
+    """The same from the raw rows of a trial that drew each delay at random, where ``charge_id`` links them.
+
+    Since chance chose the delays, a better recovery rate is the effect of the delay and not of who got it. A
+    charge with an unreadable date is left out, as its attempts cannot be put in order.
+    """
+    attempts = trial.select(
+        "attempt_id",
+        "charge_id",
+        "payment_method",
+        safe_date("transaction_date").alias("transaction_date"),
+        safe_double("amount").alias("amount"),
+        spells("status", "success").alias("is_paid"),
+    )
+    charge = Window.partitionBy("charge_id")
+    is_first = F.col("transaction_date") == F.min("transaction_date").over(charge)
+    days = (
+        attempts.distinct()
+        .groupBy("charge_id", "transaction_date")
+        .agg(
+            *[F.max(name).alias(name) for name in ("payment_method", "amount")],
+            F.count("*").alias("retries"),
+            F.count_if("is_paid").alias("recoveries"),
         )
-        .where((F.col("retries") > 0) & (F.col("attempt") > 0) & (F.col("delay_days") <= max_delay))
-        .groupBy("payment_method", F.least("attempt", F.lit(last_attempt)).alias("attempt"), "delay_days")
+        .withColumns({"starts_chain": is_first, "is_undated": F.max(F.isnull("transaction_date")).over(charge)})
+        .withColumn("has_failed", F.col("recoveries") == 0)
+    )
+    return _outcomes_by_delay(days.where(~F.col("is_undated")), ["charge_id"])
+
+
+def _outcomes_by_delay(days: DataFrame, charge: list[str]) -> DataFrame:
+    """``days`` has one row per ``charge`` and day, so the calendar bounds the window."""
+    history = Window.partitionBy(*charge).orderBy("transaction_date")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    open_since = F.lag(F.when(F.col("has_failed"), F.col("transaction_date"))).over(history)
+    chain_start = F.max(F.when(F.col("starts_chain"), F.col("step"))).over(earlier)
+    return (
+        days.withColumn("step", F.row_number().over(history))
+        .withColumn("attempt", F.col("step") - chain_start)
+        .withColumn("delay_days", F.datediff("transaction_date", open_since))
+        .where(F.col("retries") > 0)
+        .dropna(subset=["attempt", "delay_days"])
+        .groupBy("payment_method", "attempt", "delay_days")
         .agg(
             F.sum("retries").alias("retries"),
             F.sum("recoveries").alias("recoveries"),
@@ -56,9 +92,11 @@ def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
     return (successes + square / 2 - spread) / (trials + square)
 
 
-def recommend_delays(payments: DataFrame, min_trials: int = 30) -> DataFrame:
+def recommend_delays(outcomes: DataFrame, min_trials: int = 30) -> DataFrame:
     """For each payment method and retry, the usual delay and the one to use; in order they form a back-off.
 
+    ``outcomes`` come from :func:`retry_outcomes` or :func:`trial_outcomes`.
+
     Another delay replaces the usual one only if it was tried ``min_trials`` times and the lower confidence
     bound of its recovery rate beats the usual delay's rate, so luck does not win. ``expected_gain`` is the
     revenue that the change would at least have recovered on the retries so far.
@@ -70,8 +108,7 @@ def recommend_delays(payments: DataFrame, min_trials: int = 30) -> DataFrame:
     merit = F.struct("credible_rate", is_usual, -F.col("delay_days"))
     usual_rate = F.max(F.when(is_usual, F.col("rate")))
     return (
-        retry_outcomes(payments)
-        .withColumns({"rate": recoveries / retries, "is_usual": F.row_number().over(step) == 1})
+        outcomes.withColumns({"rate": recoveries / retries, "is_usual": F.row_number().over(step) == 1})
         .withColumn("credible_rate", credible_rate)
         .groupBy("payment_method", "attempt")
         .agg(

@@ -108,7 +108,13 @@ def mrr_forecast(
 
 def retry_timing_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay to use before each successive retry, per payment method."""
-    return retry_policy.recommend_delays(Inputs(spark, data_dir).payments)
+    return retry_policy.recommend_delays(retry_policy.retry_outcomes(Inputs(spark, data_dir).payments))
+
+
+def retry_trial_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay to use before each successive retry, as a trial with random delays shows it."""
+    trial = Inputs(spark, data_dir).raw("retry_trial")
+    return retry_policy.recommend_delays(retry_policy.trial_outcomes(trial))
 
 
 def hazard_factor_fit(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:

@@ -60,4 +60,7 @@ RAW_SCHEMAS = {
     "transaction_updates": f"update_id bigint, exported_at timestamp_ntz, {text_schema(TRANSACTION_COLUMNS)}",
     "subscriber_files": "file_id bigint, file_name string, exported_at timestamp_ntz, content string",
     "partners": "partner_id string, partner_name string, focus string",
+    "reengagement_trial": f"assignment_id bigint, {text_schema(['subscriber_id', 'assigned_date', 'arm'])}",
+    "retry_trial": "attempt_id bigint, charge_id bigint, "
+    + text_schema(["transaction_date", "amount", "status", "payment_method", "plan_type"]),
 }

@@ -10,7 +10,7 @@ import pytest
 
 from subtide.models.clusters import Clustering, cluster_recipients, recipient_points
 from subtide.models.hazard import fit_hazard_factors
-from subtide.models.retry_policy import recommend_delays
+from subtide.models.retry_policy import recommend_delays, retry_outcomes, trial_outcomes
 from subtide.models.smoothing import fit_beta_prior
 from subtide.queries import predictions
 from subtide.queries.definitions import sql_definition
@@ -22,6 +22,7 @@ from tests.support import (
     payment,
     payments_of,
     person,
+    raw_frame,
     rows_of,
     run_sql,
     subscribers_of,
@@ -160,16 +161,46 @@ def test_the_retry_policy_learns_a_back_off_but_is_not_fooled_by_luck(spark):
         chain("sepa", (10, 1.0))
         chain("sepa", (40, 1.0))
         chain("wallet", (14, 1.0))
-
-    policy = recommend_delays(payments_of(spark, rows + rows[:50])).orderBy("payment_method", "attempt")
+    for _ in range(80):
+        chain("wire", (16, 1.0))
+        chain("wire", (3, 0.2))
+        chain("wire", (3, 0.0), (3, 0.0), (3, 0.0), (3, 0.1))
+        chain("wire", (3, 0.0), (3, 0.0), (3, 0.0), (30, 0.9))
+
+    outcomes = retry_outcomes(payments_of(spark, rows + rows[:50]))
+    policy = recommend_delays(outcomes).orderBy("payment_method", "attempt")
     assert rows_of(policy, "payment_method", "attempt", "usual_delay_days", "recommended_delay_days") == [
         ("card", 1, 3, 3),
         ("card", 2, 3, 7),
         ("sepa", 1, 3, 3),
         ("wallet", 1, 3, 3),
+        ("wire", 1, 3, 16),
+        ("wire", 2, 3, 3),
+        ("wire", 3, 3, 3),
+        ("wire", 4, 3, 30),
+    ]
+    (_, no_gain), (retries, gain), (sepa_retries, _), *_ = rows_of(policy, "retries", "expected_gain")
+    assert no_gain == 0 and 0.3 < gain / (10 * retries) < 0.5 and sepa_retries == 206
+
+
+def test_trial_attempts_are_linked_by_their_charge(spark):
+    attempts = [
+        (1, "2024-01-01", "failed"),
+        (1, "2024-01-25", "SUCCESS"),
+        (1, "2024/1/3", "failed"),
+        (2, "2024-01-01", "failed"),
+        (2, "2024-01-03", "success"),
+        (3, "2024-01-01", "failed"),
+        (3, "soon", "failed"),
+        (3, "2024-01-09", "success"),
+    ]
+    usual = {"amount": "9.90", "payment_method": "card"}
+    rows = [
+        {"attempt_id": number, "charge_id": charge, "transaction_date": day, "status": status, **usual}
+        for number, (charge, day, status) in enumerate(attempts)
     ]
-    (_, no_gain), (retries, gain), (sepa_retries, _), _ = rows_of(policy, "retries", "expected_gain")
-    assert no_gain == 0 and 0.3 < gain / (10 * retries) < 0.5 and sepa_retries == 203
+    outcomes = trial_outcomes(raw_frame(spark, "retry_trial", rows * 2))
+    assert sorted(rows_of(outcomes)) == [("card", 1, 2, 2, 1, 19.8), ("card", 2, 22, 1, 1, 9.9)]
 
 
 def test_the_retry_policy_never_recommends_a_worse_delay(spark, data_dir):
