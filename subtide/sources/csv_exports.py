@@ -1,5 +1,6 @@
 """CSV exports: UTF-8, a header, commas, and quotes that are doubled inside quoted fields."""
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,18 +9,10 @@ from pyspark.sql import functions as F
 from subtide.errors import UnusableInput
 from subtide.functions.columns import map_values
 from subtide.session import run_together, session_of
-from subtide.sources.large_csv import has_inner_line_breaks, read_in_blocks
+from subtide.sources.csv_syntax import CsvLayout
+from subtide.sources.large_csv import join_lines
 from subtide.sources.schemas import EXPORT_COLUMNS
 
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # Check every file's header instead of binding its fields by position.
-    "enforceSchema": False,
-}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -28,40 +21,56 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Splitting files costs extra passes. That pays when a file is large and many times a core's fair share.
-_LARGE_FILE_BYTES = 256 * 2**20
-_FAIR_SHARES = 8
+# Files up to this size are cut into records in one piece, which saves the passes over their lines.
+_SMALL_FILE_BYTES = 8 * 2**20
 
 
-def read_raw_csv(spark: SparkSession, path: str, split_files: bool | None = None, **options) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, sep: str = ",", split_files: bool | None = None) -> DataFrame:
     """Read a CSV file or folder with every column as text, named by the header.
 
-    Empty fields become null and everything else is kept as it is. A missing path, an export without a
-    header and a malformed record are errors. Fields may hold line breaks, so normally each file is one task;
-    ``split_files`` has many tasks share a file, by default when one file would hold up the job.
+    Empty fields become null and everything else is kept as it is. The whole export is checked before this
+    returns: a missing path or header, headers that disagree and a malformed record are errors.
 
-    ``options`` override those given to Spark's CSV reader. ``multiLine=False`` promises that no field holds a
-    line break, which lets Spark split files without looking at them first.
+    Where every line is a record, any number of tasks share a file and nothing is shuffled. Otherwise
+    ``split_files`` says whether files are still shared, by default if one is large. It changes neither the
+    rows nor what is refused.
     """
-    settings = {**READ_OPTIONS, **options}
-    export = spark.read.options(**settings).csv(path)
-    if not export.columns:
-        raise UnusableInput(f"The export at {path} has no header.")
-    if split_files is None:
-        departures = {name for name, value in options.items() if READ_OPTIONS.get(name) != value}
-        split_files = departures <= {"sep"} and _has_outsized_file(spark, path)
-    if not split_files:
-        return export
-    if has_inner_line_breaks(spark, path):
-        return read_in_blocks(spark, path, export.schema, settings)
-    return spark.read.options(**settings).csv(path, export.schema, multiLine=False)
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    """Answered from the file listing alone."""
-    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    return largest > _LARGE_FILE_BYTES and largest * cores >= _FAIR_SHARES * total
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        "_metadata.file_size",
+    )
+    layout = CsvLayout(_header(lines, path, sep), sep)
+    is_line_by_line, largest = _inspect(lines, layout)
+    if is_line_by_line:
+        return layout.rows_of(lines.where(~layout.spells_header()))
+    if largest > _SMALL_FILE_BYTES if split_files is None else split_files:
+        records = join_lines(lines.drop("file_size"), layout)
+    else:
+        records = layout.records_of(spark.read.text(path, wholetext=True))
+    if fault := records.agg(F.min(layout.fault())).first()[0]:
+        raise UnusableInput(fault)
+    return layout.rows_of(records.where(~F.col("is_header")))
+
+
+def _header(lines: DataFrame, path: str, sep: str) -> list[str]:
+    if len(sep) != 1 or sep in '"\r\n':
+        raise UnusableInput(f"{sep!r} cannot separate fields.")
+    (first,) = lines.where(F.col("block") == 0).select("text").first() or [""]
+    names = next(csv.reader([first.partition("\r")[0]], delimiter=sep))
+    if not names or len(set(names)) < len(names):
+        raise UnusableInput(f"The export at {path} has no header of distinct names.")
+    return names
+
+
+def _inspect(lines: DataFrame, layout: CsvLayout) -> tuple[bool, int]:
+    """Whether all lines are records and just the first of each file spells the header; the largest size."""
+    header_line, first_line = F.max(F.when(layout.spells_header(), F.col("line"))), F.min("line")
+    is_regular = F.bool_and(layout.is_record()) & header_line.eqNullSafe(F.when(F.col("block") == 0, first_line))
+    blocks = lines.groupBy("file", "block", "file_size").agg(is_regular.alias("is_regular"))
+    return blocks.agg(F.bool_and("is_regular"), F.max("file_size")).first()
 
 
 def write_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -1,88 +1,103 @@
-"""Read a very large CSV file in parallel although its fields may hold line breaks.
+"""Find the records of a large CSV file in parallel although its fields hold line breaks.
 
-Spark reads such a file in one task, because a task that starts in the middle cannot tell whether it is inside
-a quoted field. Counting quotes settles that (the two-pass method in Ge et al., SIGMOD 2019): a record that
-spans lines begins and ends on a line with an odd number of quotes, and has no other such line.
+A task that starts in the middle of a file cannot tell whether it is inside a quoted field. So each block is
+followed for both cases, and a pass over the blocks settles which one holds (Ge et al., SIGMOD 2019). That
+needs only the positions of the lines that can open or close a quote. Of the texts, only the lines of records
+that span several are shuffled, and only after every such record is known to end and to be of sane size.
 """
 
-from collections.abc import Mapping
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from subtide.functions.arithmetic import whole_steps
-from subtide.operators.joins import broadcast_if_few
+from subtide.errors import UnusableInput
+from subtide.functions.columns import is_true
+from subtide.operators.joins import broadcast_if_few, stack
 from subtide.session import checkpointed
+from subtide.sources.csv_syntax import MAX_RECORD_BYTES, CsvLayout
 
 _BLOCK = ["file", "block"]
 
 
-def has_inner_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line is not one whole record. If none is, Spark's own reader can split the files."""
-    is_unsafe = (_flips() == 1) | F.rtrim("value", F.lit("\r")).contains("\r")
-    return spark.read.text(path, lineSep="\n").where(is_unsafe).limit(1).count() > 0
-
-
-def read_in_blocks(
-    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, Any]
-) -> DataFrame:
-    """Read UTF-8 files that each start with the header ``schema``, one task per block of a file."""
-    is_header, text = F.col("is_header"), F.rtrim("text", F.lit("\r"))
-    record = F.when(is_header, F.ltrim(text, F.lit("\ufeff"))).otherwise(text)
-    fields = F.from_csv(record, F.lit(schema.toDDL()), {name: str(value) for name, value in options.items()})
-    conforms = F.col("fields") == F.struct(*[F.lit(name).alias(name) for name in schema.names])
-    refusal = F.raise_error(F.concat(F.lit("The CSV header does not conform in "), "file"))
-    return (
-        _records(_lines(spark, path))
-        .where(is_header | (text != ""))
-        # A generator keeps the optimizer from parsing the record once for every field that is selected.
-        .withColumn("fields", F.explode(F.array(fields)))
-        .where(F.when(~is_header, True).when(conforms, False).otherwise(refusal))
-        .select("fields.*")
-    )
+def join_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Turn ``file``, ``block``, ``line`` and ``text`` into records: ``file``, ``is_header`` and ``text``.
 
+    How Spark cuts files into blocks changes with the number of executors, so the lines are checkpointed for
+    all passes to see the same numbers.
+    """
+    lines = checkpointed(lines)
+    marks = _marks(lines, layout)
+    parts = checkpointed(_parts_of_records(marks.join(broadcast_if_few(_block_starts(marks)), _BLOCK)))
+    placed = lines.join(broadcast_if_few(parts), "line", "left")
+    spanning = placed.where(F.col("record").isNotNull()).groupBy("file", "record")
+    sizes = spanning.agg((F.sum(F.octet_length("text") + 1) - 1).alias("bytes"))
+    _refuse(sizes.where(F.col("bytes") > MAX_RECORD_BYTES), f"it is longer than {MAX_RECORD_BYTES} bytes")
 
-def _flips() -> Column:
-    """1 if a line ends on the other side of a quote than it began, else 0."""
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    joined = spanning.agg(F.max("is_header"), F.array_join(in_order["text"], "\n")).drop("record")
+    single = placed.where(F.col("record").isNull())
+    return single.select("file", F.lit(False).alias("is_header"), "text").union(joined)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its number in its block and the flips in the block up to it.
+def _marks(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The lines that can open or close a quote, and the first and last of each block, followed in order."""
+    ends = lines.groupBy(_BLOCK).agg(F.explode(F.array(F.min("line"), F.max("line"))).alias("line"))
+    effects = {"opens": layout.opens_quote(), "closes": layout.closes_quote()}
+    quoting = lines.withColumns(effects).where("opens OR closes").drop("text")
+    marks = stack([ends, quoting]).groupBy(*_BLOCK, "line").agg(*[is_true(F.max(n)).alias(n) for n in effects])
+    return checkpointed(_follow(marks, Window.partitionBy(_BLOCK).orderBy("line")))
 
-    How Spark cuts files into blocks changes with the number of executors, so the lines are checkpointed for
-    all later passes to see the same blocks.
-    """
-    so_far = Window.partitionBy(_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        _flips().alias("flips"),
-        F.col("value").alias("text"),
-    )
-    return checkpointed(
-        lines.withColumns({"line": F.row_number().over(so_far), "own_flips": F.sum("flips").over(so_far)})
-    )
+
+def _follow(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add what :func:`_is_inside` needs. A step that both opens and closes swaps the state; others set it."""
+    opens, closes = F.col("opens"), F.col("closes")
+    counted = steps.withColumn("swapped", F.count_if(opens & closes).over(so_far) % 2 == 1)
+    setting = F.when(opens != closes, opens != F.col("swapped"))
+    return counted.withColumn("settled", F.last(setting, ignorenulls=True).over(so_far))
+
+
+def _is_inside(at_start: Column | bool) -> Column:
+    """Whether a quote is open after a step, given whether one was before the first."""
+    return F.coalesce("settled", F.lit(at_start)) != F.col("swapped")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record: single lines as they are, and the lines between two flips put together."""
-    block_flips = F.sum("flips")
-    earlier_flips = F.sum(block_flips).over(Window.partitionBy("file").orderBy("block")) - block_flips
-    blocks = checkpointed(lines.groupBy(_BLOCK).agg(earlier_flips.alias("earlier_flips")))
-    placed = lines.join(broadcast_if_few(blocks), _BLOCK).withColumn(
-        "is_header", (F.col("block") == 0) & (F.col("line") == 1)
+def _block_starts(marks: DataFrame) -> DataFrame:
+    """Whether each block ``starts_inside`` a quoted field. A whole block is one step here."""
+    as_steps = marks.groupBy(_BLOCK).agg(
+        F.max_by(_is_inside(False), "line").alias("opens"), F.max_by(~_is_inside(True), "line").alias("closes")
     )
-    flips_so_far = F.col("earlier_flips") + F.col("own_flips")
-    is_part = (F.col("flips") == 1) | (flips_so_far % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        placed.where(is_part)
-        .groupBy("file", whole_steps(flips_so_far - 1, 2))
-        .agg(F.max("is_header").alias("is_header"), F.array_join(in_order["text"], "\n").alias("text"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _follow(as_steps, in_file).select(*_BLOCK, _is_inside(False).alias("ends_inside"))
+    neighbours = {"starts_inside": F.lag("ends_inside", 1, False), "next": F.lead("block")}
+    blocks = checkpointed(blocks.withColumns({name: value.over(in_file) for name, value in neighbours.items()}))
+    _refuse(blocks.where("ends_inside AND next IS NULL"), "a quote is never closed")
+    return blocks.select(*_BLOCK, "starts_inside")
+
+
+def _parts_of_records(marks: DataFrame) -> DataFrame:
+    """Each header and each ``line`` of a record that spans several, with the record's first as ``record``."""
+    in_block, line = Window.partitionBy(_BLOCK).orderBy("line"), F.col("line")
+    after, before = F.col("after"), F.col("before")
+    marks = checkpointed(
+        marks.withColumn("after", _is_inside(F.col("starts_inside")))
+        .withColumns(
+            {
+                "before": F.coalesce(F.lag(after).over(in_block), "starts_inside"),
+                "last_line": F.coalesce(F.when(after, F.lead(line).over(in_block) - 1), line),
+                "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+            }
+        )
+        .withColumn("record", F.max(F.when(~before, line)).over(in_block))
+        .where(before | after | F.col("is_header"))
+    )
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    unfinished = F.last(F.max("record"), ignorenulls=True).over(earlier_blocks)
+    return marks.join(marks.groupBy(_BLOCK).agg(unfinished.alias("unfinished")), _BLOCK).select(
+        F.explode(F.sequence(line, "last_line")).alias("line"),
+        F.coalesce("record", "unfinished").alias("record"),
+        "is_header",
     )
-    columns = ["file", "is_header", "text"]
-    return placed.where(~is_part).select(columns).union(joined.select(columns))
+
+
+def _refuse(faulty: DataFrame, reason: str) -> None:
+    if file := faulty.agg(F.min("file")).first()[0]:
+        raise UnusableInput(f"Malformed CSV record in {file}: {reason}.")

@@ -1,8 +1,10 @@
 """Raw exports that are kept as Parquet, and landing folders that new exports arrive in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from subtide.sources.csv_exports import READ_OPTIONS
+from subtide.sources.csv_syntax import CsvLayout
 from subtide.sources.schemas import RAW_SCHEMAS
 
 
@@ -16,8 +18,17 @@ def read_landing(
 ) -> DataFrame:
     """Stream the files that land in ``folder``, in the layout of the raw table ``name``.
 
+    CSV files are held to the same rules as the exports of a refresh. A malformed one fails its batch, of which
+    nothing is then stored. Each must fit into a task's memory, so deliver a huge export in parts.
+
     ``options`` go to Spark's reader, for instance ``maxFilesPerTrigger`` to bound the size of a batch.
     """
-    defaults = READ_OPTIONS if file_format == "csv" else {}
-    reader = spark.readStream.format(file_format).schema(RAW_SCHEMAS[name])
-    return reader.options(**{**defaults, **options}).load(folder)
+    reader = spark.readStream.options(**options)
+    if file_format != "csv":
+        return reader.format(file_format).schema(RAW_SCHEMAS[name]).load(folder)
+    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+    layout = CsvLayout(schema.names)
+    fault = layout.fault()
+    is_row = F.when(fault.isNotNull(), F.raise_error(fault)).otherwise(~F.col("is_header"))
+    rows = layout.rows_of(layout.records_of(reader.text(folder, wholetext=True)).where(is_row))
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -10,31 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtide.sources.csv_syntax import QUOTED, split_fields, unquoted
 from subtide.sources.schemas import SUBSCRIBER_COLUMNS
 
-# Possessive quantifiers keep the matcher from recursing, so fields and records may be of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?>{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
+_FIELD = rf"(?>{QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields, still quoted."""
-    split_around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), split_around_quotes).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _split_files(files: DataFrame) -> DataFrame:
     """One row per file, with its ``header`` names and the text of the ``records`` below it."""
     content = F.regexp_replace("content", "\\A\ufeff", "")
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
-    header = F.transform(_fields(F.get("lines", 0)), _unquoted)
+    header = F.transform(split_fields(F.get("lines", 0)), unquoted)
     return files.select("file_id", lines.alias("lines")).select(
         "file_id",
         F.coalesce(header, F.array()).alias("header"),
@@ -61,7 +48,7 @@ def parse_uploads(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
         .where(F.col("record").isNotNull())
         # The rest of the work is spread by record, so that one huge file does not hold up the job.
         .repartition("file_id", "index")
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
     )
     is_ragged = F.size("fields") != F.col("width")
     bound = records.select(
@@ -71,7 +58,7 @@ def parse_uploads(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
         F.when(is_ragged, F.col("record")).alias("record"),
         *[F.get("fields", F.get("positions", index) - 1).alias(name) for index, name in enumerate(columns)],
     )
-    return bound.withColumns({name: F.nullif(_unquoted(F.col(name)), F.lit("")) for name in columns})
+    return bound.withColumns({name: F.nullif(unquoted(F.col(name)), F.lit("")) for name in columns})
 
 
 def schema_drift(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS) -> DataFrame:
@@ -79,7 +66,7 @@ def schema_drift(files: DataFrame, columns: Sequence[str] = SUBSCRIBER_COLUMNS)
     expected = F.lit(list(columns))
     present = F.array_remove(_positions(columns), 0)
     extra = F.filter("header", lambda name: ~F.array_contains(expected, name))
-    ragged = F.filter("records", lambda record: F.size(_fields(record)) != F.size("header"))
+    ragged = F.filter("records", lambda record: F.size(split_fields(record)) != F.size("header"))
     return _split_files(files).select(
         "file_id",
         F.array_join(F.array_except(expected, "header"), ",").alias("missing_columns"),

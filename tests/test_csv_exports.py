@@ -8,8 +8,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from subtide.errors import UnusableInput
 from subtide.operators.silver import CLEANERS
 from subtide.queries.inputs import Inputs
+from subtide.sources import csv_syntax, large_csv
 from subtide.sources.csv_exports import read_raw_csv, write_exports, write_raw_csv
 from subtide.sources.schemas import EXPORT_COLUMNS
 from tests.support import assert_same_rows, payment, payments_of, rows_of, settings
@@ -24,7 +26,7 @@ def read(request, spark):
     """Both ways of reading: a task per file, and as if the files were huge, in blocks of a few lines."""
     in_blocks = request.param == "in blocks"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1024} if in_blocks else {}):
-        yield partial(read_raw_csv, spark, split_files=in_blocks or None)
+        yield partial(read_raw_csv, spark, split_files=in_blocks)
 
 
 def file_with(folder, content: str) -> str:
@@ -65,17 +67,48 @@ def test_another_delimiter(read, tmp_path):
     assert rows_of(read(file_with(tmp_path, "a;b\n9,90;x\n"), sep=";")) == [("9,90", "x")]
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '"1"x,2', '"a\nb",2,3', '"never closed,2'])
-def test_a_malformed_record_is_an_error(read, tmp_path, record):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|Unescaped quote"):
-        read(file_with(tmp_path, f"a,b\n0,0\n{record}\n")).collect()
+def test_inch_marks_quoted_line_ends_and_mixed_line_ends_are_kept_as_they_are(read, tmp_path):
+    rng, rows, content = random.Random(4), [], '"a",b\r\n'
+
+    def field() -> tuple[str, str]:
+        if rng.random() < 0.4:
+            return (rng.choice(['my 7" tablet', '7"', 'x""', "FR"]),) * 2
+        value = "".join(rng.choices(["a", ",", '"', "\n", "\r\n", "\r"], k=rng.randint(1, 5)))
+        return value, '"' + value.replace('"', '""') + '"'
+
+    for _ in range(800):
+        values, spelled = zip(field(), field())
+        rows.append(values)
+        content += ",".join(spelled) + rng.choice(["\n", "\r\n"])
+    assert_same_rows(rows_of(read(file_with(tmp_path, content + "a,b"))), [*rows, ("a", "b")])
+
+
+def test_the_same_holds_where_every_line_is_a_record(spark, tmp_path):
+    export = read_raw_csv(spark, file_with(tmp_path, ',b.c\nmy 7" tablet,FR\r\n"x\r",7"\n\n'))
+    assert export.columns == ["_c0", "b.c"] and rows_of(export) == [('my 7" tablet', "FR"), ("x\r", '7"')]
+
+
+@pytest.mark.parametrize(
+    "record", ["1", "1,2,3", '"1"x,2', '"a\nb",2,3', '"never closed,2', '1,"never closed\n3,4\n5,6']
+)
+def test_a_malformed_record_is_an_error_that_names_its_file(read, tmp_path, record):
+    with pytest.raises(UnusableInput, match="Malformed CSV record in .*export.csv"):
+        read(file_with(tmp_path, f"a,b\n0,0\n{record}\n"))
+
+
+def test_stray_quotes_cannot_gather_a_file_into_one_record(read, tmp_path, monkeypatch):
+    for module in (csv_syntax, large_csv):
+        monkeypatch.setattr(module, "MAX_RECORD_BYTES", 1_000)
+    monkeypatch.setattr(F, "collect_list", None)
+    with pytest.raises(UnusableInput, match="Malformed CSV record"):
+        read(file_with(tmp_path, 'a,b\n1,"stray\n' + "2,3\n" * 500 + '4,7"\n'))
 
 
 def test_files_whose_headers_disagree_are_an_error(read, tmp_path):
     (tmp_path / "one.csv").write_text('a,b\n"1\n",2\n')
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|does not conform"):
-        read(str(tmp_path)).collect()
+    with pytest.raises(UnusableInput, match="does not conform"):
+        read(str(tmp_path))
 
 
 def test_an_export_needs_a_header(read, tmp_path):
