@@ -90,7 +90,7 @@ class EngagementTracker:
 
     def _merged_with_stored(self, states: DataFrame) -> DataFrame:
         state = F.struct("recent", "has_unsubscribed")
-        stored = self.table.rows_matching(states.select("subscriber_id"))
+        stored = self.table.rows_matching(states)
         known = F.array_union("recent", F.coalesce("stored.recent", "recent"))
         merged = {
             "recent": F.slice(F.sort_array(known, asc=False), 1, self.window),

@@ -8,6 +8,7 @@ from subtide.functions import rules
 from subtide.functions.arithmetic import exact_sum, rounded_per_head
 from subtide.functions.columns import case_when, is_true
 from subtide.functions.dates import steps
+from subtide.operators.joins import salted_join, stack
 from subtide.operators.retries import CHARGE_DAY, failure_alert_columns
 from subtide.operators.revenue import payment_month
 from subtide.operators.silver import distinct_payments, paid_only
@@ -16,35 +17,25 @@ from subtide.session import checkpointed
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.sinks import each_batch, upsert_into
 
-# Over how many tasks the first de-duplication step may spread one key.
-_DEDUPLICATION_SALTS = 1024
-
-
-def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row ever seen for each key.
-
-    Streaming de-duplication sends all rows of a key to one task. A salted step before it cuts a hot key
-    down to one row per salt.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _DEDUPLICATION_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
+_CELL = ["month", "partner_id"]
 
 
 class RevenueTracker:
     """Revenue, exact payer count and revenue per payer by month and partner, each payment counted once."""
 
     def __init__(self, spark: SparkSession, path: str, partners: DataFrame):
-        self.table = KeyedTable(spark, path, ["month", "partner_id"])
+        self.table = KeyedTable(spark, path, _CELL)
         self.partners = partners
 
     def follow(self, payments: DataFrame) -> DataStreamWriter:
         """Keep the table current from a stream of silver payments.
 
         Streams cannot count distinct values, so each payment states two facts: this transaction was paid,
-        and this person paid this month. With repeated facts removed, plain sums and counts are exact.
+        and this person paid this month. The state holds each fact once, and the new ones of a batch are added
+        to the table. It is the state of an aggregate, so every task reduces a hot fact before the shuffle.
         """
         is_payer = F.col("is_payer")
-        facts = (
+        new_facts = (
             paid_only(payments)
             .withColumn("is_payer", F.explode(F.lit([False, True])))
             .select(
@@ -53,29 +44,45 @@ class RevenueTracker:
                 is_payer,
                 F.when(is_payer, F.col("subscriber_id")).otherwise(F.col("transaction_id")).alias("id"),
                 F.when(~is_payer, F.col("revenue")).alias("revenue"),
+                # A batch keeps its time when it is replayed.
+                F.current_timestamp().alias("batch"),
             )
             .dropna(subset="id")
+            .groupBy(*_CELL, "is_payer", "id")
+            .agg(*[F.max(name).alias(name) for name in ("revenue", "batch")], F.min("batch").alias("first"))
+            .where(F.col("first") == F.col("batch"))
         )
-        totals = (
-            first_arrivals(facts, ["month", "partner_id", "is_payer", "id"])
-            .groupBy("month", "partner_id")
-            .agg(F.count_if(is_payer).alias("active_subscribers"), exact_sum("revenue").alias("mrr"))
-        )
-        return each_batch(totals, self.table.path, self._publish)
+        return each_batch(new_facts, self.table.path, self._add)
 
     def read(self) -> DataFrame:
         """The current revenue table."""
-        return self.table.read()
-
-    def _publish(self, totals: DataFrame) -> None:
+        return self.table.read().drop("updated_at")
+
+    def _add(self, facts: DataFrame) -> None:
+        """Each row notes the last batch that was added to it, so a replayed one is not added again."""
+        cells = facts.groupBy(_CELL).agg(
+            F.count_if("is_payer").alias("active_subscribers"),
+            exact_sum("revenue").alias("mrr"),
+            F.max("batch").alias("batch"),
+            F.lit(None).cast("timestamp_ltz").alias("updated_at"),
+        )
+        if self.table.exists():
+            cells = checkpointed(cells)
+            cells = stack([cells, self.table.rows_matching(cells)])
+        totals = cells.groupBy(_CELL).agg(
+            F.sum("active_subscribers").alias("active_subscribers"),
+            exact_sum("mrr").alias("mrr"),
+            *[F.max(name).alias(name) for name in ("batch", "updated_at")],
+        )
+        not_yet_added = totals.where(~F.col("batch").eqNullSafe(F.col("updated_at")))
         self.table.upsert(
-            totals.join(self.partners, "partner_id", "left").select(
-                "month",
-                "partner_id",
+            not_yet_added.join(self.partners, "partner_id", "left").select(
+                *_CELL,
                 "partner_name",
                 "active_subscribers",
                 "mrr",
                 rounded_per_head("mrr", "active_subscribers", 2).alias("arpu"),
+                F.col("batch").alias("updated_at"),
             )
         )
 
@@ -127,7 +134,7 @@ class RetryMatcher:
 
     def __init__(self, spark: SparkSession, root: str, delay_days: int = rules.RETRY_DELAY_DAYS):
         self.root = root
-        self.outcomes = KeyedTable(spark, f"{root}/outcomes", ["transaction_id"])
+        self.outcomes = KeyedTable(spark, f"{root}/outcomes", ["transaction_id"], bucket_by=CHARGE_DAY)
         self.retries = KeyedTable(spark, f"{root}/retries", CHARGE_DAY)
         self.delay_days = delay_days
 
@@ -153,17 +160,18 @@ class RetryMatcher:
         def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
             if not table.exists():
                 return rows
-            return rows.union(table.rows_matching(attempts.select(CHARGE_DAY)).select(rows.columns))
+            return rows.union(table.rows_matching(attempts).select(rows.columns))
 
         retries = with_stored(attempts.select(*CHARGE_DAY, "retry").dropna(), self.retries)
         best = checkpointed(retries.groupBy(CHARGE_DAY).agg(F.min("retry").alias("retry")))
         self.retries.upsert(best)
 
-        failures = with_stored(attempts.where(F.isnull("retry")).drop("retry"), self.outcomes).distinct()
+        failures = with_stored(attempts.where(F.isnull("retry")).drop("retry"), self.outcomes)
+        failures = checkpointed(failures.distinct())
         is_unpaid = F.col("retry.is_unpaid")
         outcome = case_when([(is_unpaid, "not_recovered"), (~is_unpaid, "recovered")], "no_retry")
         self.outcomes.upsert(
-            failures.join(best, CHARGE_DAY, "left").select(
+            salted_join(failures, best, CHARGE_DAY, "left").select(
                 *failures.columns, F.col("retry.transaction_id").alias("retry_id"), outcome.alias("outcome")
             )
         )

@@ -7,10 +7,23 @@ from datetime import date, timedelta
 import pytest
 
 from subtide import cli
+from subtide.operators.joins import salted_join
+from subtide.operators.silver import clean_transactions
+from subtide.sources.raw import read_landing
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.emails import EngagementTracker
-from subtide.streaming.payments import FailureMonitor, RetryMatcher
-from tests.support import assert_same_rows, email, payment, raw_table, rows_of, update, write_tables
+from subtide.streaming.payments import FailureMonitor, RetryMatcher, RevenueTracker
+from tests.support import (
+    assert_same_rows,
+    email,
+    payment,
+    raw_frame,
+    raw_table,
+    rows_of,
+    settings,
+    update,
+    write_tables,
+)
 
 DAY = date(2024, 3, 10)
 
@@ -76,18 +89,43 @@ def test_every_landed_email_is_loaded_exactly_once(spark, tmp_path):
         assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\+00:00", stamp)
 
 
+def test_a_landed_file_with_an_unclosed_quote_stores_nothing_until_it_is_mended(spark, tmp_path):
+    stream = Stream(tmp_path, "email_ingest", "email_events_raw")
+    stream.deliver(email("e1", "u1", DAY))
+    header, record = (stream.landing / "0.csv").read_text().splitlines()
+    (stream.landing / "1.csv").write_text("\n".join([header, record[:-5] + '"False', record, record]))
+    with pytest.raises(Exception, match="Malformed CSV record in .*1.csv"):
+        stream.run()
+    assert spark.read.parquet(stream.path("bronze_email_events")).count() == 1
+    (stream.landing / "1.csv").write_text("\n".join([header, record, record, record]))
+    stream.run()
+    assert spark.read.parquet(stream.path("silver_email_events")).count() == 4
+
+
+def test_revenue_state_holds_each_payment_and_payer_month_once(spark, tmp_path):
+    rows = [payment(f"x{n}", f"u{n % 3}", DAY, 1) for n in range(30)] + [payment("x0", "u0", DAY, 1)] * 300
+    raw_frame(spark, "transactions_raw", rows).repartition(6).write.parquet(f"{tmp_path}/landing")
+    tracker = RevenueTracker(spark, f"{tmp_path}/revenue", raw_frame(spark, "partners", []))
+    landed = clean_transactions(read_landing(spark, f"{tmp_path}/landing", "transactions_raw", "parquet"))
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": True}):
+        query = tracker.follow(landed).trigger(availableNow=True).start()
+        query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [30 + 3]
+    assert rows_of(tracker.read(), "active_subscribers", "mrr") == [(3, 30.0)]
+
+
 def test_revenue_counts_each_payment_and_payer_once(spark, tmp_path, monkeypatch):
     partners = [{"partner_id": "P001", "partner_name": "Alpha"}]
     stream = Stream(tmp_path, "mrr_monthly", "transactions_raw", partners=partners)
-    table = KeyedTable(spark, stream.path("mrr_monthly"), ["month", "partner_id"])
+    tracker = RevenueTracker(spark, stream.path("mrr_monthly"), raw_frame(spark, "partners", partners))
     first = payment("x1", "u1", DAY, 10)
     stream.deliver(first, first, payment("x2", "u2", DAY, 99, status="failed"))
-    assert rows_of(table.read()) == [(date(2024, 3, 1), "P001", "Alpha", 1, 10.0, 10.0)]
+    assert rows_of(tracker.read()) == [(date(2024, 3, 1), "P001", "Alpha", 1, 10.0, 10.0)]
 
     late, nameless = payment("x4", "u1", "2020-01-01", 3), payment("x5", None, None, 2, partner_id=None)
     stream.deliver_with_crash(monkeypatch, first, payment("x3", "u1", DAY, 0.005), late, nameless)
     assert_same_rows(
-        rows_of(table.read()),
+        rows_of(tracker.read()),
         [
             (date(2024, 3, 1), "P001", "Alpha", 1, 10.005, 10.01),
             (date(2020, 1, 1), "P001", "Alpha", 1, 3.0, 3.0),
@@ -142,6 +180,16 @@ def test_triggers_follow_the_latest_emails_not_the_latest_arrivals(spark, tmp_pa
     )
 
 
+def test_a_flood_of_failures_on_one_day_is_salted(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(salted_join.__kwdefaults__, "rows_per_salt", 20)
+    monkeypatch.setitem(salted_join.__kwdefaults__, "max_broadcast_rows", 0)
+    rows = [payment(f"f{n}", "u1" if n else "u2", DAY, status="failed") for n in range(200)]
+    rows.append(payment("r1", "u1", DAY + timedelta(3), is_retry="True"))
+    matcher = RetryMatcher(spark, str(tmp_path))
+    matcher.apply(clean_transactions(raw_frame(spark, "transactions_raw", rows)))
+    assert dict(rows_of(matcher.read().groupBy("outcome").count())) == {"recovered": 199, "no_retry": 1}
+
+
 def test_retries_find_their_failures_in_either_order(spark, tmp_path, monkeypatch):
     stream = Stream(tmp_path, "retry_matching", "transactions_raw")
     matcher = RetryMatcher(spark, stream.path("retry_matching"))
