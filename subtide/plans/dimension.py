@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators.silver import build_dimension
 from subtide.sources import files
-from subtide.sources.layers import store, table_path
+from subtide.sources.layers import store
 
 _SOURCE = "_source.json"
 
 
 def _path(root: str) -> str:
-    return table_path(root, "silver", "subscriber_dimension")
+    return f"{root}/dimensions/subscribers"
 
 
-def store_dimension(raw_subscribers: DataFrame, root: str, ingested_at: str) -> DataFrame:
-    """Overwrite the dimension, note which load it was built from, and return what was stored."""
+def store_dimension(raw_subscribers: DataFrame, root: str, run_id: str | None) -> DataFrame:
+    """Overwrite the dimension, note the refresh that it was built from, if any, and return what was stored."""
     dimension = store(build_dimension(raw_subscribers), _path(root))
-    files.write_json(dimension.sparkSession, f"{_path(root)}/{_SOURCE}", {"ingested_at": ingested_at})
+    files.write_json(dimension.sparkSession, f"{_path(root)}/{_SOURCE}", {"run_id": run_id})
     return dimension
 
 
-def read_dimension(spark: SparkSession, root: str, ingested_at: str) -> DataFrame | None:
-    """The stored dimension, unless it is absent, incomplete or built from another load."""
-    is_current = files.read_json(spark, f"{_path(root)}/{_SOURCE}") == {"ingested_at": ingested_at}
+def read_dimension(spark: SparkSession, root: str, run_id: str) -> DataFrame | None:
+    """The stored dimension, unless it is absent, incomplete or not built from this very refresh."""
+    is_current = files.read_json(spark, f"{_path(root)}/{_SOURCE}") == {"run_id": run_id}
     return spark.read.parquet(_path(root)) if is_current else None

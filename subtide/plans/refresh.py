@@ -6,8 +6,10 @@ running it again brings all layers back in step.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from subtide.functions.arithmetic import count_total, money_total
 from subtide.operators import kpis
 from subtide.operators.joins import stack
 from subtide.operators.silver import CLEANERS, current_stamp, stamp_ingestion
+from subtide.plans.dimension import store_dimension
 from subtide.plans.gold import GOLD_TABLES, build_gold, report_order
 from subtide.session import run_together, session_of
 from subtide.sources import files
@@ -86,8 +89,8 @@ def ingest_bronze(
 ) -> dict[str, DataFrame]:
     """Store each named CSV export unchanged, as text, with one shared stamp; register ``bronze_<name>``.
 
-    All exports are opened before anything is written, so a missing one leaves the stored tables alone.
-    Silver and gold tables under the same root count as out of step afterwards.
+    All exports are checked before anything is written, so a missing or malformed one leaves the stored tables
+    alone. Silver and gold tables under the same root count as out of step afterwards.
     """
     bronze = _store_bronze(_open_exports(spark, sources, csv_options), root, _new_run(sources, ingested_at))
     register_tables(bronze, "bronze")
@@ -110,8 +113,9 @@ def _require_columns(exports: Mapping[str, DataFrame]) -> None:
 
 
 def _new_run(sources: Mapping[str, str], ingested_at: str | None) -> dict[str, Any]:
-    """The record of a run that has not finished any layer."""
-    return {"ingested_at": ingested_at or current_stamp(), "sources": dict(sources), "done": []}
+    """The record of a run that has not finished any layer. Runs may share a stamp, but never an id."""
+    stamp = ingested_at or current_stamp()
+    return {"run_id": uuid.uuid4().hex, "ingested_at": stamp, "sources": dict(sources), "done": []}
 
 
 def _store_bronze(exports: Mapping[str, DataFrame], root: str, run: dict[str, Any]) -> dict[str, DataFrame]:
@@ -146,6 +150,7 @@ def run_refresh(
     ``sources`` maps ``subscribers``, ``email_events`` and ``transactions`` to their CSV exports.
     ``ingested_at`` defaults to the current UTC time, and ``through`` names the last layer to build.
     With ``resume``, a stopped run over the same exports goes on after the last layer that it finished.
+    The subscriber dimension is stored along with gold, so that no query over ``root`` has to build it.
     """
     stopped = _stopped_run(spark, root, sources, ingested_at) if resume else None
     record = stopped or _new_run(sources, ingested_at)
@@ -158,9 +163,10 @@ def run_refresh(
             return _store_bronze(exports, root, record)
         if layer == "silver":
             return refresh_silver(layers["bronze"], root)
-        return run_together(
-            spark, lambda name, _: refresh_gold_table(name, layers["silver"], root), GOLD_TABLES
-        )
+        jobs = {name: partial(refresh_gold_table, name, layers["silver"], root) for name in GOLD_TABLES}
+        jobs["dimension"] = partial(store_dimension, layers["bronze"]["subscribers"], root, record["run_id"])
+        stored = run_together(spark, lambda _, job: job(), jobs)
+        return {name: stored[name] for name in GOLD_TABLES}
 
     for layer in LAYERS[: LAYERS.index(through) + 1]:
         if layer in record["done"]:
@@ -180,17 +186,17 @@ def is_refresh_root(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{_RECORD}")
 
 
-def finished_stamp(spark: SparkSession, root: str) -> str:
-    """The stamp of the refresh under ``root``. Refuses layers that are out of step."""
+def finished_run(spark: SparkSession, root: str) -> dict[str, Any]:
+    """The ``run_id`` and ``ingested_at`` of the refresh under ``root``. Refuses layers that are out of step."""
     record = files.read_json(spark, f"{root}/{_RECORD}")
     if not record or tuple(record["done"]) != LAYERS:
         raise UnfinishedRefresh(f"No finished refresh under {root}; run it again.")
-    return record["ingested_at"]
+    return record
 
 
 def open_refresh(spark: SparkSession, root: str) -> Refresh:
     """Open the ten tables of a finished refresh and register them for SQL."""
-    stamp = finished_stamp(spark, root)
+    stamp = finished_run(spark, root)["ingested_at"]
     layers = {layer: _read_layer(spark, root, layer) for layer in LAYERS}
     for layer, tables in layers.items():
         register_tables(tables, layer)

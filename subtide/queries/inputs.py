@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subtide.operators.silver import CLEANERS, build_dimension
 from subtide.plans.dimension import read_dimension
 from subtide.plans.gold import GOLD_TABLES, build_gold
-from subtide.plans.refresh import finished_stamp, is_refresh_root
+from subtide.plans.refresh import finished_run, is_refresh_root
 from subtide.sources.layers import read_table
 from subtide.sources.raw import read_raw
 from subtide.sources.schemas import STAMP
@@ -31,30 +31,35 @@ class Inputs:
     data_dir: str
 
     @cached_property
-    def refreshed_at(self) -> str | None:
-        """The stamp of the refresh under ``data_dir``; ``None`` for a folder of raw tables."""
+    def refresh(self) -> dict | None:
+        """The record of the refresh under ``data_dir``; ``None`` for a folder of raw tables."""
         is_root = is_refresh_root(self.spark, self.data_dir)
-        return finished_stamp(self.spark, self.data_dir) if is_root else None
+        return finished_run(self.spark, self.data_dir) if is_root else None
 
     @property
     def stamp(self) -> str:
         """The stamp of the load that the tables come from."""
-        return self.refreshed_at or EXPORT_STAMP
+        return self.refresh["ingested_at"] if self.refresh else EXPORT_STAMP
+
+    @property
+    def run_id(self) -> str | None:
+        """The id of the refresh that the tables come from, if any."""
+        return self.refresh.get("run_id") if self.refresh else None
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was exported."""
-        in_bronze = name.endswith("_raw") and self.refreshed_at
+        in_bronze = name.endswith("_raw") and self.refresh
         return read_raw(self.spark, f"{self.data_dir}/bronze" if in_bronze else self.data_dir, name)
 
     def silver(self, export: str) -> DataFrame:
         """One of the three full exports, cleaned."""
-        if self.refreshed_at:
+        if self.refresh:
             return read_table(self.spark, self.data_dir, "silver", export).drop(STAMP)
         return CLEANERS[export](self.raw(f"{export}_raw"))
 
     def gold(self, name: str) -> DataFrame:
         """One of the gold tables."""
-        if self.refreshed_at:
+        if self.refresh:
             return read_table(self.spark, self.data_dir, "gold", name)
         return build_gold(name, {export: self.silver(export) for export in GOLD_TABLES[name].inputs})
 
@@ -81,7 +86,7 @@ class Inputs:
     @cached_property
     def dimension(self) -> DataFrame:
         """One row per person: the stored dimension if it is up to date, or else a newly built one."""
-        stored = read_dimension(self.spark, self.data_dir, self.stamp) if self.refreshed_at else None
+        stored = read_dimension(self.spark, self.data_dir, self.run_id) if self.run_id else None
         return build_dimension(self.raw("subscribers_raw")) if stored is None else stored
 
     @cached_property

@@ -8,6 +8,7 @@ from subtide.operators import billing, ltv, partners, revenue, sketches
 from subtide.queries.inputs import EXPORT_DATE, Inputs
 from subtide.session import new_run_folder
 from subtide.sources.layers import store_per_partner
+from subtide.sources.raw import read_raw
 
 
 def mrr_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,15 @@ def payments_with_partner_name(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partner_monthly_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store a folder for each partner with its monthly sign-ups, churn, email results and payments."""
-    inputs = Inputs(spark, data_dir)
-    reports = partners.monthly_reports(
-        inputs.raw("partners"), inputs.subscribers, inputs.emails, inputs.payments
-    )
+def partner_monthly_reports(
+    spark: SparkSession, data_dir: str, root: str | None = None, partners_dir: str | None = None
+) -> DataFrame:
+    """Store a folder for each partner with its monthly sign-ups, churn, email results and payments.
+
+    ``partners_dir`` holds the list of partners, if ``data_dir`` does not; a refresh stores none.
+    """
+    inputs, listed = Inputs(spark, data_dir), read_raw(spark, partners_dir or data_dir, "partners")
+    reports = partners.monthly_reports(listed, inputs.subscribers, inputs.emails, inputs.payments)
     path = f"{root or new_run_folder(spark)}/deliveries/monthly_reports"
     # A partner has one row per month, so its report fits one file.
     return store_per_partner(reports.repartition("partner_id"), path)

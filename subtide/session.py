@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space and concurrent job submission."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.errors import UnusableInput
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -66,7 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession) -> str:
     """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/subtide-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/subtide-{uuid.uuid4().hex}"
+    log.info("Storing results under %s", folder)
+    return folder
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

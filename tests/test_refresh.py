@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from subtide import cli
-from subtide.errors import UnfinishedRefresh
+from subtide.errors import UnfinishedRefresh, UnusableInput
 from subtide.operators import kpis
 from subtide.plans import refresh as refresh_module
 from subtide.plans.dimension import store_dimension
 from subtide.plans.refresh import ingest_bronze, open_refresh, run_refresh
+from subtide.queries.revenue import partner_monthly_reports
 from subtide.queries.subscribers import subscriber_profile
 from subtide.queries.summary import executive_summary
 from subtide.queries.warehouse import subscriber_dimension
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_tables
 
 STAMP = "2024-03-05T06:00:00+00:00"
 LATER = "2024-04-05T06:00:00+00:00"
@@ -153,16 +154,17 @@ def test_queries_over_a_refresh_read_its_stored_tables(refresh, root, spark, tmp
         return {path.split("/")[-2] for path in table.inputFiles()}
 
     assert rows_of(executive_summary(spark, str(root))) == rows_of(refresh.summary())
-    built = subscriber_profile(spark, str(root))
-    assert folders_read(built) == {"subscribers_raw.parquet", "email_events.parquet", "transactions.parquet"}
+    stored = subscriber_profile(spark, str(root))
+    assert folders_read(stored) == {"subscribers", "email_events.parquet", "transactions.parquet"}
+    profiles = rows_of(stored)
 
     store_dimension(refresh.tables["bronze_subscribers"].limit(1), str(root), "another load")
-    assert "subscriber_dimension.parquet" not in folders_read(subscriber_profile(spark, str(root)))
+    built = subscriber_profile(spark, str(root))
+    assert "subscribers" not in folders_read(built)
+    assert_same_rows(rows_of(built), profiles)
 
     subscriber_dimension(spark, str(root), str(root))
-    from_stored = subscriber_profile(spark, str(root))
-    assert "subscriber_dimension.parquet" in folders_read(from_stored)
-    assert_same_rows(rows_of(from_stored), rows_of(built))
+    assert "subscribers" in folders_read(subscriber_profile(spark, str(root)))
 
 
 def test_the_command_reports_and_a_second_run_changes_nothing(refresh, root, spark, capsys):
@@ -237,3 +239,24 @@ def test_bronze_is_stamped_with_the_current_utc_time_by_default(spark, tmp_path)
     ((stamp,),) = rows_of(spark.sql(stamps))
     assert stamp.endswith("+00:00")
     assert datetime.now(timezone.utc) - datetime.fromisoformat(stamp) < timedelta(minutes=10)
+
+
+def test_an_unclosed_quote_in_a_last_field_leaves_the_stored_tables_alone(refresh, root, spark, tmp_path):
+    before = rows_of(refresh.control_totals())
+    broken = EXPORTS["transactions"].replace("FAILED,card,monthly,False", 'FAILED,card,monthly,"False')
+    with pytest.raises(UnusableInput, match="transactions.csv"):
+        run_refresh(spark, write_exports(tmp_path, transactions=broken), str(root), LATER)
+    assert rows_of(open_refresh(spark, str(root)).control_totals()) == before
+
+
+def test_the_dimension_follows_corrected_exports_under_the_same_stamp(refresh, root, spark, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy"))
+    corrected = EXPORTS["subscribers"] + "u7,pa,Alpha,direct,2024-01-05,,,0.0,lead,,,FR,\n"
+    run_refresh(spark, write_exports(tmp_path / "exports", subscribers=corrected), copy, STAMP)
+    assert subscriber_profile(spark, copy).count() == 7
+
+
+def test_partner_reports_over_a_refresh(refresh, root, spark, tmp_path):
+    listed = write_tables(tmp_path, partners=[{"partner_id": "pa", "partner_name": "Alpha"}])
+    reports = partner_monthly_reports(spark, str(root), partners_dir=listed)
+    assert sorted(rows_of(reports, "partner_name", "month")) == [("Alpha", JANUARY), ("Alpha", FEBRUARY)]
