@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 
 from subtide.errors import UnfinishedRefresh, UnusableInput
 from subtide.plans.archive import UPDATE_KEYS, archive_history, archive_updates
+from subtide.plans.incremental import IncrementalWarehouse
 from subtide.plans.refresh import open_refresh, run_refresh
 from subtide.plans.report import refresh_report
 from subtide.queries.catalog import QUERIES
+from subtide.queries.inputs import Inputs
 from subtide.session import build_session
 from subtide.sources.layers import LAYERS
 from subtide.sources.raw import read_raw
@@ -23,7 +25,7 @@ from subtide.sources.tables import KeyedTable
 from subtide.streaming.jobs import STREAM_JOBS, StreamSetup
 from subtide.streaming.sinks import drain
 
-_QUERY_OPTIONS = ("root", "as_of", "cutoff", "ingested_at")
+_QUERY_OPTIONS = ("root", "as_of", "cutoff", "ingested_at", "partners_dir")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,11 +56,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--through", choices=LAYERS, default="gold", help="the last layer to build")
     refresh.add_argument("--resume", action="store_true", help="keep the layers that a stopped run finished")
     refresh.add_argument("--delimiter", default=",", help="the exports' field separator")
-    refresh.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field holds a line break, so large files may be split across tasks",
-    )
 
     sql = command("sql", _sql)
     sql.add_argument("root")
@@ -73,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as-of", type=date.fromisoformat, help="the day on which the exports were cut")
     query.add_argument("--cutoff", type=date.fromisoformat, help="the day from which a model predicts")
     query.add_argument("--ingested-at", type=_utc_stamp, help="the run stamp")
+    query.add_argument("--partners-dir", help="the folder with partners.parquet, if data_dir lacks it")
+
+    load = command("load", _load)
+    load.add_argument("number", type=int, help="0 for the full exports, then one more for each set of updates")
+    load.add_argument("data_dir", help="the folder with those tables as Parquet; for 0 also a refresh's root")
+    load.add_argument("--root", required=True, help="where the tables and each load's KPIs are kept")
 
     archive = command("archive", _archive)
     archive.add_argument("data_dir", help="the folder with the nightly update tables as Parquet")
@@ -82,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     table = command("table", _table)
     table.add_argument("path", help="for instance <root>/live/mrr_monthly or <root>/current/subscribers")
 
-    for subparser in (sql, query, archive, table):
+    for subparser in (sql, query, load, archive, table):
         subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
@@ -122,7 +125,7 @@ def _refresh(options: argparse.Namespace) -> None:
         options.ingested_at,
         through=options.through,
         resume=options.resume,
-        csv_options={"sep": options.delimiter, "multiLine": not options.single_line},
+        csv_options={"sep": options.delimiter},
     )
     print(refresh_report(refresh))
 
@@ -150,6 +153,17 @@ def _query(options: argparse.Namespace) -> None:
     _deliver(function(build_session(), options.data_dir, **given), options)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Carry nightly updates through stored silver and gold tables, and list the KPIs of all loads."""
+    spark = build_session()
+    inputs, warehouse = Inputs(spark, options.data_dir), IncrementalWarehouse(spark, options.root)
+    if options.number == 0:
+        warehouse.start(inputs.dimension, inputs.emails, inputs.payments)
+    else:
+        warehouse.load(options.number, inputs.subscriber_updates, inputs.payment_updates)
+    _deliver(warehouse.summaries().orderBy("load_number", ascending=False), options)
+
+
 def _archive(options: argparse.Namespace) -> None:
     """Add new nightly batches to the append-only audit trail, and list all that it holds."""
     spark = build_session()

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtide.operators import campaigns, engagement, lifecycle, sketches, streaks
+from subtide.operators import campaigns, engagement, lifecycle, sketches, streaks, trials
 from subtide.queries.inputs import EXPORT_DATE, Inputs
 from subtide.session import new_run_folder
 from subtide.sources.layers import store_per_partner
@@ -62,6 +62,12 @@ def reengagement_targets(spark: SparkSession, data_dir: str, root: str | None =
     return store_per_partner(targets, f"{root or new_run_folder(spark)}/deliveries/reengagement_targets")
 
 
+def reengagement_trial_results(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
+    """The churn that each campaign prevented and the revenue it kept, against its random control group."""
+    inputs = Inputs(spark, data_dir)
+    return trials.campaign_effects(inputs.raw("reengagement_trial"), inputs.dimension, inputs.payments, as_of)
+
+
 def ignored_email_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipient's longest and current run of ignored emails."""
     return streaks.ignored_streaks(Inputs(spark, data_dir).emails)

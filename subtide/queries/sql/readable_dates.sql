@@ -6,6 +6,7 @@ FROM (
     UNION SELECT sent_date FROM email_events_raw
     UNION SELECT transaction_date FROM transactions_raw
     UNION SELECT transaction_date FROM transaction_updates
+    UNION SELECT assigned_date FROM reengagement_trial
 )
 WHERE NOT starts_with(trim(text), '0000') AND regexp_full_match(
     text,

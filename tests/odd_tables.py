@@ -94,6 +94,14 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
             moment += timedelta(days=rng.choice([3] * 10 + [0, 1, 14, 15]))
         return rows
 
+    def entry(number: int) -> dict:
+        return {
+            "assignment_id": number,
+            "subscriber_id": someone(),
+            "assigned_date": day(date(2024, 12, 1) - timedelta(days=91 * rng.randrange(3)), 1),
+            "arm": rng.choice(["email", "email", "email", "control", "control", "Email", None]),
+        }
+
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + rng.choices(rows, k=len(rows) // 8) + [rng.choice(rows)] * (len(rows) // 10)
         return rng.sample(rows, len(rows))
@@ -115,6 +123,7 @@ def odd_tables(seed: int, people: int = 120) -> dict[str, list[dict]]:
         "transactions_raw": with_copies(payments),
         "subscriber_updates": nightly(changed_people + rng.sample(subscribers, 30)),
         "transaction_updates": nightly([{"transaction_id": name, **attempts()[0]} for name in corrected]),
+        "reengagement_trial": with_copies([entry(number) for number in range(4 * people)]),
         "partners": [
             {"partner_id": partner_id, "partner_name": name}
             for partner_id, name in [("P001", "Alpha"), ("P002", "Alpha"), ("007", "Zed"), ("P/4 ?", "Odd")]

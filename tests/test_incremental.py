@@ -1,17 +1,34 @@
 """Tables that are kept up to date without a reload."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from subtide import cli
 from subtide.errors import UnusableInput
 from subtide.operators.silver import build_dimension, clean_subscribers
+from subtide.plans import incremental
 from subtide.plans.archive import archive_batches, batch_history
 from subtide.plans.merge import merge_updates, start_table
 from subtide.plans.restatement import RevenueLedger
+from subtide.queries.warehouse import mrr_restatement, star_schema_load
 from subtide.sources.tables import AppendOnlyTable, KeyedTable
-from tests.support import assert_same_rows, payment, payments_of, person, raw_frame, rows_of, update
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_same_rows,
+    email,
+    payment,
+    payments_of,
+    person,
+    plan_of,
+    raw_frame,
+    rows_of,
+    settings,
+    update,
+    write_tables,
+)
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1)
 
@@ -20,6 +37,10 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")
 
 
+def crash(*_):
+    raise OSError("lost the cluster")
+
+
 def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ["key"], compact_after=3)
     assert not table.exists()
@@ -37,13 +58,49 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
     assert_same_rows(rows_of(first), [("a", 1), (None, 1)])
 
 
+def test_work_on_a_keyed_table_follows_the_batch(spark, tmp_path):
+    def buckets_in(paths):
+        return {re.search(r"key_bucket=\d+", str(path))[0] for path in paths}
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2, rows_per_bucket=25)
+    table.replace(pairs(spark, *[(f"k{number}", 0) for number in range(100)]))
+    assert len(buckets_in(table.read().inputFiles())) == 4
+
+    files = set(tmp_path.rglob("*"))
+    table.upsert(pairs(spark))
+    assert set(tmp_path.rglob("*")) == files
+
+    table.upsert(pairs(spark, ("k7", 1)))
+    found = table.rows_matching(pairs(spark, ("k7", None)))
+    (bucket,) = buckets_in(found.inputFiles())
+    assert rows_of(found) == [("k7", 1)]
+    with settings(spark, AS_ON_A_CLUSTER):
+        above_snapshot = plan_of(table.read()).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_snapshot and "Exchange" not in above_snapshot
+
+    table.upsert(pairs(spark, ("k7", 2)))
+    assert buckets_in(tmp_path.glob("*-compacted/*/*.parquet")) == {bucket}
+    assert [path.rpartition("-")[2] for path in table.superseded_paths()] == ["changes", "changes"]
+    reopened = KeyedTable.open(spark, table.path)
+    assert_same_rows(rows_of(reopened.read()), [(f"k{number}", 2 * (number == 7)) for number in range(100)])
+
+
+def test_a_table_that_starts_empty_gains_buckets_as_it_grows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1, rows_per_bucket=20)
+    table.upsert(pairs(spark))
+    assert KeyedTable.open(spark, table.path).read().collect() == []
+    for batch in range(2):
+        table.upsert(pairs(spark, *[(f"k{batch}-{number}", batch) for number in range(30)]))
+    assert table.read().count() == 60 and len(list(tmp_path.glob("*-snapshot-3/key_bucket=*"))) == 3
+
+
 def test_a_stopped_write_leaves_the_earlier_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(pairs(spark, ("a", 2)).where(F.raise_error(F.lit("stopped")).isNull()))
     unmarked = pairs(spark, ("a", 3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{tmp_path}/000000007-snapshot")
+    unmarked.parquet(f"{tmp_path}/000000007-snapshot-1")
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(pairs(spark, ("a", 4)))
     assert rows_of(table.read()) == [("a", 4)]
@@ -104,9 +161,6 @@ def test_restating_rewrites_only_the_months_concerned_and_only_once(spark, ledge
 
 
 def test_restating_recovers_from_a_stop_between_its_two_writes(ledger, corrections, monkeypatch):
-    def crash(_):
-        raise OSError("lost the cluster")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ledger.payments, "upsert", crash)
         ledger.apply(corrections)
@@ -115,6 +169,84 @@ def test_restating_recovers_from_a_stop_between_its_two_writes(ledger, correctio
     assert ledger.payments.read().count() == 4
 
 
+def test_a_second_night_keeps_the_corrections_of_the_first(spark, tmp_path):
+    booked = [payment("x1", "u1", JANUARY, 10), payment("x2", "u1", FEBRUARY, 20)]
+
+    def restate(night: int, correction: dict) -> list[tuple]:
+        updates = [update(night, night, correction)]
+        data_dir = write_tables(tmp_path / str(night), transactions_raw=booked, transaction_updates=updates)
+        restated = mrr_restatement(spark, data_dir, str(tmp_path)).orderBy("month")
+        return rows_of(restated, "mrr_before", "mrr_after")
+
+    assert restate(2, payment("x1", "u1", JANUARY, 50)) == [(10.0, 50.0), (20.0, 20.0)]
+    assert restate(3, payment("x2", "u1", FEBRUARY, 7)) == [(50.0, 50.0), (20.0, 7.0)]
+    assert restate(2, payment("x1", "u1", JANUARY, 50)) == [(50.0, 50.0), (7.0, 7.0)]
+
+
+def test_a_ledger_that_stopped_while_starting_is_completed(spark, tmp_path, monkeypatch):
+    ledger, booked = RevenueLedger(spark, str(tmp_path)), payments_of(spark, [payment("x1", "u1", JANUARY, 10)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ledger.revenue, "replace", crash)
+        ledger.start(booked)
+    ledger.start(booked)
+    assert rows_of(ledger.monthly_revenue()) == [(JANUARY, "P001", 10.0, 1)]
+
+
+def test_loads_reach_gold_and_survive_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
+    def load(number: int, **tables) -> None:
+        data_dir = write_tables(tmp_path / f"load{number}", **tables)
+        cli.main(["load", str(number), data_dir, f"--root={tmp_path}"])
+
+    paid = payment("x1", "u1", JANUARY, 10)
+    emails = [email("e1", "u1", JANUARY), email("e2", "u2", JANUARY, 1)]
+    load(0, subscribers_raw=[person("u1")] * 2, transactions_raw=[paid] * 2, email_events_raw=emails)
+    first = {
+        "subscriber_updates": [update(1, 9, person("u1", status="churned")), update(2, 9, person("u2"))],
+        "transaction_updates": [update(1, 9, payment("x1", "u1", FEBRUARY, 30))],
+    }
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(incremental, "build_gold", crash)
+        load(1, **first)
+    with pytest.raises(SystemExit, match="Load 1 .* has to finish"):
+        load(2)
+    load(1, **first)
+    load(2, transaction_updates=[update(2, 3, paid), update(3, 20, payment("x2", "u2", MARCH, 5))])
+    load(1, **first)
+    summaries = incremental.IncrementalWarehouse(spark, str(tmp_path)).summaries().orderBy("load_number")
+    figures = ("total_revenue", "latest_month", "churn_rate_pct", "best_channel_avg_ltv", "q1_churn")
+    assert rows_of(summaries, *figures) == [
+        (10.0, JANUARY, 0.0, 10.0, 0.0),
+        (30.0, FEBRUARY, 50.0, 30.0, 100.0),
+        (35.0, MARCH, 50.0, 17.5, 100.0),
+    ]
+
+
+def test_facts_meet_the_version_of_their_day_and_a_rerun_replaces_them(spark, tmp_path):
+    emails = [email("e1", "u1", "2025-03-04", 1), email("e2", "u1", "2025-03-05", 2), email("e3", "u1", None)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        subscribers_raw=[person("u1")],
+        subscriber_updates=[update(1, 5, person("u1", status="churned")), update(2, 9, person("u2"))],
+        email_events_raw=[*emails, *emails, email("e4", None, MARCH), email("e5", "u2", "2025-03-08")],
+        transactions_raw=[payment("x1", "u1", JANUARY, 10), payment("x2", "u2", "2025-03-09", 20)] * 2,
+        transaction_updates=[update(1, 2, payment("x1", "u1", MARCH, 0.1))],
+    )
+    for _ in range(2):
+        totals = rows_of(star_schema_load(spark, data_dir, str(tmp_path)))
+    assert_same_rows(
+        totals,
+        [
+            ("fact_transactions", MARCH, True, "active", "monthly", 2, 2, 20.1),
+            ("fact_email_events", MARCH, True, "active", "monthly", 1, 1, 1.0),
+            ("fact_email_events", MARCH, True, "churned", "monthly", 1, 1, 2.0),
+            ("fact_email_events", MARCH, False, None, None, 2, 1, 0.0),
+            ("fact_email_events", None, False, None, None, 1, 1, 0.0),
+        ],
+    )
+    joined = spark.sql("SELECT member_key FROM fact_transactions RIGHT JOIN dim_subscriber USING (member_key)")
+    assert sorted(rows_of(joined)) == [("u1#1",), ("u1#2",), ("u2#1",), ("unknown",)]
+
+
 def test_the_archive_keeps_each_batch_as_it_first_came(spark, tmp_path):
     archive = AppendOnlyTable(spark, str(tmp_path))
     first = [update(1, 3, person("u1")), update(1, 3, person("u1")), update(2, 3, person("u2"))]
