@@ -91,7 +91,3 @@ def labelled_corpus(spark: SparkSession, size: int) -> tuple[DataFrame, DataFram
 
 def sample_texts(spark: SparkSession, data_dir: str) -> dict[int, str]:
     return dict(rows_of(read(spark, data_dir, "documents"), "doc_id", "text"))
-
-
-def plan_of(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()

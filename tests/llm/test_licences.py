@@ -8,8 +8,8 @@ import pytest
 from subtide.llm.licence_templates import TEMPLATES, Template
 from subtide.llm.licences import find_licences, scan_licences
 from subtide.llm.queries import licence_scan
-from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, sample_texts
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_texts
+from tests.support import assert_same_rows, plan_of, rows_of
 
 FULL_TEXTS = {template.licence: template.text for template in TEMPLATES if template.form == "full text"}
 RESERVED = "LicenseRef-All-Rights-Reserved"

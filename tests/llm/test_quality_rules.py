@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from subtide.llm.labelled import is_held_out, training_sample
 from subtide.llm.quality_rules import NgramModel, judge, keep_passing
 from subtide.llm.queries import quality_verdicts, read
-from tests.llm.corpus import ODD_TEXTS, documents, labelled_corpus, plan_of, prose, sample_texts, words_of
-from tests.support import rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, labelled_corpus, prose, sample_texts, words_of
+from tests.support import plan_of, rows_of
 
 
 def base_figures(text: str | None) -> tuple:
