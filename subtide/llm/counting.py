@@ -8,11 +8,13 @@ bytes of its word in every shuffle. So n-grams travel in packed columns:
    n-gram is, a block sends it once.
 3. Keys are hashes, and each *bucket* is a range of them. A bucket adds up its part of the count table and
    joins it to the keys that each block sent.
-4. The counts return to their block in the order of its keys, so the keys need not.
+4. The counts return to their block in the order of its keys, so the keys, which are most of the
+   bytes, are dropped first.
 
 The number of buckets follows the corpus, which bounds both kinds of task.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,6 +37,9 @@ _BLOCK = "ids array<long>, n_words long, vocabulary binary, indices binary, leng
 _EXPLODED = "bucket long, block long, gaps binary, counts binary"
 _JOINED = "bucket long, block long, totals binary"
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = threading.Lock()
+
 
 class Blocks(NamedTuple):
     """A stored corpus, one row per block, and how many words it has."""
@@ -106,7 +111,7 @@ class GramCounter:
         else:
             parts = table.select(F.expr(f"key div {width}").alias("bucket"), "key", "count")
             joined = buckets.cogroup(parts.groupBy("bucket")).applyInArrow(_join_to_table, _JOINED)
-        with_counts = blocks.rows.groupBy("block").cogroup(joined.groupBy("block"))
+        with_counts = blocks.rows.groupBy("block").cogroup(_checkpointed_alone(joined).groupBy("block"))
         return with_counts.applyInArrow(finish_block, schema)
 
     def _bucket_width(self, words: int) -> int:
@@ -124,6 +129,22 @@ class GramCounter:
         return blocks.rows.mapInArrow(explode, _EXPLODED)
 
 
+def _checkpointed_alone(df: DataFrame) -> DataFrame:
+    """Checkpoint, and have Spark drop the shuffle files behind it now instead of at some later clean-up.
+
+    A DataFrame takes that setting when it is made, so the session has it only for a moment.
+    """
+    conf = df.sparkSession.conf
+    with _changing_cleanup:
+        before = conf.get(_CLEANUP_SETTING)
+        conf.set(_CLEANUP_SETTING, True)
+        try:
+            df = df.select("*")
+        finally:
+            conf.set(_CLEANUP_SETTING, before)
+    return checkpointed(df)
+
+
 def _block_of(ids: pa.Array, words: Words) -> pa.RecordBatch:
     spellings = pc.binary_join(lists_of(words.vocabulary.cast(pa.binary()), [len(words.vocabulary)]), b" ")
     return pa.record_batch(
