@@ -32,10 +32,12 @@ from subtide.session import checkpointed
 
 BLOCK_BYTES = 3 << 20
 WORDS_PER_BUCKET = 750_000
+# Beyond this many buckets, a task takes several, one after the other.
+MAX_TASKS = 100_000
 
 _BLOCK = "ids array<long>, n_words long, vocabulary binary, indices binary, lengths binary"
-_EXPLODED = "bucket long, block long, gaps binary, counts binary"
-_JOINED = "bucket long, block long, totals binary"
+_EXPLODED = "bucket int, block long, gaps binary, counts binary"
+_JOINED = "bucket int, block long, totals binary"
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_cleanup = threading.Lock()
@@ -105,12 +107,14 @@ class GramCounter:
             return finish(pa.array(block["ids"], pa.int64()), words, totals[which])
 
         width = self._bucket_width(blocks.n_words + (0 if table is None else table.count()))
-        buckets = self._explode(blocks, width).groupBy("bucket")
+        exploded = self._explode(blocks, width)
         if table is None:
-            joined = buckets.applyInArrow(_join_to_own_counts, _JOINED)
+            # Buckets are equally large, so dealing them out in turn is more even than hashing them.
+            dealt = exploded.repartitionById(min(2**self.key_bits // width + 1, MAX_TASKS), "bucket")
+            joined = dealt.groupBy("bucket").applyInArrow(_join_to_own_counts, _JOINED)
         else:
-            parts = table.select(F.expr(f"key div {width}").alias("bucket"), "key", "count")
-            joined = buckets.cogroup(parts.groupBy("bucket")).applyInArrow(_join_to_table, _JOINED)
+            parts = table.selectExpr(f"int(key div {width}) AS bucket", "key", "count").groupBy("bucket")
+            joined = exploded.groupBy("bucket").cogroup(parts).applyInArrow(_join_to_table, _JOINED)
         with_counts = blocks.rows.groupBy("block").cogroup(_checkpointed_alone(joined).groupBy("block"))
         return with_counts.applyInArrow(finish_block, schema)
 
@@ -167,7 +171,7 @@ def _by_bucket(block: int, keys: np.ndarray, counts: np.ndarray, width: int) ->
     buckets, starts = np.unique(keys // width, return_index=True)
     return pa.record_batch(
         {
-            "bucket": buckets,
+            "bucket": buckets.astype(np.int32),
             "block": np.full(len(buckets), block),
             "gaps": [_pack_ascending(part) for part in np.split(keys, starts[1:])],
             "counts": [_pack(part) for part in np.split(counts, starts[1:])],
