@@ -66,25 +66,29 @@ class StupidBackoff:
         return GramCounter(self._keys, KEY_BITS, self.words_per_bucket)
 
     def _ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 0 to the order: the words at which an n-gram ends, and its hash.
-
-        The empty n-gram ends at every word, so its count is N.
-        """
-        yield np.arange(len(words.indices)), np.zeros(len(words.indices), np.uint64)
+        """For n from 1 to the order: the words at which an n-gram ends, and its hash."""
         for context, hashes in enumerate(words.ngram_hashes(self.order)):
             ends = np.flatnonzero(words.places >= context)
             yield ends, hashes[ends]
 
     def _keys(self, words: Words) -> np.ndarray:
-        return np.concatenate([hashes >> np.uint64(64 - KEY_BITS) for _, hashes in self._ngrams(words)])
+        """Those of all n-grams, after that of the empty one. It ends at every word, so its count is N."""
+        hashes = [np.zeros(len(words.indices), np.uint64), *(hashes for _, hashes in self._ngrams(words))]
+        return np.concatenate(hashes) >> np.uint64(64 - KEY_BITS)
 
     def _counts(self, words: Words, totals: np.ndarray, leave_own_out: bool) -> Iterator[np.ndarray]:
         """For n from 0 to the order, the count of the n-gram that ends at each word; 0 if there is none."""
+        all_words, totals = np.split(totals, [len(words.indices)])
+        yield all_words - words.lengths[words.owners] if leave_own_out else all_words
         for ends, hashes in self._ngrams(words):
-            counts = np.zeros(len(words.indices), np.int64)
-            counts[ends], totals = totals[: len(ends)], totals[len(ends) :]
+            found, totals = np.split(totals, [len(ends)])
             if leave_own_out:
-                counts[ends] -= times_in_own_text(hashes, words.owners[ends])
+                # Most n-grams occur just once in the corpus, and need not be counted in their text.
+                own, repeats = np.ones_like(found), np.flatnonzero(found > 1)
+                own[repeats] = times_in_own_text(hashes[repeats], words.owners[ends[repeats]])
+                found = found - own
+            counts = np.zeros(len(words.indices), np.int64)
+            counts[ends] = found
             yield counts
 
     def _scores(self, words: Words, totals: np.ndarray, leave_own_out: bool) -> dict[str, np.ndarray]:

@@ -41,6 +41,12 @@ class Words:
         """For each word, how many words of its text come before it."""
         return places_within(self.lengths)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """For each word, a 64-bit hash of its spelling."""
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.indices]
+
     @property
     def follows_itself(self) -> np.ndarray:
         """For each word, whether the one before it in its text is the same."""
@@ -51,11 +57,11 @@ class Words:
 
         Where a text has fewer words up to there, it is the hash of those.
         """
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = single = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.indices]
+        hashes, starts = self.hashes, np.flatnonzero(self.places == 0)
         yield hashes
         for _ in range(1, longest):
-            hashes = np.where(self.places > 0, combine(np.roll(hashes, 1), single), single)
+            hashes = combine(np.roll(hashes, 1), self.hashes)
+            hashes[starts] = self.hashes[starts]
             yield hashes
 
     def total(self, values: np.ndarray) -> np.ndarray:
