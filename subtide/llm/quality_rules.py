@@ -61,8 +61,9 @@ class NgramModel:
         sizes = [row["count"] for row in sample.where(~calibrates).groupBy("label").count().collect()]
         if len(sizes) < 2:
             return cls(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
-        learner = F.pmod(F.hash("draw"), F.lit(math.ceil(sum(sizes) / rows_per_learner)))
-        shares = sample.where(~calibrates).withColumn("learner", learner).groupBy("learner")
+        n_learners = math.ceil(sum(sizes) / rows_per_learner)
+        training = sample.where(~calibrates).withColumn("learner", F.pmod(F.hash("draw"), F.lit(n_learners)))
+        shares = training.repartitionById(n_learners, "learner").groupBy("learner")
         learned = sorted(shares.applyInArrow(_learn, "weights binary, bias double").collect())
         weights = np.mean([np.frombuffer(row.weights, np.float32) for row in learned], axis=0)
         return cls(weights, np.mean([row.bias for row in learned]))._calibrated(sample.where(calibrates))
