@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName, as_column
+from subtide.llm.sampling import smallest_draws
 from subtide.llm.workers import whole_text
 
 MAX_TRAINING_ROWS = 10_000
@@ -29,8 +30,8 @@ def training_sample(
     other than 0 and 1, and labels without a document, are ignored. An id counts once per label.
     """
     doc_id, label = F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
-    usable = labels.select(doc_id, label).where(F.col("label").isin(0, 1) & ~is_held_out("id")).dropna()
-    chosen = usable.withColumn("draw", F.xxhash64("id")).orderBy("draw", "label").limit(max_rows)
+    usable = labels.select(doc_id, label).where(F.col("label").isin(0, 1) & ~is_held_out("id")).dropna().distinct()
+    chosen = smallest_draws(usable.withColumn("draw", F.xxhash64("id")), max_rows, "label")
     texts = docs.select(doc_id, F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
     return texts.groupBy("draw", "label").agg(F.max(whole_text("text")).alias("text"))
 

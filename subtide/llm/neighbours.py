@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.llm.sampling import smallest_draws
 from subtide.llm.words import lists_of
 from subtide.llm.workers import ship_package
 from subtide.session import checkpointed
@@ -238,7 +239,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 def _sample(vectors: DataFrame, max_rows: int) -> pa.Table:
     """Rows chosen by the hash of their id. Only the ids compete, so that few vectors have to move."""
-    chosen = vectors.select("id").orderBy(F.xxhash64("id")).limit(max_rows)
+    chosen = smallest_draws(vectors.select("id", F.xxhash64("id").alias("draw")), max_rows).drop("draw")
     return vectors.join(F.broadcast(chosen), "id").toArrow().sort_by("id")
 
 

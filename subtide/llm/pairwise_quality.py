@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName
-from subtide.llm.labelled import MAX_TRAINING_ROWS, fit_logistic, sigmoid
+from subtide.llm.labelled import fit_logistic, sigmoid
+from subtide.llm.sampling import smallest_draws
 from subtide.llm.text_measures import N_FEATURES, style_features
 from subtide.llm.words import lists_of, offsets_of
 from subtide.llm.workers import map_texts
@@ -49,23 +50,21 @@ class Ranker:
     ) -> "Ranker":
         """Learn from at most ``max_pairs`` pairs of texts, chosen by hash. Without any, all texts tie."""
         texts = pairs.select(F.col(better).alias("better"), F.col(worse).alias("worse"))
+        sample = smallest_draws(texts.withColumn("draw", F.xxhash64(*texts.columns)), max_pairs)
         sides = [_features(side).alias(side) for side in texts.columns]
-        described = texts.select(F.xxhash64(*texts.columns).alias("draw"), *sides)
-        chosen = checkpointed(described).orderBy("draw").limit(max_pairs).toArrow()
+        chosen = sample.repartition("draw").select("draw", *sides).toArrow().sort_by("draw")
         winners, losers = _matrix(chosen["better"]), _matrix(chosen["worse"])
         return cls._fit(winners, losers, winners - losers)
 
     @classmethod
-    def from_labels(
-        cls, sample: DataFrame, max_rows: int = MAX_TRAINING_ROWS, n_pairs: int = MAX_PAIRS
-    ) -> "Ranker":
+    def from_labels(cls, sample: DataFrame, n_pairs: int = MAX_PAIRS) -> "Ranker":
         """Learn from ``n_pairs`` random pairs in which a text of label 1 beats one of label 0.
 
-        ``sample`` comes from :func:`subtide.llm.labelled.training_sample`; the features of at most
-        ``max_rows`` of its rows are collected. Unless it has both labels, all texts tie.
+        The features of ``sample`` are collected, so it must be bounded, as that of
+        :func:`subtide.llm.labelled.training_sample` is. Unless it has both labels, all texts tie.
         """
         described = sample.select("draw", "label", _features("text").alias("features"))
-        chosen = checkpointed(described).orderBy("draw", "label").limit(max_rows).toArrow()
+        chosen = described.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
         features, is_good = _matrix(chosen["features"]), chosen["label"].to_numpy() == 1
         winners, losers = features[is_good], features[~is_good]
         if not (len(winners) and len(losers)):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from subtide.llm.labelled import fit_logistic, is_held_out, sigmoid, training_sample
 from subtide.llm.pairwise_quality import Ranker, classify, keep_strong
 from subtide.llm.queries import quality_scores, read
+from subtide.llm.sampling import smallest_draws
 from tests.llm.corpus import ODD_TEXTS, documents, junk, labelled_corpus, prose
 from tests.support import rows_of
 
@@ -48,6 +49,11 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     assert training_sample(docs, labels, max_rows=1).count() == 1
 
 
+def test_few_rows_compete_for_a_sample_yet_it_holds_the_smallest_draws(spark):
+    rows = spark.range(50_000).select(F.xxhash64("id").alias("draw"))
+    assert smallest_draws(rows, 40).collect() == rows.orderBy("draw").limit(40).collect()
+
+
 def test_pairs_recover_the_weights_that_made_them():
     rng, truth = np.random.default_rng(0), np.array([1.5, -0.5, 0.0])
     differences = rng.normal(size=(20_000, 3))
