@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.llm.counting import BLOCK_BYTES, WORDS_PER_BUCKET, GramCounter, word_blocks
+from subtide.llm.counting import GramCounter, WorkSizes, word_blocks
 from subtide.llm.words import Words, times_in_own_text
 
 # N-grams are told apart by a hash of this width. Among a trillion distinct n-grams, one in 70,000 shares
@@ -26,17 +26,16 @@ KEY_BITS = 56
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """A model over up to ``order`` words. The two sizes steer how work is split, never a result."""
+    """A model over up to ``order`` words."""
 
     order: int = 3
     alpha: float = 0.4
-    block_bytes: int = BLOCK_BYTES
-    words_per_bucket: int = WORDS_PER_BUCKET
+    sizes: WorkSizes = WorkSizes()
 
     def count(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The count table of a corpus, to store and score other corpora by: ``key`` and ``count``."""
         texts = docs.select(F.lit(None).alias("id"), F.col(text_col).alias("text"))
-        return self._counter.count_table(word_blocks(texts, "id", "text", self.block_bytes))
+        return self._counter.count_table(word_blocks(texts, "id", "text", self.sizes))
 
     def score(
         self, docs: DataFrame, counts: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text"
@@ -55,7 +54,7 @@ class StupidBackoff:
             return pa.table({"id": ids, **self._scores(words, totals, leave_own_out)})
 
         leave_own_out = counts is None
-        blocks = word_blocks(docs, id_col, text_col, self.block_bytes)
+        blocks = word_blocks(docs, id_col, text_col, self.sizes)
         schema = "id long, n_words long, n_unknown long, n_backed_off long, log10_score double"
         scores = self._counter.join(blocks, sum_per_document, schema, counts)
         perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
@@ -63,7 +62,7 @@ class StupidBackoff:
 
     @property
     def _counter(self) -> GramCounter:
-        return GramCounter(self._keys, KEY_BITS, self.words_per_bucket)
+        return GramCounter(self._keys, KEY_BITS, self.sizes)
 
     def _ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For n from 1 to the order: the words at which an n-gram ends, and its hash."""

@@ -11,9 +11,12 @@ bytes of its word in every shuffle. So n-grams travel in packed columns:
 4. The counts return to their block in the order of its keys, so the keys, which are most of the
    bytes, are dropped first.
 
-The number of buckets follows the corpus, which bounds both kinds of task.
+The number of buckets follows the corpus, which bounds every task. Once there are so many that a block would
+send each only a few keys, step 3 takes several hops: a task merges the keys of some blocks within a wide range,
+and passes them on to narrower ranges as if it were a block. Two hops reach terabytes and three petabytes.
 """
 
+import math
 import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -25,24 +28,31 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from subtide.llm.words import Words, lists_of, offsets_of
 from subtide.llm.workers import ship_package, slices, whole_text
 from subtide.session import checkpointed
 
-BLOCK_BYTES = 3 << 20
-WORDS_PER_BUCKET = 750_000
 # Beyond this many buckets, a task takes several, one after the other.
 MAX_TASKS = 100_000
 
 _BLOCK = "ids array<long>, n_words long, vocabulary binary, indices binary, lengths binary"
-_EXPLODED = "bucket int, block long, gaps binary, counts binary"
-_JOINED = "bucket int, block long, totals binary"
+_EXPLODED = "receiver long, sender long, gaps binary, counts binary"
+_JOINED = "receiver long, sender long, totals binary"
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_cleanup = threading.Lock()
 
 
+class WorkSizes(NamedTuple):
+    """How the work is split, which never affects a result. ``fan_out`` is the most receivers of one sender."""
+
+    block_bytes: int = 3 << 20
+    words_per_bucket: int = 750_000
+    fan_out: int = 2_048
+
+
 class Blocks(NamedTuple):
     """A stored corpus, one row per block, and how many words it has."""
 
@@ -50,7 +60,7 @@ class Blocks(NamedTuple):
     n_words: int
 
 
-def word_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
+def word_blocks(docs: DataFrame, id_col: str, text_col: str, sizes: WorkSizes) -> Blocks:
     """The words of all texts, with A to Z in lower case, in numbered blocks.
 
     They are checkpointed, since counts must return to the very block that asked for them, also after an
@@ -59,7 +69,7 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], block_bytes):
+            for rows in slices(batch["text"], sizes.block_bytes):
                 yield _block_of(batch["id"][rows], Words.of(pc.ascii_lower(batch["text"][rows])))
 
     ship_package()
@@ -74,7 +84,7 @@ class GramCounter:
 
     keys_of: Callable[[Words], np.ndarray]
     key_bits: int
-    words_per_bucket: int = WORDS_PER_BUCKET
+    sizes: WorkSizes
 
     def count_table(self, blocks: Blocks) -> DataFrame:
         """One row per ``key``, with its ``count`` in all blocks."""
@@ -83,8 +93,8 @@ class GramCounter:
             keys, totals, _ = _add_up(_sent_keys(exploded), exploded)
             return pa.table({"key": keys, "count": totals})
 
-        buckets = self._explode(blocks, self._bucket_width(blocks.n_words)).groupBy("bucket")
-        return buckets.applyInArrow(add_up, "key long, count long")
+        hops, _ = self._send(blocks, blocks.n_words)
+        return hops[-1].groupBy("receiver").applyInArrow(add_up, "key long, count long")
 
     def join(
         self,
@@ -103,34 +113,44 @@ class GramCounter:
             (block,) = stored.to_pylist()
             words = _words_of(block)
             _, which = np.unique(self.keys_of(words), return_inverse=True)
-            totals = _unpack_all(joined.sort_by("bucket")["totals"])
-            return finish(pa.array(block["ids"], pa.int64()), words, totals[which])
+            return finish(pa.array(block["ids"], pa.int64()), words, _totals_in_order(joined)[which])
 
-        width = self._bucket_width(blocks.n_words + (0 if table is None else table.count()))
-        exploded = self._explode(blocks, width)
+        (*earlier, last), n_buckets = self._send(blocks, blocks.n_words + (0 if table is None else table.count()))
         if table is None:
             # Buckets are equally large, so dealing them out in turn is more even than hashing them.
-            dealt = exploded.repartitionById(min(2**self.key_bits // width + 1, MAX_TASKS), "bucket")
+            numbered = last.withColumn("bucket", F.col("receiver").cast("int"))
+            dealt = numbered.repartitionById(min(n_buckets, MAX_TASKS), "bucket")
             joined = dealt.groupBy("bucket").applyInArrow(_join_to_own_counts, _JOINED)
         else:
-            parts = table.selectExpr(f"int(key div {width}) AS bucket", "key", "count").groupBy("bucket")
-            joined = exploded.groupBy("bucket").cogroup(parts).applyInArrow(_join_to_table, _JOINED)
-        with_counts = blocks.rows.groupBy("block").cogroup(_checkpointed_alone(joined).groupBy("block"))
+            parts = table.selectExpr(f"key div {self._width(n_buckets)} AS bucket", "key", "count")
+            joined = last.groupBy("receiver").cogroup(parts.groupBy("bucket")).applyInArrow(_join_to_table, _JOINED)
+        for hop in reversed(earlier):
+            joined = hop.groupBy("receiver").cogroup(joined.groupBy("sender")).applyInArrow(_pass_back, _JOINED)
+        with_counts = blocks.rows.groupBy("block").cogroup(_checkpointed_alone(joined).groupBy("sender"))
         return with_counts.applyInArrow(finish_block, schema)
 
-    def _bucket_width(self, words: int) -> int:
-        return 2**self.key_bits // (words // self.words_per_bucket + 1) + 1
+    def _width(self, n_buckets: int) -> int:
+        return 2**self.key_bits // n_buckets + 1
+
+    def _send(self, blocks: Blocks, words: int) -> tuple[list[DataFrame], int]:
+        """What is sent on each hop, of which the last ends at the buckets, and how many buckets there are."""
+        least = words // self.sizes.words_per_bucket + 1
+        n_hops = max(math.ceil(math.log(least, self.sizes.fan_out)), 1)
+        fan_out = math.ceil(least ** (1 / n_hops))
+        width = self._width(fan_out**n_hops)
 
-    def _explode(self, blocks: Blocks, width: int) -> DataFrame:
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
                     (block,) = batch.slice(row, 1).to_pylist()
                     keys, counts = np.unique(self.keys_of(_words_of(block)), return_counts=True)
                     if len(keys):
-                        yield _by_bucket(block["block"], keys.astype(np.int64), counts, width)
+                        yield _split(block["block"], keys.astype(np.int64), counts, width, fan_out ** (n_hops - 1))
 
-        return blocks.rows.mapInArrow(explode, _EXPLODED)
+        hops = [blocks.rows.mapInArrow(explode, _EXPLODED)]
+        for remaining in reversed(range(n_hops - 1)):
+            hops.append(_pass_on(hops[-1], width, fan_out**remaining))
+        return hops, fan_out**n_hops
 
 
 def _checkpointed_alone(df: DataFrame) -> DataFrame:
@@ -167,12 +187,13 @@ def _words_of(block: dict) -> Words:
     return Words(vocabulary, _unpack(block["indices"]), _unpack(block["lengths"]))
 
 
-def _by_bucket(block: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
-    buckets, starts = np.unique(keys // width, return_index=True)
+def _split(sender: int, keys: np.ndarray, counts: np.ndarray, width: int, span: int) -> pa.RecordBatch:
+    """Sorted keys in ranges of ``span`` buckets. Each range has as many receivers, and a sender uses one."""
+    ranges, starts = np.unique(keys // (width * span), return_index=True)
     return pa.record_batch(
         {
-            "bucket": buckets.astype(np.int32),
-            "block": np.full(len(buckets), block),
+            "receiver": ranges * span + xxh3_64_intdigest(sender.to_bytes(8, "little")) % span,
+            "sender": np.full(len(ranges), sender),
             "gaps": [_pack_ascending(part) for part in np.split(keys, starts[1:])],
             "counts": [_pack(part) for part in np.split(counts, starts[1:])],
         }
@@ -189,6 +210,24 @@ def _add_up(sent: list[np.ndarray], exploded: pa.Table) -> tuple[np.ndarray, np.
     return keys, np.bincount(which, _unpack_all(exploded["counts"])).astype(np.int64), which
 
 
+def _pass_on(hop: DataFrame, width: int, span: int) -> DataFrame:
+    def merge(exploded: pa.Table) -> pa.Table:
+        keys, counts, _ = _add_up(_sent_keys(exploded), exploded)
+        return pa.table(_split(exploded["receiver"][0].as_py(), keys, counts, width, span))
+
+    return hop.groupBy("receiver").applyInArrow(merge, _EXPLODED)
+
+
+def _pass_back(exploded: pa.Table, joined: pa.Table) -> pa.Table:
+    sent = _sent_keys(exploded)
+    _, which = np.unique(np.concatenate(sent), return_inverse=True)
+    return _reply(exploded, sent, _totals_in_order(joined)[which])
+
+
+def _totals_in_order(joined: pa.Table) -> np.ndarray:
+    return _unpack_all(joined.sort_by("receiver")["totals"])
+
+
 def _join_to_own_counts(exploded: pa.Table) -> pa.Table:
     sent = _sent_keys(exploded)
     _, totals, which = _add_up(sent, exploded)
@@ -204,7 +243,7 @@ def _join_to_table(exploded: pa.Table, table: pa.Table) -> pa.Table:
 def _reply(exploded: pa.Table, sent: list[np.ndarray], totals: np.ndarray) -> pa.Table:
     bounds = offsets_of([len(keys) for keys in sent])
     packed = [_pack(totals[start:end]) for start, end in zip(bounds, bounds[1:])]
-    return exploded.select(["bucket", "block"]).append_column("totals", pa.array(packed, pa.binary()))
+    return exploded.select(["receiver", "sender"]).append_column("totals", pa.array(packed, pa.binary()))
 
 
 def _pack(values: np.ndarray) -> bytes:

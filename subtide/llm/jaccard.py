@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from subtide.llm.components import connected_components
-from subtide.llm.counting import BLOCK_BYTES, WORDS_PER_BUCKET, GramCounter, word_blocks
+from subtide.llm.counting import GramCounter, WorkSizes, word_blocks
 from subtide.llm.words import Words, offsets_of, run_sums
 from subtide.operators.joins import broadcast_if_few
 from subtide.session import checkpointed, new_run_folder
@@ -39,15 +39,14 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z in lower case, and texts of any length are used whole. A
     text of fewer than ``n`` words has them as its one shingle. A null or empty text has none and is linked
     with nothing, and so is a row without an id. Rows that share an id are one document, with the links of all
-    its texts. Other columns are ignored, and no rows give no rows. The two sizes only steer how work is split.
+    its texts. Other columns are ignored, and no rows give no rows.
     """
 
     n: int = 5
     min_percent: int = 75
     id_col: str = "doc_id"
     text_col: str = "text"
-    block_bytes: int = BLOCK_BYTES
-    words_per_bucket: int = WORDS_PER_BUCKET
+    sizes: WorkSizes = WorkSizes()
 
     def __post_init__(self) -> None:
         if self.n < 1 or not 0 < self.min_percent <= 100:
@@ -68,7 +67,7 @@ class JaccardJoin:
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
 
-        A first round pairs each document with one hub per prefix shingle, which connects a group of near
+        A first pass pairs each document with one hub per prefix shingle, which connects a group of near
         copies in linear work. The second is the complete join, except that it never forms pairs that are
         connected already.
         """
@@ -104,14 +103,14 @@ class JaccardJoin:
         If it can have a link, also a ``fingerprint`` and its other shingles: all of them as ``shared``, and
         those of its ``prefix``. The table is stored as Parquet, since most readers need few of the columns.
         """
-        blocks = word_blocks(docs, self.id_col, self.text_col, self.block_bytes)
+        blocks = word_blocks(docs, self.id_col, self.text_col, self.sizes)
         # Short keys are enough for counting: a collision only makes a shingle seem more common than it is.
         key_bits = min(blocks.n_words.bit_length() + 6, HASH_BITS)
 
         def keys_of(words: Words) -> np.ndarray:
             return self._shingles(words)[0] >> (HASH_BITS - key_bits)
 
-        sets = GramCounter(keys_of, key_bits, self.words_per_bucket).join(blocks, self._rare_first, _SET)
+        sets = GramCounter(keys_of, key_bits, self.sizes).join(blocks, self._rare_first, _SET)
         sets = sets.withColumn("row", F.monotonically_increasing_id())
         folder = new_run_folder(docs.sparkSession)
         sets.write.parquet(folder)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from subtide.llm.components import connected_components
+from subtide.llm.counting import WorkSizes
 from subtide.llm.jaccard import JaccardJoin, suffix_bound
 from subtide.llm.queries import near_duplicate_groups
 from tests import support
@@ -53,9 +54,9 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 
 @pytest.mark.parametrize("n, percent", [(1, 75), (2, 25)])
 def test_links_that_no_hub_finds_are_found(spark, n, percent):
-    texts = crowded_texts(percent)
+    texts, sizes = crowded_texts(percent), WorkSizes(block_bytes=300, words_per_bucket=400, fan_out=4 * n)
     with support.settings(spark, support.AS_ON_A_CLUSTER):
-        found = rows_of(JaccardJoin(n, percent, block_bytes=300, words_per_bucket=400).groups(documents(spark, texts)))
+        found = rows_of(JaccardJoin(n, percent, sizes=sizes).groups(documents(spark, texts)))
     assert_same_rows(found, expected_groups(dict(enumerate(texts)), n, percent))
 
 
