@@ -28,7 +28,7 @@ def ship_package() -> None:
     context = SparkSession.active().sparkContext
     package = Path(subtide.__file__).parent
     with _shipping:
-        if context not in _shipped_to:
+        if package.is_dir() and context not in _shipped_to:
             # Spark sends the archive to every executor, also to those that join later.
             target = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-workers")
             context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
