@@ -2,34 +2,45 @@
 
 Both quality models learn from the labelled rows of the whole ``documents`` table, since what the first filter
 leaves holds hardly any bad example. Every stage then decides on all rows that the one before has kept.
+
+All stages read texts of any length whole, and give no rows for no rows. The first three pass rows on unchanged,
+with nulls and any further columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.llm.jaccard import JaccardJoin
 from subtide.llm.pairwise_quality import Ranker, keep_strong
 from subtide.llm.quality_rules import NgramModel, keep_passing
 from subtide.llm.queries import quality_sample, read, sequence_layout
-from subtide.session import new_run_folder
+from subtide.session import build_session, new_run_folder
 
 
 def drop_low_ranked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the pairwise quality classifier accepts."""
+    """The documents that the pairwise quality classifier accepts.
+
+    A null text is scored as an empty one, and equal texts stay or go together.
+    """
     return keep_strong(docs, Ranker.from_labels(quality_sample(spark, sf_dir)))
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules. Null and empty texts fail them."""
     return keep_passing(docs, NgramModel.fit(quality_sample(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of copies and near copies."""
+    """Of each group of copies and near copies, the document with the smallest id; of repeated rows, one.
+
+    Rows without an id or without words are copies of nothing, and stay.
+    """
     return JaccardJoin().keep_one_of_each_group(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The place of every piece of every document in the training sequences; a null text is empty."""
     return sequence_layout(docs)
 
 
@@ -49,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}.parquet")
         docs = read(spark, root, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("root", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.root)
