@@ -23,7 +23,7 @@ from subtide.functions.parsing import is_missing
 from subtide.functions.text import ascii_lower
 from subtide.operators.joins import salted_join
 from subtide.operators.lifecycle import churn_risk
-from subtide.operators.ltv import subscribers_with_ltv
+from subtide.operators.ltv import subscriber_ltv
 from subtide.operators.ranking import median_of, with_middle_values
 from subtide.operators.silver import converted_only, distinct_payments
 
@@ -51,14 +51,18 @@ def churn_cube(subscribers: DataFrame, payments: DataFrame, by: Sequence[str] =
     ``rolled_up`` has one bit per column that was summed over, which tells totals from null values. The cube
     is built over the finest cells, so subscriber rows are not multiplied by the number of subsets.
     """
+    rows, value = F.col("rows"), F.col("lifetime_revenue")
     cells = (
-        subscribers_with_ltv(subscribers, payments, "left")
+        converted_only(subscribers)
+        .groupBy("subscriber_id", *by)
+        .agg(F.count("*").alias("rows"), F.count_if(rules.has_status("churned")).alias("churned"))
+        .join(subscriber_ltv(payments), "subscriber_id", "left")
         .groupBy(*by)
         .agg(
-            F.count("*").alias("rows"),
-            F.count_if(rules.has_status("churned")).alias("churned"),
-            exact_sum("lifetime_revenue").alias("revenue"),
-            F.count("lifetime_revenue").alias("payers"),
+            F.sum(rows).alias("rows"),
+            F.sum("churned").alias("churned"),
+            exact_sum(value * rows).alias("revenue"),
+            F.sum(F.when(value.isNotNull(), rows)).alias("payers"),
         )
     )
     figures = {

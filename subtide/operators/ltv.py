@@ -29,9 +29,9 @@ def subscriber_ltv(payments: DataFrame) -> DataFrame:
     return payments.groupBy("subscriber_id").agg(exact_sum("revenue").alias("lifetime_revenue"))
 
 
-def subscribers_with_ltv(subscribers: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
-    """Converted subscriber rows with their ``lifetime_revenue``; by default only those ever charged."""
-    return salted_join(converted_only(subscribers), subscriber_ltv(payments), "subscriber_id", how)
+def subscribers_with_ltv(subscribers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Converted subscriber rows with their ``lifetime_revenue``. People who were never charged drop out."""
+    return salted_join(converted_only(subscribers), subscriber_ltv(payments), "subscriber_id")
 
 
 def ltv_by_channel(

@@ -27,7 +27,7 @@ def publish_star(versions: DataFrame, payments: DataFrame, emails: DataFrame, ro
     The dimension holds the ``versions`` of :func:`subtide.operators.lifecycle.subscriber_versions` and one
     unknown member. A fact gets the ``member_key`` of its subscriber's last version that began on or before its
     day, whatever the hour; without id, day or such a version, that of the unknown member. Keys are made of id
-    and version, so they are the same in every run.
+    and version, so they are the same in every run. Copies of a fact are stored once.
     """
 
     def publish(name: str, table: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def publish_star(versions: DataFrame, payments: DataFrame, emails: DataFrame, ro
         return stored
 
     def publish_facts(name: str, facts: DataFrame) -> DataFrame:
-        return publish(name, _with_member_key(facts, timelines, F.col(_FACTS[name][0])))
+        return publish(name, _with_member_key(facts, timelines, F.col(_FACTS[name][0])).distinct())
 
     known = versions.select(_member_key(F.col("version")).alias("member_key"), "*")
     unknown = versions.sparkSession.range(1).select(F.lit(UNKNOWN_MEMBER).alias("member_key"))
