@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         unsettled = checkpointed(_unsettled(stars))
         if not unsettled.count():
             return stars
-        edges = stars.join(unsettled, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        skipped = stars.join(unsettled, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        # A task that is repeated after an executor is lost must contract the very same batches.
+        edges = skipped.sortWithinPartitions("root", "node")
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:

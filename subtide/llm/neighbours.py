@@ -159,7 +159,7 @@ class VectorIndex:
             return placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
 
         def scan(entries: pa.Table, queries: pa.Table) -> pa.Table:
-            starts = range(0, max(len(queries), 1), _CHUNK)
+            entries, starts = entries.sort_by("id"), range(0, max(len(queries), 1), _CHUNK)
             return pa.concat_tables(_best_of(entries, queries.slice(at, _CHUNK), rotation, k) for at in starts)
 
         task = ["list", "parts", "batches"]

@@ -99,6 +99,7 @@ class Sharder:
     def assign(self, records: DataFrame, slot_map: SlotMap) -> DataFrame:
         """Add or replace ``virtual_slot`` and ``shard``, without a shuffle."""
         slot = self._slot(len(slot_map.shards), slot_map.spread)
+        # As one JSON text, the map reaches Spark in one call instead of one per slot.
         shards = F.from_json(F.lit(str(list(slot_map.shards))), "array<int>")
         return records.withColumn("virtual_slot", slot).withColumn("shard", shards[F.col("virtual_slot")])
 
