@@ -1 +1 @@
-SELECT subscriber_id, partner_name FROM subscribers_raw GROUP BY ALL
+SELECT subscriber_id, partner_name FROM silver_subscribers GROUP BY ALL

@@ -72,7 +72,7 @@ class CsvLayout:
         """Cut files that were read as whole texts into ``file``, ``is_header`` and ``text``."""
         record = rf"{self._field}(?:{self._separator}{self._field})*+\r?"
         # What is no record is passed on line by line, to be refused.
-        pattern = rf'(?:\A﻿)?+([^"\n]*+|{record}|[^\n]*+)(?:\n|\z)'
+        pattern = rf'(?:\A\x{{FEFF}})?+([^"\n]*+|{record}|[^\n]*+)(?:\n|\z)'
         texts = F.posexplode_outer(F.regexp_extract_all("value", F.lit(pattern), 1)).alias("number", "text")
         records = files.select(F.col("_metadata.file_path").alias("file"), texts)
         return records.select("file", (F.col("number") == 0).alias("is_header"), "text")

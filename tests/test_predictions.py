@@ -17,6 +17,7 @@ from subtide.models.snapshots import subscriber_snapshots
 from subtide.models.training import ModelFolder
 from subtide.models.uplift import estimate_uplift
 from subtide.models.value import predict_revenue
+from subtide.operators.joins import salted_join
 from subtide.queries import predictions
 from subtide.queries.definitions import sql_definition
 from subtide.queries.inputs import Inputs
@@ -179,6 +180,14 @@ def test_a_charge_is_described_only_by_earlier_days(spark):
     assert features("failed", "success", "success", "success") != calm
 
 
+def test_salting_the_hot_partner_days_changes_no_feature(spark, odd_dir, monkeypatch):
+    payments = Inputs(spark, odd_dir).payments
+    plain = rows_of(charge_features(payments))
+    monkeypatch.setitem(salted_join.__kwdefaults__, "rows_per_salt", 2)
+    monkeypatch.setitem(salted_join.__kwdefaults__, "max_broadcast_rows", 0)
+    assert_same_rows(rows_of(charge_features(payments)), plain)
+
+
 def test_uplift_finds_a_planted_effect_despite_targeted_mailing(spark, tmp_path):
     """Made-up subscribers: the email helps only monthly plans, and goes mostly to those who churn most."""
     rng, as_of = random.Random(8), date(2025, 3, 1)
