@@ -17,6 +17,9 @@ from subtide.llm.licence_templates import TEMPLATES, Template
 
 MIN_PERCENT = 80
 
+# Words of licence notices that nearly every English text has too.
+_EVERYDAY_WORDS = {"a", "by", "is", "the", "this", "under", "work"}
+
 
 def normalise(text: ColumnOrName) -> Column:
     """Lower case, one spelling of "license", and no copyright lines, which differ in every copy."""
@@ -119,7 +122,8 @@ def _anchor_words(bigrams: Sequence[str], min_percent: int) -> list[str]:
     """
     remaining, anchors = [bigram.split() for bigram in bigrams], []
     while len(remaining) * (200 - min_percent) >= len(bigrams) * min_percent:
-        anchors.append(max((word for pair in remaining for word in pair), key=len))
+        words = (word for pair in remaining for word in pair)
+        anchors.append(max(words, key=lambda word: (word not in _EVERYDAY_WORDS, len(word))))
         remaining = [pair for pair in remaining if anchors[-1] not in pair]
     return anchors
 
