@@ -77,12 +77,13 @@ class Sharder:
     def rebalance(self, records: DataFrame, current: SlotMap, n_shards: int | None = None) -> SlotMap:
         """The next version of a map, for today's records and perhaps another number of shards.
 
-        No record changes its slot. A shard gives away slots only up to its excess over the mean, so hardly
-        more bytes move than must.
+        No record changes its slot, unless its group has grown too large for one. A shard gives away slots only up
+        to its excess over the mean, so hardly more bytes move than must.
         """
         n_shards = current.n_shards if n_shards is None else n_shards
         _check_shard_count(n_shards, len(current.shards))
-        sizes = self._slot_sizes(records, len(current.shards), current.spread)
+        spread = sorted({*current.spread, *self._oversized_groups(records, n_shards)})
+        sizes = self._slot_sizes(records, len(current.shards), spread)
         loads = [0] * max(n_shards, current.n_shards)
         for slot, shard in enumerate(current.shards):
             loads[shard] += sizes[slot]
@@ -94,7 +95,7 @@ class Sharder:
                 leaving.append(slot)
         shards = [shard if shard < n_shards else slot % n_shards for slot, shard in enumerate(current.shards)]
         _deal(leaving, sizes, shards, loads[:n_shards])
-        return SlotMap(current.version + 1, n_shards, shards, current.spread)
+        return SlotMap(current.version + 1, n_shards, shards, spread)
 
     def assign(self, records: DataFrame, slot_map: SlotMap) -> DataFrame:
         """Add or replace ``virtual_slot`` and ``shard``, without a shuffle."""

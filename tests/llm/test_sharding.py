@@ -65,6 +65,14 @@ def test_a_group_with_a_third_of_all_rows_is_spread(spark, records):
     assert_gapless([(row.shard, row.position) for row in rows])
 
 
+def test_rebalancing_spreads_a_group_that_has_grown(records):
+    sharder = Sharder(key="id", size="bytes", group="family")
+    grouped = records.selectExpr("*", "least(id, 10000) AS family")
+    rebalanced = sharder.rebalance(grouped, sharder.plan(grouped.where("id <= 10000"), 10))
+    sizes = loads(sharder.assign(grouped, rebalanced).collect())
+    assert len(rebalanced.spread) == 1 and max(sizes) < 1.005 * min(sizes)
+
+
 @pytest.mark.parametrize("n_shards, least_share", [(10, 0), (11, 1 / 11), (8, 2 / 10)])
 def test_rebalancing_moves_hardly_more_than_it_must(records, n_shards, least_share):
     first = BY_KEY.plan(records, 10)
