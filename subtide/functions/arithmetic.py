@@ -3,16 +3,19 @@
 Tables hold money as doubles, and adding those naively gives a different total for every order of the rows.
 Here a double stands for the decimal of up to 15 digits that it was written as: 9.9, not 9.9000000000000004.
 For amounts of up to nine decimals, results are the doubles nearest to the exact ones. Further decimals, and
-amounts beyond 90 trillion, where a double cannot hold cents any more, are added in ordinary floating point.
+amounts beyond 70 trillion, where a double cannot hold cents any more, are added in ordinary floating point.
 So no finite amount is cut, and an absurd one never stops a job.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import ColumnOrName, as_column, or_zero
 
-_LARGEST_IN_CENTS = 9e13
+# A power of two, so that a larger amount is split at it without rounding.
+_LARGEST_IN_CENTS = 2.0**46
 # What a double cannot tell apart, as a share of its size.
 _NOISE = 1e-15
 
@@ -22,11 +25,6 @@ def _decimal(value: Column) -> Column:
     return value.try_cast("decimal(24,9)")
 
 
-def _beyond_noise(rest: Column, value: Column) -> Column:
-    """What nine decimals leave over of a value; null if that is only the noise of its binary form."""
-    return F.when(F.abs(rest) > F.abs(value) * _NOISE, rest)
-
-
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """``left - right`` by their decimal values."""
     left, right = as_column(left), as_column(right)
@@ -40,16 +38,24 @@ def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
     Whole cents, the billionths that remain and any rest are added up separately. Doubles add whole numbers
     exactly, and much faster than Spark adds decimals.
     """
-    value = as_column(value)
-    countable = F.when(F.abs(value) < _LARGEST_IN_CENTS, value)
+    return _sum_by_name(value) if isinstance(value, str) and not over else _sum_in_parts(as_column(value), over)
+
+
+@cache
+def _sum_by_name(name: str) -> Column:
+    """Built once per name, since every operator in an expression is a call into the JVM."""
+    return _sum_in_parts(F.col(name), None)
+
+
+def _sum_in_parts(value: Column, over: WindowSpec | None) -> Column:
+    countable = value % _LARGEST_IN_CENTS
     cents = F.rint(countable * 100)
     billionths = F.rint((countable - cents / 100) * 1e9)
-    rest = _beyond_noise(value - or_zero((cents * 1e7 + billionths) / 1e9), or_zero(countable))
-    parts = (cents, billionths, rest)
+    rest = value - (cents * 1e7 + billionths) / 1e9
+    parts = (cents, billionths, F.when(F.abs(rest) > F.abs(value) * _NOISE, rest))
     cents, billionths, rest = (F.sum(part).over(over) if over else F.sum(part) for part in parts)
     with_billionths = F.when(billionths != 0, _decimal(cents / 100) + _decimal(billionths / 1e9))
-    euros = F.coalesce(with_billionths.cast("double"), cents / 100)
-    return F.when(rest.isNull(), euros).otherwise(rest + or_zero(euros))
+    return F.coalesce(with_billionths.cast("double"), cents / 100) + or_zero(rest)
 
 
 def money_total(value: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ records after an unclosed quote, and because it rewrites line breaks within fiel
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +90,7 @@ class CsvLayout:
         bare = F.when(text.endswith("\r"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
         # A generator keeps the optimizer from splitting the record again for every filter on a field.
         split = records.where(~_is_empty()).select(F.explode(F.array(split_fields(bare, self.sep))).alias("all"))
-        fields = {name or f"_c{index}": F.col("all")[index] for index, name in enumerate(self.names)}
-        return split.select([F.when(~raw.isin("", '""'), unquoted(raw)).alias(n) for n, raw in fields.items()])
+        return split.select([_value_at(index).alias(name or f"_c{index}") for index, name in enumerate(self.names)])
 
     @property
     def _separator(self) -> str:
@@ -101,5 +101,11 @@ class CsvLayout:
         return rf'(?>{QUOTED}|(?!")[^{self._separator}\n]*+)'
 
 
+@cache
+def _value_at(index: int) -> Column:
+    field = F.col("all")[index]
+    return F.when(~field.isin("", '""'), unquoted(field))
+
+
 def _is_empty() -> Column:
     return F.col("text").isin("", "\r")
