@@ -26,11 +26,11 @@ KEY_BITS = 56
 
 @dataclass(frozen=True)
 class StupidBackoff:
-    """A model over up to ``order`` words."""
+    """A model over up to ``order`` words. Every word sends that many keys, so they travel in several waves."""
 
     order: int = 3
     alpha: float = 0.4
-    sizes: WorkSizes = WorkSizes()
+    sizes: WorkSizes = WorkSizes(waves_per_hop=2)
 
     def count(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The count table of a corpus, to store and score other corpora by: ``key`` and ``count``."""

@@ -14,6 +14,9 @@ bytes of its word in every shuffle. So n-grams travel in packed columns:
 The number of buckets follows the corpus, which bounds every task. Once there are so many that a block would
 send each only a few keys, step 3 takes several hops: a task merges the keys of some blocks within a wide range,
 and passes them on to narrower ranges as if it were a block. Two hops reach terabytes and three petabytes.
+
+Each hop shuffles the keys once more. So steps 2 to 4 run in *waves*, each for a part of the buckets, and only the
+keys of one wave lie on disk at a time. More hops mean more waves, which keeps the disk use per word level.
 """
 
 import math
@@ -32,6 +35,7 @@ from xxhash import xxh3_64_intdigest
 
 from subtide.llm.words import Words, lists_of, offsets_of
 from subtide.llm.workers import ship_package, slices, whole_text
+from subtide.operators.joins import stack
 from subtide.session import checkpointed
 
 # Beyond this many buckets, a task takes several, one after the other.
@@ -46,11 +50,29 @@ _changing_cleanup = threading.Lock()
 
 
 class WorkSizes(NamedTuple):
-    """How the work is split, which never affects a result. ``fan_out`` is the most receivers of one sender."""
+    """How the work is split, which never affects a result.
+
+    ``fan_out`` is the most receivers of one sender. Each further wave saves disk, and hashes the blocks once more.
+    """
 
     block_bytes: int = 3 << 20
     words_per_bucket: int = 750_000
     fan_out: int = 2_048
+    waves_per_hop: int = 1
+
+
+class _Route(NamedTuple):
+    """The way to buckets that are ``width`` keys wide: each hop cuts a range into ``fan_out`` narrower ones."""
+
+    n_hops: int
+    fan_out: int
+    width: int
+
+    def waves(self, most: int) -> list[range]:
+        """All buckets, in at most that many runs. No range of the first hop is cut."""
+        n_waves, span = min(most, self.fan_out), self.fan_out ** (self.n_hops - 1)
+        bounds = [self.fan_out * wave // n_waves * span for wave in range(n_waves + 1)]
+        return list(map(range, bounds, bounds[1:]))
 
 
 class Blocks(NamedTuple):
@@ -93,8 +115,10 @@ class GramCounter:
             keys, totals, _ = _add_up(_sent_keys(exploded), exploded)
             return pa.table({"key": keys, "count": totals})
 
-        hops, _ = self._send(blocks, blocks.n_words)
-        return hops[-1].groupBy("receiver").applyInArrow(add_up, "key long, count long")
+        route = self._route(blocks.n_words)
+        (all_buckets,) = route.waves(1)
+        *_, last = self._send(blocks, route, all_buckets)
+        return last.groupBy("receiver").applyInArrow(add_up, "key long, count long")
 
     def join(
         self,
@@ -115,42 +139,51 @@ class GramCounter:
             _, which = np.unique(self.keys_of(words), return_inverse=True)
             return finish(pa.array(block["ids"], pa.int64()), words, _totals_in_order(joined)[which])
 
-        (*earlier, last), n_buckets = self._send(blocks, blocks.n_words + (0 if table is None else table.count()))
+        route = self._route(blocks.n_words + (0 if table is None else table.count()))
+        waves = route.waves(self.sizes.waves_per_hop * route.n_hops)
+        totals = stack(_checkpointed_alone(self._totals(blocks, route, buckets, table)) for buckets in waves)
+        return blocks.rows.groupBy("block").cogroup(totals.groupBy("sender")).applyInArrow(finish_block, schema)
+
+    def _route(self, words: int) -> _Route:
+        least = words // self.sizes.words_per_bucket + 1
+        n_hops = max(math.ceil(math.log(least, self.sizes.fan_out)), 1)
+        fan_out = math.ceil(least ** (1 / n_hops))
+        return _Route(n_hops, fan_out, 2**self.key_bits // fan_out**n_hops + 1)
+
+    def _totals(self, blocks: Blocks, route: _Route, buckets: range, table: DataFrame | None) -> DataFrame:
+        """For each block, as ``sender``, the counts of those of its keys that lie in ``buckets``."""
+        *earlier, last = self._send(blocks, route, buckets)
         if table is None:
             # Buckets are equally large, so dealing them out in turn is more even than hashing them.
             numbered = last.withColumn("bucket", F.col("receiver").cast("int"))
-            dealt = numbered.repartitionById(min(n_buckets, MAX_TASKS), "bucket")
+            dealt = numbered.repartitionById(min(len(buckets), MAX_TASKS), "bucket")
             joined = dealt.groupBy("bucket").applyInArrow(_join_to_own_counts, _JOINED)
         else:
-            parts = table.selectExpr(f"key div {self._width(n_buckets)} AS bucket", "key", "count")
+            own = table.where(F.col("key").between(buckets.start * route.width, buckets.stop * route.width - 1))
+            parts = own.selectExpr(f"key div {route.width} AS bucket", "key", "count")
             joined = last.groupBy("receiver").cogroup(parts.groupBy("bucket")).applyInArrow(_join_to_table, _JOINED)
         for hop in reversed(earlier):
             joined = hop.groupBy("receiver").cogroup(joined.groupBy("sender")).applyInArrow(_pass_back, _JOINED)
-        with_counts = blocks.rows.groupBy("block").cogroup(_checkpointed_alone(joined).groupBy("sender"))
-        return with_counts.applyInArrow(finish_block, schema)
+        return joined
 
-    def _width(self, n_buckets: int) -> int:
-        return 2**self.key_bits // n_buckets + 1
-
-    def _send(self, blocks: Blocks, words: int) -> tuple[list[DataFrame], int]:
-        """What is sent on each hop, of which the last ends at the buckets, and how many buckets there are."""
-        least = words // self.sizes.words_per_bucket + 1
-        n_hops = max(math.ceil(math.log(least, self.sizes.fan_out)), 1)
-        fan_out = math.ceil(least ** (1 / n_hops))
-        width = self._width(fan_out**n_hops)
+    def _send(self, blocks: Blocks, route: _Route, buckets: range) -> list[DataFrame]:
+        """What is sent on each hop, of which the last ends at ``buckets``."""
+        n_hops, fan_out, width = route
+        first_key, end_key = buckets.start * width, buckets.stop * width
 
         def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
                     (block,) = batch.slice(row, 1).to_pylist()
-                    keys, counts = np.unique(self.keys_of(_words_of(block)), return_counts=True)
+                    keys = self.keys_of(_words_of(block))
+                    keys, counts = np.unique(keys.compress((keys >= first_key) & (keys < end_key)), return_counts=True)
                     if len(keys):
                         yield _split(block["block"], keys.astype(np.int64), counts, width, fan_out ** (n_hops - 1))
 
         hops = [blocks.rows.mapInArrow(explode, _EXPLODED)]
         for remaining in reversed(range(n_hops - 1)):
             hops.append(_pass_on(hops[-1], width, fan_out**remaining))
-        return hops, fan_out**n_hops
+        return hops
 
 
 def _checkpointed_alone(df: DataFrame) -> DataFrame:
