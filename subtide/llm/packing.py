@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from subtide.errors import UnusableInput
+from subtide.functions.arithmetic import whole_steps
 from subtide.llm.words import Words, bytes_of, offsets_of, run_sums
 from subtide.llm.workers import ship_package, slices, whole_text
 from subtide.operators.ranking import with_rank
@@ -130,8 +131,7 @@ def pack(
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), names=Slots._fields))
 
     ranked = with_rank(rows, [F.col("row")[name] for name in order], within=["length"])
-    placed = ranked.join(F.broadcast(slots), "length").withColumn("nth", F.col("rank") - F.col("first_rank"))
-    return placed.where(F.col("nth").between(0, F.col("size") - 1)).select(
+    return _join_by_rank(ranked, slots, band_size=sum(histogram.values()) // max(len(plan), 1) + 1).select(
         "row.*",
         F.expr("first_sequence + nth div per_sequence").alias("sequence_id"),
         F.expr("first_offset + nth % per_sequence * length").alias("offset"),
@@ -146,6 +146,18 @@ def assemble(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _join_by_rank(ranked: DataFrame, slots: DataFrame, band_size: int) -> DataFrame:
+    """Each piece with the slots that hold its rank, among which it is the ``nth``.
+
+    A short, common length fills the gaps that thousands of others leave. So that its pieces need not try all
+    those slots, ranks are joined in bands. Bands of the mean size of slots at most triple the broadcast plan.
+    """
+    bands = F.expr(f"sequence(first_rank div {band_size}, (first_rank + size - 1) div {band_size})")
+    by_band = F.broadcast(slots.withColumn("band", F.explode(bands)))
+    near = ranked.withColumn("band", whole_steps("rank", band_size)).join(by_band, ["length", "band"])
+    return near.withColumn("nth", F.col("rank") - F.col("first_rank")).where("nth >= 0 AND nth < size")
+
+
 def _pieces_of(ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:
     step = capacity * ID_BYTES
     cuts = [(row, at) for row, document in enumerate(documents) for at in range(0, len(document), step)]

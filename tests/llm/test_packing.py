@@ -101,6 +101,12 @@ def test_sequences_hold_each_piece_at_its_offset_when_one_length_is_hot(spark):
         assert row.rank == row.row == "x"
 
 
+def test_a_common_short_length_fills_gaps_of_every_size(spark):
+    lengths = [*range(33, 64), *[1] * 2_000]
+    placed = pack(spark.createDataFrame(pa.table({"length": lengths})), capacity=64, order=[])
+    assert fills_of(rows_of(placed, "sequence_id", "offset", "length")) == best_fit_decreasing(lengths, 64)
+
+
 def test_no_documents_give_no_pieces_and_impossible_lengths_are_refused(spark):
     assert sequence_layout(documents(spark, [])).collect() == []
     with pytest.raises(UnusableInput, match="3 pieces"):
