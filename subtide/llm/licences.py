@@ -1,9 +1,12 @@
 """Finding licences in texts, by the Dice coefficient of word bigrams, with built-in Spark functions only.
 
 A notice is a small part of its document, so the whole text and each of its paragraphs, lines and sentences
-are compared with the templates. Dice is ``2 * shared / (a + b)`` for sets of a and b bigrams. It can reach t
-only if a lies between ``b * t / (2 - t)`` and ``b * (2 - t) / t``, so a passage meets just the templates of a
-fitting size, in a hash join on its size. Nothing is shuffled but ids and matches.
+are compared with the templates. So is every unbroken run of lines and sentences in the templates' wording, which
+finds a licence of several paragraphs amid other text.
+
+Dice is ``2 * shared / (a + b)`` for sets of a and b bigrams. It can reach t only if a lies between
+``b * t / (2 - t)`` and ``b * (2 - t) / t``, so a passage meets just the templates of a fitting size, in a hash
+join on its size. Nothing is shuffled but ids and matches.
 """
 
 from collections.abc import Iterable, Sequence
@@ -20,6 +23,10 @@ MIN_PERCENT = 80
 # Words of licence notices that nearly every English text has too.
 _EVERYDAY_WORDS = {"a", "by", "is", "the", "this", "under", "work"}
 
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_LINE_END = r"\n"
+_SENTENCE_END = r"(?<=[.!?])\s++"
+
 
 def normalise(text: ColumnOrName) -> Column:
     """Lower case, one spelling of "license", and no copyright lines, which differ in every copy."""
@@ -38,7 +45,7 @@ def find_licences(
     """Per id and matching ``passage``, its best template: ``licence``, ``form``, ``dice`` and ``n_shared``.
 
     A passage matches from a coefficient of ``min_percent`` on. Ties go to the template with more shared
-    bigrams, and then to the last licence by name.
+    bigrams, and then to the last licence by name. It is given normalised, with single spaces between its words.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("The least coefficient must lie above 0 and up to 100 percent.")
@@ -50,8 +57,9 @@ def find_licences(
     texts = docs.select(F.col(id_col).alias("id"), normalise(text_col).alias("text"))
     anchors = {word for bigrams in wanted for word in _anchor_words(bigrams, min_percent)}
     suspects = texts.withColumn("words", _words("text")).where(f"exists(words, {_is_among(anchors)})")
-    passages = _with_bigrams(suspects.select("id", F.explode(_passages("text")).alias("passage")), "passage")
-    known = F.expr(f"filter(bigrams, {_is_among(bigram for bigrams in wanted for bigram in bigrams)})")
+    is_known = _is_among(bigram for bigrams in wanted for bigram in bigrams)
+    passages = _with_bigrams(_passages(suspects, is_known), "passage")
+    known = F.expr(f"filter(bigrams, {is_known})")
     sized = passages.select("id", "passage", or_zero(F.size("bigrams")).alias("size"), known.alias("known"))
 
     both_sizes = F.col("size") + F.size("wording")
@@ -61,7 +69,8 @@ def find_licences(
         200 * or_zero(shared) >= min_percent * both_sizes
     )
     match = F.struct((2 * shared / both_sizes).alias("dice"), shared.alias("n_shared"), "licence", "form")
-    best = matches.groupBy("id", "passage").agg(F.max(match).alias("best"))
+    passage = F.trim(F.regexp_replace("passage", r"\s++", " ")).alias("passage")
+    best = matches.groupBy("id", passage).agg(F.max(match).alias("best"))
     found = [f"best.{name}" for name in ("licence", "form", "dice", "n_shared")]
     return best.select(F.col("id").alias(id_col), "passage", *found)
 
@@ -94,17 +103,28 @@ def _words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _bigrams(words: Column) -> Column:
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, pairs), F.slice(words, 2, pairs)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
+
+
 def _with_bigrams(df: DataFrame, text: ColumnOrName) -> DataFrame:
-    pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = F.slice("words", 1, pairs), F.slice("words", 2, pairs)
-    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.concat(first, F.lit(" "), second))
-    return df.withColumn("words", _words(text)).withColumn("bigrams", F.array_distinct(bigrams))
+    return df.withColumn("words", _words(text)).withColumn("bigrams", F.array_distinct(_bigrams(F.col("words"))))
+
 
+def _passages(texts: DataFrame, is_known: str) -> DataFrame:
+    """A row per ``id`` and ``passage``: the text, its paragraphs, lines and sentences, and its runs.
 
-def _passages(text: str) -> Column:
-    """The text, and its parts between lines without a word, between lines, and between sentences."""
-    separators = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s++")
-    return F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in separators)))
+    A run ends at a line or sentence of whose bigrams the SQL lambda ``is_known`` accepts fewer than half.
+    """
+    split = texts.withColumn("parts", F.split("text", f"{_SENTENCE_END}|{_LINE_END}"))
+    split = split.withColumn("by_part", F.transform(F.transform("parts", _words), _bigrams))
+    continues = f"2 * size(filter(own, {is_known})) >= size(own)"
+    marked = F.expr(rf"zip_with(parts, by_part, (part, own) -> if({continues}, part, '\n'))")
+    runs = F.split(F.array_join(marked, " "), _LINE_END)
+    units = [F.split("text", end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END)]
+    return split.select("id", F.explode(F.array_distinct(F.concat(F.array("text"), *units, runs))).alias("passage"))
 
 
 def _by_fitting_size(wordings: DataFrame, min_percent: int) -> DataFrame:

@@ -63,6 +63,23 @@ def test_licences_are_found_in_their_usual_surroundings(spark):
     assert rows_of(found, "licence", "form", "licences") == list(cases.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_amid_other_text(spark):
+    rng, texts, expected = random.Random(0), [], []
+    for licence, wording in FULL_TEXTS.items():
+        in_paragraphs = "\n\n" + re.sub(r"(?<=[.:])\n", "\n\n", wording)
+        commented = "\n/*\n * " + wording.replace("\n", "\r\n * ") + "*/\n"
+        for body in (in_paragraphs, commented, "\n" + wording, " " + wording.replace("\n", " ")):
+            texts.append(f"{prose(rng, 300)}.{body}{prose(rng, 300)}")
+            expected.append((licence, "full text", [licence]))
+    found = scan_licences(documents(spark, texts)).sort("doc_id")
+    assert rows_of(found, "licence", "form", "licences") == expected
+
+
+def test_a_notice_is_listed_once_however_it_is_spaced(spark):
+    found = find_licences(documents(spark, ["Some words come first.\n\n  Released under\nthe  MIT License.\n"]))
+    assert rows_of(found, "passage", "licence") == [("released under the mit license.", "MIT")]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "All rights reserved.", "All rights reserved.", "all rights reserved"]
     found = scan_licences(documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None]))
