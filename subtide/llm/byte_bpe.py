@@ -6,6 +6,7 @@ takes O(n log n) steps, and a megabyte without white space stalls no task.
 """
 
 import base64
+import sys
 from array import array
 from functools import lru_cache, partial
 from pathlib import Path
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from subtide.functions.columns import ColumnOrName
 from subtide.llm.words import lists_of
@@ -30,6 +32,7 @@ MAX_REMEMBERED_LENGTH = 40
 
 _NO_PAIR = 1 << 62
 _ROWS_PER_DECODE = 256
+_SYMBOL = "\ufffd"
 
 
 def encode(text: ColumnOrName, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -115,7 +118,10 @@ class _Encoder(dict):
     """Maps a match to its packed ids, and merges only those that it does not remember."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self.ranks, self.split = ranks, partial(regex.compile(pattern).findall, concurrent=False)
+        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.split = partial(self.pattern.findall, concurrent=False)
+        recent = _recent_characters()
+        self.any_recent, self.as_symbols = f"[{_SYMBOL}{recent}]", dict.fromkeys(map(ord, recent), _SYMBOL)
 
     def __missing__(self, match: str) -> bytes:
         ids = array("i", merge_pairs(match.encode(), self.ranks)).tobytes()
@@ -126,10 +132,26 @@ class _Encoder(dict):
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, self.split(text))) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts, self.any_recent).to_pylist()
+        splits = [self._split_with_recent if has else self.split for has in has_recent]
+        packed = [b"".join(map(self.__getitem__, split(text))) for text, split in zip(texts.to_pylist(), splits)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return lists_of(ids, [len(own) // ids.itemsize for own in packed])
 
+    def _split_with_recent(self, text: str) -> list[str]:
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(text.translate(self.as_symbols))]
+
+
+def _recent_characters() -> str:
+    """The letters and digits that ``regex`` knows, but the older Unicode tables of the tokenizer libraries lack.
+
+    Those libraries split them as symbols. A model must get the same ids from here, so they are split alike.
+    """
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    letters_and_digits = r"[\p{L}\p{N}]+"
+    known = "".join(regex.findall(letters_and_digits, everything))
+    return normalizers.Replace(Regex(letters_and_digits), "").normalize_str(known)
+
 
 def _parse_ranks(ranks_file: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in ranks_file.splitlines() if line)
