@@ -21,7 +21,7 @@ from tokenizers import Regex, normalizers
 
 from subtide.functions.columns import ColumnOrName
 from subtide.llm.words import lists_of
-from subtide.llm.workers import map_texts, ship_package
+from subtide.llm.workers import map_texts, prepare_workers
 
 # The split pattern that the byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +48,7 @@ def encode(text: ColumnOrName, ranks_path: str, pattern: str = SPLIT_PATTERN) ->
 def decode(ids: ColumnOrName, ranks_path: str) -> Column:
     """The bytes that the ids stand for. Null if the list is null, or holds a null or an unknown id."""
     ranks_file = Path(ranks_path).read_bytes()
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.llm.workers import ship_package
+from subtide.llm.workers import prepare_workers
 from subtide.session import checkpointed
 
 EDGES_PER_TASK = 250_000
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     halves long chains. Each batch is also contracted before the shuffle, so a node with a third of all edges
     sends only one per batch, and both sides of the join are stored, so Spark can split a hot root.
     """
-    ship_package()
+    prepare_workers()
     task = F.pmod(F.xxhash64("node"), F.lit(edges.count() // edges_per_task + 1))
     edges = edges.toDF("node", "root")
     while True:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from subtide.llm.words import Words, lists_of, offsets_of
-from subtide.llm.workers import ship_package, slices, whole_text
+from subtide.llm.workers import prepare_workers, slices, whole_text
 from subtide.operators.joins import stack
 from subtide.session import checkpointed
 
@@ -94,7 +94,7 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, sizes: WorkSizes) -
             for rows in slices(batch["text"], sizes.block_bytes):
                 yield _block_of(batch["id"][rows], Words.of(pc.ascii_lower(batch["text"][rows])))
 
-    ship_package()
+    prepare_workers()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     rows = checkpointed(texts.mapInArrow(encode, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
     return Blocks(rows, rows.agg(F.sum("n_words")).first()[0] or 0)

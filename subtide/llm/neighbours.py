@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from subtide.llm.sampling import smallest_draws
 from subtide.llm.words import lists_of
-from subtide.llm.workers import ship_package
+from subtide.llm.workers import prepare_workers
 from subtide.session import checkpointed
 
 MAX_TRAINING_VECTORS = 20_000
@@ -64,7 +64,7 @@ class VectorIndex:
 
         Only the centres are fitted on a sample, of at most ``max_training`` vectors.
         """
-        ship_package()
+        prepare_workers()
         vectors = checkpointed(_usable(rows, id_col, vector_col))
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,19 +22,21 @@ from tokenizers import Tokenizer
 from subtide.errors import UnusableInput
 from subtide.functions.arithmetic import whole_steps
 from subtide.llm.words import Words, bytes_of, offsets_of, run_sums
-from subtide.llm.workers import ship_package, slices, whole_text
+from subtide.llm.workers import prepare_workers, slices, whole_text
 from subtide.operators.ranking import with_rank
 from subtide.session import checkpointed
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
 
-# A worker remembers the ids of this many words of up to this many characters: about 200 MB.
+# A worker remembers the ids of this many words of up to this many bytes: about 50 MB.
 MAX_REMEMBERED = 1_300_000
 MAX_REMEMBERED_LENGTH = 40
 
 _SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 200
+_MAX_CHUNKS = 100
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 _SPACING_PROBE = " One  two,\tthree's\n\n4 5\r\n«six» (7)\x0b\x0cend. "
 
 
@@ -76,7 +79,7 @@ def cut_into_pieces(
                 documents = [ids + ending for ids in encoder.encode(batch["text"][rows])]
                 yield _pieces_of(batch["id"][rows], documents, capacity)
 
-    ship_package()
+    prepare_workers()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     pieces = texts.mapInArrow(cut, "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_col)
@@ -181,35 +184,38 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.by_word = b"".join(self._each(_SPACING_PROBE.split())) == self._whole(_SPACING_PROBE)
+        # An Arrow table takes a quarter of a dictionary's memory, and the worker keeps it during other jobs.
+        self.known = _WORD_IDS.empty_table()
+        self.by_word = b"".join(self._each(pa.array(_SPACING_PROBE.split()))) == self._whole(_SPACING_PROBE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
             return [self._whole(text) for text in texts.to_pylist()]
         words = Words.of(texts)
-        data, sizes = bytes_of(self._look_up(words.vocabulary).take(words.indices))
+        data, sizes = bytes_of(self._look_up(words.vocabulary.cast(pa.string())).take(words.indices))
         bounds = offsets_of(run_sums(sizes, words.lengths))
         return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.known.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > MAX_REMEMBERED:
-            self.known.clear()
-        for number, ids in zip(missing, self._each([words[number] for number in missing])):
-            found[number] = ids
-            if len(words[number]) <= MAX_REMEMBERED_LENGTH:
-                self.known[words[number]] = ids
-        return pa.array(found, pa.large_binary())
+        known = self.known.filter(pc.is_in(self.known["word"], vocabulary))
+        missing = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"].combine_chunks())))
+        new = pa.table({"word": missing, "ids": list(self._each(missing))}, _WORD_IDS)
+        self._remember(new.filter(pc.less_equal(pc.binary_length(missing), MAX_REMEMBERED_LENGTH)))
+        found = pa.concat_tables([known, new])
+        return found["ids"].take(pc.index_in(vocabulary, found["word"].combine_chunks())).combine_chunks()
+
+    def _remember(self, new: pa.Table) -> None:
+        has_room = len(self.known) + len(new) <= MAX_REMEMBERED
+        self.known = pa.concat_tables([self.known, new]) if has_room else new
+        if self.known["word"].num_chunks > _MAX_CHUNKS:
+            self.known = self.known.combine_chunks()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _each(self, words: list[str]) -> Iterator[bytes]:
+    def _each(self, words: pa.Array) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
             tokens = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = array("I", tokens.ids).tobytes()
             bounds = (np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)) * ID_BYTES).tolist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from subtide.llm.labelled import fit_logistic, sigmoid
 from subtide.llm.text_measures import base_counts
 from subtide.llm.words import GOLDEN, Words, bytes_of, offsets_of, run_sums
-from subtide.llm.workers import map_texts, ship_package, slices
+from subtide.llm.workers import map_texts, prepare_workers, slices
 from subtide.session import checkpointed
 
 MIN_WORDS = 10
@@ -55,7 +55,7 @@ class NgramModel:
         al., 2010). The last quarter calibrates the margins to probabilities (Platt, 1999). Unless the
         learners see both labels, nothing speaks against any text, and all get a probability of one half.
         """
-        ship_package()
+        prepare_workers()
         sample = checkpointed(sample)
         calibrates = F.pmod("draw", F.lit(CALIBRATION_FOLDS)) == 0
         sizes = [row["count"] for row in sample.where(~calibrates).groupBy("label").count().collect()]

@@ -19,14 +19,23 @@ from subtide.functions.columns import ColumnOrName, as_column
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory.
 SLICE_BYTES = 1 << 19
 
+# A task holds its batch several times outside the heap, and by default a batch of texts has tens of megabytes.
+BATCH_BYTES = 6 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_package() -> None:
-    """Make this library importable by the executors' Python workers, whether or not it is installed there."""
-    context = SparkSession.active().sparkContext
-    package = Path(subtide.__file__).parent
+def prepare_workers() -> None:
+    """Make this library importable by the executors' Python workers, whether or not it is installed there.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it gets ``BATCH_BYTES``.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    context, package = spark.sparkContext, Path(subtide.__file__).parent
     with _shipping:
         if package.is_dir() and context not in _shipped_to:
             # Spark sends the archive to every executor, also to those that join later.
@@ -50,7 +59,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: ColumnOrName, returns: str) -> Column:
     """The column that ``compute`` makes of the whole texts, which it receives slice by slice."""
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
