@@ -22,18 +22,17 @@ from tokenizers import Tokenizer
 from subtide.errors import UnusableInput
 from subtide.functions.arithmetic import whole_steps
 from subtide.llm.words import Words, bytes_of, offsets_of, run_sums
-from subtide.llm.workers import prepare_workers, slices, whole_text
+from subtide.llm.workers import BATCH_BYTES, prepare_workers, slices, whole_text
 from subtide.operators.ranking import with_rank
 from subtide.session import checkpointed
 
 SEQUENCE_LENGTH = 2048
 ID_BYTES = 4
 
-# A worker remembers the ids of this many words of up to this many bytes: about 50 MB.
-MAX_REMEMBERED = 1_300_000
+# A worker remembers the ids of this many words of up to this many bytes: about 75 MB.
+MAX_REMEMBERED = 2_000_000
 MAX_REMEMBERED_LENGTH = 40
 
-_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 200
 _MAX_CHUNKS = 100
 _WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
@@ -75,7 +74,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for rows in slices(batch["text"], _SLICE_BYTES):
+            for rows in slices(batch["text"], BATCH_BYTES):
                 documents = [ids + ending for ids in encoder.encode(batch["text"][rows])]
                 yield _pieces_of(batch["id"][rows], documents, capacity)
 
@@ -205,8 +204,10 @@ class _Encoder:
         return found["ids"].take(pc.index_in(vocabulary, found["word"].combine_chunks())).combine_chunks()
 
     def _remember(self, new: pa.Table) -> None:
-        has_room = len(self.known) + len(new) <= MAX_REMEMBERED
-        self.known = pa.concat_tables([self.known, new]) if has_room else new
+        if len(self.known) + len(new) > MAX_REMEMBERED:
+            # Frequent words are met early, so the later half is the one to forget.
+            self.known = self.known.slice(0, MAX_REMEMBERED // 2)
+        self.known = pa.concat_tables([self.known, new]).slice(0, MAX_REMEMBERED)
         if self.known["word"].num_chunks > _MAX_CHUNKS:
             self.known = self.known.combine_chunks()
 
