@@ -35,21 +35,31 @@ def read_raw_csv(spark: SparkSession, path: str, sep: str = ",", split_files: bo
     ``split_files`` says whether files are still shared, by default if one is large. It changes neither the
     rows nor what is refused.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    return read_in_layout(spark, [path], CsvLayout(_header(_lines(spark, [path]), path, sep), sep), split_files)
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         "_metadata.file_size",
     )
-    layout = CsvLayout(_header(lines, path, sep), sep)
+
+
+def read_in_layout(
+    spark: SparkSession, paths: list[str], layout: CsvLayout, split_files: bool | None = None
+) -> DataFrame:
+    """Like :func:`read_raw_csv`, for files that must all have the header of ``layout``."""
+    lines = _lines(spark, paths)
     is_line_by_line, largest = _inspect(lines, layout)
     if is_line_by_line:
         return layout.rows_of(lines.where(~layout.spells_header()))
     if largest > _SMALL_FILE_BYTES if split_files is None else split_files:
         records = join_lines(lines.drop("file_size"), layout)
     else:
-        records = layout.records_of(spark.read.text(path, wholetext=True))
+        records = layout.records_of(spark.read.text(paths, wholetext=True))
     if fault := records.agg(F.min(layout.fault())).first()[0]:
         raise UnusableInput(fault)
     return layout.rows_of(records.where(~F.col("is_header")))

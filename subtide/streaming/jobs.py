@@ -1,6 +1,6 @@
 """The streaming jobs by name, each wired from a landing folder to its tables under a root."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from subtide.errors import UnusableInput
 from subtide.operators.silver import clean_email_events, clean_transactions
 from subtide.plans.merge import start_table
+from subtide.sources import files
 from subtide.sources.raw import read_landing, read_raw
 from subtide.sources.tables import KeyedTable
 from subtide.streaming.emails import EngagementTracker, load_bronze, load_silver
+from subtide.streaming.landing import CsvLanding
 from subtide.streaming.payments import FailureMonitor, RetryMatcher, RevenueTracker, merge_update_stream
 
 
@@ -25,9 +27,18 @@ class StreamSetup:
     file_format: str = "csv"
     data_dir: str | None = None
 
-    def landed(self, name: str) -> DataFrame:
-        """The stream of landed files, in the layout of a raw table."""
-        return read_landing(self.spark, self.landing, name, self.file_format)
+    def landed(self, name: str, table: str) -> Generator[DataStreamWriter, None, DataFrame]:
+        """The stream of landed rows for ``table``, in a raw layout. For CSV, first yields what unpacks them."""
+        if self.file_format != "csv":
+            return read_landing(self.spark, self.landing, name, self.file_format)
+        landing = CsvLanding(self.spark, self.landing, name, f"{self.root}/unpacked/{table}")
+        if files.exists(self.spark, f"{self.path(table)}/_checkpoint") and not files.exists(self.spark, landing.path):
+            raise UnusableInput(
+                f"Without {landing.path}, the files that {self.path(table)} holds would be loaded again. "
+                "Move them out of the landing folder and create that folder, or use a new root."
+            )
+        yield landing.unpack()
+        return landing.rows()
 
     def raw(self, name: str) -> DataFrame:
         """A raw table from ``data_dir``."""
@@ -42,35 +53,41 @@ class StreamSetup:
 
 def _email_ingest(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     bronze = setup.path("bronze_email_events")
-    yield load_bronze(setup.landed("email_events_raw"), bronze)
+    landed = yield from setup.landed("email_events_raw", "bronze_email_events")
+    yield load_bronze(landed, bronze)
     yield load_silver(setup.spark, bronze, setup.path("silver_email_events"))
 
 
 def _reengagement_triggers(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     tracker = EngagementTracker(setup.spark, setup.path("reengagement_triggers"))
-    yield tracker.follow(clean_email_events(setup.landed("email_events_raw")))
+    landed = yield from setup.landed("email_events_raw", "reengagement_triggers")
+    yield tracker.follow(clean_email_events(landed))
 
 
 def _mrr_monthly(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     tracker = RevenueTracker(setup.spark, setup.path("mrr_monthly"), setup.raw("partners"))
-    yield tracker.follow(clean_transactions(setup.landed("transactions_raw")))
+    landed = yield from setup.landed("transactions_raw", "mrr_monthly")
+    yield tracker.follow(clean_transactions(landed))
 
 
 def _failure_alerts(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     monitor = FailureMonitor(setup.spark, setup.path("failure_alerts"))
-    yield monitor.follow(clean_transactions(setup.landed("transactions_raw")))
+    landed = yield from setup.landed("transactions_raw", "failure_alerts")
+    yield monitor.follow(clean_transactions(landed))
 
 
 def _retry_matching(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     matcher = RetryMatcher(setup.spark, setup.path("retry_matching"))
-    yield matcher.follow(clean_transactions(setup.landed("transactions_raw")))
+    landed = yield from setup.landed("transactions_raw", "retry_matching")
+    yield matcher.follow(clean_transactions(landed))
 
 
 def _payment_upsert(setup: StreamSetup) -> Iterator[DataStreamWriter]:
     table = KeyedTable(setup.spark, setup.path("payments"), ["transaction_id"])
     if not table.exists():
         start_table(table, clean_transactions(setup.raw("transactions_raw")).distinct())
-    yield merge_update_stream(clean_transactions(setup.landed("transaction_updates")), table)
+    landed = yield from setup.landed("transaction_updates", "payments")
+    yield merge_update_stream(clean_transactions(landed), table)
 
 
 STREAM_JOBS: dict[str, Callable[[StreamSetup], Iterator[DataStreamWriter]]] = {
