@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from subtide.functions.columns import or_zero
 from subtide.operators.joins import ROWS_PER_SALT, find_hot_keys
 from subtide.operators.silver import addressed_emails
+from subtide.session import tasks_for
 
 # A streak is packed into one number, so that summaries need only fixed-width aggregates: its length, then 23
 # bits that count down from the last possible day. The greatest number is the longest, then earliest streak.
@@ -45,16 +46,18 @@ def ignored_streaks(emails: DataFrame, long_timeline: int = ROWS_PER_SALT) -> Da
 def _slice_timelines(emails: DataFrame, long_timeline: int) -> DataFrame:
     """Each email once, with the number of its ``slice``. An ordinary timeline is one slice, shuffled once."""
     order = ["subscriber_id", "sent_date", "event_id"]
+    tasks = tasks_for(emails)
     busy = F.broadcast(find_hot_keys(emails, ["subscriber_id"], long_timeline))
     rows = addressed_emails(emails).select(*order, (F.col("engagement_score") == 0).alias("ignored"))
     whole = rows.join(busy, "subscriber_id", "left_anti").withColumn("slice", F.lit(0))
     cut = (
         rows.join(busy, "subscriber_id", "left_semi")
+        .repartition(tasks, *order)
         .distinct()
-        .repartitionByRange(*order)
+        .repartitionByRange(tasks, *order)
         .withColumn("slice", F.spark_partition_id())
     )
-    return whole.union(cut).repartition("subscriber_id", "slice").distinct()
+    return whole.union(cut).repartition(tasks, "subscriber_id", "slice").distinct()
 
 
 def _streak(length: Column, start: Column) -> Column:

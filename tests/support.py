@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -119,6 +120,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_widths(df: DataFrame, column: str) -> set[int]:
+    """The numbers of tasks of the planned shuffles that have a key matching the pattern ``column``."""
+    shuffles = re.findall(r"Exchange \w+partitioning\((.*), (\d+)\)", plan_of(df))
+    return {int(tasks) for keys, tasks in shuffles if re.search(column, keys)}
+
+
 def sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in a fixed order that rounding noise cannot upset. Nulls come last."""
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from subtide.operators.streaks import ignored_streaks
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, email, emails_of, rows_of, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, email, emails_of, rows_of, settings, shuffle_widths
 
 START = date(2024, 1, 1)
 
@@ -43,3 +43,13 @@ def test_streaks_in_sliced_and_in_whole_timelines(spark, long_timeline):
     with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": 48}):
         result = rows_of(ignored_streaks(emails_of(spark, rows), long_timeline))
     assert_same_rows(result, [(who, *brute_force(sent)) for who, sent in timelines.items()])
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_more_emails_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr("subtide.session.ROWS_PER_TASK", 10)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = [email(f"e{n}", "busy" if n % 2 else f"u{n}", START) for n in range(10 * tasks)]
+    streaks = ignored_streaks(emails_of(spark, rows), long_timeline=3)
+    assert shuffle_widths(streaks, "event_id|slice") == {tasks}
+    assert ("busy", *brute_force([(START, 0)] * 5 * tasks)) in rows_of(streaks)
