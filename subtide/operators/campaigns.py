@@ -7,6 +7,10 @@ from subtide.functions.arithmetic import safe_ratio, true_share
 from subtide.functions.columns import case_when, or_zero
 from subtide.operators.joins import salted_join, stack
 from subtide.operators.silver import addressed_emails, distinct_payments, paid_only
+from subtide.session import tasks_for
+
+# One recipient's emails of one day are counted in up to this many lots, so that a burst is shared among tasks.
+_LOTS_PER_DAY = 32
 
 
 def email_type_performance(emails: DataFrame) -> DataFrame:
@@ -86,24 +90,30 @@ def email_fatigue(emails: DataFrame, days: int = 7) -> DataFrame:
 
     Every such number has its own row, and ``recipients`` shows whether it speaks for many people or for one
     busy account. Each email counts once. They are counted per recipient and day first, which bounds the
-    window over a recipient by the calendar.
+    window over a recipient by the calendar. The number of tasks follows the number of emails.
     """
+    tasks, lot = tasks_for(emails), ["subscriber_id", "sent_date", "lot"]
     timeline = Window.partitionBy("subscriber_id").orderBy(F.unix_date("sent_date"))
     return (
         addressed_emails(emails)
         .select("event_id", "subscriber_id", "sent_date", "engagement_score", "unsubscribed")
+        .withColumn("lot", F.pmod(F.xxhash64("event_id"), F.lit(_LOTS_PER_DAY)))
+        .repartition(tasks, *lot)
         .distinct()
-        .groupBy("subscriber_id", "sent_date")
+        .groupBy(lot)
         .agg(
             F.count("*").alias("emails"),
             F.sum("engagement_score").alias("points"),
             F.count_if("unsubscribed").alias("opt_outs"),
         )
+        .repartition(tasks, "subscriber_id")
         .withColumn("recent_emails", or_zero(F.sum("emails").over(timeline.rangeBetween(-days, -1))))
+        .groupBy("subscriber_id", "recent_emails")
+        .agg(*[F.sum(name).alias(name) for name in ("emails", "points", "opt_outs")])
         .groupBy("recent_emails")
         .agg(
             F.sum("emails").alias("emails_sent"),
-            F.count_distinct("subscriber_id").alias("recipients"),
+            F.count("*").alias("recipients"),
             safe_ratio(F.sum("points"), F.sum("emails")).alias("avg_engagement_score"),
             safe_ratio(F.sum("opt_outs"), F.sum("emails")).alias("unsubscribe_rate"),
         )

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from subtide.functions.arithmetic import money_total
 from subtide.functions.dates import month_start
-from subtide.operators.joins import salted_join, stack
-from subtide.session import checkpointed, run_together
+from subtide.operators.joins import find_hot_keys, salted_join, stack
+from subtide.session import checkpointed, run_together, tasks_for
 from subtide.sources.layers import store
 
 DIMENSION = "dim_subscriber"
 UNKNOWN_MEMBER = "unknown"
 
-# Each fact table with its day and the measure that its totals add up.
+# Each fact table with its id, its day and the measure that its totals add up.
 _FACTS = {
-    "fact_transactions": ("transaction_date", "revenue"),
-    "fact_email_events": ("sent_date", "engagement_score"),
+    "fact_transactions": ("transaction_id", "transaction_date", "revenue"),
+    "fact_email_events": ("event_id", "sent_date", "engagement_score"),
 }
 
 
@@ -36,7 +36,10 @@ def publish_star(versions: DataFrame, payments: DataFrame, emails: DataFrame, ro
         return stored
 
     def publish_facts(name: str, facts: DataFrame) -> DataFrame:
-        return publish(name, _with_member_key(facts, timelines, F.col(_FACTS[name][0])).distinct())
+        fact_id, day, _ = _FACTS[name]
+        tasks = max(tasks_for(facts), tasks_for(members))
+        keyed = _with_member_key(facts, timelines, F.col(day), tasks)
+        return publish(name, keyed.repartition(tasks, fact_id).distinct())
 
     known = versions.select(_member_key(F.col("version")).alias("member_key"), "*")
     unknown = versions.sparkSession.range(1).select(F.lit(UNKNOWN_MEMBER).alias("member_key"))
@@ -51,15 +54,12 @@ def star_totals(star: Mapping[str, DataFrame]) -> DataFrame:
 
     Facts are reduced to a row per member and month before the join, so no member is hot in it.
     """
-    by_member = stack(
-        star[name]
-        .groupBy(F.lit(name).alias("fact_table"), month_start(day).alias("month"), "member_key")
-        .agg(F.count("*").alias("fact_rows"), money_total(F.col(measure).cast("double")).alias("measure"))
-        for name, (day, measure) in _FACTS.items()
-    )
+    tasks = max(tasks_for(table) for table in star.values())
+    facts = stack(_monthly_facts(star[name], name) for name in _FACTS)
+    by_member = _by_member(facts.repartition(tasks, "member_key"))
     is_known = (F.col("member_key") != UNKNOWN_MEMBER).alias("is_known")
     return (
-        by_member.join(star[DIMENSION], "member_key")
+        by_member.join(star[DIMENSION].repartition(tasks, "member_key"), "member_key")
         .groupBy("fact_table", "month", is_known, "status", "plan_type")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
@@ -69,6 +69,26 @@ def star_totals(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _monthly_facts(facts: DataFrame, name: str) -> DataFrame:
+    """What each fact adds to its member's month. Those of busy members are added up before they are shuffled."""
+    _, day, measure = _FACTS[name]
+    busy = F.broadcast(find_hot_keys(facts, ["member_key"]))
+    rows = facts.select(
+        F.lit(name).alias("fact_table"),
+        month_start(day).alias("month"),
+        "member_key",
+        F.lit(1).alias("fact_rows"),
+        F.col(measure).cast("double").alias("measure"),
+    )
+    return stack([rows.join(busy, "member_key", "left_anti"), _by_member(rows.join(busy, "member_key", "left_semi"))])
+
+
+def _by_member(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("fact_table", "month", "member_key").agg(
+        F.sum("fact_rows").alias("fact_rows"), money_total("measure").alias("measure")
+    )
+
+
 def _member_key(version: Column) -> Column:
     return F.concat("subscriber_id", F.lit("#"), version.cast("string"))
 
@@ -80,8 +100,9 @@ def _timelines(members: DataFrame) -> DataFrame:
     return starts.agg(F.collect_list(F.struct("day", "version")).alias("timeline"))
 
 
-def _with_member_key(facts: DataFrame, timelines: DataFrame, day: Column) -> DataFrame:
+def _with_member_key(facts: DataFrame, timelines: DataFrame, day: Column, tasks: int) -> DataFrame:
     """An as-of join in which each fact meets one row, however many versions its person has."""
     begun = F.filter("timeline", lambda start: F.coalesce(start["day"], day) <= day)
     key = F.coalesce(_member_key(F.array_max(begun["version"])), F.lit(UNKNOWN_MEMBER))
-    return salted_join(facts, timelines, "subscriber_id", "left").select(*facts.columns, key.alias("member_key"))
+    joined = salted_join(facts, timelines, "subscriber_id", "left", tasks=tasks)
+    return joined.select(*facts.columns, key.alias("member_key"))

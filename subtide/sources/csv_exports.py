@@ -79,7 +79,8 @@ def _inspect(lines: DataFrame, layout: CsvLayout) -> tuple[bool, int]:
     """Whether all lines are records and just the first of each file spells the header; the largest size."""
     header_line, first_line = F.max(F.when(layout.spells_header(), F.col("line"))), F.min("line")
     is_regular = F.bool_and(layout.is_record()) & header_line.eqNullSafe(F.when(F.col("block") == 0, first_line))
-    blocks = lines.groupBy("file", "block", "file_size").agg(is_regular.alias("is_regular"))
+    # Grouping every line by its file's long path would cost as much as checking it.
+    blocks = lines.groupBy(F.xxhash64("file"), "block", "file_size").agg(is_regular.alias("is_regular"))
     return blocks.agg(F.bool_and("is_regular"), F.max("file_size")).first()
 
 

@@ -33,8 +33,11 @@ def split_fields(record: Column, sep: str = ",") -> Column:
 
 def unquoted(field: Column) -> Column:
     """What a field holds."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.endswith('"'), _within_quotes(field)).otherwise(field)
+
+
+def _within_quotes(field: Column) -> Column:
+    return F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,10 @@ class CsvLayout:
         """The fields of sound records, with null for an empty one. A nameless column is ``_c<position>``."""
         text = F.col("text")
         bare = F.when(text.endswith("\r"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-        # A generator keeps the optimizer from splitting the record again for every filter on a field.
-        split = records.where(~_is_empty()).select(F.explode(F.array(split_fields(bare, self.sep))).alias("all"))
-        return split.select([_value_at(index).alias(name or f"_c{index}") for index, name in enumerate(self.names)])
+        split = records.where(~_is_empty()).select(text, _as_own_step(split_fields(bare, self.sep)))
+        contents = F.array([_content_at(index) for index in range(len(self.names))])
+        plain = split.select(_as_own_step(F.when(text.contains('"'), contents).otherwise(F.col("all"))))
+        return plain.select([_value_at(index).alias(name or f"_c{index}") for index, name in enumerate(self.names)])
 
     @property
     def _separator(self) -> str:
@@ -101,10 +105,25 @@ class CsvLayout:
         return rf'(?>{QUOTED}|(?!")[^{self._separator}\n]*+)'
 
 
+def _as_own_step(fields: Column) -> Column:
+    """The fields as the column ``all``, behind a generator.
+
+    That keeps the optimizer from working them out again for every filter on a field. It also gives each step a
+    generated method of its own: the JVM does not compile one of over 8,000 bytes, and runs it far more slowly.
+    """
+    return F.explode(F.array(fields)).alias("all")
+
+
+@cache
+def _content_at(index: int) -> Column:
+    field = F.get("all", index)
+    return F.when(field.startswith('"'), _within_quotes(field)).otherwise(field)
+
+
 @cache
 def _value_at(index: int) -> Column:
-    field = F.col("all")[index]
-    return F.when(~field.isin("", '""'), unquoted(field))
+    field = F.get("all", index)
+    return F.when(field != "", field)
 
 
 def _is_empty() -> Column:

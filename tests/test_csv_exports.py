@@ -3,13 +3,16 @@
 import csv
 import io
 import random
+import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from subtide.errors import UnusableInput
 from subtide.operators.silver import CLEANERS
+from subtide.plans.refresh import ingest_bronze
 from subtide.queries.inputs import Inputs
 from subtide.sources import csv_syntax, large_csv
 from subtide.sources.csv_exports import read_raw_csv, write_exports, write_raw_csv
@@ -135,3 +138,16 @@ def test_cleaning_an_export_of_clean_tables_changes_nothing(spark, odd_dir, tmp_
         again = CLEANERS[name](read_raw_csv(spark, path))
         key = EXPORT_COLUMNS[name][0]
         assert_same_rows(rows_of(again, key, *typed), rows_of(silver[name], key, *typed))
+
+
+@pytest.mark.parametrize("columns", EXPORT_COLUMNS.values(), ids=EXPORT_COLUMNS)
+def test_the_code_that_parses_an_export_is_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, columns):
+    read_raw_csv(spark, file_with(tmp_path, ",".join(columns) + "\n")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_no_time_goes_into_minima_and_maxima_of_raw_text(spark, tmp_path):
+    bronze = ingest_bronze(spark, {"notes": file_with(tmp_path, "a,b\n1,x\n")}, str(tmp_path), "now")
+    assert rows_of(bronze["notes"]) == [("1", "x", "now")]
+    (written,) = tmp_path.glob("bronze/*/*.parquet")
+    assert not any(pq.read_metadata(written).row_group(0).column(index).is_stats_set for index in range(3))

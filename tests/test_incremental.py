@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from subtide import cli
 from subtide.errors import UnusableInput
-from subtide.operators.silver import build_dimension, clean_subscribers
+from subtide.operators.silver import CLEANERS, build_dimension, clean_subscribers
 from subtide.plans import incremental
 from subtide.plans.archive import archive_batches, batch_history
-from subtide.plans.merge import merge_updates, start_table
+from subtide.plans.gold import GOLD_TABLES, build_gold
+from subtide.plans.merge import fresh_updates, merge_updates, start_table
 from subtide.plans.restatement import RevenueLedger
+from subtide.queries.inputs import Inputs
 from subtide.queries.warehouse import mrr_restatement, star_schema_load
 from subtide.sources.tables import AppendOnlyTable, KeyedTable
 from tests.support import (
@@ -261,3 +263,24 @@ def test_the_archive_keeps_each_batch_as_it_first_came(spark, tmp_path):
             (datetime(2025, 3, 4, 23, 30), "two", 1, 0),
         ],
     )
+
+
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_gold_sends_no_table_of_subscribers_through_the_driver(spark, odd_dir, monkeypatch, name):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    plans.append(plan_of(build_gold(name, {table: Inputs(spark, odd_dir).silver(table) for table in CLEANERS})))
+    assert not [plan for plan in plans if "BroadcastHashJoin [subscriber_id" in plan]
+
+
+def test_a_large_batch_does_not_pass_through_the_driver(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("subtide.operators.joins.MAX_BROADCAST_KEYS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["transaction_id"])
+    start_table(table, payments_of(spark, [payment(f"x{n}", "u1", JANUARY, 10) for n in (0, 1)]))
+    rows = [update(n, 2, payment(f"x{n}", "u1", JANUARY, n)) for n in (1, 2, 3)]
+    updates = payments_of(spark, rows, "transaction_updates")
+    assert "Broadcast" not in plan_of(fresh_updates(table, updates))
+    merge_updates(table, updates)
+    assert "Broadcast" not in plan_of(table.read())
+    assert dict(rows_of(table.read(), "transaction_id", "revenue")) == {"x0": 10.0, "x1": 1.0, "x2": 2.0, "x3": 3.0}

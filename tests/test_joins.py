@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtide.operators.joins import fits_broadcast, join_groups, latest_per_key, overlay, salted_join
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings, shuffle_widths
 
 SALTED = {"rows_per_salt": 100, "max_broadcast_rows": 0}
 
@@ -63,3 +63,10 @@ def test_the_latest_row_wins_as_a_whole(spark):
     versions = spark.createDataFrame(rows, "key string, version int, state string, note string")
     latest = latest_per_key(versions, ["key"], ["version"])
     assert_same_rows(rows_of(latest), [("a", 2, "new", None), ("b", None, "only", None)])
+
+
+@pytest.mark.parametrize("limits", [{}, SALTED], ids=["no hot key", "salted"])
+def test_a_shuffled_join_takes_the_given_number_of_tasks(skewed, lookup, limits):
+    joined = salted_join(skewed, lookup, "key", "left", tasks=13, **limits)
+    assert shuffle_widths(joined, "key") == {13}
+    assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", "left")))
