@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subtide.errors import UnusableInput
 from subtide.functions.columns import map_values
-from subtide.session import run_together, session_of
+from subtide.session import run_together, session_of, short_scans
 from subtide.sources.csv_syntax import CsvLayout
 from subtide.sources.large_csv import join_lines
 from subtide.sources.schemas import EXPORT_COLUMNS
@@ -106,4 +106,6 @@ def write_exports(
         write_raw_csv(table.select(*layouts[name]), path)
         return path
 
-    return run_together(session_of(tables), write, tables)
+    spark = session_of(tables)
+    with short_scans(spark):
+        return run_together(spark, write, tables)

@@ -24,11 +24,12 @@ QUOTED = f'"{_WITHIN_QUOTES}"'
 MAX_RECORD_BYTES = 16 * 2**20
 
 
-def split_fields(record: Column, sep: str = ",") -> Column:
-    """A record's fields, still quoted."""
+def split_fields(record: Column, sep: str = ",", has_quote: Column | None = None) -> Column:
+    """A record's fields, still quoted. ``has_quote``, if it is known, saves searching the record for one."""
+    has_quote = record.contains('"') if has_quote is None else has_quote
     field_and_separator = rf"({QUOTED}|[^{re.escape(sep)}]*+){re.escape(sep)}"
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(field_and_separator), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, re.escape(sep)))
+    return F.when(has_quote, around_quotes).otherwise(F.split(record, re.escape(sep)))
 
 
 def unquoted(field: Column) -> Column:
@@ -50,9 +51,8 @@ class CsvLayout:
     def is_record(self) -> Column:
         """Whether the text is empty or one whole record with a field for each name."""
         text, size = F.col("text"), F.octet_length("text")
-        separators = (size - F.octet_length(F.replace(text, F.lit(self.sep)))) / len(self.sep.encode())
         pattern = rf"\A{self._field}(?:{self._separator}{self._field}){{{len(self.names) - 1}}}\r?\z"
-        fits = F.when(text.contains('"'), text.rlike(pattern)).otherwise(separators == len(self.names) - 1)
+        fits = F.when(text.contains('"'), text.rlike(pattern)).otherwise(self._field_count() == len(self.names))
         return (fits & (size <= MAX_RECORD_BYTES)) | _is_empty()
 
     def spells_header(self) -> Column:
@@ -89,13 +89,21 @@ class CsvLayout:
 
     def rows_of(self, records: DataFrame) -> DataFrame:
         """The fields of sound records, with null for an empty one. A nameless column is ``_c<position>``."""
-        text = F.col("text")
+        text, has_quote = F.col("text"), F.col("has_quote")
         bare = F.when(text.endswith("\r"), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-        split = records.where(~_is_empty()).select(text, _as_own_step(split_fields(bare, self.sep)))
+        marked = records.where(~_is_empty()).select(bare.alias("text"), text.contains('"').alias("has_quote"))
+        split = marked.select(has_quote, _as_own_step(split_fields(text, self.sep, has_quote)))
         contents = F.array([_content_at(index) for index in range(len(self.names))])
-        plain = split.select(_as_own_step(F.when(text.contains('"'), contents).otherwise(F.col("all"))))
+        plain = split.select(_as_own_step(F.when(has_quote, contents).otherwise(F.col("all"))))
         return plain.select([_value_at(index).alias(name or f"_c{index}") for index, name in enumerate(self.names)])
 
+    def _field_count(self) -> Column:
+        """Of a text without quotes, and so without LF. Commas are counted fastest by the place of an added field."""
+        text = F.col("text")
+        if self.sep == ",":
+            return F.find_in_set(F.lit("\n"), F.concat(text, F.lit(",\n"))) - 1
+        return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(self.sep)))) / len(self.sep.encode()) + 1
+
     @property
     def _separator(self) -> str:
         return re.escape(self.sep)

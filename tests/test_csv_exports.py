@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from subtide.errors import UnusableInput
 from subtide.operators.silver import CLEANERS
-from subtide.plans.refresh import ingest_bronze
+from subtide.plans.refresh import ingest_bronze, refresh_silver
 from subtide.queries.inputs import Inputs
 from subtide.sources import csv_syntax, large_csv
 from subtide.sources.csv_exports import read_raw_csv, write_exports, write_raw_csv
 from subtide.sources.schemas import EXPORT_COLUMNS
-from tests.support import assert_same_rows, payment, payments_of, rows_of, settings
+from tests.support import assert_same_rows, payment, payments_of, plan_of, raw_frame, rows_of, settings
 
 AWKWARD = [
     '"', '""', ' "a" ', "a\\", '\\"', "\r", "a\r\nb", "\n", " ", "\t", "#x", '",', "null", "é🙁", "x" * 50_000
@@ -151,3 +151,37 @@ def test_no_time_goes_into_minima_and_maxima_of_raw_text(spark, tmp_path):
     assert rows_of(bronze["notes"]) == [("1", "x", "now")]
     (written,) = tmp_path.glob("bronze/*/*.parquet")
     assert not any(pq.read_metadata(written).row_group(0).column(index).is_stats_set for index in range(3))
+
+
+def test_silver_keeps_minima_and_maxima_of_typed_columns_only(spark, tmp_path):
+    bronze = raw_frame(spark, "transactions_raw", [payment("x1", "u1", "2024-03-05", "9.90")])
+    silver = refresh_silver({"transactions": bronze.coalesce(1)}, str(tmp_path))["transactions"]
+    (written,) = tmp_path.glob("silver/*/*.parquet")
+    group = pq.read_metadata(written).row_group(0)
+    has_range = [group.column(index).is_stats_set for index in range(group.num_columns)]
+    assert has_range == [kind != "string" for _, kind in silver.dtypes]
+
+
+def test_a_line_is_searched_for_quotes_once_while_it_is_parsed(spark, tmp_path):
+    assert plan_of(read_raw_csv(spark, file_with(tmp_path, "a,b\n1,2\n"))).count("Contains(") == 1
+
+
+@pytest.mark.parametrize("sep", [",", ";", "¦"])
+def test_fields_are_counted_whatever_they_hold(spark, sep):
+    rng = random.Random(5)
+    texts = sorted({"é" + "".join(rng.choices([sep, "x", "🙁", " ", "\r"], k=rng.randrange(7))) for _ in range(300)})
+    texts += [sep * count for count in (1, 2, 3)]
+    lines = spark.createDataFrame([(text,) for text in texts], "text string")
+    verdicts = lines.select("text", csv_syntax.CsvLayout(["a", "b", "c"], sep).is_record().alias("fits"))
+    assert dict(rows_of(verdicts)) == {text: text.count(sep) == 2 for text in texts}
+
+
+@pytest.mark.parametrize("asked", [None, "2"])
+def test_an_export_is_loaded_in_several_splits_per_core_unless_the_session_says_otherwise(spark, tmp_path, asked):
+    setting, cores = "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism
+    export = file_with(tmp_path, "a,b\n" + "1,x\n" * (400 * cores - 1))
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1, **({setting: asked} if asked else {})}):
+        bronze = ingest_bronze(spark, {"notes": export}, str(tmp_path), "now")
+        assert spark.conf.get(setting, None) == asked
+    assert len(list(tmp_path.glob("bronze/*/*.parquet"))) == int(asked or 4 * cores)
+    assert bronze["notes"].count() == 400 * cores - 1
