@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtide.operators.silver import clean_email_events, clean_subscribers, clean_transactions
 from subtide.sources.schemas import RAW_SCHEMAS
@@ -48,6 +49,16 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_in_parts(folder: Path, rows_per_file: int, **tables: Sequence[dict]) -> str:
+    """Like :func:`write_tables`, but each table is a folder of small files."""
+    for name in RAW_SCHEMAS:
+        rows, parts = tables.get(name, []), folder / f"{name}.parquet"
+        parts.mkdir(parents=True)
+        for start in range(0, max(len(rows), 1), rows_per_file):
+            pq.write_table(raw_table(name, rows[start : start + rows_per_file]), parts / f"{start}.parquet")
+    return str(folder)
+
+
 def raw_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(raw_table(name, rows))
 
@@ -126,6 +137,11 @@ def shuffle_widths(df: DataFrame, column: str) -> set[int]:
     return {int(tasks) for keys, tasks in shuffles if re.search(column, keys)}
 
 
+def most_rows_in_a_task(df: DataFrame) -> int:
+    """The number of rows in the largest partition."""
+    return max(rows for _, rows in rows_of(df.groupBy(F.spark_partition_id()).count()))
+
+
 def sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows in a fixed order that rounding noise cannot upset. Nulls come last."""
 
