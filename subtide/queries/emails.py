@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.operators import campaigns, engagement, lifecycle, sketches, streaks, trials
 from subtide.queries.inputs import EXPORT_DATE, Inputs
-from subtide.session import new_run_folder
+from subtide.session import checkpointed, new_run_folder, sized_for
 from subtide.sources.layers import store_per_partner
 
 
@@ -70,7 +70,9 @@ def reengagement_trial_results(spark: SparkSession, data_dir: str, as_of: date =
 
 def ignored_email_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recipient's longest and current run of ignored emails."""
-    return streaks.ignored_streaks(Inputs(spark, data_dir).emails)
+    emails = Inputs(spark, data_dir).emails
+    with sized_for(emails):
+        return checkpointed(streaks.ignored_streaks(emails))
 
 
 def email_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,9 @@ def email_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     """How engagement and opt-outs change with the number of emails received in the week before."""
-    return campaigns.email_fatigue(Inputs(spark, data_dir).emails)
+    emails = Inputs(spark, data_dir).emails
+    with sized_for(emails):
+        return checkpointed(campaigns.email_fatigue(emails))
 
 
 def email_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,13 @@ from collections import defaultdict
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from subtide.operators.campaigns import email_fatigue
-from tests.support import assert_same_rows, email, emails_of, rows_of, shuffle_widths
+from subtide.operators.silver import addressed_emails
+from subtide.queries import emails as queries
+from tests.support import assert_same_rows, email, emails_of, rows_of, shuffle_widths, write_in_parts
 
 
 def brute_force(sent: list[tuple[str, date, int]]) -> list[tuple]:
@@ -28,3 +32,18 @@ def test_more_emails_get_more_tasks_instead_of_larger_ones(spark, monkeypatch, t
     fatigue = email_fatigue(emails_of(spark, rows + rows[:tasks]))
     assert shuffle_widths(fatigue, "subscriber_id") == {tasks}
     assert_same_rows(rows_of(fatigue), brute_force(sent))
+
+
+def test_more_emails_are_scanned_by_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, scan = 4 * spark.sparkContext.defaultParallelism, Observation()
+
+    def observed(emails):
+        numbered = emails.withColumn("task", F.spark_partition_id() + 1)
+        return addressed_emails(numbered.observe(scan, F.max("task").alias("tasks")))
+
+    monkeypatch.setattr("subtide.session.ROWS_PER_TASK", 10)
+    monkeypatch.setattr("subtide.operators.campaigns.addressed_emails", observed)
+    sent = [(f"u{n % 7}", date(2024, 1, 1) + timedelta(n % 20), n % 3) for n in range(10 * tasks)]
+    data_dir = write_in_parts(tmp_path, 10, email_events_raw=[email(f"e{n}", *one) for n, one in enumerate(sent)])
+    assert_same_rows(rows_of(queries.email_fatigue(spark, data_dir)), brute_force(sent))
+    assert scan.get["tasks"] == tasks
