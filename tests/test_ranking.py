@@ -10,7 +10,7 @@ from subtide.operators import ranking
 from subtide.operators.lifecycle import subscriber_versions
 from subtide.queries.definitions import sql_definition
 from subtide.queries.inputs import Inputs
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, run_sql, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, plan_of, rows_of, run_sql, settings
 
 
 @pytest.fixture(autouse=True)
@@ -70,3 +70,13 @@ def test_histories_are_the_same_when_timelines_are_sliced(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     versions = subscriber_versions(inputs.dimension, inputs.subscriber_updates, long_timeline=2)
     assert_same_rows(rows_of(versions), run_sql(sql_definition("subscriber_history"), odd_dir)[1])
+
+
+def test_the_values_of_a_median_are_not_broadcast(spark):
+    values = spark.range(1001).select((F.col("id") % 2).alias("group"), F.col("id").cast("double").alias("value"))
+    marked = ranking.with_middle_values(values.groupBy("group", "value").count(), "value", "count", ["group"])
+    medians = marked.groupBy("group").agg(ranking.median_of("value"))
+    assert_same_rows(rows_of(medians), [(0, 500.0), (1, 500.0)])
+    assert "Broadcast" not in plan_of(medians)
+    # Without a strategy, the choice depends on sizes and on which side happens to finish first.
+    assert "strategy=merge" in medians._jdf.queryExecution().optimizedPlan().toString()
