@@ -137,6 +137,22 @@ def shuffle_widths(df: DataFrame, column: str) -> set[int]:
     return {int(tasks) for keys, tasks in shuffles if re.search(column, keys)}
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """The number of rows that were read from Parquet files to collect the frame, which must have been done."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(children.apply(index)) for index in range(children.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def most_rows_in_a_task(df: DataFrame) -> int:
     """The number of rows in the largest partition."""
     return max(rows for _, rows in rows_of(df.groupBy(F.spark_partition_id()).count()))

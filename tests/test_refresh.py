@@ -16,7 +16,7 @@ from subtide.queries.revenue import partner_monthly_reports
 from subtide.queries.subscribers import subscriber_profile
 from subtide.queries.summary import executive_summary
 from subtide.queries.warehouse import subscriber_dimension
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, rows_scanned, settings, write_tables
 
 STAMP = "2024-03-05T06:00:00+00:00"
 LATER = "2024-04-05T06:00:00+00:00"
@@ -260,3 +260,29 @@ def test_partner_reports_over_a_refresh(refresh, root, spark, tmp_path):
     listed = write_tables(tmp_path, partners=[{"partner_id": "pa", "partner_name": "Alpha"}])
     reports = partner_monthly_reports(spark, str(root), partners_dir=listed)
     assert sorted(rows_of(reports, "partner_name", "month")) == [("Alpha", JANUARY), ("Alpha", FEBRUARY)]
+
+
+def test_the_stored_stamps_are_found_without_reading_every_row(refresh, spark):
+    stamps = refresh.stored_stamps()
+    with settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": 1}):
+        assert rows_of(stamps) == [(STAMP,)]
+    assert 0 < rows_scanned(stamps) <= len(stamps.inputFiles())
+
+
+@pytest.mark.parametrize("table", ["bronze/email_events_raw", "silver/transactions"])
+@pytest.mark.parametrize("other", ["2023-03-05T06:00:00+00:00", LATER])
+def test_one_row_of_another_run_shows_in_the_stored_stamps(refresh, root, spark, tmp_path, table, other):
+    copy = shutil.copytree(root, tmp_path / "copy")
+    path = f"{copy}/{table}.parquet"
+    spark.read.parquet(path).limit(1).replace(STAMP, other).write.mode("append").parquet(path)
+    assert_same_rows(rows_of(open_refresh(spark, str(copy)).stored_stamps()), [(STAMP,), (other,)])
+
+
+def test_blank_and_repeated_rows_carry_the_stamp_and_empty_tables_none(spark, tmp_path):
+    def stamps(**exports):
+        sources = write_exports(tmp_path / "exports", **{**headers, **exports})
+        return rows_of(run_refresh(spark, sources, str(tmp_path), STAMP, through="silver").stored_stamps())
+
+    headers = {name: content.splitlines()[0] for name, content in EXPORTS.items()}
+    assert stamps(email_events=headers["email_events"] + "\n,,,,,,," * 2) == [(STAMP,)]
+    assert stamps() == []
