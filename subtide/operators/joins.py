Shuffle each fact once when loading the star schema

Symptom: star_schema_load shuffled 378 MB for 44 MB of input, and broadcast a lookup with a row per subscriber.
Evidence: Copies were dropped in a shuffle of their own, after the member key was added: 234 MB for 6.2 million emails, and 27 MB for payments on top of their join's 24. Past the broadcast limit, emails took both shuffles too.
Fix: salted_join can drop copies in its own shuffle and sort, and then does not broadcast the lookup. Hot accounts are salted by row content, and floods of one row are thinned out first. Facts end up sorted by person and so compress better; above 200 tasks the totals scan these denser files by rows, to keep a task's buffer bounded.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1584 -> 1418 s, shuffle 6.72 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.13 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 189 MB; at 6 GB of input CPU 7249 -> 6233 s, shuffle 43.92 -> 21.00 GB, spill 0.00 -> 0.00 GB, read 14.47 -> 6.78 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 1576 -> 1419 s, shuffle 6.39 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 189 MB.

@@ -56,6 +56,7 @@ def salted_join(
     rows_per_salt: int = ROWS_PER_SALT,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     tasks: int | None = None,
+    drop_copies_of: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow ``lookup`` with few rows per key, without sending a hot key to one task.
 
@@ -64,31 +65,69 @@ def salted_join(
     large one, only the rows of hot keys are copied, once per salt. The salt comes from a row's input
     partition, not its content, so even a flood of identical rows is spread, and a repeated task routes its
     rows the same way. ``tasks`` sets the width of the shuffle, if there is one, in place of the session's.
+
+    ``drop_copies_of`` names the id of ``rows``, and makes the result that of ``rows.distinct()``. One shuffle then
+    serves both steps, so the lookup is never broadcast, and the salt does come from the content, for copies to meet.
     """
 
     def shuffled_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         if tasks:
             left, right = left.repartition(tasks, *columns), right.repartition(tasks, *columns)
+        if drop_copies_of:
+            left, right = _sorted_distinct(left, columns, drop_copies_of), right.hint("merge")
         return left.join(right, columns, how)
 
     key = [on] if isinstance(on, str) else list(on)
-    hot_keys = find_hot_keys(rows, key, rows_per_salt)
+    if drop_copies_of:
+        rows, hot_keys = _without_floods(rows, key, drop_copies_of, rows_per_salt)
+    else:
+        hot_keys = find_hot_keys(rows, key, rows_per_salt)
     if hot_keys.isEmpty():
         return shuffled_join(rows, lookup, key)
-    lookup = checkpointed(lookup)
-    if fits_broadcast(lookup, max_broadcast_rows):
-        return rows.join(F.broadcast(lookup), key, how)
+    if not drop_copies_of:
+        lookup = checkpointed(lookup)
+        if fits_broadcast(lookup, max_broadcast_rows):
+            return rows.join(F.broadcast(lookup), key, how)
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = join_groups(side, F.broadcast(hot_keys), key, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = with_salt(rows, F.spark_partition_id() % salts)
+    origin = F.xxhash64(*rows.columns) if drop_copies_of else F.spark_partition_id()
+    spread = with_salt(rows, F.pmod(origin, salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return shuffled_join(spread, copied, [*key, "_salt"]).drop("_salt")
 
 
+def _without_floods(
+    rows: DataFrame, key: Sequence[str], row_id: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without the copies that are too many to meet in one task, and the hot keys.
+
+    One scan finds both: each row counts towards its id and, under a null id, towards its whole key.
+    """
+    both_ways = rows.select(*key, F.explode(F.array(F.lit(None), row_id)).alias(row_id))
+    hot = find_hot_keys(both_ways, [*key, row_id], rows_per_salt)
+    floods = hot.select(row_id).dropna()
+    if not floods.isEmpty():
+        flooded, others = (rows.join(F.broadcast(floods), row_id, how) for how in ("left_semi", "left_anti"))
+        rows = stack([others, flooded.distinct()]).select(rows.columns)
+    return rows, hot.where(F.isnull(row_id)).drop(row_id)
+
+
+def _sorted_distinct(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """``rows.distinct()`` in the order of ``key``, so that a merge join on it needs no sort of its own.
+
+    ``distinct`` itself holds a task's rows in two hash tables. For the greatest of a text id, Spark sorts instead.
+    It would sort twice to group by a double, so those are compared as text; adding zero turns -0.0 into 0.0.
+    """
+    doubles = [name for name, kind in rows.drop(*key, row_id).dtypes if kind == "double"]
+    as_text = [(F.col(name) + 0.0).cast("string") for name in doubles]
+    copies = rows.groupBy(*key, F.col(row_id).alias("_id"), *rows.drop(*key, row_id, *doubles).columns, *as_text)
+    return copies.agg(*[F.max(name).alias(name) for name in (row_id, *doubles)]).select(rows.columns)
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys that need more than one salt, at most ``MAX_HOT_KEYS``, with their number of ``_salts``.
 

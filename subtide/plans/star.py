@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtide.functions.arithmetic import money_total
 from subtide.functions.dates import month_start
 from subtide.operators.joins import find_hot_keys, salted_join, stack
-from subtide.session import checkpointed, run_together, tasks_for
+from subtide.session import checkpointed, is_wide_shuffle, run_together, sized_for, tasks_for
 from subtide.sources.layers import store
 
 DIMENSION = "dim_subscriber"
@@ -38,8 +38,7 @@ def publish_star(versions: DataFrame, payments: DataFrame, emails: DataFrame, ro
     def publish_facts(name: str, facts: DataFrame) -> DataFrame:
         fact_id, day, _ = _FACTS[name]
         tasks = max(tasks_for(facts), tasks_for(members))
-        keyed = _with_member_key(facts, timelines, F.col(day), tasks)
-        return publish(name, keyed.repartition(tasks, fact_id).distinct())
+        return publish(name, _with_member_key(facts, fact_id, timelines, F.col(day), tasks))
 
     known = versions.select(_member_key(F.col("version")).alias("member_key"), "*")
     unknown = versions.sparkSession.range(1).select(F.lit(UNKNOWN_MEMBER).alias("member_key"))
@@ -52,13 +51,14 @@ def publish_star(versions: DataFrame, payments: DataFrame, emails: DataFrame, ro
 def star_totals(star: Mapping[str, DataFrame]) -> DataFrame:
     """Facts, members and the measure's total, per fact table, month, and the member's status and plan.
 
-    Facts are reduced to a row per member and month before the join, so no member is hot in it.
+    Facts are reduced to a row per member and month before the join, so no member is hot in it. The totals of
+    very many facts are computed right away, since scans cut by the bytes of their compact files would hold too many.
     """
     tasks = max(tasks_for(table) for table in star.values())
     facts = stack(_monthly_facts(star[name], name) for name in _FACTS)
     by_member = _by_member(facts.repartition(tasks, "member_key"))
     is_known = (F.col("member_key") != UNKNOWN_MEMBER).alias("is_known")
-    return (
+    totals = (
         by_member.join(star[DIMENSION].repartition(tasks, "member_key"), "member_key")
         .groupBy("fact_table", "month", is_known, "status", "plan_type")
         .agg(
@@ -67,6 +67,10 @@ def star_totals(star: Mapping[str, DataFrame]) -> DataFrame:
             money_total("measure").alias("measure_total"),
         )
     )
+    if not is_wide_shuffle(totals.sparkSession, tasks):
+        return totals
+    with sized_for(*star.values()):
+        return checkpointed(totals)
 
 
 def _monthly_facts(facts: DataFrame, name: str) -> DataFrame:
@@ -100,9 +104,13 @@ def _timelines(members: DataFrame) -> DataFrame:
     return starts.agg(F.collect_list(F.struct("day", "version")).alias("timeline"))
 
 
-def _with_member_key(facts: DataFrame, timelines: DataFrame, day: Column, tasks: int) -> DataFrame:
-    """An as-of join in which each fact meets one row, however many versions its person has."""
+def _with_member_key(facts: DataFrame, fact_id: str, timelines: DataFrame, day: Column, tasks: int) -> DataFrame:
+    """An as-of join in which each fact meets one row, however many versions its person has.
+
+    Copies of a fact share their person, so the join's shuffle drops them too. It also leaves each person's facts
+    side by side, where they compress well in the files and in later shuffles.
+    """
     begun = F.filter("timeline", lambda start: F.coalesce(start["day"], day) <= day)
     key = F.coalesce(_member_key(F.array_max(begun["version"])), F.lit(UNKNOWN_MEMBER))
-    joined = salted_join(facts, timelines, "subscriber_id", "left", tasks=tasks)
+    joined = salted_join(facts, timelines, "subscriber_id", "left", tasks=tasks, drop_copies_of=fact_id)
     return joined.select(*facts.columns, key.alias("member_key"))

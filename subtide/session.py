@@ -101,6 +101,11 @@ def tasks_for(table: DataFrame) -> int:
     return max(math.ceil(table.count() / ROWS_PER_TASK), table.sparkSession.sparkContext.defaultParallelism)
 
 
+def is_wide_shuffle(spark: SparkSession, tasks: int) -> bool:
+    """Whether a task that feeds so many others holds its rows in memory, instead of writing each out at once."""
+    return tasks > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 @contextmanager
 def short_scans(spark: SparkSession) -> Iterator[None]:
     """Within the block, read files in several splits per core, unless the session asks for a number itself.

@@ -1,8 +1,11 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from subtide.operators import joins
 from subtide.operators.joins import fits_broadcast, join_groups, latest_per_key, overlay, salted_join
-from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings, shuffle_widths
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, most_rows_in_a_task, rows_of, settings, shuffle_widths
 
 SALTED = {"rows_per_salt": 100, "max_broadcast_rows": 0}
 
@@ -70,3 +73,28 @@ def test_a_shuffled_join_takes_the_given_number_of_tasks(skewed, lookup, limits)
     joined = salted_join(skewed, lookup, "key", "left", tasks=13, **limits)
     assert shuffle_widths(joined, "key") == {13}
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", "left")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limits", [{}, {**SALTED, "tasks": 5}], ids=["no hot key", "salted"])
+def test_dropping_copies_gives_the_plain_result_of_distinct_rows(spark, lookup, how, limits):
+    odd = list(product(["a", None], ["hot", "1", "", None], [0.0, -0.0, 0.3, 0.1 + 0.2, None])) * 2
+    many = [(str(number), key, 1.0) for number in range(300) for key in ("hot", None)] * 2
+    rows = spark.createDataFrame([*odd, *many, *[("b", "5", 2.0)] * 300], "id string, key string, value double")
+    joined, plain = salted_join(rows, lookup, "key", how, drop_copies_of="id", **limits), rows.distinct()
+    assert_same_rows(rows_of(joined), rows_of(plain.join(lookup, "key", how)))
+
+
+def test_dropping_copies_gathers_neither_a_hot_key_nor_a_flood_in_one_task(spark, lookup, monkeypatch):
+    sizes, sorted_distinct = [], joins._sorted_distinct
+
+    def noted(rows, *arguments):
+        sizes.append(most_rows_in_a_task(rows))
+        return sorted_distinct(rows, *arguments)
+
+    monkeypatch.setattr(joins, "_sorted_distinct", noted)
+    hot = [(f"{key}{number}", key) for number in range(2000) for key in ("hot", None)]
+    rows = spark.createDataFrame([*hot, *[("again", "1")] * 2000], "id string, key string")
+    joined = salted_join(rows, lookup, "key", "left", tasks=16, drop_copies_of="id", **SALTED)
+    assert joined.count() == rows.distinct().join(lookup, "key", "left").count()
+    assert max(sizes) < 1000
