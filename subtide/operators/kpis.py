@@ -1,6 +1,6 @@
 """Monitoring figures of a load, and the headline KPIs that are read off the gold tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,11 @@ def side_by_side(parts: Iterable[DataFrame]) -> DataFrame:
     return rows.agg(*[F.max(name).alias(name) for name in rows.columns])
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
+def row_counts(tables: Mapping[str, DataFrame], also: Mapping[str, Sequence[Column]] | None = None) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table. ``also`` has, by table, more aggregates for the same scan."""
+    also = also or {}
     return stack(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *also.get(name, ()))
         for name, table in tables.items()
     )
 
@@ -72,14 +73,20 @@ def successful_amount(payments: DataFrame) -> DataFrame:
     return succeeded.agg(money_total("amount").alias("successful_amount"))
 
 
-def load_metrics(subscribers: DataFrame, emails: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row with the sizes of the silver tables and segments, mean engagement and the failure rate."""
+def load_metrics(
+    subscribers: DataFrame, emails: DataFrame, payments: DataFrame, also: Mapping[str, Sequence[Column]] | None = None
+) -> DataFrame:
+    """One row with the sizes of the silver tables and segments, mean engagement and the failure rate.
+
+    ``also`` has more aggregates for the same scans of ``subscribers``, ``email_events`` and ``transactions``.
+    """
+    also = also or {}
     segments = [F.count_if(F.col("segment") == name).alias(f"{name}_count") for name in SEGMENTS]
     figures = side_by_side(
         [
-            subscribers.agg(F.count("*").alias("subscribers"), *segments),
-            emails.agg(F.count("*").alias("email_events"), _mean_engagement()),
-            payments.agg(F.count("*").alias("transactions"), _failure_rate()),
+            subscribers.agg(F.count("*").alias("subscribers"), *segments, *also.get("subscribers", ())),
+            emails.agg(F.count("*").alias("email_events"), _mean_engagement(), *also.get("email_events", ())),
+            payments.agg(F.count("*").alias("transactions"), _failure_rate(), *also.get("transactions", ())),
         ]
     )
     sizes = ["subscribers", "email_events", "transactions"]

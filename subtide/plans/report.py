@@ -7,9 +7,11 @@ from subtide.session import run_together
 
 def refresh_report(refresh: Refresh) -> str:
     """A plain-text report on the layers that a refresh has built. It fetches at most twelve rows."""
-    sections = {"Rows": lambda: dict(kpis.row_counts(refresh.tables).collect())}
+    sections = {"Rows": lambda: dict(refresh.control_totals().select("table_name", "row_count").collect())}
     if "silver" in refresh.layers:
-        sections["Load figures"] = lambda: refresh.load_metrics().first().asDict()
+        # Asked for ahead of the row counts, which would otherwise start the same scans beside it.
+        load = refresh.load_metrics()
+        sections["Load figures"] = lambda: load.first().asDict()
     if "gold" in refresh.layers:
         sections["Summary"] = lambda: refresh.summary().withColumns(kpis.label_columns()).first().asDict()
     spark = refresh.tables["bronze_subscribers"].sparkSession

@@ -12,11 +12,12 @@ from subtide.operators import kpis
 from subtide.plans import refresh as refresh_module
 from subtide.plans.dimension import store_dimension
 from subtide.plans.refresh import ingest_bronze, open_refresh, run_refresh
+from subtide.plans.report import refresh_report
 from subtide.queries.revenue import partner_monthly_reports
 from subtide.queries.subscribers import subscriber_profile
 from subtide.queries.summary import executive_summary
 from subtide.queries.warehouse import subscriber_dimension
-from tests.support import assert_same_rows, rows_of, rows_scanned, settings, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, rows_scanned, settings, write_tables
 
 STAMP = "2024-03-05T06:00:00+00:00"
 LATER = "2024-04-05T06:00:00+00:00"
@@ -286,3 +287,43 @@ def test_blank_and_repeated_rows_carry_the_stamp_and_empty_tables_none(spark, tm
     headers = {name: content.splitlines()[0] for name, content in EXPORTS.items()}
     assert stamps(email_events=headers["email_events"] + "\n,,,,,,," * 2) == [(STAMP,)]
     assert stamps() == []
+
+
+def test_the_report_and_the_totals_share_one_scan_of_each_table(refresh, root, spark, monkeypatch):
+    frame, scanned = type(spark.range(0)), []
+
+    def noted(action):
+        def run(df):
+            scanned.extend(df.inputFiles())
+            return action(df)
+
+        return run
+
+    for action in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, action, noted(getattr(frame, action)))
+    opened = open_refresh(spark, str(root))
+    refresh_report(opened)
+    assert [name for name, _, _ in rows_of(opened.control_totals())] == list(opened.tables)
+    assert "FileScan" not in plan_of(opened.control_totals())
+    for table in [*opened.layers["bronze"].values(), *opened.layers["silver"].values()]:
+        assert {scanned.count(path) for path in table.inputFiles()} == {1}
+
+
+@pytest.mark.parametrize("through, tables", [("bronze", 3), ("silver", 6)])
+def test_the_figures_of_a_stopped_run_over_blank_repeated_and_no_rows(spark, tmp_path, through, tables):
+    exports = {name: content.splitlines()[0] for name, content in EXPORTS.items()}
+    exports["subscribers"] += "\n" + "," * 12
+    exports["transactions"] += "\nx1,,,,9.90,success,,," * 2
+    stopped = run_refresh(spark, write_exports(tmp_path / "exports", **exports), str(tmp_path), STAMP, through=through)
+    expected = [
+        ("bronze_subscribers", 1, None),
+        ("bronze_email_events", 0, None),
+        ("bronze_transactions", 2, None),
+        ("silver_subscribers", 1, 0.0),
+        ("silver_email_events", 0, 0.0),
+        ("silver_transactions", 2, 19.8),
+    ]
+    assert rows_of(stopped.control_totals()) == expected[:tables]
+    report = " ".join(refresh_report(stopped).split())
+    assert "bronze_transactions 2" in report
+    assert report.endswith("avg_engagement_score - failure_rate_pct 0.0") == (through == "silver")
